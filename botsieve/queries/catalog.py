@@ -30,17 +30,11 @@ def all_queries() -> dict[str, Query]:
 def expected_sql(name: str) -> str | None:
     """DuckDB SQL over the platform's tables that states a query's result, where SQL can state it.
 
-    The statements lie in ``sql/``. One may read another by its name, which a ``-- uses:`` line declares.
+    The statements lie in ``sql/``. In them, ``{name}`` stands for another statement as a subquery.
     """
-    if not (_SQL_FOLDER / f"{name}.sql").is_file():
-        return None
-    parts: dict[str, str] = {}
-
-    def include(part: str) -> None:
-        statement = (_SQL_FOLDER / f"{part}.sql").read_text()
-        for used in " ".join(re.findall(r"^-- uses: (.*)", statement, re.MULTILINE)).split():
-            include(used)
-        parts.setdefault(part, statement)
-
-    include(name)
-    return "WITH " + ",\n".join(f"{part} AS (\n{sql})" for part, sql in parts.items()) + f"\nSELECT * FROM {name}"
+    return _statement(name) if (_SQL_FOLDER / f"{name}.sql").is_file() else None
+
+
+def _statement(name: str) -> str:
+    sql = (_SQL_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{([a-z_]+)\}", lambda used: f"(\n{_statement(used[1])})", sql)

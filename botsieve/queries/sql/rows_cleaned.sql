@@ -1,0 +1,4 @@
+-- The clamped rows, with whole failed logins and the follower ratio.
+SELECT * REPLACE (TRY_CAST(trunc(failed_logins) AS BIGINT) AS failed_logins),
+       round_even(followers / nullif(following::DOUBLE + 1, 0) * 10000, 0) / 10000 AS ff_ratio
+FROM {completeness_clamped}
