@@ -79,19 +79,27 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
 
 def with_trailing_count(
-    rows: DataFrame, grouping: Grouping, timestamp: str, tiebreak: str, span_micros: int, name: str
+    rows: DataFrame,
+    grouping: Grouping,
+    order: Sequence[str],
+    span_micros: int,
+    name: str,
+    /,
+    counted: str = "true",
+    **columns: Calculation,
 ) -> DataFrame:
-    """Count each row and the earlier rows of its group that are less than the span before it.
+    """Count the ``counted`` rows of a group up to each row that are less than the span before it.
 
-    Each row adds one when it happens and takes it back when the span has passed. That turns the
-    sliding window into a running sum, which costs the same however many rows a window holds.
+    ``order`` starts with the timestamp. A counted row adds one when it happens and takes it back when
+    the span has passed. That turns the sliding window into a running sum, which costs the same however
+    many rows a window holds. Further ``columns`` are calculated in the same pass, in which the other
+    rows of an instant come before the counted ones.
     """
-    steps = one_row_each(
-        {"_at": f"unix_micros({timestamp}) + {delay}", "_step": step} for delay, step in ((0, 1), (span_micros, -1))
-    )
-    timeline = rows.selectExpr("*", steps)
-    counted = in_order(timeline, grouping, ["_at", "_step", tiebreak], **{name: running_sum("_step")})
-    return counted.where("_step = 1").drop("_at", "_step")
+    timestamp, *tiebreaks = order
+    steps = with_columns(rows, _step=f"explode(IF({counted}, array(1, -1), array(0)))")
+    timeline = with_columns(steps, _at=f"unix_micros({timestamp}) + IF(_step < 0, {span_micros}, 0)")
+    summed = in_order(timeline, grouping, ["_at", "_step", *tiebreaks], **{name: running_sum("_step")}, **columns)
+    return summed.where("_step >= 0").drop("_at", "_step")
 
 
 def _in_slices(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from botsieve.functions.expressions import double, named, names_where, one_row_each, quoted, text, with_columns
+from botsieve.functions.skew import Grouping
 from botsieve.operators.cleaning import STANDARD_CAPS, Caps, Medians
 from botsieve.operators.scoring import IS_HIGH, score_with
 from botsieve.rules import STANDARD_RULES, Rule, RuleSet
@@ -77,8 +78,10 @@ def conflicting_rows(distinct: DataFrame, medians: Medians, rules: RuleSet = STA
         name: f"min({column}) <> max({column}) OR count({column}) NOT IN (0, count(*))"
         for name, column in compared.items()
     }
+    # Few accounts repeat. Finding them by id alone keeps the wide aggregate off all the other rows.
+    repeated = distinct.groupBy("user_id").count().where("count > 1").select("user_id")
     accounts = (
-        _scored_beside_raw(distinct, medians, rules)
+        _scored_beside_raw(Grouping.of(distinct, "user_id").join(distinct, repeated), medians, rules)
         .groupBy("user_id")
         .agg(
             *named(
@@ -88,7 +91,6 @@ def conflicting_rows(distinct: DataFrame, medians: Medians, rules: RuleSet = STA
                 max_risk_score="max(risk_score)",
             )
         )
-        .where("row_count > 1")
     )
     return with_columns(accounts, tier_conflict=f"{rules.tier('min_risk_score')} <> {rules.tier('max_risk_score')}")
 

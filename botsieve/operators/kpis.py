@@ -76,28 +76,26 @@ def _figures(scored: DataFrame) -> dict[str, str]:
 
 def _totals(scored: DataFrame) -> DataFrame:
     """One row of counts. Scores have at most 1,001 values, so their exact median is cheap."""
-    cells = (
-        with_label(scored)
-        .groupBy(
-            "risk_tier", *named(score=tenths("risk_score"), is_bot=IS_BOT, is_human=IS_HUMAN, is_new=NEW_ACCOUNT.sql)
-        )
-        .count()
-    )
     counted = {
         "everyone": "true",
         "high": IS_HIGH,
         "medium": "risk_tier = 'Medium'",
         "low": "risk_tier = 'Low'",
-        "bots": "is_bot",
-        "humans": "is_human",
-        "high_bots": f"{IS_HIGH} AND is_bot",
-        "high_humans": f"{IS_HIGH} AND is_human",
-        "high_new": f"{IS_HIGH} AND is_new",
+        "bots": IS_BOT,
+        "humans": IS_HUMAN,
+        "high_bots": f"{IS_HIGH} AND {IS_BOT}",
+        "high_humans": f"{IS_HIGH} AND {IS_HUMAN}",
+        "high_new": f"{IS_HIGH} AND {NEW_ACCOUNT.sql}",
     }
-    return cells.agg(
-        *named(
-            **{name: f"coalesce(sum(IF({test}, count, 0)), 0)" for name, test in counted.items()},
-            total_tenths="sum(score * count)",
-            median_tenths="percentile(score, 0.5, count)",
+    return (
+        with_label(scored)
+        .groupBy(*named(score=tenths("risk_score")))
+        .agg(*named(**{name: f"count_if({test})" for name, test in counted.items()}))
+        .agg(
+            *named(
+                total_tenths="sum(score * everyone)",
+                median_tenths="percentile(score, 0.5, everyone)",
+                **{name: f"coalesce(sum({name}), 0)" for name in counted},
+            )
         )
     )

@@ -57,17 +57,17 @@ def failed_login_peaks(logins: DataFrame) -> DataFrame:
     attempts = logins.where("user_id IS NOT NULL AND succeeded IS NOT NULL").select(
         "login_id", "user_id", "attempted_at", "succeeded"
     )
-    accounts = Grouping.of(attempts, "user_id")
-    # Successes come before the failures of their instant, so the next one after a failure is strictly later.
-    failures = in_order(
+    timeline = with_trailing_count(
         attempts.distinct(),
-        accounts,
-        ["attempted_at", "NOT succeeded", "login_id"],
+        Grouping.of(attempts, "user_id"),
+        _LOGIN_ORDER,
+        FAILURE_SPAN,
+        "failed_logins",
+        counted="NOT succeeded",
         next_success=following("IF(succeeded, attempted_at, NULL)"),
-    ).where("NOT succeeded")
+    )
     return (
-        with_trailing_count(failures, accounts, "attempted_at", "login_id", FAILURE_SPAN, "failed_logins")
-        .where(MANY_FAILURES.sql)
+        timeline.where(f"NOT succeeded AND {MANY_FAILURES.sql}")
         .groupBy("user_id")
         .agg(
             *named(
@@ -164,7 +164,7 @@ def location_hops(located: DataFrame, accounts: Grouping) -> DataFrame:
     """Every move with which an account breaks the location rule, from its distinct :func:`located_logins`."""
     moves = _moves(located, accounts)
     return (
-        with_trailing_count(moves, accounts, "attempted_at", "login_id", MOVE_SPAN, "location_changes")
+        with_trailing_count(moves, accounts, _LOGIN_ORDER, MOVE_SPAN, "location_changes")
         .where(MANY_MOVES.sql)
         .selectExpr("login_id", "user_id", "attempted_at", "from_place_id", "place_id AS to_place_id", "location_changes")
     )

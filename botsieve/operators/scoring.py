@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botsieve.functions.expressions import double, named, names_where, with_columns
+from botsieve.functions.expressions import double, named, names_where, one_row_each, with_columns
 from botsieve.operators.cleaning import Medians, clean_with
 from botsieve.rules import STANDARD_RULES, RuleSet
 from botsieve.sources.schemas import LABEL
@@ -27,11 +27,16 @@ def add_signals(clean: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:
 
 def add_scores(flagged: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:
     """Append the sum of weights, the 0-100 score, the number of set flags and the tier."""
-    weighed = with_columns(flagged, raw_score=" + ".join(f"{rule.weight} * {rule.signal}" for rule in rules))
-    scored = with_columns(
-        weighed, risk_score=rules.risk_score("raw_score"), signals_triggered=" + ".join(rules.signals)
-    )
-    return with_columns(scored, risk_tier=rules.tier("risk_score"))
+    sums = {"_weight": " + ".join(f"{r.weight} * {r.signal}" for r in rules), "_flags": " + ".join(rules.signals)}
+    # The sums come out of a one-row generator, which a filter on score or tier cannot be pushed through.
+    # Spark would otherwise copy all cleaning and rule expressions into each comparison of that filter.
+    return with_columns(
+        flagged.selectExpr("*", one_row_each([sums])),
+        raw_score="_weight",
+        risk_score=rules.risk_score("_weight"),
+        signals_triggered="_flags",
+        risk_tier=rules.tier(rules.risk_score("_weight")),
+    ).drop(*sums)
 
 
 def score_accounts(clean: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, IntegralType, NumericType, StringType, StructType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import DataType, IntegralType, NumericType, StringType
 
 from botsieve.functions.expressions import quoted
 from botsieve.rules import STANDARD_RULES, RuleSet
@@ -81,7 +81,7 @@ def write_table(rows: DataFrame, path: str, file_format: str = PARQUET) -> DataF
         return spark.read.schema(rows.schema).parquet(path)
     if file_format == CSV:
         writer.options(**_CSV_DIALECT, lineSep="\n", maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(path)
-        return _conform(_open_csv(spark, path, rows.columns), dict(rows.dtypes), True, path)
+        return _csv_reader(spark, path).schema(rows.schema).csv(path)
     raise ValueError(f"Unknown file format {file_format!r}; use {CSV!r} or {PARQUET!r}")
 
 
@@ -96,26 +96,19 @@ def _open(spark: SparkSession, path: str) -> tuple[DataFrame, bool]:
     """The table as stored, and whether its values are still text."""
     if table_format(spark, path) == PARQUET:
         return spark.read.parquet(path), False
-    return _open_csv(spark, path), True
+    return _csv_reader(spark, path).csv(path), True
 
 
-def _open_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """CSV files with one common header, every column as text.
+def _csv_reader(spark: SparkSession, path: str) -> DataFrameReader:
+    """A strict reader for CSV files with one common header.
 
     Quoted line breaks can only be read a file at a time. That suits Spark's part files and small
     inputs. A large file from elsewhere is split at line ends, and a record that spans lines is an error.
     """
     reader = spark.read.options(**_CSV_DIALECT, mode="FAILFAST", enforceSchema=False, nullValue=_NEVER_IN_TEXT)
     if files.is_complete(spark, path):
-        reader = reader.options(multiLine=True, lineSep="\n")
-    elif files.size_in_bytes(spark, path) <= _LARGEST_UNSPLIT_CSV_BYTES:
-        reader = reader.options(multiLine=True)
-    if columns:
-        known = StructType()
-        for name in columns:
-            known.add(name, StringType())
-        reader = reader.schema(known)
-    return reader.csv(path)
+        return reader.options(multiLine=True, lineSep="\n")
+    return reader.options(multiLine=files.size_in_bytes(spark, path) <= _LARGEST_UNSPLIT_CSV_BYTES)
 
 
 def _conform(stored: DataFrame, schema: Schema, is_text: bool, path: str) -> DataFrame:

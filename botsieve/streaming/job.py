@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from botsieve.functions.clock import HOUR, micros_between
+from botsieve.rules import STANDARD_RULES, RuleSet
+from botsieve.session import session_settings
 from botsieve.sources.files import child
 from botsieve.sources.incremental import BatchLog, KeyedTable
 from botsieve.sources.schemas import Schema
@@ -41,13 +42,20 @@ class StreamJob(ABC):
     By default the result is exact however late or often an event arrives, so Spark remembers every id.
     Where a feed guarantees delivery within some ``horizon``, such as ``"10 days"``, pass it: state is then
     dropped that long after its event time, and so are events that come later still. ``state_partitions``
-    sets the parallelism of the state, which is fixed at the first start.
+    sets the parallelism of the state, which is fixed at the first start. ``rules`` apply wherever a job
+    scores accounts or looks up their tier.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, *, horizon: str | None = None, state_partitions: int | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        *,
+        rules: RuleSet = STANDARD_RULES,
+        horizon: str | None = None,
+        state_partitions: int | None = None,
     ):
-        self.spark, self.folder = spark, str(folder)
+        self.spark, self.folder, self.rules = spark, str(folder), rules
         self.horizon, self.state_partitions = horizon, state_partitions
 
     @abstractmethod
@@ -65,7 +73,8 @@ class StreamJob(ABC):
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writers = self.writers(*streams)
-        with _session_settings(self.spark, settings):
+        # Each query keeps its own copy of the settings with which it started.
+        with _starting, session_settings(self.spark, settings):
             return [
                 writer.option("checkpointLocation", child(self.folder, "_checkpoints", name)).trigger(**trigger).start()
                 for name, writer in writers.items()
@@ -108,20 +117,3 @@ class StreamJob(ABC):
                     apply(arrived.rows, batch_id + 1)
 
         return stream.writeStream.outputMode("update").foreachBatch(handle)
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings only while queries start; each query keeps its own copy of them."""
-    with _starting:
-        former = {name: spark.conf.get(name, None) for name in settings}
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in former.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)

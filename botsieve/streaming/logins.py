@@ -14,7 +14,7 @@ from botsieve.functions.skew import Grouping
 from botsieve.operators.addresses import HAS_ADDRESS, MIN_SHARING_ACCOUNTS
 from botsieve.operators.logins import FAILURE_SPAN, LOCATED_COLUMNS, MOVE_SPAN, located_logins, location_hops
 from botsieve.operators.scoring import account_risk
-from botsieve.rules import MANY_FAILURES, STANDARD_RULES, RuleSet
+from botsieve.rules import MANY_FAILURES
 from botsieve.sources.files import child
 from botsieve.sources.schemas import LOGIN_EVENTS, ddl
 from botsieve.sources.scratch import materialize
@@ -140,9 +140,9 @@ class LocationHops(StreamJob):
 class LoginsByTier(StreamJob):
     """Hourly login traffic by the tier that accounts have in a stored scored table."""
 
-    def __init__(self, spark: SparkSession, folder: str, scored: DataFrame, rules: RuleSet = STANDARD_RULES, **options):
+    def __init__(self, spark: SparkSession, folder: str, scored: DataFrame, **options):
         super().__init__(spark, folder, **options)
-        self._tiers = account_risk(scored, rules).select("user_id", "risk_tier")
+        self._tiers = account_risk(scored, self.rules).select("user_id", "risk_tier")
         keys = {"hour_start": "timestamp", "risk_tier": "string"}
         self._hours = self._table("hours", {**keys, **dict.fromkeys(_TRAFFIC, "bigint")}, *keys)
 

@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from botsieve.functions.skew import MIN_HOT_ROWS
 from botsieve.sources.schemas import PLATFORM_TABLES, ddl
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
 
+TINY_KEYS_ARE_HOT = {MIN_HOT_ROWS: "2"}
+
 # An account that trips no rule, and one that trips all eight.
 HUMAN = {
     "account_age_days": 900,
