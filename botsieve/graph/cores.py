@@ -19,7 +19,7 @@ def core_numbers(follows: DataFrame) -> DataFrame:
     keeps a tally of its friends by estimate, so only those whose estimate fell send anything. A tally
     has one row per distinct estimate, which is at most about the square root of the number of edges.
     """
-    with Adjacency(friendships(follows)) as graph:
+    with Adjacency(materialize(friendships(follows))) as graph:
         degrees = materialize(graph.edges.groupBy(*named(user_id="src")).agg(*named(friend_count="count(*)")))
         tallies = _revise(
             degrees.selectExpr("user_id", "friend_count AS level", "0L AS friends", "friend_count AS core"),

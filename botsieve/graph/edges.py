@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from botsieve.functions.expressions import named, one_row_each
 from botsieve.functions.skew import Grouping, shuffle_partitions
-from botsieve.sources.scratch import ScratchTable
 
 _MIN_EDGES_PER_TASK = 25_000
 
@@ -39,14 +38,13 @@ class Adjacency:
     """Edges partitioned and sorted by source once, so that an iteration only moves the accounts' state.
 
     The edges of an account with very many are spread over several tasks. Inside the ``with`` block the
-    layout is cached; a lost executor rebuilds its part from the stored ``edges``.
+    layout is cached; a lost executor rebuilds its part from ``edges``, which should be a stored table.
     """
 
     def __init__(self, edges: DataFrame):
-        stored = ScratchTable(edges, size="count(*)")
-        self.edges = stored.rows
+        self.edges = edges
         self._sources = Grouping.of(self.edges, "src")
-        wanted = max(1, math.ceil(stored.figures["size"] / _MIN_EDGES_PER_TASK))
+        wanted = max(1, math.ceil(edges.count() / _MIN_EDGES_PER_TASK))
         self._laid_out = (
             self._sources.spread(self.edges)
             .repartition(min(wanted, shuffle_partitions(edges.sparkSession)), *self._sources.lane_keys)
@@ -65,3 +63,8 @@ class Adjacency:
         senders = self._sources.replicate(state.withColumnRenamed("user_id", "src"))
         keys = self._sources.lane_keys
         return self._laid_out.join(senders, keys).drop(*keys).withColumnRenamed("dst", "user_id")
+
+    def receive(self, messages: DataFrame, state: DataFrame) -> DataFrame:
+        """Join messages with the state of their receiver, in a graph that has every edge both ways."""
+        as_source = (rows.withColumnRenamed("user_id", "src") for rows in (messages, state))
+        return self._sources.join(*as_source).withColumnRenamed("src", "user_id")

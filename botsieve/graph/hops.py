@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from botsieve.functions.expressions import named
 from botsieve.graph.edges import Adjacency, friendships
-from botsieve.sources.scratch import ScratchTable, read_together
+from botsieve.sources.scratch import ScratchTable, materialize, read_together
 
 
 def hops_from(follows: DataFrame, bots: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def hops_from(follows: DataFrame, bots: DataFrame) -> DataFrame:
     A breadth-first search from all bots at once. Friendship is symmetric, so a friend of the newest
     level is new unless it lies in that level or the one before; older levels are never read again.
     """
-    with Adjacency(friendships(follows)) as graph:
+    with Adjacency(materialize(friendships(follows))) as graph:
         start = bots.selectExpr("user_id", "0 AS hops", "user_id AS nearest_bot_id")
         levels = [ScratchTable(start, size="count(*)")]
         while levels[-1].figures["size"]:

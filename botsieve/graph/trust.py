@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from botsieve.functions.expressions import double, named, one_row_each, with_columns
 from botsieve.graph.edges import Adjacency, follow_pairs
 from botsieve.operators.scoring import IS_HUMAN, account_labels
-from botsieve.sources.scratch import ScratchTable
+from botsieve.sources.scratch import ScratchTable, materialize
 
 
 def trust_rank(follows: DataFrame, accounts: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -16,7 +16,7 @@ def trust_rank(follows: DataFrame, accounts: DataFrame, iterations: int = 20, da
     Seeds are the accounts labelled human and never bot, or everyone if there are none. In each iteration
     an account passes ``damping`` of its trust to those it follows; all the rest returns to the seeds.
     """
-    with Adjacency(follow_pairs(follows)) as graph:
+    with Adjacency(materialize(follow_pairs(follows))) as graph:
         ends = one_row_each([{"user_id": "src", "follows": 1}, {"user_id": "dst", "follows": 0}])
         state = ScratchTable(
             graph.edges.selectExpr(ends)

@@ -44,6 +44,7 @@ HABITS = {
 OFTEN_MISSING = ("posts_per_day", "failed_logins", "profile_completeness")
 
 _CHANCE_STEPS = 1_000_000
+_SWAPS = 16
 
 
 def generate_accounts(
@@ -59,20 +60,18 @@ def draw_labels(
 ) -> DataFrame:
     """Accounts 1 to ``count``, of which exactly ``floor(count * bot_share)`` are bots.
 
-    The numbers are cut into one run per bot, and a draw picks the bot within each run.
+    Each number finds its own place in a swap-or-not shuffle (Hoang, Morris and Rogaway, 2012), which
+    permutes any range without sorting it. The first places are the bots.
     """
     if count < 0 or not 0 <= bot_share <= 1:
         raise ValueError("The count must not be negative, and the bot share must lie between 0 and 1")
-    bots, accounts = Fraction(bot_share).limit_denominator(_CHANCE_STEPS).as_integer_ratio()
-
-    def start_of(run: str) -> str:
-        return f"((({run}) * {accounts} + {bots - 1}) DIV {bots})"
-
-    chosen = f"{start_of('run')} + pmod(xxhash64({seed}L, 'label', run), {start_of('run + 1')} - {start_of('run')})"
-    is_bot = f"run < {count * bots // accounts} AND id = {chosen}" if bots else "false"
-    return with_columns(spark.range(count), run=f"id * {bots} DIV {accounts}").selectExpr(
+    mirrored = f"pmod(pivot - place, {max(count, 1)})"
+    swapped = f"IF(xxhash64(pivot, greatest(place, {mirrored})) < 0, {mirrored}, place)"
+    pivots = ", ".join(f"xxhash64({seed}L, {swap}) DIV 2" for swap in range(_SWAPS))
+    place = f"aggregate(array({pivots}), id, (place, pivot) -> {swapped})"
+    return spark.range(count).selectExpr(
         "concat('U', lpad(string(id + 1), greatest(4, length(string(id + 1))), '0')) AS user_id",
-        f"int({is_bot}) AS {LABEL}",
+        f"int({place} < {int(count * Fraction(str(bot_share)))}) AS {LABEL}",
     )
 
 

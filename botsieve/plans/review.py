@@ -18,7 +18,7 @@ from botsieve.plans.run_log import log
 from botsieve.rules import STANDARD_RULES, TIERS, RuleSet
 from botsieve.sources import files
 from botsieve.sources.scratch import scratch_scope
-from botsieve.sources.tables import CSV, PARQUET, read_raw_accounts, read_table, require_apart, table_format
+from botsieve.sources.tables import PARQUET, check_raw_values, read_raw_accounts, read_table, require_apart
 
 STAGES = ("clean", "score", "analysis", "sql", "charts")
 
@@ -101,7 +101,7 @@ class RiskReview:
 
     def _run_stage(self, stage: _Stage) -> None:
         if stage.needs is None:
-            self._check_raw_values()
+            check_raw_values(self.spark, self.raw_path)
         elif not self._is_finished(stage.needs):
             raise ReviewError(f"Stage {stage.name} needs stage {stage.needs.name} to be finished first")
         log.info("Running stage %s", stage.name)
@@ -117,11 +117,6 @@ class RiskReview:
     def _marker(self, stage: _Stage) -> str:
         return files.child(self.folder, "_stages", stage.name)
 
-    def _check_raw_values(self) -> None:
-        """A CSV header says nothing about types, so every value is parsed before anything is replaced."""
-        if table_format(self.spark, self.raw_path) == CSV:
-            read_raw_accounts(self.spark, self.raw_path).write.format("noop").mode("append").save()
-
     def _clean(self) -> None:
         run_cleaning(self.spark, self.raw_path, self.path_of(_CLEAN), self.caps, self.file_format)
 

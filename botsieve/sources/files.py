@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -23,6 +25,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, child(folder, SUCCESS_MARKER))
 
 
+def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders directly inside a folder to which a Spark write ran to its end."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder))
+    system, markers = hadoop_location(spark, child(literal, "*", SUCCESS_MARKER))
+    return [marker.getPath().getParent().getName() for marker in system.globStatus(markers) or []]
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     system, location = hadoop_location(spark, folder)

@@ -34,11 +34,8 @@ class BatchLog:
 
     def batches(self, after: int = -1, before: int | None = None) -> list[int]:
         """The numbers of the finished batches strictly between two numbers, ascending."""
-        folders = (name.partition("=") for name in files.names_in(self.spark, self.path))
+        folders = (name.partition("=") for name in files.complete_subfolders(self.spark, self.path))
         numbers = sorted(int(number) for column, _, number in folders if column == "batch_no")
-        # Batches are written one after the other, so only the last one can be unfinished.
-        if numbers and not self.has(numbers[-1]):
-            numbers.pop()
         return [number for number in numbers if after < number and (before is None or number < before)]
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:

@@ -76,14 +76,15 @@ def scratch_scope() -> Iterator[None]:
 
 
 def _make_own_folder(spark: SparkSession) -> str:
-    folder = child(_shared_folder(spark), f"botsieve-{uuid.uuid4().hex}")
+    folder = child(shared_folder(spark), f"botsieve-{uuid.uuid4().hex}")
     system, location = hadoop_location(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
     return folder
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session that names none gets a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:

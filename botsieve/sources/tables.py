@@ -67,6 +67,16 @@ def read_table(spark: SparkSession, path: str, schema: Schema, for_many_scans: b
     return materialize(typed) if is_text and for_many_scans else typed
 
 
+def check_raw_values(spark: SparkSession, path: str) -> None:
+    """Make sure that a raw CSV table has only numbers in its numeric columns, which its header cannot tell."""
+    stored, is_text = _open(spark, path)
+    if is_text:
+        numeric = [name for name in (*schemas.MEASURES, schemas.LABEL) if name in stored.columns]
+        faults = stored.selectExpr(*(f"count_if({n} <> '' AND try_cast({n} AS DOUBLE) IS NULL)" for n in numeric))
+        if wordy := [name for name, count in zip(numeric, faults.first(), strict=True) if count]:
+            raise SchemaError(f"{path} has text that is not a number in: {', '.join(wordy)}")
+
+
 def table_format(spark: SparkSession, path: str) -> str:
     """Whether the file or folder holds Parquet or CSV."""
     return PARQUET if files.leading_bytes(spark, path, len(_PARQUET_MAGIC)) == _PARQUET_MAGIC else CSV

@@ -15,6 +15,7 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
             # Tests are many short queries, for which the optimizing compiler only costs time.

@@ -15,7 +15,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from botsieve.functions.skew import MIN_HOT_ROWS
-from botsieve.sources.schemas import PLATFORM_TABLES, ddl
+from botsieve.operators.scoring import score_with
+from botsieve.rules import STANDARD_RULES, RuleSet
+from botsieve.sources.schemas import LABEL, MEASURES, PLATFORM_TABLES, ddl
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
 
@@ -49,6 +51,20 @@ BOT = {
     "is_bot_label": 1,
 }
 
+_BOUNDARIES = {
+    "every rule just misses": (60, 100.0, 10.0, 5, 5, 100, 999, 2, 0.40, 0),
+    "every rule just fires": (59, 100.1, 10.1, 6, 6, 99, 999, 3, 0.39, 1),
+    "highest Low": (59, 20.0, 10.1, 0, 0, 500, 0, 0, 0.39, 0),
+    "on the Medium cut": (365, 1.0, 10.1, 6, 0, 500, 99, 0, 0.90, 0),
+    "missed bot": (30, 20.1, 10.1, 6, 0, 500, 99, 3, 0.90, 1),
+    "false alarm": (7, 20.1, 10.1, 6, 6, 500, 99, 0, 0.39, 0),
+    "ratio rounds up": (90, 1.0, 1.0, 0, 0, 2499, 24999, 0, 0.90, 0),
+    "low ratio": (6, 1.0, 1.0, 0, 0, 1, 31, 0, 0.90, 0),
+}
+BOUNDARY_ACCOUNTS = [
+    {"user_id": name, **dict(zip((*MEASURES, LABEL), values, strict=True))} for name, values in _BOUNDARIES.items()
+]
+
 
 def human(user_id: str, **changes) -> dict:
     return {"user_id": user_id, **HUMAN, **changes}
@@ -72,6 +88,11 @@ def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows))
 
 
+def scored(spark: SparkSession, accounts: Iterable[Mapping], rules: RuleSet = STANDARD_RULES) -> DataFrame:
+    """Raw accounts, cleaned and scored with their gaps left open."""
+    return score_with(table(spark, "raw_users", accounts), {}, rules)
+
+
 def write_platform(folder: Path, **tables: Iterable[Mapping]) -> str:
     """A platform folder with the given rows, and every other table empty."""
     folder.mkdir(parents=True, exist_ok=True)
