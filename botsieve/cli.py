@@ -162,7 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")
 
-    def command(run: Callable, *locations: str, file_format: str | None = None, rules: bool = False, caps: bool = False):
+    def command(run: Callable, *locations: str, file_format: str = "", rules: bool = False, caps: bool = False):
         options = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
         for name in locations:

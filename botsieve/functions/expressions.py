@@ -26,6 +26,11 @@ def double(value: float | None) -> str:
     return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{float(value)!r}' AS DOUBLE)"
 
 
+def number(value: float) -> str:
+    """A literal that stays whole if it can, so that a filter on an integer column still reaches the scan."""
+    return f"{int(value)}L" if float(value).is_integer() and abs(value) < 2**53 else double(value)
+
+
 def text(value: str) -> str:
     """A string literal. Dollar signs are escaped so that Spark substitutes no variables in it."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

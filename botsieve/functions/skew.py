@@ -6,6 +6,7 @@ help when one side is an aggregate or a cached table, nor with windows, so hot k
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,16 +36,19 @@ class Grouping:
     hot_keys: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, *keys: str, pairwise: bool = False) -> Grouping:
+    def of(cls, rows: DataFrame, *keys: str, pairwise: bool = False, at_most: float = math.inf) -> Grouping:
         """Probe ``rows`` for hot keys. Pass rows that are cheap to scan, such as a stored table.
 
         A key's load is its number of rows, or the square of that ahead of a ``pairwise`` join. A hot key
         has more than ``1 / shuffle partitions`` of the whole load, so there are fewer hot keys than
-        shuffle partitions and their list is safe to broadcast at any table size.
+        shuffle partitions and their list is safe to broadcast at any table size. A caller who knows that
+        a key has ``at_most`` so many rows can spare the probe.
         """
         spark = rows.sparkSession
         power = 2 if pairwise else 1
         least_rows = int(spark.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS))) ** (1 / power)
+        if at_most <= least_rows:
+            return cls(keys)
         fraction = min(1.0, _PROBED_ROWS_PER_HOT_KEY / least_rows)
         sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
         large = sizes.where(f"count > {double(least_rows * fraction)}")

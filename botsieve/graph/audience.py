@@ -29,8 +29,10 @@ def follow_back_rates(follows: DataFrame, scored: DataFrame) -> DataFrame:
         )
     )
     ends = one_row_each(
-        {"user_id": one, "follows": f"{one}_follows", "followed": f"{other}_follows", "by_high": f"high_{other}_follows"}
-        for one, other in ("ab", "ba")
+        [
+            {"user_id": "a", "follows": "a_follows", "followed": "b_follows", "by_high": "high_b_follows"},
+            {"user_id": "b", "follows": "b_follows", "followed": "a_follows", "by_high": "high_a_follows"},
+        ]
     )
     return (
         pairs.selectExpr(ends)

@@ -43,8 +43,9 @@ class Adjacency:
 
     def __init__(self, edges: DataFrame):
         self.edges = edges
-        self._sources = Grouping.of(self.edges, "src")
-        wanted = max(1, math.ceil(edges.count() / _MIN_EDGES_PER_TASK))
+        size = edges.count()
+        self._sources = Grouping.of(edges, "src", at_most=size)
+        wanted = max(1, math.ceil(size / _MIN_EDGES_PER_TASK))
         self._laid_out = (
             self._sources.spread(self.edges)
             .repartition(min(wanted, shuffle_partitions(edges.sparkSession)), *self._sources.lane_keys)

@@ -29,7 +29,7 @@ def lockstep_followers(follows: DataFrame, min_followees: int = 10, min_similari
     sets = _rarest_first(pairs, representatives)
 
     threshold = Fraction(min_similarity).limit_denominator(10_000)
-    identical = representatives.selectExpr("src AS small", "src AS large", "size AS shared_followees", "1D AS similarity")
+    identical = representatives.select(named(small="src", large="src", shared_followees="size", similarity="1D"))
     matches = _verified(_candidates(sets, threshold), sets, threshold).unionByName(identical)
 
     copies = Grouping.of(accounts, "representative", pairwise=True)

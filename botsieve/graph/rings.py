@@ -53,7 +53,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     remaining = _distinct_links(links)
     while remaining.figures["size"]:
         edges = both_ways(remaining.rows)
-        hubs = Grouping.of(edges, "src")
+        hubs = Grouping.of(edges, "src", at_most=remaining.figures["size"])
         own, other = (f"struct(xxhash64({len(merges)}, {end}) AS draw, {end} AS vertex)" for end in ("src", "dst"))
         merge = materialize(edges.groupBy("src").agg(*named(target=f"min(least({own}, {other})).vertex")))
         merges.append((merge, hubs))

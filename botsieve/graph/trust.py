@@ -1,14 +1,26 @@
-"""Trust that spreads from known humans along follows (Gyongyi, Garcia-Molina and Pedersen, 2004)."""
+"""Trust that spreads from known humans along follows (Gyongyi, Garcia-Molina and Pedersen, 2004).
+
+In every iteration some trust returns to the seeds. Summing it up each time would end the Spark job
+after each iteration, so it is held by one more vertex instead, the pool. The pool's edges say where the
+seeds pass its trust on to. An iteration is then a single join and sum, and several form one job.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from botsieve.functions.expressions import double, named, one_row_each, with_columns
+from botsieve.functions.expressions import double, named, one_row_each
+from botsieve.functions.skew import Grouping
 from botsieve.graph.edges import Adjacency, follow_pairs
 from botsieve.operators.scoring import IS_HUMAN, account_labels
 from botsieve.sources.scratch import ScratchTable, materialize
 
+_ITERATIONS_PER_JOB = 5
+
+# An account's vertex is its id behind a marker, so that no id can be mistaken for the pool.
+_POOL = "'pool'"
+_VERTEX = "'@' || {}"
+
 
 def trust_rank(follows: DataFrame, accounts: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The share of trust that each account of the graph holds after the given number of iterations.
@@ -16,32 +28,47 @@ def trust_rank(follows: DataFrame, accounts: DataFrame, iterations: int = 20, da
     Seeds are the accounts labelled human and never bot, or everyone if there are none. In each iteration
     an account passes ``damping`` of its trust to those it follows; all the rest returns to the seeds.
     """
-    with Adjacency(materialize(follow_pairs(follows))) as graph:
-        ends = one_row_each([{"user_id": "src", "follows": 1}, {"user_id": "dst", "follows": 0}])
-        state = ScratchTable(
-            graph.edges.selectExpr(ends)
-            .groupBy("user_id")
-            .agg(*named(following="sum(follows)"))
-            .join(account_labels(accounts), "user_id", "left")
-            .selectExpr("user_id", "following", f"({IS_HUMAN}) IS TRUE AS is_human", "0D AS received"),
-            size="count(*)",
-            humans="count_if(is_human)",
-        )
-        is_seed = "is_human" if state.figures["humans"] else "true"
-        seeds = state.figures["humans"] or state.figures["size"] or 1
-
-        def with_trust(table: ScratchTable) -> DataFrame:
-            returned = 1 - (table.figures.get("passed_on") or 0)
-            return with_columns(table.rows, trust=f"received + IF({is_seed}, {double(returned / seeds)}, 0)")
-
-        for _ in range(iterations):
-            givers = with_trust(state).where("following > 0")
-            gifts = graph.send(givers.selectExpr("user_id", f"{double(damping)} * trust / following AS received"))
-            gathered = (
-                gifts.unionByName(with_columns(state.rows, received="0D"), allowMissingColumns=True)
-                .groupBy("user_id")
-                .agg(*named(following="max(following)", is_human="max(is_human)", received="sum(received)"))
-            )
-            finished, state = state, ScratchTable(gathered, passed_on="sum(received)")
-            finished.discard()
-    return with_trust(state).selectExpr("user_id", f"{is_seed} AS is_seed", "trust")
+    pairs = materialize(follow_pairs(follows))
+    members = _members(pairs, accounts)
+    held = follows.sparkSession.sql(f"SELECT {_POOL} AS user_id, 1D AS amount")
+    with Adjacency(materialize(_transfers(pairs, members, damping))) as graph:
+        for iteration in range(1, iterations + 1):
+            held = graph.send(held).groupBy("user_id").agg(*named(amount="sum(amount * share)"))
+            if iteration % _ITERATIONS_PER_JOB == 0 or iteration == iterations:
+                held = materialize(held)
+
+    pooled = held.where(f"user_id = {_POOL}").selectExpr("sum(amount)").first()[0]
+    received = held.where(f"user_id <> {_POOL}").selectExpr("substr(user_id, 2) AS user_id", "amount")
+    return members.join(received, "user_id", "left").selectExpr(
+        "user_id", "seed_share > 0 AS is_seed", f"coalesce(amount, 0) + {double(pooled)} * seed_share AS trust"
+    )
+
+
+def _members(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each account of the graph with the number it is ``following`` and its ``seed_share`` of the pool."""
+    ends = one_row_each([{"user_id": "src", "follows": 1}, {"user_id": "dst", "follows": 0}])
+    members = ScratchTable(
+        pairs.selectExpr(ends)
+        .groupBy("user_id")
+        .agg(*named(following="sum(follows)"))
+        .join(account_labels(accounts), "user_id", "left"),
+        size="count(*)",
+        humans=f"count_if({IS_HUMAN})",
+    )
+    is_seed = IS_HUMAN if members.figures["humans"] else "true"
+    seeds = members.figures["humans"] or members.figures["size"] or 1
+    return members.rows.selectExpr("user_id", "following", f"IF({is_seed}, {double(1 / seeds)}, 0) AS seed_share")
+
+
+def _transfers(pairs: DataFrame, members: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of what ``src`` holds that ``dst`` holds one iteration later."""
+    givers = members.withColumnRenamed("user_id", "src")
+    to_followees = (
+        Grouping.of(pairs, "src")
+        .join(pairs, givers)
+        .selectExpr("src", "seed_share", f"{_VERTEX.format('dst')} AS dst", f"{double(damping)} / following AS share")
+    )
+    to_pool = givers.selectExpr("src", "seed_share", _POOL, f"IF(following > 0, 1 - {double(damping)}, 1)")
+    direct = to_followees.union(to_pool)
+    from_pool = direct.where("seed_share > 0").groupBy("dst").agg(*named(src=_POOL, share="sum(seed_share * share)"))
+    return direct.selectExpr(f"{_VERTEX.format('src')} AS src", "dst", "share").unionByName(from_pool)

@@ -44,9 +44,9 @@ def cluster_accounts(
     types = ", ".join(f"{name} {'double' if name in MEASURES else 'bigint'}" for name in columns)
     profiles = small_table(standardised.sparkSession, sorted(row[:-1] for row in summary), f"cluster_no int, {types}")
     means = profiles.selectExpr("cluster_no", "cluster_size", f"struct({', '.join(MEASURES)}) AS mean")
-    distance = " + ".join(f"pow({name} - mean.{name}, 2)" for name in MEASURES)
+    distance = f"sqrt({' + '.join(f'pow({name} - mean.{name}, 2)' for name in MEASURES)}) AS distance"
     members = with_columns(standardised, cluster_no=assignment).join(means, "cluster_no", "left")
-    return members.selectExpr("user_id", "cluster_no", "cluster_size", f"sqrt({distance}) AS distance", "risk_score"), profiles
+    return members.selectExpr("user_id", "cluster_no", "cluster_size", distance, "risk_score"), profiles
 
 
 def _nearest(centres: dict[int, np.ndarray]) -> str:

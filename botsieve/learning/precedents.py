@@ -73,7 +73,8 @@ def nearest_known_bots(standardised: DataFrame, slack: float = 1.09, bots_per_ce
     """Each unlabelled account with a bot at most ``slack`` times as far as the nearest, and its distance."""
     accounts = standardised.where(f"{LABEL} IS NULL").select("user_id", *MEASURES)
     # Bots with equal vectors count once, since no cut could spread them over several cells.
-    bots = ScratchTable(standardised.where(IS_BOT).groupBy(*MEASURES).agg(*named(user_id="min(user_id)")), size="count(*)")
+    distinct_bots = standardised.where(IS_BOT).groupBy(*MEASURES).agg(*named(user_id="min(user_id)"))
+    bots = ScratchTable(distinct_bots, size="count(*)")
     if not bots.figures["size"]:
         return accounts.selectExpr("user_id", "string(NULL) AS bot_user_id", "double(NULL) AS distance")
 

@@ -8,9 +8,10 @@ condition for the whole beam, and thresholds have two significant digits so that
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 
@@ -77,7 +78,8 @@ def propose_rules(
         if rule is None:
             break
         rules.append(rule)
-        uncovered, rest = uncovered.where(f"NOT {rule.sql}"), _Draft((), rest.bots - rule.bots, rest.humans - rule.humans)
+        uncovered = uncovered.where(f"NOT {rule.sql}")
+        rest = _Draft((), rest.bots - rule.bots, rest.humans - rule.humans)
     return _with_evidence(missed.rows, rules, rule_set)
 
 
@@ -122,20 +124,23 @@ def _extensions(rows: DataFrame, beam: Sequence[_Draft]) -> Iterator[_Draft]:
             )
         )
     )
-    by_measure = defaultdict(list)
-    for cell in cells.collect():
-        by_measure[CLEAN_MEASURES[cell.series]].append((float(f"{cell.digits}e{cell.exponent}"), cell.bots, cell.humans))
-
+    ascending = sorted((cell.series, float(f"{cell.digits}e{cell.exponent}"), cell) for cell in cells.collect())
     for n, draft in enumerate(beam):
-        for measure in CLEAN_MEASURES:
-            counts = sorted((edge, bots[n], humans[n]) for edge, bots, humans in by_measure[measure] if bots[n] + humans[n])
-            all_bots, all_humans = sum(cell[1] for cell in counts), sum(cell[2] for cell in counts)
-            bots_below = humans_below = 0
-            for edge, bots, humans in counts:
-                if bots_below + humans_below:
-                    yield _narrowed(draft, Condition(measure, "<", edge), bots_below, humans_below)
-                    yield _narrowed(draft, Condition(measure, ">=", edge), all_bots - bots_below, all_humans - humans_below)
-                bots_below, humans_below = bots_below + bots, humans_below + humans
+        for series, measured in groupby(ascending, key=itemgetter(0)):
+            steps = [(edge, cell.bots[n], cell.humans[n]) for _, edge, cell in measured]
+            yield from _cuts(draft, CLEAN_MEASURES[series], steps)
+
+
+def _cuts(draft: _Draft, measure: str, steps: Sequence[tuple[float, int, int]]) -> Iterator[_Draft]:
+    """The draft narrowed to either side of each step, given each step's lower edge, bots and humans."""
+    bots_above, humans_above = sum(step[1] for step in steps), sum(step[2] for step in steps)
+    bots_below = humans_below = 0
+    for edge, bots, humans in steps:
+        if bots_below + humans_below and bots + humans:
+            yield _narrowed(draft, Condition(measure, "<", edge), bots_below, humans_below)
+            yield _narrowed(draft, Condition(measure, ">=", edge), bots_above, humans_above)
+        bots_below, humans_below = bots_below + bots, humans_below + humans
+        bots_above, humans_above = bots_above - bots, humans_above - humans
 
 
 def _narrowed(draft: _Draft, added: Condition, bots: int, humans: int) -> _Draft:

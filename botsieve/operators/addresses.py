@@ -6,12 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from botsieve.functions.clock import utc_date
+from botsieve.functions.clock import DAY, utc_date
 from botsieve.functions.expressions import named, with_columns
-from botsieve.functions.ordered import group_sum, in_order, running_sum
+from botsieve.functions.ordered import group_sum, in_order, running_sum, with_trailing_count
 from botsieve.functions.rounding import tenths
 from botsieve.functions.skew import Grouping
-from botsieve.operators.scoring import IS_HIGH
+from botsieve.operators.scoring import IS_HIGH, high_risk_ids
 from botsieve.rules import STANDARD_RULES, RuleSet
 
 HAS_ADDRESS = "ip_address <> ''"
@@ -73,6 +73,29 @@ def subnet_rollup(scored: DataFrame) -> DataFrame:
     )
 
 
+def bulk_signups(profiles: DataFrame, scored: DataFrame, min_accounts: int = 5) -> DataFrame:
+    """Addresses from which many accounts were registered within some 24 hours.
+
+    A farm registers its accounts in one sitting, while a gateway gathers as many over years. The window
+    slides, so a burst across midnight counts in full.
+    """
+    signups = profiles.where("signup_ip <> '' AND created_at IS NOT NULL").select("signup_ip", "created_at", "user_id")
+    marked = signups.join(high_risk_ids(scored), "user_id", "left")
+    return (
+        with_trailing_count(marked, Grouping.of(signups, "signup_ip"), ["created_at", "user_id"], DAY, "recent")
+        .groupBy("signup_ip")
+        .agg(
+            *named(
+                signups="count(*)",
+                peak_signups="max(recent)",
+                peak_at="min_by(created_at, struct(-recent, created_at))",
+                high_risk_accounts="count(is_high)",
+            )
+        )
+        .where(f"peak_signups >= {min_accounts}")
+    )
+
+
 def daily_address_sketches(logins: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of the accounts seen per address and UTC day.
 

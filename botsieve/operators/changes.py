@@ -84,7 +84,8 @@ def weekly_risk_trend(snapshot: DataFrame, updates: DataFrame, rules: RuleSet =
     dated = updates.selectExpr(
         "user_id", "measured_at", "update_id", "is_deleted", *facts, f"{utc_week('measured_at')} AS since"
     )
-    weekly = with_columns(latest_updates(dated, "since"), until="lead(since) OVER (PARTITION BY user_id ORDER BY since)")
+    next_change = "lead(since) OVER (PARTITION BY user_id ORDER BY since)"
+    weekly = with_columns(latest_updates(dated, "since"), until=next_change)
     first_change = dated.groupBy("user_id").agg(*named(until="min(since)"))
     original = Grouping.of(snapshot, "user_id").join(snapshot, first_change, "left")
     spans = weekly.unionByName(original.selectExpr(*facts, "until", "false AS is_deleted"), allowMissingColumns=True)

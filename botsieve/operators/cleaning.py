@@ -12,8 +12,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.types import FractionalType
 
-from botsieve.functions.expressions import double, named, numbered_values, with_columns
+from botsieve.functions.expressions import double, numbered_values, with_columns
 from botsieve.functions.quantiles import exact_quantiles
+from botsieve.functions.sketches import sketch_columns, sketched_quantiles
 from botsieve.sources.schemas import COUNT_MEASURES, MEASURES
 from botsieve.sources.scratch import materialize
 
@@ -31,9 +32,6 @@ STANDARD_CAPS: Caps = {
     "reports": 50,
 }
 
-# Spark's quantile sketch misses a rank by about n / accuracy; this leaves a wide margin below 0.1%.
-SKETCH_ACCURACY = 5_000
-
 
 def mark_missing(accounts: DataFrame) -> DataFrame:
     """Spell every missing value as null: NaN in a measure, and an empty address."""
@@ -59,8 +57,8 @@ def exact_medians(distinct: DataFrame) -> Medians:
 
 def approximate_medians(distinct: DataFrame) -> Medians:
     """For each measure a value within 0.1% of the median's rank, always from a single pass."""
-    sketches = {name: f"percentile_approx(CAST({name} AS DOUBLE), 0.5, {SKETCH_ACCURACY})" for name in MEASURES}
-    return distinct.agg(*named(**sketches)).first().asDict()
+    found = sketched_quantiles(sketch_columns(distinct, MEASURES), [0.5]).collect()
+    return dict.fromkeys(MEASURES) | {row.column_name: row.quantiles[0] for row in found}
 
 
 def snapshot_medians(raw: DataFrame) -> Medians:

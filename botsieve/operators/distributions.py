@@ -11,8 +11,8 @@ from botsieve.functions.expressions import double, name_at, named, numbered_valu
 from botsieve.functions.ordered import group_sum, in_order, running_sum
 from botsieve.functions.quantiles import exact_quantiles
 from botsieve.functions.rounding import percentage, tenths
+from botsieve.functions.sketches import sketch_columns, sketched_quantiles
 from botsieve.functions.skew import Grouping
-from botsieve.operators.cleaning import SKETCH_ACCURACY
 from botsieve.operators.reports import AGE_BUCKET, all_tiers
 from botsieve.operators.scoring import signal_patterns
 from botsieve.rules import (
@@ -102,23 +102,19 @@ def box_stats(scored: DataFrame, threshold: Condition = FEW_FOLLOW_BACK) -> Data
 
     A whisker ends at the furthest value within 1.5 box heights of the box, and never inside it.
     """
-    values = scored.selectExpr(f"{_TIER_NO} AS series", f"double({threshold.measure}) AS value").dropna()
-    quartiles = exact_quantiles(values, [0.25, 0.5, 0.75])
-    per_tier = zip(*(quartiles.get(series, [None] * 3) for series in range(len(TIERS))), strict=True)
-    q1, q2, q3 = (f"array({', '.join(map(double, quartile))})[series]" for quartile in per_tier)
-    low_fence, high_fence = f"{q1} - 1.5D * ({q3} - {q1})", f"{q3} + 1.5D * ({q3} - {q1})"
     return (
-        values.groupBy("series")
+        _beside_quartiles(scored, threshold.measure)
+        .groupBy("series")
         .agg(
             *named(
                 risk_tier=name_at(TIERS, "series"),
                 account_count="count(*)",
-                q1=q1,
-                q2=q2,
-                q3=q3,
-                whisker_low=f"least({q1}, min(IF(value >= {low_fence}, value, NULL)))",
-                whisker_high=f"greatest({q3}, max(IF(value <= {high_fence}, value, NULL)))",
-                outlier_count=f"count_if(value NOT BETWEEN {low_fence} AND {high_fence})",
+                q1="max(q1)",
+                q2="max(q2)",
+                q3="max(q3)",
+                whisker_low="min(IF(is_outlier, q1, least(value, q1)))",
+                whisker_high="max(IF(is_outlier, q3, greatest(value, q3)))",
+                outlier_count="count_if(is_outlier)",
                 below_threshold_count=f"count_if(value < {double(threshold.threshold)})",
             )
         )
@@ -127,28 +123,26 @@ def box_stats(scored: DataFrame, threshold: Condition = FEW_FOLLOW_BACK) -> Data
     )
 
 
+def box_outliers(scored: DataFrame, measure: str = "ff_ratio") -> DataFrame:
+    """The points that a box plot draws beyond its whiskers: each such value per tier, with its accounts."""
+    return (
+        _beside_quartiles(scored, measure)
+        .where("is_outlier")
+        .groupBy(*named(risk_tier=name_at(TIERS, "series"), **{measure: "value"}))
+        .agg(*named(account_count="count(*)"))
+    )
+
+
 def approximate_tier_quantiles(scored: DataFrame, percentiles: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
     """Quantiles of every measure per tier and for ``All``, within 0.1% of their rank, from one scan."""
-    fractions = f"array({', '.join(double(number / 100) for number in percentiles)})"
-    sketches = (
-        scored.selectExpr("explode(array(risk_tier, 'All')) AS risk_tier", *CLEAN_MEASURES)
-        .groupBy("risk_tier")
-        .agg(
-            *named(**{f"count_{name}": f"count({name})" for name in CLEAN_MEASURES}),
-            *named(**{n: f"percentile_approx(double({n}), {fractions}, {SKETCH_ACCURACY})" for n in CLEAN_MEASURES}),
-        )
-    )
-    per_quantile = one_row_each(
-        {
-            "measure_name": text(name),
-            "percentile_no": number,
-            "value_count": f"count_{name}",
-            "quantile_value": f"{name}[{position}]",
-        }
-        for name in CLEAN_MEASURES
+    sketches = sketch_columns(scored, CLEAN_MEASURES, "risk_tier")
+    with_total = with_columns(sketches, risk_tier="explode(array(risk_tier, 'All'))")
+    per_percentile = one_row_each(
+        {"percentile_no": number, "value_count": "value_count", "quantile_value": f"quantiles[{position}]"}
         for position, number in enumerate(percentiles)
     )
-    return sketches.selectExpr("risk_tier", per_quantile).where("value_count > 0")
+    quantiles = sketched_quantiles(with_total, [number / 100 for number in percentiles], "risk_tier")
+    return quantiles.selectExpr("risk_tier", "column_name AS measure_name", per_percentile)
 
 
 def age_cohort_percentiles(scored: DataFrame, max_broadcast_rows: int = _MAX_BROADCAST_SHARES) -> DataFrame:
@@ -157,7 +151,11 @@ def age_cohort_percentiles(scored: DataFrame, max_broadcast_rows: int = _MAX_BRO
     Five buckets are far too few to run a window over the accounts. The shares are worked out on the
     distinct values instead, and looked up from there.
     """
-    outputs = {"posts_per_day": "posts_percentile", "logins_per_day": "logins_percentile", "risk_score": "score_percentile"}
+    outputs = {
+        "posts_per_day": "posts_percentile",
+        "logins_per_day": "logins_percentile",
+        "risk_score": "score_percentile",
+    }
     accounts = scored.selectExpr("user_id", f"{AGE_BUCKET} AS age_bucket", *outputs)
     counts = materialize(
         accounts.selectExpr("age_bucket", numbered_values(outputs))
@@ -181,6 +179,18 @@ def age_cohort_percentiles(scored: DataFrame, max_broadcast_rows: int = _MAX_BRO
     return placed.select("user_id", "age_bucket", *outputs.values())
 
 
+def _beside_quartiles(scored: DataFrame, measure: str) -> DataFrame:
+    """Each ``value`` of a measure with its tier's number and quartiles, and whether it ``is_outlier``."""
+    values = materialize(scored.selectExpr(f"{_TIER_NO} AS series", f"double({measure}) AS value")).dropna()
+    quartiles = exact_quantiles(values, [0.25, 0.5, 0.75])
+    per_tier = zip(*(quartiles.get(series, [None] * 3) for series in range(len(TIERS))), strict=True)
+    q1, q2, q3 = (f"array({', '.join(map(double, quartile))})[series]" for quartile in per_tier)
+    return with_columns(
+        with_columns(values, q1=q1, q2=q2, q3=q3),
+        is_outlier="value < q1 - 1.5D * (q3 - q1) OR value > q3 + 1.5D * (q3 - q1)",
+    )
+
+
 def _joint_distribution(
     scored: DataFrame, axes: Sequence[str], sides: dict[str, Condition], cell_width: float | None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from botsieve.functions.expressions import text, with_columns
+from botsieve.functions.expressions import one_row_each, text, with_columns
 from botsieve.operators.scoring import IS_BOT
 from botsieve.sources.schemas import LABEL, RAW_ACCOUNTS
 
@@ -65,13 +65,16 @@ def draw_labels(
     """
     if count < 0 or not 0 <= bot_share <= 1:
         raise ValueError("The count must not be negative, and the bot share must lie between 0 and 1")
-    mirrored = f"pmod(pivot - place, {max(count, 1)})"
-    swapped = f"IF(xxhash64(pivot, greatest(place, {mirrored})) < 0, {mirrored}, place)"
-    pivots = ", ".join(f"xxhash64({seed}L, {swap}) DIV 2" for swap in range(_SWAPS))
-    place = f"aggregate(array({pivots}), id, (place, pivot) -> {swapped})"
-    return spark.range(count).selectExpr(
+    numbers = spark.range(count).selectExpr("id", "id AS place")
+    for swap in range(_SWAPS):
+        pivot = f"xxhash64({seed}L, {swap}) DIV 2"
+        partner = f"pmod({pivot} - place, {max(count, 1)})"
+        swaps = f"xxhash64({pivot}, greatest(place, {partner})) < 0"
+        numbers = numbers.selectExpr("id", f"IF({swaps}, {partner}, place) AS place")
+    # The one-row generator keeps a filter on the label from being copied through every swap.
+    return numbers.selectExpr(
         "concat('U', lpad(string(id + 1), greatest(4, length(string(id + 1))), '0')) AS user_id",
-        f"int({place} < {int(count * Fraction(str(bot_share)))}) AS {LABEL}",
+        one_row_each([{LABEL: f"int(place < {int(count * Fraction(str(bot_share)))})"}]),
     )
 
 

@@ -28,9 +28,8 @@ def login_measures(logins: DataFrame, as_of: datetime) -> DataFrame:
     """Per account, as of a moment: logins per active day, recent failures and moves, and the last address."""
     now = instant(as_of)
     known = logins.where(f"user_id IS NOT NULL AND attempted_at < {now}")
-    attempts = known.selectExpr(
-        "login_id", "user_id", "attempted_at", "succeeded", f"IF(succeeded AND {HAS_ADDRESS}, ip_address, NULL) AS address"
-    ).distinct()
+    address = f"IF(succeeded AND {HAS_ADDRESS}, ip_address, NULL) AS address"
+    attempts = known.selectExpr("login_id", "user_id", "attempted_at", "succeeded", address).distinct()
     days = attempts.groupBy("user_id", *named(day=utc_date("attempted_at"))).agg(
         *named(
             successes="count_if(succeeded)",
@@ -166,7 +165,7 @@ def location_hops(located: DataFrame, accounts: Grouping) -> DataFrame:
     return (
         with_trailing_count(moves, accounts, _LOGIN_ORDER, MOVE_SPAN, "location_changes")
         .where(MANY_MOVES.sql)
-        .selectExpr("login_id", "user_id", "attempted_at", "from_place_id", "place_id AS to_place_id", "location_changes")
+        .withColumnRenamed("place_id", "to_place_id")
     )
 
 

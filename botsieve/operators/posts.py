@@ -15,6 +15,8 @@ from botsieve.rules import BUSY_POSTING, EXTREME_POSTING
 SESSION_GAP = 10 * MINUTE
 
 _NORMALIZED_TEXT = r"trim(regexp_replace(lower(body), '[ \\t\\r\\n]+', ' '))"
+# A link's host, after any user name that is there to make it look like another site.
+_LINKED_HOST = r"https?://(?:[^ \t\r\n/?#]*@)?([\p{L}\p{N}.-]*[\p{L}\p{N}])"
 
 
 def first_month_bursts(posts: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -76,6 +78,36 @@ def coordinated_posts(posts: DataFrame, scored: DataFrame, min_accounts: int = 3
     )
 
 
+def link_campaigns(posts: DataFrame, scored: DataFrame, min_accounts: int = 3) -> DataFrame:
+    """Web hosts that several accounts link to, and how many of those accounts are High-risk.
+
+    A farm can vary its texts and spread them over days, but it keeps sending readers to the same site.
+    """
+    hosts = f"array_distinct(regexp_extract_all(lower(body), r'{_LINKED_HOST}', 1))"
+    linking = posts.where("contains(body, '://')")
+    authors = (
+        linking.selectExpr("post_id", "user_id", "posted_at", f"explode({hosts}) AS host")
+        .distinct()
+        .groupBy("host", "user_id")
+        .agg(*named(posts="count(*)", first="min(posted_at)", last="max(posted_at)"))
+    )
+    return (
+        Grouping.of(posts, "user_id")
+        .join(authors, high_risk_ids(scored), "left")
+        .groupBy("host")
+        .agg(
+            *named(
+                account_count="count(*)",
+                post_count="sum(posts)",
+                high_risk_accounts="count(is_high)",
+                first_posted_at="min(first)",
+                last_posted_at="max(last)",
+            )
+        )
+        .where(f"account_count >= {min_accounts}")
+    )
+
+
 def posting_spans(posts: DataFrame) -> DataFrame:
     """Distinct posts summed up per account and clock interval of one session gap.
 

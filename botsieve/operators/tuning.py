@@ -25,10 +25,10 @@ from botsieve.sources.scratch import materialize
 
 def score_cut_sweep(scored: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:
     """Queue size, detection and false positives if the queue began at each possible sum of weights."""
-    step = math.gcd(*(rule.weight for rule in rules))
+    cuts = f"sequence(0, {rules.total_weight}, {math.gcd(*(rule.weight for rule in rules))})"
     reached = "raw_score >= raw_score_cut"
     return (
-        with_columns(signal_patterns(scored, rules), raw_score_cut=f"explode(sequence(0, {rules.total_weight}, {step}))")
+        with_columns(signal_patterns(scored, rules), raw_score_cut=f"explode({cuts})")
         .groupBy("raw_score_cut")
         .agg(
             *named(

@@ -109,7 +109,9 @@ def publish_queue(scored: DataFrame, queue_path: str) -> DataFrame:
     return write_table(review_queue(scored), queue_path, CSV)
 
 
-def run_activity_scoring(logs: ActivityLogs, as_of: datetime, folder: str, rules: RuleSet = STANDARD_RULES) -> DataFrame:
+def run_activity_scoring(
+    logs: ActivityLogs, as_of: datetime, folder: str, rules: RuleSet = STANDARD_RULES
+) -> DataFrame:
     """Derive, clean and score the accounts as of a moment, and return the scored table as stored.
 
     ``raw_accounts``, ``scored_accounts`` and ``review_queue`` go to a subfolder named after the moment,
@@ -117,6 +119,7 @@ def run_activity_scoring(logs: ActivityLogs, as_of: datetime, folder: str, rules
     """
     run_folder = child(folder, f"{in_utc(as_of):%Y%m%dT%H%M%S.%fZ}")
     raw = write_table(measure_accounts(logs, as_of), child(run_folder, "raw_accounts"))
-    scored = write_table(score_accounts(clean_with(raw, exact_medians(raw)), rules), child(run_folder, "scored_accounts"))
+    clean = clean_with(raw, exact_medians(raw))
+    scored = write_table(score_accounts(clean, rules), child(run_folder, "scored_accounts"))
     publish_queue(scored, child(run_folder, "review_queue"))
     return scored

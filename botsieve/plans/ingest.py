@@ -17,6 +17,10 @@ from botsieve.sources.scratch import materialize, scratch_scope
 _POSITION = {"file_name": "string", "line_no": "bigint"}
 _COUNTS = {"records": "count(line_no)", "accepted": "count(line_no) - count(reason)", "rejected": "count(reason)"}
 
+_ACCEPTED = {**_POSITION, **RAW_ACCOUNTS, **dict.fromkeys(MEASURES, "double")}
+_REJECTED = {**_POSITION, "reason": "string", "line_text": "string"}
+_LOADED_FILE = {"file_name": "string", **dict.fromkeys(_COUNTS, "bigint")}
+
 
 class DeliveryStore:
     """The accepted and the rejected records of every file loaded into ``folder``.
@@ -28,10 +32,9 @@ class DeliveryStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        typed = {**RAW_ACCOUNTS, **dict.fromkeys(MEASURES, "double")}
-        self._accepted = BatchLog(spark, child(folder, "accepted"), {**_POSITION, **typed})
-        self._quarantine = BatchLog(spark, child(folder, "quarantine"), {**_POSITION, "reason": "string", "line_text": "string"})
-        self._loads = BatchLog(spark, child(folder, "loads"), {"file_name": "string", **dict.fromkeys(_COUNTS, "bigint")})
+        self._accepted = BatchLog(spark, child(folder, "accepted"), _ACCEPTED)
+        self._quarantine = BatchLog(spark, child(folder, "quarantine"), _REJECTED)
+        self._loads = BatchLog(spark, child(folder, "loads"), _LOADED_FILE)
 
     def load_files(self, path: str) -> DataFrame:
         """Load a CSV file, or a folder of them. Returns the records read, accepted and rejected per file."""

@@ -94,13 +94,14 @@ def run_sql_reports(
     read_scored_accounts(spark, scored_path, rules, for_many_scans=True).createOrReplaceTempView(SCORED_VIEW)
 
     def deliver(report: tuple[int, str]) -> tuple:
-        name = report[1]
+        number, name = report
         try:
-            return *report, True, write_table(spark.sql(statements[name]), child(folder, name), file_format).count(), None
+            stored = write_table(spark.sql(statements[name]), child(folder, name), file_format)
+            return number, name, True, stored.count(), None
         except (PySparkException, Py4JJavaError) as error:
             message = str(getattr(error, "java_exception", error)).strip().splitlines()[0]
             log.error("Report %s failed: %s", name, message)
-            return *report, False, None, message
+            return number, name, False, None, message
 
     return small_table(
         spark,

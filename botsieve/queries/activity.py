@@ -66,6 +66,18 @@ def coordinated_posts(spark: SparkSession, folder: str) -> DataFrame:
     return posts.coordinated_posts(platform["post_events"], platform.scored)
 
 
+def link_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    """The web hosts that three or more accounts link to, and how risky those accounts are."""
+    platform = Platform(spark, folder)
+    return posts.link_campaigns(platform["post_events"], platform.scored)
+
+
+def bulk_signups(spark: SparkSession, folder: str) -> DataFrame:
+    """The addresses from which five or more accounts were registered within 24 hours."""
+    platform = Platform(spark, folder)
+    return addresses.bulk_signups(platform["user_profiles"], platform.scored)
+
+
 def report_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Who is behind the reports against each often-reported account."""
     platform = Platform(spark, folder)

@@ -77,7 +77,9 @@ class Platform:
 
     def after_updates(self, job: CurrentAccounts | FrozenMedianJob) -> DataFrame:
         """The job's table once it has started from the snapshot and taken in the whole change feed."""
-        _, updates = together(self.spark, lambda: job.start_from(self["raw_users"]), lambda: self.replayed("user_updates"))
+        _, updates = together(
+            self.spark, lambda: job.start_from(self["raw_users"]), lambda: self.replayed("user_updates")
+        )
         return job.catch_up(updates).result()
 
     def state_partitions(self, feed: str) -> int:

@@ -136,6 +136,11 @@ def ff_ratio_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     return distributions.box_stats(Platform(spark, folder).scored)
 
 
+def ff_ratio_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """The follower ratios that lie beyond the whiskers of their tier's box plot."""
+    return distributions.box_outliers(Platform(spark, folder).scored)
+
+
 def age_vs_risk(spark: SparkSession, folder: str) -> DataFrame:
     """The joint distribution of account age and risk score."""
     return distributions.age_vs_risk(Platform(spark, folder).scored)

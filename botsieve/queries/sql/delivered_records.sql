@@ -2,7 +2,8 @@
 WITH parsed AS (
     SELECT *, CASE WHEN regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),)+')
                    THEN [if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)
-                         FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] END AS fields,
+                         FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)]
+              END AS fields,
            ['account_age_days', 'posts_per_day', 'logins_per_day', 'location_changes',
             'failed_logins', 'followers', 'following', 'reports', 'profile_completeness'] AS measures
     FROM user_csv_lines),

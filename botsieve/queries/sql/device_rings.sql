@@ -1,5 +1,7 @@
 WITH RECURSIVE uses AS MATERIALIZED (
-    SELECT DISTINCT user_id, device_id FROM login_events WHERE succeeded AND user_id IS NOT NULL AND device_id IS NOT NULL),
+    SELECT DISTINCT user_id, device_id
+    FROM login_events
+    WHERE succeeded AND user_id IS NOT NULL AND device_id IS NOT NULL),
 bridges AS MATERIALIZED (SELECT DISTINCT a.device_id, b.device_id AS other FROM uses a JOIN uses b USING (user_id)),
 reach(user_id, device_id) AS (FROM uses UNION SELECT user_id, other FROM reach JOIN bridges USING (device_id)),
 members AS (

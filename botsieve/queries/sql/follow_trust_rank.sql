@@ -13,7 +13,9 @@ held(step, user_id, trust) AS (
     SELECT step + 1, user_id, coalesce(received, 0) + seed_share * (1 - sum(received) OVER ())
     FROM held
     JOIN seeds USING (user_id)
-    LEFT JOIN (SELECT followee_id, sum(trust * share) AS received FROM held JOIN edges ON follower_id = user_id GROUP BY 1)
+    LEFT JOIN (SELECT followee_id, sum(trust * share) AS received
+               FROM held JOIN edges ON follower_id = user_id
+               GROUP BY 1)
         ON followee_id = user_id
     WHERE step < 20)
 SELECT user_id, is_seed, trust FROM held JOIN seeds USING (user_id) WHERE step = 20

@@ -6,7 +6,8 @@ moves AS (
     WHERE succeeded AND place_id IS NOT NULL AND attempted_at >= TIMESTAMP '2025-04-07' - INTERVAL 30 DAY
     QUALIFY place_id <> lag(place_id) OVER (PARTITION BY user_id ORDER BY attempted_at, login_id))
 SELECT user_id,
-       count(*) FILTER (succeeded) / greatest(1, count(DISTINCT attempted_at::DATE) FILTER (succeeded)) AS logins_per_day,
+       count(*) FILTER (succeeded)
+           / greatest(1, count(DISTINCT attempted_at::DATE) FILTER (succeeded)) AS logins_per_day,
        count(*) FILTER (NOT succeeded AND attempted_at >= TIMESTAMP '2025-04-07' - INTERVAL 7 DAY) AS failed_logins,
        count(is_move) AS location_changes,
        last(ip_address ORDER BY attempted_at, login_id) FILTER (succeeded AND ip_address <> '') AS ip_address

@@ -4,7 +4,8 @@ WITH cells AS MATERIALIZED (
                 UNION ALL BY NAME SELECT true AS is_current, * FROM {incremental_rescore}))
     UNPIVOT (value FOR measure_name IN (COLUMNS(* EXCLUDE (is_current))))),
 sides AS (
-    SELECT measure_name, count(*) FILTER (NOT is_current) AS snapshot_count, count(*) FILTER (is_current) AS current_count,
+    SELECT measure_name, count(*) FILTER (NOT is_current) AS snapshot_count,
+           count(*) FILTER (is_current) AS current_count,
            median(value) FILTER (NOT is_current) AS snapshot_median, median(value) FILTER (is_current) AS current_median
     FROM (FROM {measure_names} UNION ALL SELECT 'risk_score') LEFT JOIN cells USING (measure_name)
     GROUP BY measure_name),
@@ -15,6 +16,7 @@ steps AS (
     GROUP BY measure_name, value
     WINDOW upward AS (PARTITION BY measure_name ORDER BY value))
 SELECT sides.*,
-       max(abs(snapshot_reached / nullif(snapshot_count, 0) - current_reached / nullif(current_count, 0))) AS ks_distance
+       max(abs(snapshot_reached / nullif(snapshot_count, 0) - current_reached / nullif(current_count, 0)))
+           AS ks_distance
 FROM sides LEFT JOIN steps USING (measure_name)
 GROUP BY ALL

@@ -1,4 +1,5 @@
-WITH weeks AS MATERIALIZED (SELECT DISTINCT date_trunc('week', measured_at)::DATE AS week_start FROM {distinct_updates}),
+WITH weeks AS MATERIALIZED (
+    SELECT DISTINCT date_trunc('week', measured_at)::DATE AS week_start FROM {distinct_updates}),
 standing AS (
     FROM weeks
     JOIN (FROM {score_accounts} UNION ALL BY NAME FROM {scored_updates})

@@ -76,7 +76,9 @@ def stream_reported_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Each report made within a day of its post, with that post's text."""
     platform = Platform(spark, folder)
     posts, reports = together(
-        spark, lambda: platform.replayed("post_events"), lambda: platform.replayed("abuse_reports", without=("details",))
+        spark,
+        lambda: platform.replayed("post_events"),
+        lambda: platform.replayed("abuse_reports", without=("details",)),
     )
     return _job(ReportedPosts, platform, "post_events").catch_up(posts, reports).result()
 

@@ -7,7 +7,7 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
-from botsieve.functions.expressions import double
+from botsieve.functions.expressions import double, number
 from botsieve.sources.schemas import CLEAN_MEASURES, scored_accounts
 
 TIERS = ("Low", "Medium", "High")
@@ -35,7 +35,7 @@ class Condition:
 
     @property
     def sql(self) -> str:
-        return f"{self.measure} {self.comparator} {double(self.threshold)}"
+        return f"{self.measure} {self.comparator} {number(self.threshold)}"
 
     @property
     def reads(self) -> tuple[str, ...]:

@@ -40,7 +40,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         .agg(*named(size="count(*)", last="max(position)"))
         .selectExpr("file_name", "split", "sum(size) OVER (PARTITION BY file_name ORDER BY split) - last AS shift")
     )
-    return lines.join(splits, ["file_name", "split"]).selectExpr("file_name", "position + shift AS line_no", "line_text")
+    placed = lines.join(splits, ["file_name", "split"])
+    return placed.selectExpr("file_name", "position + shift AS line_no", "line_text")
 
 
 def check_records(lines: DataFrame) -> DataFrame:

@@ -49,7 +49,8 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A value that changes when a data file at or below the path is added, removed or rewritten."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
-    return "-".join(map(str, listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()))
+    count, digest = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return f"{count} files, {digest}"
 
 
 def leading_bytes(spark: SparkSession, path: str, count: int) -> bytes:

@@ -22,6 +22,16 @@ from botsieve.streaming.job import StreamJob
 
 _ORIGIN = {"update_id": "bigint", "measured_at": "timestamp"}
 _MEDIANS = ddl(dict.fromkeys(MEASURES, "double"))
+_OBSERVATION = {"user_id": "string", **_ORIGIN, "state": "string", "risk_score": "double"}
+_QUEUE_ENTRY = {"user_id": "string", "risk_score": "double", **_ORIGIN, "in_starting_queue": "boolean"}
+_PERIOD = {
+    "user_id": "string",
+    "period_no": "int",
+    "state": "string",
+    "valid_from": "timestamp",
+    "valid_to": "timestamp",
+    "opening_risk_score": "double",
+}
 
 
 class CurrentAccounts(StreamJob):
@@ -116,11 +126,8 @@ class TierHistory(FrozenMedianJob):
 
     def __init__(self, spark: SparkSession, folder: str, **options):
         super().__init__(spark, folder, **options)
-        self._observations = self._log(
-            "observations", {"user_id": "string", **_ORIGIN, "state": "string", "risk_score": "double"}
-        )
-        period = {"state": "string", "valid_from": "timestamp", "valid_to": "timestamp", "opening_risk_score": "double"}
-        self._periods = self._table("periods", {"user_id": "string", "period_no": "int", **period}, "user_id", "period_no")
+        self._observations = self._log("observations", _OBSERVATION)
+        self._periods = self._table("periods", _PERIOD, "user_id", "period_no")
 
     def apply(self, updates: DataFrame, batch_no: int) -> None:
         """Merge one batch of updates into the history. Batches are numbered upward from 1."""
@@ -164,7 +171,7 @@ class LiveReviewQueue(FrozenMedianJob):
     def __init__(self, spark: SparkSession, folder: str, **options):
         super().__init__(spark, folder, **options)
         self._starters = self._log("starting_queue", {"user_id": "string", "risk_score": "double"})
-        self._queue = self._table("queue", {**self._starters.schema, **_ORIGIN, "in_starting_queue": "boolean"}, "user_id")
+        self._queue = self._table("queue", _QUEUE_ENTRY, "user_id")
 
     def writers(self, updates: DataFrame) -> Mapping[str, DataStreamWriter]:
         scores = self._scored(updates).selectExpr(

@@ -18,6 +18,39 @@ from botsieve.streaming.job import StreamJob, arrived_in_time
 
 _ALERT_FROM = int(OFTEN_REPORTED.threshold)
 
+_SESSION = {"user_id": "string", "burst_start": "timestamp", "burst_end": "timestamp", "post_count": "bigint"}
+_TALLY = {
+    "user_id": "string",
+    "report_count": "bigint",
+    "earliest": "array<struct<reported_at: timestamp, report_id: bigint>>",
+}
+_ALERT = {
+    "user_id": "string",
+    "alert_report_id": "bigint",
+    "alert_at": "timestamp",
+    "report_count": "bigint",
+    "risk_score": "double",
+}
+# The time is a number because Parquet keeps no statistics for Spark's default timestamps, and could skip no files.
+_POST_OR_REPORT = {
+    "report_id": "bigint",
+    "post_id": "bigint",
+    "user_id": "string",
+    "micros": "bigint",
+    "reason": "string",
+    "body": "string",
+}
+_MATCH = {
+    "report_id": "bigint",
+    "post_id": "bigint",
+    "user_id": "string",
+    "posted_at": "timestamp",
+    "reported_at": "timestamp",
+    "seconds_to_report": "double",
+    "reason": "string",
+    "body": "string",
+}
+
 
 class PostBursts(StreamJob):
     """Unbroken posting bursts per account.
@@ -28,10 +61,8 @@ class PostBursts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, **options):
         super().__init__(spark, folder, **options)
-        keys = {"user_id": "string", "burst_start": "timestamp"}
-        session = {**keys, "burst_end": "timestamp", "post_count": "bigint"}
-        self._sessions = self._table("sessions", session, *keys)
-        self._bursts = self._table("bursts", {**session, "is_extreme": "boolean"}, *keys)
+        self._sessions = self._table("sessions", _SESSION, "user_id", "burst_start")
+        self._bursts = self._table("bursts", {**_SESSION, "is_extreme": "boolean"}, "user_id", "burst_start")
 
     def writers(self, posts: DataFrame) -> Mapping[str, DataStreamWriter]:
         fresh = self._first_deliveries(posts.select("post_id", "user_id", "posted_at"), "posted_at", "post_id")
@@ -57,15 +88,13 @@ class ReportAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, scored: DataFrame, **options):
         super().__init__(spark, folder, **options)
         self._risk = account_risk(scored).select("user_id", "risk_score")
-        earliest = "array<struct<reported_at: timestamp, report_id: bigint>>"
-        self._tallies = self._table("tallies", {"user_id": "string", "report_count": "bigint", "earliest": earliest}, "user_id")
-        alert = {"alert_report_id": "bigint", "alert_at": "timestamp", "report_count": "bigint", "risk_score": "double"}
-        self._alerts = self._table("alerts", {"user_id": "string", **alert}, "user_id")
+        self._tallies = self._table("tallies", _TALLY, "user_id")
+        self._alerts = self._table("alerts", _ALERT, "user_id")
 
     def writers(self, reports: DataFrame) -> Mapping[str, DataStreamWriter]:
         self._risk = materialize(self._risk)
-        fresh = self._first_deliveries(reports.select("report_id", "user_id", "reported_at"), "reported_at", "report_id")
-        return {"alerts": self._each_batch(fresh, self._apply)}
+        filed = reports.select("report_id", "user_id", "reported_at")
+        return {"alerts": self._each_batch(self._first_deliveries(filed, "reported_at", "report_id"), self._apply)}
 
     def result(self) -> DataFrame:
         return self._alerts.read()
@@ -104,12 +133,8 @@ class ReportedPosts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, **options):
         super().__init__(spark, folder, **options)
-        ids = {"report_id": "bigint", "post_id": "bigint", "user_id": "string"}
-        texts = {"reason": "string", "body": "string"}
-        # The time is a number in the log because Parquet keeps no statistics for Spark's default timestamps.
-        self._events = self._log("events", {**ids, **texts, "micros": "bigint"})
-        times = {"posted_at": "timestamp", "reported_at": "timestamp", "seconds_to_report": "double"}
-        self._matches = self._log("matches", {**ids, **times, **texts})
+        self._events = self._log("events", _POST_OR_REPORT)
+        self._matches = self._log("matches", _MATCH)
 
     def writers(self, posts: DataFrame, reports: DataFrame) -> Mapping[str, DataStreamWriter]:
         posts = posts.where(arrived_in_time("posted_at"))

@@ -22,6 +22,24 @@ from botsieve.streaming.job import StreamJob, arrived_in_time
 
 _TRAFFIC = {"attempts": "count(*)", "successes": "count_if(succeeded)", "failures": "count_if(NOT succeeded)"}
 
+_HOUR = {"hour_start": "timestamp", "risk_tier": "string", **dict.fromkeys(_TRAFFIC, "bigint")}
+_ADDRESS_DAY = {"ip_address": "string", "login_date": "date", "account_count": "bigint", "login_count": "bigint"}
+_WINDOW = {
+    "user_id": "string",
+    "window_start": "timestamp",
+    "window_end": "timestamp",
+    "failed_logins": "bigint",
+    "last_failed_at": "timestamp",
+}
+_HOP = {
+    "login_id": "bigint",
+    "user_id": "string",
+    "attempted_at": "timestamp",
+    "from_place_id": "bigint",
+    "to_place_id": "bigint",
+    "location_changes": "bigint",
+}
+
 
 class FailedLoginWindows(StreamJob):
     """The failed-login rule over seven-day windows that start at every UTC midnight.
@@ -32,9 +50,7 @@ class FailedLoginWindows(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, **options):
         super().__init__(spark, folder, **options)
-        keys = {"user_id": "string", "window_start": "timestamp"}
-        figures = {"window_end": "timestamp", "failed_logins": "bigint", "last_failed_at": "timestamp"}
-        self._windows = self._table("flagged_windows", {**keys, **figures}, *keys)
+        self._windows = self._table("flagged_windows", _WINDOW, "user_id", "window_start")
         self._late_path = child(folder, "too_late")
 
     def writers(self, logins: DataFrame) -> Mapping[str, DataStreamWriter]:
@@ -72,8 +88,7 @@ class SharedAddresses(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, **options):
         super().__init__(spark, folder, **options)
-        keys = {"ip_address": "string", "login_date": "date"}
-        self._days = self._table("address_days", {**keys, "account_count": "bigint", "login_count": "bigint"}, *keys)
+        self._days = self._table("address_days", _ADDRESS_DAY, "ip_address", "login_date")
 
     def writers(self, logins: DataFrame) -> Mapping[str, DataStreamWriter]:
         successes = logins.where(f"succeeded AND user_id IS NOT NULL AND {HAS_ADDRESS}")
@@ -106,9 +121,7 @@ class LocationHops(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, **options):
         super().__init__(spark, folder, **options)
         self._trail = self._log("trail", {name: LOGIN_EVENTS[name] for name in LOCATED_COLUMNS})
-        login = {"login_id": "bigint", "user_id": "string", "attempted_at": "timestamp"}
-        move = dict.fromkeys(("from_place_id", "to_place_id", "location_changes"), "bigint")
-        self._alerts = self._table("alerts", {**login, **move}, "login_id")
+        self._alerts = self._table("alerts", _HOP, "login_id")
 
     def writers(self, logins: DataFrame) -> Mapping[str, DataStreamWriter]:
         return {"alerts": self._each_batch(located_logins(logins.where(arrived_in_time("attempted_at"))), self._apply)}
@@ -143,8 +156,7 @@ class LoginsByTier(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, scored: DataFrame, **options):
         super().__init__(spark, folder, **options)
         self._tiers = account_risk(scored, self.rules).select("user_id", "risk_tier")
-        keys = {"hour_start": "timestamp", "risk_tier": "string"}
-        self._hours = self._table("hours", {**keys, **dict.fromkeys(_TRAFFIC, "bigint")}, *keys)
+        self._hours = self._table("hours", _HOUR, "hour_start", "risk_tier")
 
     def writers(self, logins: DataFrame) -> Mapping[str, DataStreamWriter]:
         self._tiers = materialize(self._tiers)

@@ -8,22 +8,28 @@ from __future__ import annotations
 
 import math
 from datetime import timedelta
-from itertools import permutations
+from itertools import pairwise, permutations
 from random import Random
 
 from botsieve.sources.schemas import PROFILE_FIELDS, RAW_ACCOUNTS
 from tests.support import at
 
 USERS = ["U9999", "U10000", "u9999", " U9999", "", "Ü1", 'U"7,', *(f"U{number:04}" for number in range(60))]
+GATEWAY = "198.51.100.7"
 ADDRESSES = [
     *(None, "", " ", "unknown", "10.0.0.1", " 10.0.0.1 ", "10.0.0.2", "10.0.1.1", "10.00.0.1", "10.0.0.256"),
     *("10.0.0.3\n", "0.0.0.0", "2001:DB8::1", "2001:db8::1", '192.0.2.1, "proxy"', "a\r\nb", "back\\slash"),
 ]
-_CHOICES = {
+BODIES = [
+    *(None, "", " \t\n", "Win big", " win\t\tBIG\r\n", "win big", "CAFÉ", "café", "cafe\N{COMBINING ACUTE ACCENT}"),
+    *("see HTTPS://Win.Example. or http://win.example:80/a@b", "https://bank.example@évil.example/ https://"),
+    *("x" * 9000 + " http://a.example", "x" * 9000 + " http://b.example"),
+]
+MEASURE_VALUES = {
     "account_age_days": [None, -1, 0, 6, 7, 29, 30, 59, 60, 89, 90, 364, 365, 4000],
     "posts_per_day": [None, math.nan, 0.0, 0.25, 20.0, 20.1, 100.0, 100.1, 500.0, 777.7, math.inf],
     "logins_per_day": [None, math.nan, 0.5, 10.0, 10.1, 33.3, 100.5],
-    "ip_address": ADDRESSES + ["198.51.100.7"] * 8,
+    "ip_address": ADDRESSES + [GATEWAY] * 8,
     "location_changes": [None, 0, 5, 6, 61],
     "failed_logins": [None, math.nan, -0.5, 0.0, 5.0, 5.9, 6.0, 250.0],
     "followers": [None, -1, 0, 1, 99, 100, 2499, 5_000_000],
@@ -35,113 +41,150 @@ _CHOICES = {
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
-    random = Random(seed)
-    pick = random.choice
+    """The rows of every table of the platform."""
+    dice = _Dice(seed)
+    posts = _posts(dice)
+    return {
+        "raw_users": _snapshot(dice),
+        "user_updates": _updates(dice),
+        "user_profiles": _profiles(dice),
+        "login_events": _logins(dice),
+        "post_events": posts,
+        "abuse_reports": _reports(dice, posts),
+        "follow_edges": _follows(dice),
+        "review_verdicts": _verdicts(dice),
+        "places": _places(),
+        "signal_rules": _rules(),
+        "user_csv_lines": _csv_lines(dice),
+    }
 
-    def busy_user(among: int = 12) -> str:
-        return USERS[0] if random.random() < 1 / 3 else pick(USERS[:among])
 
-    def measures() -> dict:
-        return {name: pick(values) for name, values in _CHOICES.items()}
+class _Dice(Random):
+    def user(self, among: int = len(USERS)) -> str:
+        return USERS[0] if self.random() < 1 / 3 else self.choice(USERS[:among])
 
-    def delivered(rows: list[dict], id_column: str, time_column: str) -> list[dict]:
-        random.shuffle(rows)
-        delays = [0, 0, 1, 30, 72, 72, 72.000001, 140, 900, -2]
+    def measures(self) -> dict:
+        return {name: self.choice(values) for name, values in MEASURE_VALUES.items()}
+
+    def jitter(self) -> timedelta:
+        return timedelta(microseconds=self.choice([0, 0, 0, 1, -1]))
+
+    def as_feed(self, rows: list[dict], id_column: str, time_column: str) -> list[dict]:
+        self.shuffle(rows)
         for number, row in enumerate(rows):
-            row |= {id_column: number, "received_at": row[time_column] + timedelta(hours=pick(delays))}
-        return rows + random.choices(rows, k=len(rows) // 10) + rows[:1] * 20
+            delay = timedelta(hours=self.choice([0, 0, 1, 30, 72, 72, 72, 140, 900, -2])) + self.jitter()
+            row |= {id_column: number, "received_at": row[time_column] + delay}
+        return rows + self.choices(rows, k=len(rows) // 10) + rows[:1] * 20
+
+
+def _snapshot(dice: _Dice) -> list[dict]:
+    rows = [{"user_id": user, **dice.measures()} for user in [*USERS[:-8], *(dice.user(40) for _ in range(90))]]
+    rows += [{**rows[20], "posts_per_day": gap, "ip_address": none} for gap in (None, math.nan) for none in (None, "")]
+    return rows + rows[:10] + rows[:1] * 40
 
-    raw = [{"user_id": user, **measures()} for user in [*USERS[:-8], *(busy_user(40) for _ in range(90))]]
-    raw += [{**raw[20], "posts_per_day": gap, "ip_address": none} for gap in (None, math.nan) for none in (None, "")]
 
-    updates = [
-        {"user_id": busy_user(len(USERS)), "measured_at": at(days=3.5 * random.randrange(-1, 9))}
-        | ({"is_deleted": True} if random.random() < 0.2 else {"is_deleted": False, **measures()})
+def _updates(dice: _Dice) -> list[dict]:
+    rows = [
+        {"user_id": dice.user(), "measured_at": at(days=3.5 * dice.randrange(-1, 9))}
+        | ({"is_deleted": True} if dice.random() < 0.2 else {"is_deleted": False, **dice.measures()})
         for _ in range(120)
     ]
-    logins = [
+    return dice.as_feed(rows, "update_id", "measured_at")
+
+
+def _profiles(dice: _Dice) -> list[dict]:
+    moments = [None, *(at(days=day) for day in (-4000, -29, -28, -1, -1e-9, 0, 0, 35))]
+    return [
         {
-            "user_id": None if random.random() < 0.05 else busy_user(),
-            "attempted_at": at(
-                days=pick([-40, 0, 0, 0, 5, 7, 14, 28, 30, 34, 35, 36]), hours=pick([0, 0, 0, 1, 23]), microseconds=pick([0, 0, 1, -1])
-            ),
-            "succeeded": pick([True, True, True, False, False, False, None]),
-            "ip_address": pick(ADDRESSES[:6] + ["198.51.100.7"] * 6),
-            "place_id": pick([None, 1, 1, 2, 3, 4, 5, 6, 99]),
+            "user_id": user,
+            "created_at": at() if user in USERS[:2] else dice.choice(moments),
+            "signup_ip": dice.choice([None, "", "10.0.0.1", GATEWAY, GATEWAY]),
+            **{field: dice.choice([None, "", " \t\r\n", "x", "\N{NO-BREAK SPACE}"]) for field in PROFILE_FIELDS},
+        }
+        for user in USERS
+    ]
+
+
+def _logins(dice: _Dice) -> list[dict]:
+    days = [-40, 0, 0, 0, 5, 7, 14, 28, 30, 34, 35, 36]
+    rows = [
+        {
+            "user_id": None if dice.random() < 0.05 else dice.user(12),
+            "attempted_at": at(days=dice.choice(days), hours=dice.choice([0, 0, 0, 1, 23])) + dice.jitter(),
+            "succeeded": dice.choice([True, True, True, False, False, False, None]),
+            "ip_address": dice.choice(ADDRESSES[:6] + [GATEWAY] * 6),
+            "place_id": dice.choice([None, 1, 1, 2, 3, 4, 5, 6, 99]),
         }
         for _ in range(900)
     ]
+    rows += [{"user_id": user, "attempted_at": at(), "succeeded": False, "ip_address": " "} for user in USERS[:20]]
     chain = [(user, number + step) for number, user in enumerate(USERS[20:45]) for step in (0, 1)]
     cloned = [(user, 100) for user in USERS[:15]] + [(user, 200) for user in USERS[50:52]]
-    logins += [{"user_id": user, "device_id": device, "attempted_at": at(days=2), "succeeded": True} for user, device in chain + cloned]
-    logins += [{"user_id": USERS[20], "device_id": 100, "attempted_at": at(days=2), "succeeded": False}]
-
-    bodies = [None, "", " \t\n", "Win big", " win\t\tBIG\r\n", "win big", "CAFÉ", "café", "café", "x" * 9000 + "a", "x" * 9000 + "b"]
-    posts = delivered(
-        [
-            {
-                "user_id": busy_user(5),
-                "posted_at": at(days=pick([0, 0, 0, 30, 35]), minutes=10 * random.randrange(-3, 14), microseconds=pick([0, 0, 0, 1])),
-                "body": pick(bodies),
-            }
-            for _ in range(700)
-        ],
-        "post_id",
-        "posted_at",
-    )
-    reports = [
+    for succeeded, uses in ((True, chain + cloned), (False, [(USERS[20], 100)])):
+        rows += [{"user_id": u, "device_id": d, "attempted_at": at(days=2), "succeeded": succeeded} for u, d in uses]
+    return dice.as_feed(rows, "login_id", "attempted_at")
+
+
+def _posts(dice: _Dice) -> list[dict]:
+    rows = [
         {
-            "user_id": busy_user(len(USERS)),
-            "reporter_id": pick([None, busy_user(len(USERS)), busy_user(len(USERS))]),
-            "post_id": pick([None, -5, post["post_id"], post["post_id"]]),
-            "reported_at": post["posted_at"] + timedelta(hours=pick([0, 3, 24]), microseconds=pick([0, 0, 1, -1])),
-            "reason": pick([None, "spam", " Scam "]),
+            "user_id": dice.user(5),
+            "posted_at": at(days=dice.choice([0, 0, 0, 30, 35]), minutes=10 * dice.randrange(-3, 14)) + dice.jitter(),
+            "body": dice.choice(BODIES),
         }
-        for post in random.choices(posts, k=120) + posts[1:2] * 60
+        for _ in range(700)
     ]
+    return dice.as_feed(rows, "post_id", "posted_at")
 
-    follows = [*permutations(USERS[30:43], 2), *((user, USERS[0]) for user in USERS), *((USERS[0], user) for user in USERS[:45])]
-    follows += [(buyer, seller) for buyer in USERS[10:16] for seller in USERS[45:57]]
-    follows += [(pick(USERS[:30]), pick(USERS[:18])) for _ in range(300)]
-    follows += [pair for a, b in zip(USERS[57:-1], USERS[58:], strict=True) for pair in ((a, b), (b, a))]
 
-    return {
-        "raw_users": raw + raw[:10] + raw[:1] * 40,
-        "user_updates": delivered(updates, "update_id", "measured_at"),
-        "login_events": delivered(logins, "login_id", "attempted_at"),
-        "post_events": posts,
-        "abuse_reports": delivered(reports, "report_id", "reported_at"),
-        "user_profiles": [
-            {"user_id": user, "created_at": pick([None, *(at(days=day) for day in (-4000, -29, -28, -1e-9, 0, 0, 35))])}
-            | ({"created_at": at()} if user in USERS[:2] else {})
-            | {field: pick([None, "", " \t\r\n", "x", " "]) for field in PROFILE_FIELDS}
-            for user in USERS
-        ],
-        "follow_edges": [
-            {"follower_id": a, "followee_id": b, "followed_at": pick([None, at(days=-300), at(days=35)])} for a, b in follows
-        ],
-        "review_verdicts": [
-            {
-                "verdict_id": number,
-                "user_id": busy_user(len(USERS)),
-                "decided_at": at(days=3.5 * random.randrange(-2, 9)),
-                "verdict": pick([None, "", "bot", " BOT ", "Human", "unsure", "bot\t"]),
-            }
-            for number in range(70)
-        ],
-        "places": [
-            {"place_id": number, "latitude": latitude, "longitude": longitude}
-            for number, (latitude, longitude) in enumerate(
-                [(0.0, 179.5), (0.0, -179.5), (48.0, 2.0), (None, 3.0), (math.nan, 1.0), (-90.0, math.inf)], start=1
-            )
-        ],
-        "signal_rules": _rules(),
-        "user_csv_lines": _csv_lines(random),
-    }
+def _reports(dice: _Dice, posts: list[dict]) -> list[dict]:
+    rows = [
+        {
+            "user_id": dice.user(),
+            "reporter_id": dice.choice([None, dice.user(), dice.user()]),
+            "post_id": dice.choice([None, -5, post["post_id"], post["post_id"]]),
+            "reported_at": post["posted_at"] + timedelta(hours=dice.choice([0, 3, 24])) + dice.jitter(),
+            "reason": dice.choice([None, "spam", " Scam "]),
+        }
+        for post in dice.choices(posts, k=120) + posts[1:2] * 60
+    ]
+    return dice.as_feed(rows, "report_id", "reported_at")
+
+
+def _follows(dice: _Dice) -> list[dict]:
+    pairs = [
+        *permutations(USERS[30:43], 2),
+        *((user, USERS[0]) for user in USERS),
+        *((USERS[0], user) for user in USERS[:45]),
+        *((buyer, seller) for buyer in USERS[10:16] for seller in USERS[45:57]),
+        *((dice.choice(USERS[:30]), dice.choice(USERS[:18])) for _ in range(300)),
+        *pairwise(USERS[57:]),
+        *pairwise(reversed(USERS[57:])),
+    ]
+    moments = [None, at(days=-300), at(days=35)]
+    return [{"follower_id": a, "followee_id": b, "followed_at": dice.choice(moments)} for a, b in pairs]
+
+
+def _verdicts(dice: _Dice) -> list[dict]:
+    return [
+        {
+            "verdict_id": number,
+            "user_id": dice.user(),
+            "decided_at": at(days=3.5 * dice.randrange(-2, 9)),
+            "verdict": dice.choice([None, "", "bot", " BOT ", "Human", "unsure", "bot\t"]),
+        }
+        for number in range(70)
+    ]
+
+
+def _places() -> list[dict]:
+    positions = [(0.0, 179.5), (0.0, -179.5), (48.0, 2.0), (None, 3.0), (math.nan, 1.0), (-90.0, math.inf)]
+    return [{"place_id": n, "latitude": lat, "longitude": lon} for n, (lat, lon) in enumerate(positions, start=1)]
 
 
 def _rules() -> list[dict]:
     busy = ("posts_per_day", ">", 20.0)
+    unusable = [None, [], [None], [("Reports", ">", 1.0)], [("reports", ">", math.nan)], [("reports", ">", None)]]
     rules = [
         ("it's ${a} \\set", 11, [busy]),
         ("it's ${a} \\set", 9, [("ff_ratio", "<=", 0.1), ("reports", ">=", 3.0)]),
@@ -152,8 +195,7 @@ def _rules() -> list[dict]:
         ("tied", 5, [busy, ("reports", "=", 3.0)]),
         ("heavy", 2**31 - 1, [busy]),
         ("heavy", 2**31 - 1, [("reports", ">", 0.0)]),
-        *(("void", 5, conditions) for conditions in (None, [], [None], [("Reports", ">", 1.0)], [("reports", ">", math.nan)])),
-        ("void", 5, [("reports", ">", None)]),
+        *(("void", 5, conditions) for conditions in unusable),
     ]
     return [
         {"rule_id": number, "rule_set": name, "signal_name": "same", "weight": weight, "conditions": conditions}
@@ -161,7 +203,7 @@ def _rules() -> list[dict]:
     ]
 
 
-def _csv_lines(random: Random) -> list[dict]:
+def _csv_lines(dice: _Dice) -> list[dict]:
     columns = list(RAW_ACCOUNTS)
     headers = {
         "plain.csv": columns,
@@ -172,12 +214,13 @@ def _csv_lines(random: Random) -> list[dict]:
         "open quote.csv": [*columns, '"remark'],
         "blank header.csv": [""],
     }
-    odd_fields = ["", '""', "NaN", "nan", '"2.0"', "-0", "1.00", "01", "2.", ".5", "1e3", " 1", "+1", "٣", "2", "many"]
+    odd_fields = ["", '""', "NaN", "nan", '"2.0"', "-0", "1.00", "01", "2.", ".5", "1e3", " 1", "+1", "2", "many"]
     odd_fields += ['"a,b"', '"say ""hi"""', '""""', 'a"b', '"open', '"a"b', "1,1", '"' + 'x,""' * 5000 + '"']
+    odd_fields += ["\N{ARABIC-INDIC DIGIT THREE}"]
 
     def record(width: int) -> str:
-        fields = [random.choice(["0", "1"]) for _ in range(width)]
-        fields[random.randrange(width)] = random.choice(odd_fields)
+        fields = [dice.choice(["0", "1"]) for _ in range(width)]
+        fields[dice.randrange(width)] = dice.choice(odd_fields)
         return ",".join(fields)
 
     lines = []
@@ -185,5 +228,5 @@ def _csv_lines(random: Random) -> list[dict]:
         body = [record(len(header)) for _ in range(400 if name == "plain.csv" else 60)]
         texts = [",".join(header), "", " ", ",".join(header), *body]
         lines += [{"file_name": name, "line_no": 3 + 2 * n, "line_text": text} for n, text in enumerate(texts)]
-    random.shuffle(lines)
+    dice.shuffle(lines)
     return lines

@@ -146,5 +146,5 @@ def _in_order(rows: pa.Table) -> Iterable[tuple]:
 
 def _agree(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12)
+        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(found) and math.isnan(wanted))
     return found == wanted

@@ -8,6 +8,7 @@ from random import Random
 
 import pytest
 
+from botsieve.functions.concurrency import side_by_side
 from botsieve.functions.expressions import small_table
 from botsieve.graph.communities import find_communities, ranked_communities
 from botsieve.graph.cores import core_numbers
@@ -33,11 +34,12 @@ def neighbours(pairs) -> dict[str, set[str]]:
     return found
 
 
-def test_a_long_chain_is_one_component_after_few_steps(spark, either_layout):
+def test_a_long_chain_is_one_component_after_few_steps(spark, either_layout, request):
     names = Random(0).sample(range(10_000), 2_000)
     links = [*pairwise(names), *(("hub", f"spoke {n}") for n in range(1_500)), ("x", "y"), ("alone", "alone")]
-    spark.sparkContext.setJobGroup(group := f"components {Random().random()}", "")
-    labels = by_key(connected_components(small_table(spark, [map(str, link) for link in links], "src string, dst string")))
+    edges = small_table(spark, [map(str, link) for link in links], "src string, dst string")
+    spark.sparkContext.setJobGroup(group := request.node.name, "")
+    labels = by_key(connected_components(edges))
 
     assert sorted(Counter(row["component"] for row in labels.values()).values()) == [2, 1_501, 2_000]
     assert len({labels[str(name)]["component"] for name in names}) == 1
@@ -116,11 +118,12 @@ def test_communities_find_planted_groups_despite_a_star_and_rank_the_farm_first(
     pairs = [pair for group in groups for pair in permutations(group, 2) if random.random() < 0.5]
     pairs += [(account, other) for account in everyone for other in ("star", random.choice(everyone))]
     risky = scored(spark, map(bot, [*groups[0][:15], *groups[1][:2]]))
-    found = by_key(ranked_communities(follows(spark, pairs), risky))
+    layouts = [follows(spark, pairs), follows(spark, pairs[::-1]).repartition(5)]
+    found, found_again = side_by_side(spark, lambda graph: by_key(ranked_communities(graph, risky)), layouts)
 
     assert [{found[account]["community_id"] for account in group} for group in groups] == [{g[0]} for g in groups]
     assert [(found[g[0]]["community_rank"], found[g[0]]["high_risk_accounts"]) for g in groups[:2]] == [(1, 15), (2, 2)]
-    assert by_key(ranked_communities(follows(spark, pairs[::-1]).repartition(5), risky)) == found
+    assert found_again == found
 
 
 def test_communities_of_the_sample_are_cohesive_and_small_enough_to_review(spark, data_dir):

@@ -64,7 +64,8 @@ def test_fitted_weights_leave_no_slope_in_the_penalised_loss(sample, tmp_path):
 
 def test_weights_stay_finite_on_separable_labels_and_are_null_with_one_label(spark):
     separable = dict(tuples(fit_signal_weights(scored(spark, [bot("a"), human("b")])), "term", "coefficient"))
-    assert 0 < separable["extreme_posts"] < 5 and separable["intercept"] == pytest.approx(-4 * separable["extreme_posts"])
+    assert 0 < separable["extreme_posts"] < 5
+    assert separable["intercept"] == pytest.approx(-4 * separable["extreme_posts"])
     assert set(tuples(fit_signal_weights(scored(spark, [bot("a")])), "coefficient", "training_rows")) == {(None, 1)}
 
 

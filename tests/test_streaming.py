@@ -101,7 +101,9 @@ def test_attempts_over_72_hours_late_are_set_aside_once(disturbed):
 
 
 def update(update_id: int, day: float, account: dict | None = None) -> dict:
-    return {"user_id": "a", **(account or {}), "update_id": update_id, "measured_at": at(days=day), "is_deleted": not account}
+    """A new measurement of account ``a``, or its deletion if none is given."""
+    values = account or {"user_id": "a"}
+    return {**values, "update_id": update_id, "measured_at": at(days=day), "is_deleted": account is None}
 
 
 def test_a_late_update_does_not_revive_a_deleted_account(spark, tmp_path):
