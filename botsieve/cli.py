@@ -23,8 +23,17 @@ from botsieve.plans.run_log import log
 from botsieve.queries.catalog import all_queries
 from botsieve.rules import STANDARD_RULES, RuleSet
 from botsieve.session import build_session
+from botsieve.sources.files import child
 from botsieve.sources.schemas import MEASURES, PLATFORM_TABLES
-from botsieve.sources.tables import CSV, PARQUET, read_raw_accounts, read_scored_accounts, require_apart, write_table
+from botsieve.sources.tables import (
+    CSV,
+    PARQUET,
+    read_raw_accounts,
+    read_scored_accounts,
+    read_table,
+    require_apart,
+    write_table,
+)
 from botsieve.streaming import accounts, content, logins
 from botsieve.streaming.feeds import follow_folder
 
@@ -103,6 +112,9 @@ def sql(spark: SparkSession, given: Arguments) -> int:
     """Run the named SQL reports on a scored table."""
     further = {path.stem: path.read_text(encoding="utf-8") for path in given.statement}
     outcomes = run_sql_reports(spark, given.scored, given.output, given.rules, given.format, given.only, further)
+    for delivered in outcomes.where("succeeded").collect():
+        print(delivered.report)
+        _show(read_table(spark, child(given.output, delivered.report), {}))
     _show(outcomes)
     return 0 if outcomes.where("NOT succeeded").isEmpty() else 1
 
@@ -130,8 +142,12 @@ def stream(spark: SparkSession, given: Arguments) -> None:
         raise ValueError(f"{given.job} takes one landing folder for each of: {', '.join(feeds)}")
     if needs and not getattr(given, needs):
         raise ValueError(f"{given.job} needs --{needs}")
-    inputs = {"scored": read_scored_accounts(spark, given.scored, given.rules)} if needs == "scored" else {}
-    job = kind(spark, given.output, rules=given.rules, horizon=given.horizon, **inputs)
+    options = {"rules": given.rules, "horizon": given.horizon}
+    if needs == "scored":
+        options["scored"] = read_scored_accounts(spark, given.scored, given.rules)
+    if issubclass(kind, accounts.FrozenMedianJob):
+        options["caps"] = _caps(given)
+    job = kind(spark, given.output, **options)
     if needs == "raw":
         job.start_from(read_raw_accounts(spark, given.raw))
     streams = [
@@ -200,7 +216,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command(activity, "tables", "output", rules=True)
     option("--as-of", type=datetime.fromisoformat, required=True, help="ISO time; UTC unless it names a zone")
 
-    option = command(stream, rules=True)
+    option = command(stream, rules=True, caps=True)
     option("job", choices=_STREAM_JOBS)
     option("output")
     option("landing", nargs="+")

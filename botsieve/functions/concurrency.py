@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,10 +19,10 @@ _MAX_CONCURRENT_JOBS = 8
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` for every item, so that the short last stage of one does not leave the cluster idle.
 
-    The threads inherit the caller's job group and tags. Results come back in the order of the items.
+    The threads inherit the caller's job group, tags and scratch scope. Results keep the order of the items.
     """
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
 
 

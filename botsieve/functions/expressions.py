@@ -6,6 +6,7 @@ per operator. The same text also serves the DataFrame reports and the named SQL
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -23,7 +24,9 @@ def quoted(name: str) -> str:
 
 def double(value: float | None) -> str:
     """A double literal that keeps every bit of the value."""
-    return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{float(value)!r}' AS DOUBLE)"
+    if value is None:
+        return "double(NULL)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{float(value)}')"
 
 
 def number(value: float) -> str:
@@ -52,6 +55,15 @@ def one_row_each(records: Iterable[Mapping[str, object]]) -> str:
     return "inline(array(" + ", ".join(f"named_struct({fields})" for fields in structs) + "))"
 
 
+def computed_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
+    """Append columns whose long expressions a later filter must not copy.
+
+    Spark pushes a filter through a projection by pasting the expression into every comparison that reads
+    it. These columns come out of a one-row generator, where such a filter stops. Others still pass.
+    """
+    return rows.selectExpr("*", one_row_each([expressions]))
+
+
 def numbered_values(columns: Iterable[str]) -> str:
     """A generator of one ``(series, value)`` row per column, ``series`` being the column's position."""
     values = ", ".join(f"CAST({column} AS DOUBLE)" for column in columns)

@@ -29,10 +29,12 @@ def core_numbers(follows: DataFrame) -> DataFrame:
         while tallies.figures["dropped"]:
             news = graph.send(tallies.rows.where(_HAS_DROPPED).select("user_id", "former_core", "core"))
             # Levels above an account's own estimate all count the same for it, so they are folded into one.
-            kept = tallies.rows.selectExpr("user_id", "least(level, core) AS level", "friends", "core")
+            # An estimate of 1 cannot fall, and needs no tally any more.
+            kept = tallies.rows.where("core > 1").selectExpr("user_id", "least(level, core) AS level", "friends", "core")
             finished, tallies = tallies, _revise(kept, news.selectExpr("user_id", moves))
             finished.discard()
-    return degrees.join(tallies.rows.where("is_first").selectExpr("user_id", "int(core) AS core_number"), "user_id")
+    cores = degrees.join(tallies.rows.where("is_first"), "user_id", "left")
+    return cores.selectExpr("user_id", "friend_count", "int(coalesce(core, 1)) AS core_number")
 
 
 def _revise(tallies: DataFrame, news: DataFrame) -> ScratchTable:
@@ -50,5 +52,5 @@ def _revise(tallies: DataFrame, news: DataFrame) -> ScratchTable:
         is_first=f"row_number() OVER ({downward}) = 1",
         former_core=f"max(core) OVER ({account})",
     )
-    revised = with_columns(counted, core=f"max(least(level, at_least)) OVER ({account})")
+    revised = with_columns(counted, core=f"max(least(level, at_least)) OVER ({account})").where("former_core > 1")
     return ScratchTable(revised.where("is_first OR friends <> 0").drop("at_least"), dropped=f"count_if({_HAS_DROPPED})")

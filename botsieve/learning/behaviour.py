@@ -52,7 +52,7 @@ class BehaviourSpace:
     def around(cls, behaviour: DataFrame, centre: np.ndarray) -> BehaviourSpace:
         """Fit the space in one scan. Products are taken around a point near the mean, so nothing cancels."""
         cells = list(combinations_with_replacement(range(len(MEASURES)), 2))
-        offsets = {name: f"{name} - {double(value)}" for name, value in zip(MEASURES, centre, strict=True)}
+        offsets = {name: f"coalesce({name}, 0) - {double(at)}" for name, at in zip(MEASURES, centre, strict=True)}
         averaged = [*MEASURES, *(f"{MEASURES[row]} * {MEASURES[column]}" for row, column in cells)]
         moments = behaviour.select(named(**offsets)).selectExpr(*(f"coalesce(avg({x}), 0)" for x in averaged)).first()
 
@@ -77,7 +77,9 @@ class BehaviourSpace:
     def standardise(self, behaviour: DataFrame) -> DataFrame:
         """Express each entry in standard deviations from its mean. A constant entry becomes 0."""
         entries = zip(MEASURES, self.means, _inverse(self.deviations), strict=True)
-        return with_columns(behaviour, **{n: f"({n} - {double(mean)}) * {double(scale)}" for n, mean, scale in entries})
+        # No entry is null. Saying so spares the null checks that make long sums too large for the JVM to compile.
+        scaled = {name: f"(coalesce({name}, 0) - {double(mean)}) * {double(scale)}" for name, mean, scale in entries}
+        return with_columns(behaviour, **scaled)
 
     def anomaly_scores(self, standardised: DataFrame) -> DataFrame:
         """Each account's squared Mahalanobis distance, leaving out directions in which nothing varies."""

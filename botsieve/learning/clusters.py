@@ -51,11 +51,11 @@ def cluster_accounts(
 
 def _nearest(centres: dict[int, np.ndarray]) -> str:
     """Expression: the number of the nearest centre. The account's own length is the same for all, and left out."""
-    if not centres:
-        return "0"
+    if len(centres) < 2:
+        return str(min(centres, default=0))
     distances = (f"{double(centre @ centre)} + {weighted_sum(-2 * centre)}" for centre in centres.values())
     ranked = (f"struct({distance} AS distance, {n} AS number)" for n, distance in zip(centres, distances, strict=True))
-    return f"array_min(array({', '.join(ranked)})).number"
+    return f"least({', '.join(ranked)}).number"
 
 
 def _starting_points(standardised: DataFrame, clusters: int) -> np.ndarray:

@@ -29,6 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _MAX_CELLS = 1 << 15
 _PILOT_BOTS_PER_CELL = 32
 _BLOCK = 512
+_QUERIES_AT_ONCE = 65_536
 
 
 class SpaceCuts:
@@ -69,54 +70,55 @@ class SpaceCuts:
         return row[len(points) :], node[len(points) :]
 
 
-def nearest_known_bots(standardised: DataFrame, slack: float = 1.09, bots_per_cell: int = 8_192) -> DataFrame:
+def nearest_known_bots(standardised: DataFrame, slack: float = 1.09, bots_per_cell: int = 65_536) -> DataFrame:
     """Each unlabelled account with a bot at most ``slack`` times as far as the nearest, and its distance."""
     accounts = standardised.where(f"{LABEL} IS NULL").select("user_id", *MEASURES)
     # Bots with equal vectors count once, since no cut could spread them over several cells.
     distinct_bots = standardised.where(IS_BOT).groupBy(*MEASURES).agg(*named(user_id="min(user_id)"))
     bots = ScratchTable(distinct_bots, size="count(*)")
-    if not bots.figures["size"]:
+    if not (count := bots.figures["size"]):
         return accounts.selectExpr("user_id", "string(NULL) AS bot_user_id", "double(NULL) AS distance")
 
-    cells = min(_MAX_CELLS, math.ceil(bots.figures["size"] / bots_per_cell))
-    pilot = bots.rows.where(f"pmod(xxhash64(user_id), {bots.figures['size']}) < {cells * _PILOT_BOTS_PER_CELL}")
+    # Larger cells mean fewer visits to neighbouring ones, but every task should have a cell.
+    busy_tasks = min(shuffle_partitions(standardised.sparkSession), count // _BLOCK)
+    cells = min(_MAX_CELLS, max(busy_tasks, math.ceil(count / bots_per_cell)))
+    pilot = bots.rows.where(f"pmod(xxhash64(user_id), {count}) < {cells * _PILOT_BOTS_PER_CELL}")
     cuts = SpaceCuts(_vectors(pilot.toArrow()), cells)
     placed_bots, placed_accounts = _place(bots.rows, cuts), _place(accounts, cuts)
 
     def search(asking: pa.Table, known: pa.Table) -> pa.Table:
-        position, distance = nearest_points(_vectors(asking), _vectors(known), slack)
-        return pa.table(
-            {
-                "user_id": asking["user_id"],
-                "bot_user_id": known["user_id"].take(pa.array(position, mask=position < 0)),
-                "distance": distance,
-            }
-        )
+        """For each account, a bot of the cell that beats its ``distance`` so far; a null bot if there is none."""
+        position, distance = nearest_points(_vectors(asking), _vectors(known), slack, asking["distance"].to_numpy())
+        nearest = known["user_id"].take(pa.array(position, mask=position < 0))
+        return pa.table({"user_id": asking["user_id"], "bot_user_id": nearest, "distance": distance})
 
     def search_and_look_around(asking: pa.Table, known: pa.Table) -> pa.Table:
         """The answers from the own cell with a null ``cell``, then one row per further cell to ask."""
         found = search(asking, known)
         row, cell = cuts.other_boxes_within(_vectors(asking), found["distance"].to_numpy() / slack)
-        further = asking.select(["user_id", *MEASURES]).take(row).append_column("cell", pa.array(cell))
-        return pa.concat_tables([found, further], promote_options="default")
+        further = asking.select(["user_id", *MEASURES]).append_column("distance", found["distance"]).take(row)
+        return pa.concat_tables([found, further.append_column("cell", pa.array(cell))], promote_options="default")
 
     answer = "user_id string, bot_user_id string, distance double"
     question = ", ".join(f"{name} double" for name in MEASURES) + ", cell bigint"
-    first = materialize(_per_cell(placed_accounts, placed_bots, search_and_look_around, f"{answer}, {question}"))
-    second = _per_cell(first.where("cell IS NOT NULL").select(placed_accounts.columns), placed_bots, search, answer)
+    unanswered = with_columns(placed_accounts, distance="double('inf')")
+    first = materialize(_per_cell(unanswered, placed_bots, search_and_look_around, f"{answer}, {question}"))
+    second = _per_cell(first.where("cell IS NOT NULL").select(unanswered.columns), placed_bots, search, answer)
     return (
-        first.where("cell IS NULL")
-        .select(second.columns)
+        first.select(second.columns)
         .union(second)
+        .where("bot_user_id IS NOT NULL")
         .groupBy("user_id")
         .agg(*named(best="min(struct(distance, bot_user_id))"))
         .select("user_id", "best.bot_user_id", "best.distance")
     )
 
 
-def nearest_points(queries: np.ndarray, points: np.ndarray, slack: float) -> tuple[np.ndarray, np.ndarray]:
-    """Within one task: each query's near point and its distance; -1 and infinity if there are no points."""
-    position, distance = np.full(len(queries), -1), np.full(len(queries), np.inf)
+def nearest_points(
+    queries: np.ndarray, points: np.ndarray, slack: float, to_beat: np.ndarray | float = np.inf
+) -> tuple[np.ndarray, np.ndarray]:
+    """Within one task: each query's near point and its distance, or -1 and ``to_beat`` if none is nearer."""
+    position, distance = np.full(len(queries), -1), np.full(len(queries), to_beat, dtype=float)
     if not len(points) or not len(queries):
         return position, distance
     cuts = SpaceCuts(points, len(points) / _BLOCK)
@@ -124,15 +126,18 @@ def nearest_points(queries: np.ndarray, points: np.ndarray, slack: float) -> tup
 
     def visit(rows: np.ndarray, boxes: np.ndarray) -> None:
         for box, visitors in _grouped(rows, boxes):
-            inside = points[contents[box]]
-            for block in np.array_split(visitors, math.ceil(len(visitors) / _BLOCK)):
+            inside, outside = points[contents[box]], queries[visitors]
+            at_least = np.linalg.norm(outside - outside.clip(inside.min(axis=0), inside.max(axis=0)), axis=1)
+            for block in _blocks(visitors[at_least < distance[visitors] / slack], _BLOCK):
                 best = ((inside**2).sum(axis=1) - 2 * queries[block] @ inside.T).argmin(axis=1)
                 apart = np.linalg.norm(queries[block] - inside[best], axis=1)
                 nearer = apart < distance[block]
                 position[block[nearer]], distance[block[nearer]] = contents[box][best[nearer]], apart[nearer]
 
-    visit(np.arange(len(queries)), cuts.box_of(queries))
-    visit(*cuts.other_boxes_within(queries, distance / slack))
+    for rows in _blocks(np.arange(len(queries)), _QUERIES_AT_ONCE):
+        visit(rows, cuts.box_of(queries[rows]))
+        reaching, boxes = cuts.other_boxes_within(queries[rows], distance[rows] / slack)
+        visit(rows[reaching], boxes)
     return position, distance
 
 
@@ -173,3 +178,7 @@ def _grouped(values: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, np.nda
     order = np.argsort(keys, kind="stable")
     distinct, starts = np.unique(keys[order], return_index=True)
     return zip(distinct, np.split(values[order], starts)[1:], strict=True)
+
+
+def _blocks(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (values[start : start + size] for start in range(0, len(values), size))

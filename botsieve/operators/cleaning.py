@@ -33,6 +33,11 @@ STANDARD_CAPS: Caps = {
 }
 
 
+def caps_as_settings(caps: Caps) -> dict[str, float]:
+    """The caps in a form that is the same for equal caps, for telling whether a stored result used them."""
+    return {name: float(caps[name]) for name in sorted(caps)}
+
+
 def mark_missing(accounts: DataFrame) -> DataFrame:
     """Spell every missing value as null: NaN in a measure, and an empty address."""
     fractional = [name for name in MEASURES if isinstance(accounts.schema[name].dataType, FractionalType)]

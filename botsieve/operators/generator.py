@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from botsieve.functions.expressions import one_row_each, text, with_columns
+from botsieve.functions.expressions import computed_once, text, with_columns
 from botsieve.operators.scoring import IS_BOT
 from botsieve.sources.schemas import LABEL, RAW_ACCOUNTS
 
@@ -71,10 +71,9 @@ def draw_labels(
         partner = f"pmod({pivot} - place, {max(count, 1)})"
         swaps = f"xxhash64({pivot}, greatest(place, {partner})) < 0"
         numbers = numbers.selectExpr("id", f"IF({swaps}, {partner}, place) AS place")
-    # The one-row generator keeps a filter on the label from being copied through every swap.
-    return numbers.selectExpr(
+    return computed_once(numbers, is_bot=f"place < {int(count * Fraction(str(bot_share)))}").selectExpr(
         "concat('U', lpad(string(id + 1), greatest(4, length(string(id + 1))), '0')) AS user_id",
-        one_row_each([{LABEL: f"int(place < {int(count * Fraction(str(bot_share)))})"}]),
+        f"int(is_bot) AS {LABEL}",
     )
 
 

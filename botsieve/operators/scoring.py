@@ -7,8 +7,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botsieve.functions.expressions import double, named, names_where, one_row_each, with_columns
-from botsieve.operators.cleaning import Medians, clean_with
+from botsieve.functions.expressions import computed_once, double, named, names_where, with_columns
+from botsieve.operators.cleaning import STANDARD_CAPS, Caps, Medians, clean_with
 from botsieve.rules import STANDARD_RULES, RuleSet
 from botsieve.sources.schemas import LABEL
 
@@ -28,10 +28,8 @@ def add_signals(clean: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:
 def add_scores(flagged: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:
     """Append the sum of weights, the 0-100 score, the number of set flags and the tier."""
     sums = {"_weight": " + ".join(f"{r.weight} * {r.signal}" for r in rules), "_flags": " + ".join(rules.signals)}
-    # The sums come out of a one-row generator, which a filter on score or tier cannot be pushed through.
-    # Spark would otherwise copy all cleaning and rule expressions into each comparison of that filter.
     return with_columns(
-        flagged.selectExpr("*", one_row_each([sums])),
+        computed_once(flagged, **sums),
         raw_score="_weight",
         risk_score=rules.risk_score("_weight"),
         signals_triggered="_flags",
@@ -44,9 +42,11 @@ def score_accounts(clean: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFra
     return add_scores(add_signals(clean, rules), rules)
 
 
-def score_with(accounts: DataFrame, medians: Medians, rules: RuleSet = STANDARD_RULES) -> DataFrame:
+def score_with(
+    accounts: DataFrame, medians: Medians, rules: RuleSet = STANDARD_RULES, caps: Caps = STANDARD_CAPS
+) -> DataFrame:
     """Clean raw rows with frozen medians and score them. Copies are not dropped."""
-    return score_accounts(clean_with(accounts, medians), rules)
+    return score_accounts(clean_with(accounts, medians, caps), rules)
 
 
 def review_queue(scored: DataFrame) -> DataFrame:

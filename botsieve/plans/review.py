@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from botsieve.functions.concurrency import side_by_side
 from botsieve.functions.expressions import small_table
-from botsieve.operators.cleaning import STANDARD_CAPS, Caps
+from botsieve.operators.cleaning import STANDARD_CAPS, Caps, caps_as_settings
 from botsieve.operators.sql_reports import standard_statements
 from botsieve.plans.accounts import run_cleaning, run_scoring
 from botsieve.plans.reporting import analysis_outputs, chart_outputs, run_analysis, run_charts, run_sql_reports
@@ -86,8 +87,8 @@ class RiskReview:
         return files.child(self.folder, output)
 
     def _stages(self) -> list[_Stage]:
-        cleaned = _digest(files.fingerprint(self.spark, self.raw_path), sorted(self.caps.items()), self.file_format)
-        scored = _digest(cleaned, self.rules)
+        cleaned = _digest(files.fingerprint(self.spark, self.raw_path), caps_as_settings(self.caps), self.file_format)
+        scored = _digest(cleaned, self.rules.as_settings())
         reporting = (self.spark, self.path_of(_SCORED), self.folder, self.rules, self.file_format)
         clean = _Stage("clean", (_CLEAN,), self._clean, cleaned)
         score = _Stage("score", (_SCORED, _QUEUE), self._score, scored, clean)
@@ -137,4 +138,4 @@ def _require_all(outcomes: DataFrame) -> None:
 
 
 def _digest(*parts: object) -> str:
-    return hashlib.sha256(repr(parts).encode()).hexdigest()
+    return hashlib.sha256(json.dumps(parts).encode()).hexdigest()

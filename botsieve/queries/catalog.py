@@ -30,11 +30,13 @@ def all_queries() -> dict[str, Query]:
 def expected_sql(name: str) -> str | None:
     """DuckDB SQL over the platform's tables that states a query's result, where SQL can state it.
 
-    The statements lie in ``sql/``. In them, ``{name}`` stands for another statement as a subquery.
+    The statements lie in ``sql/``. In them, ``{name}`` stands for another statement, or for one of the
+    shared pieces in ``sql/parts/``, as a subquery.
     """
     return _statement(name) if (_SQL_FOLDER / f"{name}.sql").is_file() else None
 
 
 def _statement(name: str) -> str:
-    sql = (_SQL_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    whole, part = _SQL_FOLDER / f"{name}.sql", _SQL_FOLDER / "parts" / f"{name}.sql"
+    sql = (whole if whole.is_file() else part).read_text(encoding="utf-8")
     return re.sub(r"\{([a-z_]+)\}", lambda used: f"(\n{_statement(used[1])})", sql)

@@ -113,6 +113,11 @@ class RuleSet:
             changes["rules"] = tuple(map(_rule_from_settings, changes["rules"]))
         return replace(STANDARD_RULES, **changes).with_weights(weights)
 
+    def as_settings(self) -> dict:
+        """The rule set as :meth:`from_settings` takes it, ready to be written as JSON."""
+        cuts = {"medium_from": float(self.medium_from), "high_from": float(self.high_from)}
+        return {"rules": [_rule_as_settings(rule) for rule in self], **cuts}
+
     @property
     def signals(self) -> tuple[str, ...]:
         return tuple(rule.signal for rule in self)
@@ -144,6 +149,13 @@ class RuleSet:
         return f"{risk_score} >= {double(self.high_from)}"
 
 
+def _rule_as_settings(rule: Rule) -> dict:
+    conditions = [
+        c.sql if isinstance(c, Predicate) else [c.measure, c.comparator, float(c.threshold)] for c in rule.conditions
+    ]
+    return {"signal": rule.signal, "weight": rule.weight, "conditions": conditions, "description": rule.description}
+
+
 def _rule_from_settings(entry: Mapping) -> Rule:
     conditions = tuple(Predicate(c) if isinstance(c, str) else Condition(*c) for c in entry["conditions"])
     return Rule(**{**entry, "conditions": conditions})

@@ -8,16 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from botsieve.functions.expressions import named, text, with_columns
+from botsieve.functions.expressions import computed_once, named, text, with_columns
 from botsieve.functions.skew import Grouping
 from botsieve.sources.schemas import LABEL, MEASURES, RAW_ACCOUNTS
 from botsieve.sources.scratch import materialize
 
 # Possessive quantifiers never backtrack, so a very long field costs linear time and no stack.
-_FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_QUOTED_TEXT, _BARE_TEXT = '(?:[^"]++|"")*+', '[^",]*+'
+_FIELD = f'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT})'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_NEXT_FIELD = rf"\G({_FIELD}),"
-_NUMBER_OR_MISSING = r"\A(?:|NaN|-?[0-9]++(?:\.[0-9]++)?)\z"
+_NEXT_FIELD_TEXT = rf'\G"?((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?,'
+_NUMBER_OR_MISSING = r"(?:-?[0-9]++(?:\.[0-9]++)?|NaN)?"
+_ALL_MEASURES = rf"\A{','.join([_NUMBER_OR_MISSING] * len(MEASURES))}\z"
 _LABEL_OR_MISSING = r"\A(?:|NaN|(?:-?0++|0*+1)(?:\.0++)?)\z"
 
 
@@ -47,13 +49,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def check_records(lines: DataFrame) -> DataFrame:
     """Every record with its account fields as text and the ``reason`` to reject it, null if it is sound."""
     placed = Grouping.of(lines, "file_name").join(lines, _headers(lines))
-    records = with_columns(placed.where("line_no > header_no AND line_text <> ''"), fields=_fields("line_text"))
-    values = with_columns(records, **{name: f"get(fields, positions[{n}] - 1)" for n, name in enumerate(RAW_ACCOUNTS)})
+    records = computed_once(placed.where("line_no > header_no AND line_text <> ''"), fields=_fields("line_text"))
+    values = with_columns(records, **{name: f"get(fields, {name}_index)" for name in RAW_ACCOUNTS})
     reasons = {
         "bad_header": "header_ok IS NOT TRUE",
         "malformed": "NOT array_size(fields) <=> width",
         "missing_id": "user_id = ''",
-        "bad_number": " OR ".join(f"NOT {name} RLIKE r'{_NUMBER_OR_MISSING}'" for name in MEASURES),
+        "bad_number": f"NOT concat_ws(',', {', '.join(MEASURES)}) RLIKE r'{_ALL_MEASURES}'",
         "bad_label": f"NOT {LABEL} RLIKE r'{_LABEL_OR_MISSING}'",
     }
     reason = "CASE " + " ".join(f"WHEN {test} THEN '{name}'" for name, test in reasons.items()) + " END"
@@ -64,9 +66,10 @@ def accepted_records(checked: DataFrame) -> DataFrame:
     """The sound records, typed. Empty fields and NaN become null; nothing else is cleaned."""
 
     def typed(name: str) -> str:
-        value = f"nullif({name}, '')"
-        number = f"nanvl(double({value}), NULL)"
-        return number if name in MEASURES else f"int({number})" if name == LABEL else value
+        if RAW_ACCOUNTS[name] == "string":
+            return f"""replace(nullif({name}, ''), '""', '"')"""
+        number = f"nanvl(double(nullif({name}, '')), NULL)"
+        return f"int({number})" if name == LABEL else number
 
     return checked.where("reason IS NULL").select(
         "file_name", "line_no", *named(**{name: typed(name) for name in RAW_ACCOUNTS})
@@ -87,17 +90,15 @@ def _headers(lines: DataFrame) -> DataFrame:
         "header_no",
         *named(
             width="array_size(names)",
-            positions=f"array({', '.join(f'int(array_position(names, {text(name)}))' for name in RAW_ACCOUNTS)})",
             header_ok=" AND ".join(f"{n} {'<=' if name == LABEL else '='} 1" for name, n in occurrences.items()),
+            **{f"{name}_index": f"int(array_position(names, {text(name)})) - 1" for name in RAW_ACCOUNTS},
         ),
     )
 
 
 def _fields(line: str) -> str:
-    """Expression: the unquoted fields of a line, or null if its quoting is broken."""
-    unquoted = """f -> IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
+    """Expression: a line's fields without their enclosing quotes, or null if its quoting is broken."""
     return f"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN {line} RLIKE r'{_WELL_QUOTED}'
-        THEN transform(regexp_extract_all({line} || ',', r'{_NEXT_FIELD}', 1), {unquoted})
+        WHEN {line} RLIKE r'{_WELL_QUOTED}' THEN regexp_extract_all({line} || ',', r'{_NEXT_FIELD_TEXT}', 1)
     END"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from functools import cached_property
 from typing import Self
@@ -12,7 +13,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from botsieve.functions.expressions import small_table, with_columns
 from botsieve.functions.skew import Grouping
 from botsieve.operators.changes import RECENCY, latest_updates
-from botsieve.operators.cleaning import Medians, distinct_accounts, mark_missing, snapshot_medians
+from botsieve.operators.cleaning import (
+    STANDARD_CAPS,
+    Caps,
+    Medians,
+    caps_as_settings,
+    distinct_accounts,
+    mark_missing,
+    snapshot_medians,
+)
 from botsieve.operators.history import opening_periods, snapshot_observations, tier_periods, update_observations
 from botsieve.operators.scoring import IS_HIGH, account_risk, score_with
 from botsieve.sources import files
@@ -64,8 +73,9 @@ class CurrentAccounts(StreamJob):
 class FrozenMedianJob(StreamJob):
     """A job that scores updates with the snapshot's medians, so that no score depends on other updates."""
 
-    def __init__(self, spark: SparkSession, folder: str, **options):
+    def __init__(self, spark: SparkSession, folder: str, *, caps: Caps = STANDARD_CAPS, **options):
         super().__init__(spark, folder, **options)
+        self.caps = caps
         self._medians_path = files.child(folder, "medians")
 
     @cached_property
@@ -75,17 +85,24 @@ class FrozenMedianJob(StreamJob):
 
     def start_from(self, raw: DataFrame) -> Self:
         """Store the snapshot's medians and the job's starting tables, as far as they are not stored."""
+        settings_path, settings = files.child(self.folder, "_settings"), self._settings()
         if not files.is_complete(self.spark, self._medians_path):
             self.medians = snapshot_medians(raw)
+            files.write_note(self.spark, settings_path, settings)
             write_table(small_table(self.spark, [tuple(self.medians.values())], _MEDIANS), self._medians_path)
+        elif files.read_note(self.spark, settings_path) != settings:
+            raise ValueError(f"{self.folder} holds scores under other rules or caps; start in a new folder")
         self._start_tables(raw)
         return self
 
     def _start_tables(self, raw: DataFrame) -> None:
         """Store whatever else the job derives from the snapshot."""
 
+    def _settings(self) -> str:
+        return json.dumps({"rules": self.rules.as_settings(), "caps": caps_as_settings(self.caps)}, indent=2)
+
     def _scored(self, accounts: DataFrame) -> DataFrame:
-        return score_with(accounts, self.medians, self.rules)
+        return score_with(accounts, self.medians, self.rules, self.caps)
 
 
 class CurrentScores(FrozenMedianJob):

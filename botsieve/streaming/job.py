@@ -57,6 +57,7 @@ class StreamJob(ABC):
     ):
         self.spark, self.folder, self.rules = spark, str(folder), rules
         self.horizon, self.state_partitions = horizon, state_partitions
+        self._tables: list[KeyedTable] = []
 
     @abstractmethod
     def writers(self, *streams: DataFrame) -> Mapping[str, DataStreamWriter]:
@@ -91,8 +92,13 @@ class StreamJob(ABC):
                 query.stop()
         return self
 
+    def superseded_folders(self) -> list[str]:
+        """Old versions of the job's tables that a retention policy may remove. The job itself removes nothing."""
+        return [folder for table in self._tables for folder in table.superseded_folders()]
+
     def _table(self, name: str, schema: Schema, *keys: str) -> KeyedTable:
-        return KeyedTable(self.spark, child(self.folder, name), schema, keys)
+        self._tables.append(KeyedTable(self.spark, child(self.folder, name), schema, keys))
+        return self._tables[-1]
 
     def _log(self, name: str, schema: Schema) -> BatchLog:
         return BatchLog(self.spark, child(self.folder, name), schema)

@@ -57,7 +57,7 @@ def test_own_rules_weights_and_cuts(spark):
 
 
 def test_settings_change_the_standard_rules():
-    assert RuleSet.from_settings({}) == STANDARD_RULES
+    assert RuleSet.from_settings({}) == RuleSet.from_settings(STANDARD_RULES.as_settings()) == STANDARD_RULES
     changed = RuleSet.from_settings({"weights": {"extreme_posts": 45}, "high_from": 60})
     assert (changed.total_weight, changed.medium_from, changed.high_from) == (160, 25, 60)
 

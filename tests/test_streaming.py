@@ -9,6 +9,7 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
+from botsieve import STANDARD_RULES
 from botsieve.queries.catalog import expected_sql
 from botsieve.queries.inputs import Platform
 from botsieve.sources.schemas import PLATFORM_TABLES
@@ -116,6 +117,16 @@ def test_a_late_update_does_not_revive_a_deleted_account(spark, tmp_path):
     assert tuples(job.result(), "update_id", "reports") == [(3, 6)]
 
 
+def test_a_job_keeps_its_medians_and_refuses_to_resume_under_other_rules(spark, tmp_path):
+    ScoredLog(spark, str(tmp_path)).start_from(table(spark, "raw_users", [human("a", reports=2)]))
+    other_snapshot = table(spark, "raw_users", [bot("a")])
+
+    assert ScoredLog(spark, str(tmp_path)).start_from(other_snapshot).medians["reports"] == 2
+    for changed in ({"rules": STANDARD_RULES.with_weights({"low_ff_ratio": 1})}, {"caps": {"reports": 2}}):
+        with pytest.raises(ValueError, match="other rules or caps"):
+            ScoredLog(spark, str(tmp_path), **changed).start_from(other_snapshot)
+
+
 def test_a_late_update_splits_or_joins_stored_periods(spark, tmp_path):
     job = TierHistory(spark, str(tmp_path)).start_from(table(spark, "raw_users", [human("a")]))
 
