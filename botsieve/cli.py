@@ -158,7 +158,8 @@ def stream(spark: SparkSession, given: Arguments) -> None:
         job.start(*streams, every=given.every)
         spark.streams.awaitAnyTermination()
     else:
-        _show(job.catch_up(*streams).result())
+        result = job.catch_up(*streams).result()
+        _show(write_table(result, given.export, given.format) if given.export else result)
 
 
 def query(spark: SparkSession, given: Arguments) -> None:
@@ -216,7 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command(activity, "tables", "output", rules=True)
     option("--as-of", type=datetime.fromisoformat, required=True, help="ISO time; UTC unless it names a zone")
 
-    option = command(stream, rules=True, caps=True)
+    option = command(stream, file_format=PARQUET, rules=True, caps=True)
     option("job", choices=_STREAM_JOBS)
     option("output")
     option("landing", nargs="+")
@@ -224,6 +225,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--scored", help="the scored table in which a job looks up tiers and scores")
     option("--every", help="keep running at this interval, such as '1 minute'; default: catch up and stop")
     option("--horizon", help="drop state and events older than this, such as '10 days'; default: keep all")
+    option("--export", help="after catching up, also write the job's table there as plain files")
     option("--files-per-batch", type=int)
 
     option = command(query, "name", "tables", file_format=PARQUET)

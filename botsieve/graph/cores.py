@@ -28,9 +28,9 @@ def core_numbers(follows: DataFrame) -> DataFrame:
         moves = one_row_each([{"level": "former_core", "friends": "-1L"}, {"level": "core", "friends": "1L"}])
         while tallies.figures["dropped"]:
             news = graph.send(tallies.rows.where(_HAS_DROPPED).select("user_id", "former_core", "core"))
-            # Levels above an account's own estimate all count the same for it, so they are folded into one.
-            # An estimate of 1 cannot fall, and needs no tally any more.
-            kept = tallies.rows.where("core > 1").selectExpr("user_id", "least(level, core) AS level", "friends", "core")
+            # An estimate of 1 cannot fall and needs no tally. Levels above an estimate count the same as it.
+            unsettled = tallies.rows.where("core > 1")
+            kept = unsettled.selectExpr("user_id", "least(level, core) AS level", "friends", "core")
             finished, tallies = tallies, _revise(kept, news.selectExpr("user_id", moves))
             finished.discard()
     cores = degrees.join(tallies.rows.where("is_first"), "user_id", "left")

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from botsieve.operators import abuse, addresses, logins, posts
 from botsieve.operators.activity import ActivityLogs
 from botsieve.plans.accounts import run_activity_scoring
+from botsieve.plans.addresses import run_address_sketching
 from botsieve.queries.inputs import Platform
 from botsieve.sources.scratch import scratch_path
-from botsieve.sources.tables import write_table
 
 # The moment for which measures are derived unless another is given.
 DEFAULT_AS_OF = datetime(2025, 4, 7, tzinfo=UTC)
@@ -50,8 +50,8 @@ def login_regularity(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_accounts_per_ip(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated distinct accounts per address, from stored daily sketches alone."""
-    sketches = addresses.daily_address_sketches(Platform(spark, folder)["login_events"])
-    return addresses.accounts_per_address(write_table(sketches, scratch_path(spark, "sketches")))
+    sketches = run_address_sketching(Platform(spark, folder)["login_events"], scratch_path(spark, "sketches"))
+    return addresses.accounts_per_address(sketches)
 
 
 def first_month_post_bursts(spark: SparkSession, folder: str) -> DataFrame:

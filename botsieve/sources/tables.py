@@ -91,6 +91,7 @@ def table_format(spark: SparkSession, path: str) -> str:
 def write_table(rows: DataFrame, path: str, file_format: str = PARQUET) -> DataFrame:
     """Replace the table at ``path`` and return its rows as read back. Sorted rows stay in file-name order."""
     spark = rows.sparkSession
+    _require_replaceable(spark, path)
     writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     if file_format == PARQUET:
         writer.parquet(path)
@@ -108,8 +109,18 @@ def require_apart(spark: SparkSession, source: str, *outputs: str) -> None:
             raise ValueError(f"Writing {output} would replace the input {source}")
 
 
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    """Only an earlier table is ever replaced, so that a mistyped path cannot wipe out other files."""
+    if files.is_complete(spark, path):
+        return
+    if any(not name.startswith(("part-", ".part-", "_temporary", "._SUCCESS")) for name in files.names_in(spark, path)):
+        raise ValueError(f"{path} holds something other than a table written by Spark, and will not be replaced")
+
+
 def _open(spark: SparkSession, path: str) -> tuple[DataFrame, bool]:
     """The table as stored, and whether its values are still text."""
+    if files.exists(spark, files.child(path, "_temporary")) and not files.is_complete(spark, path):
+        raise ValueError(f"{path} is still being written, or the job that wrote it stopped halfway")
     if table_format(spark, path) == PARQUET:
         return spark.read.parquet(path), False
     return _csv_reader(spark, path).csv(path), True

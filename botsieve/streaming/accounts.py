@@ -23,7 +23,7 @@ from botsieve.operators.cleaning import (
     snapshot_medians,
 )
 from botsieve.operators.history import opening_periods, snapshot_observations, tier_periods, update_observations
-from botsieve.operators.scoring import IS_HIGH, account_risk, score_with
+from botsieve.operators.scoring import IS_HIGH, account_risk, score_with, with_label
 from botsieve.sources import files
 from botsieve.sources.schemas import MEASURES, RAW_ACCOUNTS, ddl, scored_accounts
 from botsieve.sources.tables import write_table
@@ -211,7 +211,7 @@ class LiveReviewQueue(FrozenMedianJob):
 
 def _as_oldest(snapshot: DataFrame) -> DataFrame:
     """Snapshot rows have no update and no time, which makes them older than any update."""
-    return with_columns(snapshot, update_id="NULL", measured_at="NULL", is_deleted="false")
+    return with_columns(with_label(snapshot), update_id="NULL", measured_at="NULL", is_deleted="false")
 
 
 def _newer(updates: DataFrame, stored: DataFrame) -> DataFrame:

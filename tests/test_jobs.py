@@ -191,7 +191,7 @@ class TestCommandLine:
         assert run("review @raw @review --stages clean --format csv") == 0
         assert len(csv_rows(tmp_path / "review" / "clean_accounts")) == 40
 
-    def test_a_stream_follows_a_landing_folder(self, run, tmp_path, capsys):
+    def test_a_stream_follows_a_landing_folder(self, run, tmp_path):
         write_platform(tmp_path, raw_users=[bot("calms down")])
         times = {"measured_at": at(), "received_at": at(), "is_deleted": False}
         (tmp_path / "landing").mkdir()
@@ -199,9 +199,8 @@ class TestCommandLine:
         pq.write_table(arrow_table("user_updates", updates), tmp_path / "landing" / "1.parquet")
 
         assert run("stream review-queue @live @landing") == 2
-        assert run("stream review-queue @live @landing --raw @raw_users.parquet") == 0
-        shown = capsys.readouterr().out
-        assert "newcomer" in shown and "calms down" not in shown
+        assert run("stream review-queue @live @landing --raw @raw_users.parquet --export @queue --format csv") == 0
+        assert [row["user_id"] for row in csv_rows(tmp_path / "queue")] == ["newcomer"]
 
     def test_queries_are_listed_and_run_by_name(self, run, tmp_path, capsys):
         write_platform(tmp_path / "in", raw_users=[human("a", reports=None)])

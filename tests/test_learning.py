@@ -1,9 +1,7 @@
-"""Models and sketches against plain NumPy on the same accounts."""
+"""Models against plain NumPy on the same accounts."""
 
 from __future__ import annotations
 
-from datetime import date
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -13,7 +11,6 @@ from botsieve.learning.behaviour import BehaviourSpace, account_behaviour, stand
 from botsieve.learning.classifier import classify, cross_fitted_probabilities
 from botsieve.learning.precedents import nearest_known_bots, nearest_points
 from botsieve.learning.weights import apply_signal_weights, fit_signal_weights
-from botsieve.operators.addresses import accounts_per_address, daily_address_sketches
 from botsieve.operators.backtest import invalid_rules
 from botsieve.plans import models
 from botsieve.queries.inputs import Platform
@@ -192,17 +189,3 @@ def test_proposals_catch_nearly_as_many_bots_as_the_forest_at_the_same_cost(spar
     missed = models.run_backtest(sample, stored).where("standard_tier <> 'High'").toArrow().to_pandas()
     assert invalid_rules(stored).isEmpty()
     assert missed[missed.candidate_tier != "Low"].bot_count.sum() > target * missed.bot_count.sum()
-
-
-def test_address_sketches_count_each_account_once_over_any_period(spark):
-    logins = spark.range(1, 2**17).selectExpr(
-        "string(floor(log2(id + 0.5))) AS ip_address",
-        "IF(id = 1, '', string(id)) AS user_id",
-        "explode(array(timestamp_seconds(0), timestamp_seconds(86400 * (1 + id % 2)))) AS attempted_at",
-    )
-    sketches = daily_address_sketches(logins)
-
-    for address, estimate in tuples(accounts_per_address(sketches), "ip_address", "approx_accounts"):
-        assert estimate == pytest.approx(2 ** int(address), rel=0.03)
-    last_day = accounts_per_address(sketches, since=date(1970, 1, 3)).where("ip_address = '10'").first()
-    assert (last_day.active_days, last_day.approx_accounts) == (1, pytest.approx(512, rel=0.03))

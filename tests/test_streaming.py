@@ -108,7 +108,7 @@ def update(update_id: int, day: float, account: dict | None = None) -> dict:
 
 
 def test_a_late_update_does_not_revive_a_deleted_account(spark, tmp_path):
-    job = CurrentAccounts(spark, str(tmp_path)).start_from(table(spark, "raw_users", [human("a")]))
+    job = CurrentAccounts(spark, str(tmp_path)).start_from(table(spark, "raw_users", [human("a")]).drop("is_bot_label"))
     job.apply(table(spark, "user_updates", [update(1, day=5)]), 1)
     job.apply(table(spark, "user_updates", [update(2, 4, bot("a"))]), 2)
     assert job.result().isEmpty()

@@ -43,6 +43,24 @@ def test_nulls_are_empty_fields_and_an_empty_table_keeps_its_header(spark, tmp_p
     assert stored_text([]) == f"{HEADER}\n"
 
 
+def test_only_a_table_is_ever_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(ValueError, match="will not be replaced"):
+            write_table(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_a_half_written_table_cannot_be_read_but_can_be_written_again(spark, tmp_path):
+    write_table(spark.range(5), str(tmp_path))
+    (tmp_path / "_SUCCESS").unlink()
+    (tmp_path / "_temporary").mkdir()
+
+    with pytest.raises(ValueError, match="stopped halfway"):
+        read_table(spark, str(tmp_path), {})
+    assert write_table(spark.range(3), str(tmp_path)).count() == 3
+
+
 def test_csv_from_other_tools_is_read_by_its_header(spark, tmp_path):
     header = ",".join([*reversed(list(RAW_ACCOUNTS)[:-1]), "remark"])
     (tmp_path / "raw.csv").write_bytes(f'{header}\r\n"",2.5,4.0,3,NaN,1,,2,1.5,10,U1,"a, b"\r\n'.encode("utf-8-sig"))
