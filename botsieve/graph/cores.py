@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from botsieve.functions.concurrency import together
 from botsieve.functions.expressions import named, one_row_each, with_columns
 from botsieve.graph.edges import Adjacency, friendships
-from botsieve.sources.scratch import ScratchTable, materialize
+from botsieve.sources.scratch import ScratchTable, materialize, read_together
 
-_HAS_DROPPED = "is_first AND core < former_core"
+_HAS_FALLEN = "is_first AND core < former_core"
 
 
 def core_numbers(follows: DataFrame) -> DataFrame:
@@ -18,6 +21,9 @@ def core_numbers(follows: DataFrame) -> DataFrame:
     estimate of k or more, until none falls (Montresor, De Pellegrini and Miorandi, 2013). An account
     keeps a tally of its friends by estimate, so only those whose estimate fell send anything. A tally
     has one row per distinct estimate, which is at most about the square root of the number of edges.
+
+    Falls can only pass on to estimates within the range that they crossed. Accounts outside that range
+    are final and leave the state, so the long tail of late iterations works on ever fewer rows.
     """
     with Adjacency(materialize(friendships(follows))) as graph:
         degrees = materialize(graph.edges.groupBy(*named(user_id="src")).agg(*named(friend_count="count(*)")))
@@ -26,15 +32,25 @@ def core_numbers(follows: DataFrame) -> DataFrame:
             graph.send(degrees).selectExpr("user_id", "friend_count AS level", "1L AS friends"),
         )
         moves = one_row_each([{"level": "former_core", "friends": "-1L"}, {"level": "core", "friends": "1L"}])
-        while tallies.figures["dropped"]:
-            news = graph.send(tallies.rows.where(_HAS_DROPPED).select("user_id", "former_core", "core"))
-            # An estimate of 1 cannot fall and needs no tally. Levels above an estimate count the same as it.
-            unsettled = tallies.rows.where("core > 1")
-            kept = unsettled.selectExpr("user_id", "least(level, core) AS level", "friends", "core")
-            finished, tallies = tallies, _revise(kept, news.selectExpr("user_id", moves))
-            finished.discard()
-    cores = degrees.join(tallies.rows.where("is_first"), "user_id", "left")
-    return cores.selectExpr("user_id", "friend_count", "int(coalesce(core, 1)) AS core_number")
+        final = []
+        while tallies.figures["lowest"] is not None:
+            in_play = "core > {lowest} AND core <= {highest}".format(**tallies.figures)
+            news = graph.send(tallies.rows.where(_HAS_FALLEN).select("user_id", "former_core", "core"))
+            # Levels above an account's own estimate all count the same for it, so they are folded into one.
+            kept = tallies.rows.where(in_play).selectExpr("user_id", "least(level, core) AS level", "friends", "core")
+            leaving, revised = together(
+                follows.sparkSession,
+                partial(_estimates, tallies.rows.where(f"NOT ({in_play})")),
+                partial(_revise, kept, news.selectExpr("user_id", moves)),
+            )
+            final.append(leaving)
+            tallies.discard()
+            tallies = revised
+    return degrees.join(read_together([*final, _estimates(tallies.rows)]), "user_id")
+
+
+def _estimates(tallies: DataFrame) -> ScratchTable:
+    return ScratchTable(tallies.where("is_first").selectExpr("user_id", "int(core) AS core_number"))
 
 
 def _revise(tallies: DataFrame, news: DataFrame) -> ScratchTable:
@@ -52,5 +68,9 @@ def _revise(tallies: DataFrame, news: DataFrame) -> ScratchTable:
         is_first=f"row_number() OVER ({downward}) = 1",
         former_core=f"max(core) OVER ({account})",
     )
-    revised = with_columns(counted, core=f"max(least(level, at_least)) OVER ({account})").where("former_core > 1")
-    return ScratchTable(revised.where("is_first OR friends <> 0").drop("at_least"), dropped=f"count_if({_HAS_DROPPED})")
+    revised = with_columns(counted, core=f"max(least(level, at_least)) OVER ({account})")
+    return ScratchTable(
+        revised.where("former_core IS NOT NULL AND (is_first OR friends <> 0)").drop("at_least"),
+        lowest=f"min(IF({_HAS_FALLEN}, core, NULL))",
+        highest=f"max(IF({_HAS_FALLEN}, former_core, NULL))",
+    )

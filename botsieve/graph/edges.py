@@ -45,7 +45,7 @@ class Adjacency:
         self.edges = edges
         size = edges.count()
         self._sources = Grouping.of(edges, "src", at_most=size)
-        wanted = max(1, math.ceil(size / _MIN_EDGES_PER_TASK))
+        wanted = max(2, math.ceil(size / _MIN_EDGES_PER_TASK))
         self._laid_out = (
             self._sources.spread(self.edges)
             .repartition(min(wanted, shuffle_partitions(edges.sparkSession)), *self._sources.lane_keys)

@@ -28,11 +28,14 @@ def trust_rank(follows: DataFrame, accounts: DataFrame, iterations: int = 20, da
     Seeds are the accounts labelled human and never bot, or everyone if there are none. In each iteration
     an account passes ``damping`` of its trust to those it follows; all the rest returns to the seeds.
     """
+    if iterations < 1:
+        raise ValueError("Trust must be passed on at least once")
     pairs = materialize(follow_pairs(follows))
     members = _members(pairs, accounts)
-    held = follows.sparkSession.sql(f"SELECT {_POOL} AS user_id, 1D AS amount")
     with Adjacency(materialize(_transfers(pairs, members, damping))) as graph:
-        for iteration in range(1, iterations + 1):
+        # All trust starts in the pool, so the pool's own edges are the outcome of the first iteration.
+        held = graph.edges.where(f"src = {_POOL}").selectExpr("dst AS user_id", "share AS amount")
+        for iteration in range(2, iterations + 1):
             held = graph.send(held).groupBy("user_id").agg(*named(amount="sum(amount * share)"))
             if iteration % _ITERATIONS_PER_JOB == 0 or iteration == iterations:
                 held = materialize(held)

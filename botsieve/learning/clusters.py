@@ -32,7 +32,8 @@ def cluster_accounts(
         figures = named(**columns, stayed="count_if(cluster_no = former)")
         return assigned.groupBy("cluster_no").agg(*figures).collect()
 
-    assignment = _nearest(dict(enumerate(_starting_points(standardised, clusters))))
+    centres = _filled_up(_starting_points(standardised, clusters), standardised, clusters)
+    assignment = _nearest(dict(enumerate(centres)))
     summary = summarise(assignment, "NULL")
     for _ in range(_MAX_ITERATIONS):
         improved = _nearest({row.cluster_no: np.array([row[name] for name in MEASURES]) for row in summary})
@@ -79,6 +80,17 @@ def _starting_points(standardised: DataFrame, clusters: int) -> np.ndarray:
     return min(runs, key=lambda run: run[0])[1]
 
 
+def _filled_up(centres: np.ndarray, standardised: DataFrame, clusters: int) -> np.ndarray:
+    """Where the pilot held fewer kinds of behaviour than there are clusters, add those that it missed."""
+    while 0 < len(centres) < clusters:
+        seen = (" AND ".join(f"{n} = {double(x)}" for n, x in zip(MEASURES, at, strict=True)) for at in centres)
+        missed = standardised.where(f"NOT ({' OR '.join(seen)})").orderBy("user_id").select(*MEASURES).first()
+        if missed is None:
+            break
+        centres = np.vstack([centres, list(missed)])
+    return centres
+
+
 def _weighted_k_means(
     points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
 ) -> tuple[float, np.ndarray]:

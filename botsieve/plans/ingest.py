@@ -37,7 +37,11 @@ class DeliveryStore:
         self._loads = BatchLog(spark, child(folder, "loads"), _LOADED_FILE)
 
     def load_files(self, path: str) -> DataFrame:
-        """Load a CSV file, or a folder of them. Returns the records read, accepted and rejected per file."""
+        """Load a CSV file, or a folder of them. Returns the records read, accepted and rejected per file.
+
+        A file of zero bytes is taken for a failed transfer and ignored. To withdraw a file's rows, send
+        its header alone.
+        """
         with scratch_scope():
             return self.load_lines(read_lines(self.spark, path))
 

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Unlike Spark's default encoding, this one has statistics, so a filter on time can skip whole files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A review run compiles more than the hundred generated classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than planning a small query.

@@ -73,7 +73,9 @@ class PostBursts(StreamJob):
 
     def _apply(self, posts: DataFrame, batch_no: int) -> None:
         touched = posts.groupBy("user_id").agg(*named(reach=shifted("min(posted_at)", -SESSION_GAP)))
-        old = self._sessions.read(before=batch_no).join(touched, "user_id").where("burst_end >= reach").drop("reach")
+        earliest = posts.selectExpr(f"unix_micros(min(posted_at)) - {SESSION_GAP}").first()[0]
+        recent = self._sessions.read(before=batch_no).where(f"burst_end >= timestamp_micros({earliest})")
+        old = recent.join(touched, "user_id").where("burst_end >= reach").drop("reach")
         self._sessions.replace(old, join_sessions(old.unionByName(posting_spans(posts))), batch_no)
         # Sessions only grow, so the changes to the bursts are the changes to sessions of burst size.
         self._bursts.upsert(bursts(self._sessions.changes(batch_no)), batch_no, remove_if="is_removal")

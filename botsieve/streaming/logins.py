@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from botsieve.functions.clock import shifted, utc_date, utc_hour
+from botsieve.functions.clock import period_start, shifted, utc_date, utc_hour
+from botsieve.functions.concurrency import together
 from botsieve.functions.expressions import named
 from botsieve.functions.skew import Grouping
 from botsieve.operators.addresses import HAS_ADDRESS, MIN_SHARING_ACCOUNTS
@@ -116,11 +117,13 @@ class LocationHops(StreamJob):
 
     A late login can add or undo the moves after it. A batch therefore looks at its own accounts from
     their earliest new login on, with the 30 days before as context, and corrects the stored alerts.
+    Older logins are never read again: a small table keeps each account's last one per 30-day period.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **options):
         super().__init__(spark, folder, **options)
         self._trail = self._log("trail", {name: LOGIN_EVENTS[name] for name in LOCATED_COLUMNS})
+        self._period_ends = self._table("period_ends", {**self._trail.schema, "slot": "bigint"}, "user_id", "slot")
         self._alerts = self._table("alerts", _HOP, "login_id")
 
     def writers(self, logins: DataFrame) -> Mapping[str, DataStreamWriter]:
@@ -130,25 +133,34 @@ class LocationHops(StreamJob):
         return self._alerts.read()
 
     def _apply(self, logins: DataFrame, batch_no: int) -> None:
-        self._trail.append(logins.distinct(), batch_no)
-        trail = self._trail.read()
-        accounts = Grouping.of(trail, "user_id")
         touched = logins.groupBy("user_id").agg(*named(changed_from="min(attempted_at)"))
+        history = self._record(logins, batch_no)
+        accounts = Grouping.of(history, "user_id")
 
-        # Of the logins before the context only the last one matters: it says where the account was.
+        # Of an account's logins before its context only the last one matters: it says where the account was.
         is_context = f"attempted_at > {shifted('changed_from', -MOVE_SPAN)}"
-        context = materialize(
-            accounts.join(trail, touched)
-            .groupBy("user_id", *named(slot=f"IF({is_context}, login_id, NULL)"))
-            .agg(*named(login="max(struct(attempted_at, login_id, place_id))"))
-            .select("user_id", "login.*")
-        )
+        context = materialize(_last_login_per(accounts.join(history, touched), f"IF({is_context}, login_id, NULL)"))
         old, new = (
             accounts.join(alerts, touched).where("attempted_at >= changed_from")
-            for alerts in (self._alerts.read(before=batch_no), location_hops(context, accounts))
+            for alerts in (self._alerts.read(before=batch_no), location_hops(context.drop("slot"), accounts))
         )
         self._alerts.replace(old, new, batch_no)
 
+    def _record(self, logins: DataFrame, batch_no: int) -> DataFrame:
+        """Store a batch. Returns all logins of the periods it reaches into, and the last of each earlier period."""
+        period = f"unix_micros({period_start('attempted_at', MOVE_SPAN)})"
+        stored = self._period_ends.read(before=batch_no)
+        reached = stored.join(logins.selectExpr("user_id", f"{period} AS slot").distinct(), ["user_id", "slot"])
+        ends = _last_login_per(logins.unionByName(reached.drop("slot")), period)
+        *_, since = together(
+            self.spark,
+            lambda: self._trail.append(logins.distinct(), batch_no),
+            lambda: self._period_ends.upsert(ends, batch_no),
+            lambda: logins.selectExpr(f"min({period}) - {MOVE_SPAN}").first()[0],
+        )
+        recent = self._trail.read().where(f"attempted_at >= timestamp_micros({since})")
+        return recent.unionByName(stored.where(f"slot < {since}").drop("slot"))
+
 
 class LoginsByTier(StreamJob):
     """Hourly login traffic by the tier that accounts have in a stored scored table."""
@@ -180,3 +192,12 @@ class LoginsByTier(StreamJob):
             .agg(*named(**{name: f"sum({name})" for name in _TRAFFIC}, is_new="any(is_new)"))
         )
         self._hours.upsert(totals.where("is_new"), batch_no)
+
+
+def _last_login_per(logins: DataFrame, slot: str) -> DataFrame:
+    """Each account's last login for each value of the expression ``slot``."""
+    return (
+        logins.groupBy("user_id", *named(slot=slot))
+        .agg(*named(login="max(struct(attempted_at, login_id, place_id))"))
+        .select("user_id", "slot", "login.*")
+    )

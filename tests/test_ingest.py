@@ -85,3 +85,11 @@ def test_a_load_that_stopped_halfway_never_shows(spark, tmp_path):
 
     store.load_lines(lines(spark, b=[HEADER, record(user_id="other")]))
     assert sorted(tuples(store.accepted(), "user_id")) == [("old",), ("other",)]
+
+
+def test_a_file_of_zero_bytes_does_not_withdraw_its_earlier_rows(spark, tmp_path):
+    store, file = DeliveryStore(spark, str(tmp_path / "store")), tmp_path / "a.csv"
+    for text, loaded in ((f"{HEADER}\n{record()}\n", [("a.csv", 1, 1, 0)]), ("", [])):
+        file.write_text(text)
+        assert tuples(store.load_files(str(file))) == loaded
+    assert store.accepted().count() == 1

@@ -9,6 +9,7 @@ import pytest
 from botsieve import STANDARD_RULES
 from botsieve.learning.behaviour import BehaviourSpace, account_behaviour, standardised_behaviour
 from botsieve.learning.classifier import classify, cross_fitted_probabilities
+from botsieve.learning.clusters import cluster_accounts
 from botsieve.learning.precedents import nearest_known_bots, nearest_points
 from botsieve.learning.weights import apply_signal_weights, fit_signal_weights
 from botsieve.operators.backtest import invalid_rules
@@ -139,6 +140,13 @@ def test_fewer_kinds_of_behaviour_than_clusters(spark, tmp_path):
     assert found.cluster_size.tolist() == [3, 3, 3, 2, 2] and np.allclose(found.distance, 0)
 
 
+def test_rare_kinds_of_behaviour_get_the_spare_clusters(spark):
+    entries = (f"double(IF(id < 4, id / 100, id % 2 * 2 - 1)) AS {name}" for name in MEASURES)
+    standardised = spark.range(100_000).selectExpr("string(id) AS user_id", "0D AS risk_score", *entries)
+    sizes = [size for (size,) in tuples(cluster_accounts(standardised)[1], "cluster_size")]
+    assert sorted(sizes) == [1, 1, 1, 1, 49_998, 49_998]
+
+
 @pytest.mark.parametrize(("slack", "bots_per_cell"), [(1.09, 8_192), (1.09, 1_500), (1, 40)])
 def test_every_precedent_is_within_the_slack_of_the_nearest_bot(sample, vectors, hot_keys, slack, bots_per_cell):
     found = frame(nearest_known_bots(standardised_behaviour(sample)[0], slack, bots_per_cell))
