@@ -18,6 +18,7 @@ def spark():
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
