@@ -63,12 +63,15 @@ def read_together(tables: Sequence[ScratchTable]) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Discard the tables made inside the block when it ends, so that a long-lived job does not pile them up."""
+def scratch_scope() -> Iterator[list[ScratchTable]]:
+    """Discard the tables made inside the block when it ends, so that a long-lived job does not pile them up.
+
+    The block gets the list of them, and can keep a table by taking it off that list.
+    """
     tables: list[ScratchTable] = []
     token = _tables_in_scope.set(tables)
     try:
-        yield
+        yield tables
     finally:
         _tables_in_scope.reset(token)
         for table in tables:

@@ -15,7 +15,7 @@ from botsieve.graph.cores import core_numbers
 from botsieve.graph.edges import follow_pairs
 from botsieve.graph.hops import hops_from
 from botsieve.graph.lockstep import lockstep_followers
-from botsieve.graph.rings import connected_components
+from botsieve.graph.components import connected_components
 from botsieve.graph.trust import trust_rank
 from botsieve.sources.tables import platform_table
 from tests.support import bot, by_key, human, scored, table, tuples
@@ -39,7 +39,7 @@ def test_a_long_chain_is_one_component_after_few_steps(spark, either_layout, req
     links = [*pairwise(names), *(("hub", f"spoke {n}") for n in range(1_500)), ("x", "y"), ("alone", "alone")]
     edges = small_table(spark, [map(str, link) for link in links], "src string, dst string")
     spark.sparkContext.setJobGroup(group := request.node.name, "")
-    labels = by_key(connected_components(edges))
+    labels = by_key(connected_components(edges), "vertex")
 
     assert sorted(Counter(row["component"] for row in labels.values()).values()) == [2, 1_501, 2_000]
     assert len({labels[str(name)]["component"] for name in names}) == 1
