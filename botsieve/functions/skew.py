@@ -9,10 +9,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsieve.functions.expressions import double, with_columns
+from botsieve.functions.expressions import double, named, with_columns
 
 # A key with fewer rows than this setting is never worth splitting, whatever its share.
 MIN_HOT_ROWS = "spark.botsieve.minHotKeyRows"
@@ -51,17 +52,25 @@ class Grouping:
             return cls(keys)
         fraction = min(1.0, _PROBED_ROWS_PER_HOT_KEY / least_rows)
         sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-        large = sizes.where(f"count > {double(least_rows * fraction)}")
-        if large.isEmpty():
-            return cls(keys)
-        load = f"pow(count, {power})"
-        share = double(sizes.selectExpr(f"sum({load})").first()[0] / shuffle_partitions(spark))
-        hot = (
-            large.where(f"{load} > {share}")
-            .selectExpr(*(f"{key} AS _hot_{key}" for key in keys), f"ceil(4 * {load} / {share}) AS _lanes")
+        # Every key adds its load to the total, listed under a null key. A large one is also listed on its own.
+        own = f"struct({', '.join(f'{key} AS _hot_{key}' for key in keys)})"
+        entries = f"IF(count > {double(least_rows * fraction)}, array(NULL, {own}), array(NULL))"
+        tasks = shuffle_partitions(spark)
+        heaviest = (
+            sizes.selectExpr("count", f"explode({entries}) AS key")
+            .groupBy("key")
+            .agg(*named(load=f"sum(pow(count, {power}))"))
+            .orderBy(F.col("key").isNotNull(), F.desc("load"))
+            .limit(tasks)
+            .select("key.*", "load")
             .toArrow()
         )
-        return cls(keys, spark.createDataFrame(hot) if hot.num_rows else None)
+        loads = heaviest["load"].to_pylist()
+        lanes = [math.ceil(4 * tasks * load / loads[0]) for load in loads[1:] if load * tasks > loads[0]]
+        if not lanes:
+            return cls(keys)
+        hot = heaviest.slice(1, len(lanes)).drop_columns("load").append_column("_lanes", pa.array(lanes))
+        return cls(keys, spark.createDataFrame(hot))
 
     @property
     def lane_keys(self) -> list[str]:
