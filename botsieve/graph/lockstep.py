@@ -1,22 +1,30 @@
 """Accounts that follow nearly the same accounts: an exact Jaccard similarity join.
 
 Accounts with identical sets are searched once. Each set is ordered from its least to its most followed
-account, and two similar sets must share two accounts near the front of that order (prefix filtering;
-Xiao et al., 2008; Wang, Li and Feng, 2012). Celebrities stand at the back, so they count toward the
+account, and the first few accounts that two similar sets share must stand near the front of that order (prefix
+filtering; Xiao et al., 2008; Wang, Li and Feng, 2012). Celebrities stand at the back, so they count toward the
 similarity without pairing up their followers.
+
+Sets first meet in a bucket for one such account. Where a bucket would pair up a crowd of unrelated sets, it is
+split by the next shared account, and so on for as long as that pays. No bucket is dropped.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from botsieve.functions.expressions import named, with_columns
+from botsieve.functions.expressions import named, stacked, with_columns
 from botsieve.functions.ordered import in_order, running_sum
 from botsieve.functions.skew import Grouping
 from botsieve.graph.edges import follow_pairs
-from botsieve.sources.scratch import materialize
+from botsieve.sources.scratch import ScratchTable, materialize
+
+# Splitting a bucket is tried if it has this many times more pairs than its parts would have rows.
+_PAIRS_PER_ROW = 4
+_SKETCH_WORDS = [f"sketch_{number}" for number in range(4)]
 
 
 def lockstep_followers(follows: DataFrame, min_followees: int = 10, min_similarity: float = 0.5) -> DataFrame:
@@ -25,12 +33,12 @@ def lockstep_followers(follows: DataFrame, min_followees: int = 10, min_similari
         raise ValueError("The least similarity must be above 0 and at most 1")
     pairs = materialize(follow_pairs(follows))
     accounts = _with_representative(pairs, min_followees)
-    representatives = accounts.where("user_id = representative").selectExpr("user_id AS src", "size")
+    representatives = accounts.where("user_id = representative").selectExpr("user_id AS src", "size", *_SKETCH_WORDS)
     sets = _rarest_first(pairs, representatives)
 
     threshold = Fraction(min_similarity).limit_denominator(10_000)
     identical = representatives.select(named(small="src", large="src", shared_followees="size", similarity="1D"))
-    matches = _verified(_candidates(sets, threshold), sets, threshold).unionByName(identical)
+    matches = _verified(_candidates(sets, threshold, min_followees), sets, threshold).unionByName(identical)
 
     copies = Grouping.of(accounts, "representative", pairwise=True)
     for side in ("small", "large"):
@@ -44,13 +52,17 @@ def lockstep_followers(follows: DataFrame, min_followees: int = 10, min_similari
 def _with_representative(pairs: DataFrame, min_followees: int) -> DataFrame:
     """The accounts that take part, each with its set's ``size`` and the first account that has the same set.
 
-    Sets are compared by their size and a 120-bit fingerprint that needs no list of their members.
+    Sets are compared by their size and a 120-bit fingerprint that needs no list of their members. Each also
+    gets a 256-bit sketch in which every member flips one bit, so two sets differ in at least as many members as
+    their sketches do in bits (Sandes, Teodoro and Melo, 2020).
     """
+    flips = "bit_xor(IF(pmod(hash(dst) >> 6, {}) = {}, shiftleft(1L, hash(dst)), 0))"
+    sketch = {word: flips.format(len(_SKETCH_WORDS), number) for number, word in enumerate(_SKETCH_WORDS)}
     halves = {f"half_{n}": f"bit_xor(bigint(conv(substr(digest, {1 + 15 * n}, 15), 16, 10)))" for n in range(2)}
     fingerprints = materialize(
         with_columns(pairs, digest="sha2(dst, 256)")
         .groupBy(*named(user_id="src"))
-        .agg(*named(size="count(*)", **halves))
+        .agg(*named(size="count(*)", **halves, **sketch))
         .where(f"size >= {min_followees}")
     )
     same_set = Grouping.of(fingerprints, "size", *halves)
@@ -66,29 +78,72 @@ def _rarest_first(pairs: DataFrame, representatives: DataFrame) -> DataFrame:
     return materialize(in_order(members, followers, ["popularity", "dst"], position=running_sum("1")))
 
 
-def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of sets that pass the prefix, length and position filters. No similar pair fails them."""
-    part, whole = threshold.as_integer_ratio()
-    # The most that two sets can share if this member is the first or second one that they share.
-    shareable = with_columns(sets.where("popularity > 1"), reach="size - position + 2")
-    smaller = shareable.where(f"{whole + part} * reach >= {2 * part} * size").selectExpr(
-        "dst", "src AS small", "size AS small_size", "reach AS small_reach"
-    )
-    larger = shareable.where(f"{whole} * reach >= {part} * size").selectExpr(
-        "dst", "src AS large", "size AS large_size", "reach AS large_reach"
+def _candidates(sets: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """The pairs that share a bucket and pass the length, position and sketch filters. No similar pair fails them."""
+    entries = _bucket_entries(sets, threshold, min_size)
+    smaller, larger = (
+        rows.selectExpr("bucket", f"src AS {side}", *(f"{x} AS {side}_{x}" for x in ("size", "reach", *_SKETCH_WORDS)))
+        for side, rows in (("small", entries.where(_can_be_smaller(threshold))), ("large", entries))
     )
+    differing = " + ".join(f"bit_count(small_{word} ^ large_{word})" for word in _SKETCH_WORDS)
+    most_shared = f"least(small_reach, large_reach, small_size, (small_size + large_size - ({differing})) DIV 2)"
     return (
-        Grouping.of(larger, "dst", pairwise=True)
+        Grouping.of(larger, "bucket", pairwise=True)
         .pair_up(larger, smaller)
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
-        .where(_is_enough("least(small_reach, large_reach, small_size)", threshold))
-        .groupBy("small", "small_size", "large", "large_size")
-        .count()
-        .where(f"count >= 2 OR {_is_enough('1', threshold)}")
-        .drop("count")
+        .where(_is_enough(most_shared, threshold))
+        .select("small", "small_size", "large", "large_size")
+        .distinct()
     )
 
 
+def _bucket_entries(sets: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """Each set in the ``bucket`` of every sequence of members that it could be the first to share with another.
+
+    ``reach`` is the most that it can share with a set that it first meets there.
+    """
+    part, whole = threshold.as_integer_ratio()
+    slack = f"reach - ({part} * size + {whole - 1}) DIV {whole}"
+    shareable = sets.where("popularity > 1").drop("popularity")
+
+    def as_shared_member(number: int) -> DataFrame:
+        return with_columns(shareable, reach=f"size - position + {number}").where(f"{slack} >= 0")
+
+    def load(entries: DataFrame, *keys: str) -> DataFrame:
+        pairs = f"count_if({_can_be_smaller(threshold)}) * (count(*) - 1D) / 2"
+        return entries.groupBy(*keys).agg(*named(pairs=pairs, rows_if_split=f"sum({slack} + 1)"))
+
+    settled, entries = [], with_columns(as_shared_member(1), bucket="xxhash64(dst)").drop("dst")
+    least_shared = math.ceil(2 * min_size * threshold / (1 + threshold))
+    for number in range(2, least_shared + 1):
+        overfull = load(entries, "bucket").where(f"pairs > {_PAIRS_PER_ROW} * rows_if_split")
+        if not (crowded := ScratchTable(overfull, size="count(*)")).figures["size"]:
+            break
+        buckets = Grouping.of(entries, "bucket")
+        parts = materialize(
+            buckets.join(entries, crowded.rows, "left_semi")
+            .selectExpr("src", "bucket AS parent", "position AS last")
+            .join(as_shared_member(number), "src")
+            .where("position > last")
+            .selectExpr("* EXCEPT (dst, last)", "xxhash64(parent, dst) AS bucket")
+        )
+        # The sets of a farm share their next members too. Splitting their bucket would only repeat its pairs.
+        outcomes = load(parts, "parent", "bucket").groupBy(*named(bucket="parent")).agg(*named(left="sum(pairs)"))
+        split = ScratchTable(outcomes.join(crowded.rows, "bucket").where("2 * left < pairs"), size="count(*)")
+        if not split.figures["size"]:
+            break
+        settled.append(buckets.join(entries, split.rows, "left_anti"))
+        parents = split.rows.selectExpr("bucket AS parent")
+        entries = materialize(Grouping.of(parts, "parent").join(parts, parents, "left_semi").drop("parent"))
+    return stacked([*settled, entries])
+
+
+def _can_be_smaller(threshold: Fraction) -> str:
+    """Expression: the entry's reach suffices for a set at least as large as its own."""
+    part, whole = threshold.as_integer_ratio()
+    return f"{whole + part} * reach >= {2 * part} * size"
+
+
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Count what each candidate pair shares, by joins so that no set has to fit into one row."""
     candidates = materialize(candidates)

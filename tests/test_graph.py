@@ -10,12 +10,14 @@ import pytest
 
 from botsieve.functions.concurrency import side_by_side
 from botsieve.functions.expressions import small_table
+from botsieve.functions.skew import Grouping
+from botsieve.graph import lockstep
 from botsieve.graph.communities import find_communities, ranked_communities
+from botsieve.graph.components import connected_components
 from botsieve.graph.cores import core_numbers
 from botsieve.graph.edges import follow_pairs
 from botsieve.graph.hops import hops_from
 from botsieve.graph.lockstep import lockstep_followers
-from botsieve.graph.components import connected_components
 from botsieve.graph.trust import trust_rank
 from botsieve.sources.tables import platform_table
 from tests.support import bot, by_key, human, scored, table, tuples
@@ -111,12 +113,44 @@ def test_lockstep_pairs_match_comparing_all_pairs(spark, either_layout, min_foll
     assert sorted(tuples(lockstep_followers(follows(spark, pairs), min_followees, min_similarity))) == expected
 
 
+def test_accounts_that_follow_only_popular_ones_are_not_all_paired_up(spark, monkeypatch):
+    random, counts, pair_up, verified = Random(3), {}, Grouping.pair_up, lockstep._verified
+    sets = [random.sample(range(100), 10) for _ in range(4_000)]
+    masks = {f"{account:04}": sum(1 << star for star in own) for account, own in enumerate(sets)}
+
+    def count_meetings(self, left, right):
+        pairs = pair_up(self, left, right)
+        if self.keys == ("bucket",):
+            counts["meetings"] = pairs.where("small < large").count()
+        return pairs
+
+    def count_candidates(candidates, *others):
+        counts["candidates"] = candidates.count()
+        return verified(candidates, *others)
+
+    monkeypatch.setattr(Grouping, "pair_up", count_meetings)
+    monkeypatch.setattr(lockstep, "_verified", count_candidates)
+    graph = follows(spark, [(name, f"star {star}") for name, own in zip(masks, sets, strict=True) for star in own])
+    found = sorted(tuples(lockstep_followers(graph), "user_a", "user_b"))
+
+    assert found == [(a, b) for a, b in combinations(masks, 2) if (masks[a] & masks[b]).bit_count() >= 7] != []
+    # In buckets for single accounts these sets would meet over two million times.
+    assert counts["meetings"] < 600_000 and counts["candidates"] < 500
+
+
+def test_isolated_complete_groups_come_back_whole(spark):
+    groups = [[f"{size} {number} {member}" for member in range(size)] for size in (2, 3, 5) for number in range(400)]
+    labels = dict(tuples(find_communities(follows(spark, [pair for own in groups for pair in permutations(own, 2)]))))
+    assert all(len({labels[account] for account in group}) == 1 for group in groups)
+    assert len(set(labels.values())) == len(groups)
+
+
 def test_communities_find_planted_groups_despite_a_star_and_rank_the_farm_first(spark):
     random = Random(4)
     groups = [[f"{name} {n:02}" for n in range(20)] for name in ("farm", "choir", "club", "school", "street")]
     everyone = [account for group in groups for account in group]
     pairs = [pair for group in groups for pair in permutations(group, 2) if random.random() < 0.5]
-    pairs += [(account, other) for account in everyone for other in ("star", random.choice(everyone))]
+    pairs += [(account, other) for account in everyone for other in ("the star", random.choice(everyone))]
     risky = scored(spark, map(bot, [*groups[0][:15], *groups[1][:2]]))
     layouts = [follows(spark, pairs), follows(spark, pairs[::-1]).repartition(5)]
     found, found_again = side_by_side(spark, lambda graph: by_key(ranked_communities(graph, risky)), layouts)
