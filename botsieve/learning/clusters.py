@@ -1,110 +1,67 @@
 """Behaviour types by k-means over all accounts.
 
-One run of k-means can end far from the best split, and many runs over a large table cost hundreds of
-scans. So the many runs are made on a pilot of fixed size, only to choose starting points. Lloyd's
-iterations then run over every account, each as one aggregate, until the assignment stands still.
+One run of k-means can end far from the best split. So several runs are made, each seeded by k-means|| and
+iterated over every account until its centres stand still, and the one with the least cost wins.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from botsieve.functions.concurrency import side_by_side
 from botsieve.functions.expressions import double, named, small_table, with_columns
 from botsieve.learning.behaviour import weighted_sum
 from botsieve.rules import STANDARD_RULES, TIERS, RuleSet
 from botsieve.sources.schemas import MEASURES
 
-_PILOT_ACCOUNTS = 4_000
-_PILOT_RUNS = 12
-_MAX_ITERATIONS = 50
+# Lloyd's iterations always converge, so only the tolerance ends a run.
+_NO_ITERATION_LIMIT = 2**31 - 1
 
 
 def cluster_accounts(
-    standardised: DataFrame, clusters: int = 8, settled_share: float = 0.99, rules: RuleSet = STANDARD_RULES
+    standardised: DataFrame, clusters: int = 8, runs: int = 8, tolerance: float = 1e-3, rules: RuleSet = STANDARD_RULES
 ) -> tuple[DataFrame, DataFrame]:
-    """Each account's cluster and distance from its mean; and each cluster's size, tier counts and mean."""
+    """Each account's cluster and distance from its mean; and each cluster's size, tier counts and mean.
+
+    A run ends when no centre moves by more than ``tolerance`` standard deviations.
+    """
+    assigned = with_columns(standardised, cluster_no=_nearest(_best_centres(standardised, clusters, runs, tolerance)))
     tiers = {f"{tier.lower()}_risk_count": f"count_if({rules.tier('risk_score')} = '{tier}')" for tier in TIERS}
     columns = {"cluster_size": "count(*)", **tiers, **{name: f"avg({name})" for name in MEASURES}}
-
-    def summarise(assignment: str, former: str) -> list:
-        assigned = with_columns(standardised, cluster_no=assignment, former=former)
-        figures = named(**columns, stayed="count_if(cluster_no = former)")
-        return assigned.groupBy("cluster_no").agg(*figures).collect()
-
-    centres = _filled_up(_starting_points(standardised, clusters), standardised, clusters)
-    assignment = _nearest(dict(enumerate(centres)))
-    summary = summarise(assignment, "NULL")
-    for _ in range(_MAX_ITERATIONS):
-        improved = _nearest({row.cluster_no: np.array([row[name] for name in MEASURES]) for row in summary})
-        outcome = summarise(improved, assignment)
-        if sum(row.stayed for row in outcome) >= settled_share * sum(row.cluster_size for row in outcome):
-            break
-        assignment, summary = improved, outcome
+    summary = assigned.groupBy("cluster_no").agg(*named(**columns)).collect()
 
     types = ", ".join(f"{name} {'double' if name in MEASURES else 'bigint'}" for name in columns)
-    profiles = small_table(standardised.sparkSession, sorted(row[:-1] for row in summary), f"cluster_no int, {types}")
+    profiles = small_table(standardised.sparkSession, sorted(summary), f"cluster_no int, {types}")
     means = profiles.selectExpr("cluster_no", "cluster_size", f"struct({', '.join(MEASURES)}) AS mean")
     distance = f"sqrt({' + '.join(f'pow({name} - mean.{name}, 2)' for name in MEASURES)}) AS distance"
-    members = with_columns(standardised, cluster_no=assignment).join(means, "cluster_no", "left")
+    members = assigned.join(F.broadcast(means), "cluster_no", "left")
     return members.selectExpr("user_id", "cluster_no", "cluster_size", distance, "risk_score"), profiles
 
 
-def _nearest(centres: dict[int, np.ndarray]) -> str:
-    """Expression: the number of the nearest centre. The account's own length is the same for all, and left out."""
-    if len(centres) < 2:
-        return str(min(centres, default=0))
-    distances = (f"{double(centre @ centre)} + {weighted_sum(-2 * centre)}" for centre in centres.values())
-    ranked = (f"struct({distance} AS distance, {n} AS number)" for n, distance in zip(centres, distances, strict=True))
-    return f"least({', '.join(ranked)}).number"
+def _best_centres(standardised: DataFrame, clusters: int, runs: int, tolerance: float) -> list[np.ndarray]:
+    if clusters < 2 or standardised.isEmpty():
+        return []
+    points = standardised.select(array_to_vector(F.array(*MEASURES)).alias("features"))
 
+    def run(seed: int) -> tuple[float, list[np.ndarray]]:
+        # The block solver fails where there are fewer different points than clusters.
+        settings = {"solver": "row", "initSteps": 4, "tol": tolerance, "maxIter": _NO_ITERATION_LIMIT}
+        model = KMeans(k=clusters, seed=seed, **settings).fit(points)
+        return model.summary.trainingCost, model.clusterCenters()
 
-def _starting_points(standardised: DataFrame, clusters: int) -> np.ndarray:
-    """The best centres of several k-means runs on a weighted pilot.
+    return min(side_by_side(standardised.sparkSession, run, range(runs)), key=lambda outcome: outcome[0])[1]
 
-    Far-out accounts are drawn more often and weigh less (Bachem, Lucic and Krause, 2018), so that a
-    small, distant group is not missed.
-    """
-    spread = with_columns(standardised, chance=f"{len(MEASURES)} + " + " + ".join(f"{n} * {n}" for n in MEASURES))
-    total = spread.selectExpr("sum(chance)").first()[0]
-    if total is None:
-        return np.empty((0, len(MEASURES)))
-    pilot = (
-        with_columns(spread, chance=f"least(1, chance * {double(_PILOT_ACCOUNTS / total)})")
-        .where(f"pmod(xxhash64(user_id), {1 << 52}) < chance * {1 << 52}")
-        .toArrow()
-        .sort_by("user_id")
-    )
-    points, weights = np.column_stack([pilot[name] for name in MEASURES]), 1 / pilot["chance"].to_numpy()
-    runs = (_weighted_k_means(points, weights, clusters, np.random.default_rng(seed)) for seed in range(_PILOT_RUNS))
-    return min(runs, key=lambda run: run[0])[1]
-
-
-def _filled_up(centres: np.ndarray, standardised: DataFrame, clusters: int) -> np.ndarray:
-    """Where the pilot held fewer kinds of behaviour than there are clusters, add those that it missed."""
-    while 0 < len(centres) < clusters:
-        seen = (" AND ".join(f"{n} = {double(x)}" for n, x in zip(MEASURES, at, strict=True)) for at in centres)
-        missed = standardised.where(f"NOT ({' OR '.join(seen)})").orderBy("user_id").select(*MEASURES).first()
-        if missed is None:
-            break
-        centres = np.vstack([centres, list(missed)])
-    return centres
-
-
-def _weighted_k_means(
-    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of one run, started by k-means++."""
-    chosen, gaps, odds = [], np.full(len(points), np.inf), weights
-    while len(chosen) < clusters and odds.any():
-        chosen.append(random.choice(points, p=odds / odds.sum()))
-        gaps = np.minimum(gaps, ((points - chosen[-1]) ** 2).sum(axis=1))
-        odds = weights * gaps
-    centres, nearest = np.array(chosen), None
-    for _ in range(_MAX_ITERATIONS):
-        former, nearest = nearest, ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
-        if np.array_equal(former, nearest):
-            break
-        shares = (nearest == np.unique(nearest)[:, None]) * weights
-        centres[np.unique(nearest)] = shares @ points / shares.sum(axis=1, keepdims=True)
-    return weights @ ((points - centres[nearest]) ** 2).sum(axis=1), centres
+
+def _nearest(centres: Sequence[np.ndarray]) -> str:
+    """Expression: the number of the nearest centre. The account's own length is the same for all, and left out."""
+    if len(centres) < 2:
+        return "0"
+    distances = (f"{double(centre @ centre)} + {weighted_sum(-2 * centre)}" for centre in centres)
+    ranked = (f"struct({distance} AS distance, {number} AS number)" for number, distance in enumerate(distances))
+    return f"least({', '.join(ranked)}).number"

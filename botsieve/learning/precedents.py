@@ -15,9 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from botsieve.functions.expressions import named, with_columns
-from botsieve.functions.skew import Grouping, shuffle_partitions
+from botsieve.functions.skew import shuffle_partitions
 from botsieve.operators.scoring import IS_BOT
 from botsieve.sources.schemas import LABEL, MEASURES
 from botsieve.sources.scratch import ScratchTable, materialize
@@ -31,6 +32,9 @@ _PILOT_BOTS_PER_CELL = 32
 _BLOCK = 512
 _QUERIES_AT_ONCE = 65_536
 
+_ACCOUNT = ("user_id", *MEASURES)
+_QUESTION = f"user_id string, {', '.join(f'{name} double' for name in MEASURES)}, distance double"
+
 
 class SpaceCuts:
     """A k-d tree that cuts space into ``2 ** depth`` boxes holding about equal shares of some points."""
@@ -70,9 +74,14 @@ class SpaceCuts:
         return row[len(points) :], node[len(points) :]
 
 
-def nearest_known_bots(standardised: DataFrame, slack: float = 1.09, bots_per_cell: int = 65_536) -> DataFrame:
-    """Each unlabelled account with a bot at most ``slack`` times as far as the nearest, and its distance."""
-    accounts = standardised.where(f"{LABEL} IS NULL").select("user_id", *MEASURES)
+def nearest_known_bots(
+    standardised: DataFrame, slack: float = 1.09, bots_per_cell: int = 65_536, accounts_per_lane: int = 131_072
+) -> DataFrame:
+    """Each unlabelled account with a bot at most ``slack`` times as far as the nearest, and its distance.
+
+    A task holds the bots of one cell and one lane of the accounts that ask there, whatever the table's size.
+    """
+    accounts = standardised.where(f"{LABEL} IS NULL").select(*_ACCOUNT)
     # Bots with equal vectors count once, since no cut could spread them over several cells.
     distinct_bots = standardised.where(IS_BOT).groupBy(*MEASURES).agg(*named(user_id="min(user_id)"))
     bots = ScratchTable(distinct_bots, size="count(*)")
@@ -90,23 +99,19 @@ def nearest_known_bots(standardised: DataFrame, slack: float = 1.09, bots_per_ce
         """For each account, a bot of the cell that beats its ``distance`` so far; a null bot if there is none."""
         position, distance = nearest_points(_vectors(asking), _vectors(known), slack, asking["distance"].to_numpy())
         nearest = known["user_id"].take(pa.array(position, mask=position < 0))
-        return pa.table({"user_id": asking["user_id"], "bot_user_id": nearest, "distance": distance})
-
-    def search_and_look_around(asking: pa.Table, known: pa.Table) -> pa.Table:
-        """The answers from the own cell with a null ``cell``, then one row per further cell to ask."""
-        found = search(asking, known)
-        row, cell = cuts.other_boxes_within(_vectors(asking), found["distance"].to_numpy() / slack)
-        further = asking.select(["user_id", *MEASURES]).append_column("distance", found["distance"]).take(row)
-        return pa.concat_tables([found, further.append_column("cell", pa.array(cell))], promote_options="default")
-
-    answer = "user_id string, bot_user_id string, distance double"
-    question = ", ".join(f"{name} double" for name in MEASURES) + ", cell bigint"
-    unanswered = with_columns(placed_accounts, distance="double('inf')")
-    first = materialize(_per_cell(unanswered, placed_bots, search_and_look_around, f"{answer}, {question}"))
-    second = _per_cell(first.where("cell IS NOT NULL").select(unanswered.columns), placed_bots, search, answer)
+        return pa.table({**{name: asking[name] for name in _ACCOUNT}, "distance": distance, "bot_user_id": nearest})
+
+    def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each account once for every further cell that it has to ask."""
+        for block in (batch.slice(start, _BLOCK) for batch in batches for start in range(0, len(batch), _BLOCK)):
+            row, cell = cuts.other_boxes_within(_vectors(block), block["distance"].to_numpy() / slack)
+            yield block.take(row).append_column("cell", pa.array(cell))
+
+    unanswered = placed_accounts.selectExpr(*_ACCOUNT, "double('inf') AS distance", "cell")
+    first = materialize(_per_lane(unanswered, placed_bots, search, accounts_per_lane))
+    further = materialize(first.drop("bot_user_id").mapInArrow(look_around, f"{_QUESTION}, cell bigint"))
     return (
-        first.select(second.columns)
-        .union(second)
+        first.union(_per_lane(further, placed_bots, search, accounts_per_lane))
         .where("bot_user_id IS NOT NULL")
         .groupBy("user_id")
         .agg(*named(best="min(struct(distance, bot_user_id))"))
@@ -141,14 +146,18 @@ def nearest_points(
     return position, distance
 
 
-def _per_cell(accounts: DataFrame, bots: DataFrame, search: Callable, schema: str) -> DataFrame:
-    """Run ``search`` on the accounts and bots of each cell. A cell with too many accounts is split."""
-    cells, tasks = Grouping.of(accounts, "cell"), shuffle_partitions(accounts.sparkSession)
+def _per_lane(accounts: DataFrame, bots: DataFrame, search: Callable, accounts_per_lane: int) -> DataFrame:
+    """Deal each cell's accounts out to as many lanes as they need, and run ``search`` on each with the cell's bots."""
+    # One row for each of at most _MAX_CELLS cells.
+    lanes = F.broadcast(accounts.groupBy("cell").agg(*named(lanes=f"ceil(count(*) / {accounts_per_lane})")))
     asking, known = (
-        side.repartition(tasks, *cells.lane_keys).groupBy(*cells.lane_keys)
-        for side in (cells.spread(accounts), cells.replicate(bots))
+        with_columns(side.join(lanes, "cell"), lane=lane)
+        .drop("lanes")
+        .repartition(shuffle_partitions(accounts.sparkSession), "cell", "lane")
+        .groupBy("cell", "lane")
+        for side, lane in ((accounts, "pmod(xxhash64(user_id), lanes)"), (bots, "explode(sequence(0L, lanes - 1))"))
     )
-    return asking.cogroup(known).applyInArrow(search, schema)
+    return asking.cogroup(known).applyInArrow(search, f"{_QUESTION}, bot_user_id string")
 
 
 def _place(accounts: DataFrame, cuts: SpaceCuts) -> DataFrame:
