@@ -27,11 +27,11 @@ def fit_signal_weights(scored: DataFrame, rules: RuleSet = STANDARD_RULES, penal
     if len(rules.signals) > _MAX_SIGNALS:
         raise ValueError(f"Weights can be fitted for at most {_MAX_SIGNALS} signals")
     patterns = signal_patterns(scored, rules).toArrow()
-    pattern, bots, humans = (patterns[name].to_numpy() for name in ("pattern", "bots", "humans"))
+    bots, humans = patterns["bots"].to_numpy(), patterns["humans"].to_numpy()
     terms = {**{rule.signal: rule.weight for rule in rules}, INTERCEPT: None}
     coefficients = [None] * len(terms)
     if bots.any() and humans.any():
-        flags = pattern[:, None] >> np.arange(len(rules.signals)) & 1
+        flags = patterns["flags"].combine_chunks().flatten().to_numpy().reshape(len(patterns), -1)
         coefficients = _minimise_log_loss(flags, bots, humans, penalty).tolist()
     trained_on = int(bots.sum() + humans.sum())
     return small_table(
@@ -43,10 +43,10 @@ def fit_signal_weights(scored: DataFrame, rules: RuleSet = STANDARD_RULES, penal
 
 def apply_signal_weights(scored: DataFrame, weights: DataFrame) -> DataFrame:
     """Append ``bot_probability`` under the output of :func:`fit_signal_weights`, one row per term."""
-    terms = (
-        double(row.coefficient) + ("" if row.term == INTERCEPT else f" * {row.term}")
-        for row in weights.take(_MAX_SIGNALS + 1)
-    )
+    rows = weights.take(_MAX_SIGNALS + 2)
+    if len(rows) > _MAX_SIGNALS + 1:
+        raise ValueError(f"Weights can be applied for at most {_MAX_SIGNALS} signals and the intercept")
+    terms = (double(row.coefficient) + ("" if row.term == INTERCEPT else f" * {row.term}") for row in rows)
     return with_columns(scored, bot_probability=f"1 / (1 + exp(-({' + '.join(terms)})))")
 
 
@@ -95,5 +95,5 @@ def _minimise_log_loss(flags: np.ndarray, bots: np.ndarray, humans: np.ndarray,
             step /= 2
         fitted -= step
         if np.abs(step).max() < 1e-10:
-            break
-    return fitted
+            return fitted
+    raise ValueError(f"The weights have not settled after {_MAX_NEWTON_STEPS} steps; use a greater penalty")

@@ -67,7 +67,7 @@ def signal_correlation(scored: DataFrame, rules: RuleSet = STANDARD_RULES) -> Da
     For two flags it follows from four counts, which are multiplied as decimals so that nothing cancels.
     """
     size = len(rules.signals)
-    is_a, is_b = f"getbit(pattern, int(cell DIV {size}))", f"getbit(pattern, cell % {size})"
+    is_a, is_b = f"flags[int(cell DIV {size})]", f"flags[cell % {size}]"
     weights = {"n": "1", "a": is_a, "b": is_b, "ab": f"{is_a} * {is_b}"}
     cells = (
         with_columns(signal_patterns(scored, rules), cell=f"explode(sequence(0, {size * size - 1}))")

@@ -78,17 +78,17 @@ def account_labels(accounts: DataFrame) -> DataFrame:
 def signal_patterns(scored: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:
     """Count ``accounts``, ``bots`` and ``humans`` per combination of flags.
 
-    Bit ``i`` of ``pattern`` is the flag of rule ``i``. Any question about flags and labels can be
-    answered from these few rows: at most 256 for eight rules, and one of zero counts so that reports
-    keep their shape on an empty table.
+    ``flags[i]`` is the flag of rule ``i``. Any question about flags and labels can be answered from these
+    few rows: at most 256 for eight rules, and one of zero counts so that reports keep their shape on an
+    empty table.
     """
-    pattern = " + ".join(f"{1 << bit}L * {signal}" for bit, signal in enumerate(rules.signals))
     counts = (
         with_label(scored)
-        .groupBy(*named(pattern=pattern), "raw_score")
+        .groupBy(*rules.signals, "raw_score")
         .agg(*named(accounts="count(*)", bots=f"count_if({IS_BOT})", humans=f"count_if({IS_HUMAN})"))
+        .selectExpr(f"array({', '.join(rules.signals)}) AS flags", "raw_score", "accounts", "bots", "humans")
     )
-    return counts.union(scored.sparkSession.sql("SELECT 0L, 0, 0L, 0L, 0L"))
+    return counts.union(scored.sparkSession.sql(f"SELECT array_repeat(0, {len(rules.signals)}), 0, 0L, 0L, 0L"))
 
 
 def explain_scores(scored: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from botsieve.functions.expressions import (
+    double,
+    name_at,
     named,
-    names_where,
     numbered_values,
     one_row_each,
     small_table,
@@ -20,7 +22,10 @@ from botsieve.functions.skew import Grouping
 from botsieve.operators.scoring import IS_BOT, IS_HUMAN, signal_patterns, with_label
 from botsieve.rules import STANDARD_RULES, RuleSet
 from botsieve.sources.schemas import CLEAN_MEASURES, LABEL
-from botsieve.sources.scratch import materialize
+from botsieve.sources.scratch import ScratchTable, materialize
+
+# A row with this many signals set already supports a million sets of them.
+_MAX_SIGNALS_TOGETHER = 20
 
 
 def score_cut_sweep(scored: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:
@@ -48,8 +53,8 @@ def score_cut_sweep(scored: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataF
 def signal_effectiveness(scored: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:
     """How well each signal alone matches the labels, and which High rows depend on it."""
     per_signal = one_row_each(
-        {"signal": text(rule.signal), "weight": rule.weight, "is_set": f"getbit(pattern, {bit}) = 1"}
-        for bit, rule in enumerate(rules)
+        {"signal": text(rule.signal), "weight": rule.weight, "is_set": f"flags[{place}] = 1"}
+        for place, rule in enumerate(rules)
     )
     with_it, without_it = (rules.is_high(rules.risk_score(raw)) for raw in ("raw_score", "raw_score - weight"))
     lost = f"is_set AND {with_it} AND NOT {without_it}"
@@ -72,28 +77,41 @@ def signal_effectiveness(scored: DataFrame, rules: RuleSet = STANDARD_RULES) ->
 
 
 def signal_combinations(scored: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:
-    """Support, lift and bot share of every set of signals that fire together in some row."""
-    bits = {signal: bit for bit, signal in enumerate(rules.signals)}
-    supports = "pattern & subset = subset"
-    if_independent = " * ".join(
-        f"IF(getbit(subset, {bit}) = 1, {_share_of('accounts', f'getbit(pattern, {bit}) = 1')}, 1)"
-        for bit in bits.values()
+    """Support, lift and bot share of every set of signals that fire together in some row.
+
+    Each pattern of flags lists only the subsets of its own signals, so rules that rarely meet cost nothing.
+    """
+    places = range(len(rules.signals))
+    fired = f"filter(sequence(0, {places[-1]}), place -> flags[place] = 1)"
+    patterns = ScratchTable(
+        with_columns(signal_patterns(scored, rules), fired=fired),
+        total="sum(accounts)",
+        most="max(size(fired))",
+        shares=f"array({', '.join(_share_of('accounts', f'flags[{place}] = 1') for place in places)})",
     )
+    if patterns.figures["most"] > _MAX_SIGNALS_TOGETHER:
+        raise ValueError(f"Some rows set {patterns.figures['most']} signals, which have too many subsets to list")
+    shares = f"array({', '.join(map(double, patterns.figures['shares']))})"
+    if_independent = f"aggregate(members, 1D, (product, place) -> product * {shares}[place])"
     return (
-        with_columns(signal_patterns(scored, rules), subset=f"explode(sequence(1L, {2 ** len(bits) - 1}L))")
-        .groupBy("subset")
+        with_columns(patterns.rows.where("size(fired) > 0"), subset="explode(sequence(1, (1 << size(fired)) - 1))")
+        .withColumn("members", F.expr("filter(fired, (place, bit) -> getbit(subset, bit) = 1)"))
+        .groupBy("members")
         .agg(
             *named(
-                signals=names_where({signal: f"getbit(subset, {bit}) = 1" for signal, bit in bits.items()}),
-                signal_count="bit_count(subset)",
-                support=_total("accounts", supports),
-                exact_count=_total("accounts", "pattern = subset"),
-                lift=f"try_divide({_share_of('accounts', supports)}, {if_independent})",
-                bot_share=_precision(supports),
+                support="sum(accounts)",
+                exact_count=_total("accounts", "size(members) = size(fired)"),
+                bot_share=_precision("true"),
             )
         )
-        .where("support > 0")
-        .drop("subset")
+        .selectExpr(
+            f"array_join(transform(members, place -> {name_at(rules.signals, 'place')}), ',') AS signals",
+            "size(members) AS signal_count",
+            "support",
+            "exact_count",
+            f"try_divide(support, {patterns.figures['total']} * {if_independent}) AS lift",
+            "bot_share",
+        )
     )
 
 

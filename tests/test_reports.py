@@ -7,9 +7,10 @@ import math
 import numpy as np
 import pytest
 
+from botsieve import Condition, Rule, RuleSet
 from botsieve.functions.expressions import small_table
 from botsieve.functions.rounding import HALF_UP, decimal_mean
-from botsieve.operators import distributions, kpis, reports, sql_reports
+from botsieve.operators import distributions, kpis, reports, sql_reports, tuning
 from botsieve.operators.sql_reports import run_statement
 from botsieve.queries.inputs import Platform
 from tests.support import (
@@ -175,3 +176,14 @@ def test_a_top_list_filters_in_the_scan_and_needs_no_shuffle(sample):
     plan = physical_plan(reports.location_hoppers(sample))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
     assert "GreaterThan(location_changes,5)" in plan and "followers" not in plan
+
+
+def test_flag_reports_work_for_more_rules_than_a_long_has_bits(spark):
+    between = [(Condition("followers", ">=", n), Condition("followers", "<=", n + 1)) for n in range(70)]
+    rules = RuleSet(tuple(Rule(f"near_{n}", 1, conditions) for n, conditions in enumerate(between)))
+    accounts = scored(spark, [human(str(n), followers=n) for n in range(100)], rules)
+
+    pairs = {(a, b): value for a, b, value in tuples(distributions.signal_correlation(accounts, rules))}
+    assert len(pairs) == 70 * 70 and pairs["near_68", "near_69"] == pytest.approx((100 - 2 * 2) / (2 * 98))
+    assert dict(tuples(tuning.signal_effectiveness(accounts, rules), "signal", "humans_flagged"))["near_69"] == 2
+    assert tuning.signal_combinations(accounts, rules).count() == 70 + 69
