@@ -6,8 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from botsieve.functions.clock import DAY, utc_date
-from botsieve.functions.expressions import named, with_columns
+from botsieve.functions.clock import DAY, micros_between, utc_date
+from botsieve.functions.expressions import double, named, with_columns
 from botsieve.functions.ordered import group_sum, in_order, running_sum, with_trailing_count
 from botsieve.functions.rounding import tenths
 from botsieve.functions.skew import Grouping
@@ -19,6 +19,9 @@ HAS_ADDRESS = "ip_address <> ''"
 # Families and offices share an address now and then; from this many accounts on it is worth a look.
 MIN_SHARING_ACCOUNTS = 3
 
+# An address's usual rate of sign-ups is taken over this many days on each side of its peak.
+_USUAL_DAYS = 14
+
 _OCTET = "(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _IPV4 = rf"\A{_OCTET}(\.{_OCTET}){{3}}\z"
 
@@ -73,16 +76,18 @@ def subnet_rollup(scored: DataFrame) -> DataFrame:
     )
 
 
-def bulk_signups(profiles: DataFrame, scored: DataFrame, min_accounts: int = 5) -> DataFrame:
-    """Addresses from which many accounts were registered within some 24 hours.
+def bulk_signups(profiles: DataFrame, scored: DataFrame, min_accounts: int = 5, farm_ratio: float = 20) -> DataFrame:
+    """Addresses from which many accounts were registered within some 24 hours, and whether they are farms.
 
-    A farm registers its accounts in one sitting, while a gateway gathers as many over years. The window
-    slides, so a burst across midnight counts in full.
+    A farm registers its accounts in one sitting, while a gateway is about as busy every day. ``usual_signups``
+    is the address's daily rate over the two weeks before and the two after its peak, and ``peak_ratio`` the
+    peak over that rate, null if it is 0. An address ``is_farm`` from a ratio of ``farm_ratio``, or without one.
+    The window slides, so a burst across midnight counts in full.
     """
     signups = profiles.where("signup_ip <> '' AND created_at IS NOT NULL").select("signup_ip", "created_at", "user_id")
-    marked = signups.join(high_risk_ids(scored), "user_id", "left")
-    return (
-        with_trailing_count(marked, Grouping.of(signups, "signup_ip"), ["created_at", "user_id"], DAY, "recent")
+    by_address, marked = Grouping.of(signups, "signup_ip"), signups.join(high_risk_ids(scored), "user_id", "left")
+    peaks = (
+        with_trailing_count(marked, by_address, ["created_at", "user_id"], DAY, "recent")
         .groupBy("signup_ip")
         .agg(
             *named(
@@ -94,6 +99,18 @@ def bulk_signups(profiles: DataFrame, scored: DataFrame, min_accounts: int = 5)
         )
         .where(f"peak_signups >= {min_accounts}")
     )
+    since_peak = micros_between("peak_at", "created_at")
+    nearby = f"count_if({since_peak} > {-(_USUAL_DAYS + 1) * DAY} AND {since_peak} <= {_USUAL_DAYS * DAY})"
+    rates = (
+        by_address.join(signups.drop("user_id"), peaks)
+        .groupBy(*peaks.columns)
+        .agg(*named(usual_signups=f"({nearby} - peak_signups) / {2 * _USUAL_DAYS}"))
+    )
+    return with_columns(
+        rates,
+        peak_ratio="try_divide(peak_signups, usual_signups)",
+        is_farm=f"peak_signups >= {double(farm_ratio)} * usual_signups",
+    )
 
 
 def daily_address_sketches(logins: DataFrame) -> DataFrame:

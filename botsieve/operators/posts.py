@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 
 from botsieve.functions.clock import DAY, MINUTE, micros_between, period_start, utc_hour
 from botsieve.functions.expressions import named, with_columns
+from botsieve.functions.sieve import probably_among
 from botsieve.functions.skew import Grouping
 from botsieve.operators.reports import FIRST_MONTH
 from botsieve.operators.scoring import high_risk_ids
 from botsieve.rules import BUSY_POSTING, EXTREME_POSTING
+from botsieve.sources.scratch import materialize
 
 # A longer pause than this ends a posting session.
 SESSION_GAP = 10 * MINUTE
@@ -49,17 +51,13 @@ def coordinated_posts(posts: DataFrame, scored: DataFrame, min_accounts: int = 3
     The counting shuffles carry a SHA-256 digest of the whole text. Only the groups that qualify fetch
     the text again, from one of their posts.
     """
-    texts = posts.selectExpr(
-        "post_id", "user_id", f"{utc_hour('posted_at')} AS hour_start", f"{_NORMALIZED_TEXT} AS normalized_text"
-    )
     authors = (
-        texts.where(r"body RLIKE '[^ \\t\\r\\n]'")
-        .selectExpr("post_id", "user_id", "hour_start", "unhex(sha2(normalized_text, 256)) AS digest")
+        _digests(posts)
         .distinct()
         .groupBy("digest", "hour_start", "user_id")
         .agg(*named(posts="count(*)", post_id="min(post_id)"))
     )
-    campaigns = (
+    campaigns = materialize(
         Grouping.of(posts, "user_id")
         .join(authors, high_risk_ids(scored), "left")
         .groupBy("digest", "hour_start")
@@ -73,20 +71,35 @@ def coordinated_posts(posts: DataFrame, scored: DataFrame, min_accounts: int = 3
         )
         .where(f"account_count >= {min_accounts}")
     )
-    return campaigns.join(posts.select("post_id", "body").distinct(), "post_id").selectExpr(
+    bodies = probably_among(posts.select("post_id", "body"), campaigns, "post_id").distinct()
+    return campaigns.join(bodies, "post_id").selectExpr(
         f"{_NORMALIZED_TEXT} AS normalized_text", "hour_start", "account_count", "post_count", "high_risk_accounts"
     )
 
 
+def coordinated_authors(posts: DataFrame, coordinated: DataFrame) -> DataFrame:
+    """The author of every post that is counted in the stored output of :func:`coordinated_posts`."""
+    listed = coordinated.selectExpr("hour_start", f"{_digest('normalized_text')} AS digest")
+    return _digests(posts).join(listed, ["digest", "hour_start"], "left_semi").select("user_id")
+
+
+def _digests(posts: DataFrame) -> DataFrame:
+    return posts.where(r"body RLIKE '[^ \\t\\r\\n]'").selectExpr(
+        "post_id", "user_id", f"{utc_hour('posted_at')} AS hour_start", f"{_digest(_NORMALIZED_TEXT)} AS digest"
+    )
+
+
+def _digest(text: str) -> str:
+    return f"unhex(sha2({text}, 256))"
+
+
 def link_campaigns(posts: DataFrame, scored: DataFrame, min_accounts: int = 3) -> DataFrame:
     """Web hosts that several accounts link to, and how many of those accounts are High-risk.
 
     A farm can vary its texts and spread them over days, but it keeps sending readers to the same site.
     """
-    hosts = f"array_distinct(regexp_extract_all(lower(body), r'{_LINKED_HOST}', 1))"
-    linking = posts.where("contains(body, '://')")
     authors = (
-        linking.selectExpr("post_id", "user_id", "posted_at", f"explode({hosts}) AS host")
+        _links(posts)
         .distinct()
         .groupBy("host", "user_id")
         .agg(*named(posts="count(*)", first="min(posted_at)", last="max(posted_at)"))
@@ -108,6 +121,17 @@ def link_campaigns(posts: DataFrame, scored: DataFrame, min_accounts: int = 3) -
     )
 
 
+def linking_authors(posts: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """The author of every link to a host in the stored output of :func:`link_campaigns`."""
+    return _links(posts).join(campaigns, "host", "left_semi").select("user_id")
+
+
+def _links(posts: DataFrame) -> DataFrame:
+    hosts = f"array_distinct(regexp_extract_all(lower(body), r'{_LINKED_HOST}', 1))"
+    linking = posts.where("contains(body, '://')")
+    return linking.selectExpr("post_id", "user_id", "posted_at", f"explode({hosts}) AS host")
+
+
 def posting_spans(posts: DataFrame) -> DataFrame:
     """Distinct posts summed up per account and clock interval of one session gap.
 

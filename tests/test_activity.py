@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pytest
 
 from botsieve.operators import abuse, addresses, logins, posts
 from botsieve.plans.addresses import run_address_sketching
-from tests.support import at, bot, human, scored, table, tuples
+from botsieve.sources.tables import platform_table
+from tests.support import at, bot, human, physical_plan, scored, table, tuples
 
 
 def login_log(spark, *attempts: dict):
@@ -79,15 +81,38 @@ def test_links_are_counted_by_their_true_host_and_once_per_post(spark):
     assert tuples(found, "host", "account_count", "post_count", "high_risk_accounts") == [("deal.example", 3, 3, 1)]
 
 
-def test_bulk_signups_span_midnight_and_spare_a_gateway(spark, either_layout):
-    created = {"farm": (22, 23, 24, 25, 45.9, 500), "gateway": range(0, 600, 6), "": (0,) * 9}
+def test_bulk_signups_span_midnight_and_tell_a_farm_from_a_steady_gateway(spark, either_layout):
+    created = {
+        "farm": (22, 23, 24, 25, 45.9, 500),
+        "office": range(0, 600, 6),
+        "gateway": [24 * day + minute / 60 for day in range(40) for minute in range(50)],
+        "abused office": [*range(0, 24 * 41, 24), *[24 * 20] * 19],
+        "": (0,) * 9,
+    }
     profiles = [
         {"user_id": f"{address} {n}", "signup_ip": address, "created_at": at(hours=hour)}
         for address, hours in created.items()
         for n, hour in enumerate(hours)
     ]
     found = addresses.bulk_signups(table(spark, "user_profiles", profiles), scored(spark, [bot("farm 1")]))
-    assert tuples(found) == [("farm", 6, 5, at(hours=45.9), 1)]
+    assert sorted(tuples(found)) == [
+        ("abused office", 60, 20, at(days=20), 0, 1, 20, True),
+        ("farm", 6, 5, at(hours=45.9), 1, 0, None, True),
+        ("gateway", 2000, 50, at(minutes=49), 0, 25, 2, False),
+    ]
+
+
+def test_the_busiest_signup_address_of_the_sample_is_no_farm(spark, data_dir):
+    found = addresses.bulk_signups(platform_table(spark, str(data_dir / "sf0.1"), "user_profiles"), scored(spark, []))
+    gateway, *others = tuples(found.orderBy("signups", ascending=False), "is_farm")
+    assert gateway == (False,) and set(others) == {(True,)}
+
+
+def test_post_bodies_are_shuffled_only_after_the_filter_to_qualifying_posts(spark, data_dir):
+    log = platform_table(spark, str(data_dir / "sf0.001"), "post_events")
+    plan = physical_plan(posts.coordinated_posts(log, scored(spark, [])))
+    above_the_scan = plan[: re.search(r"FileScan parquet \[post_id#\w+,body#", plan).start()]
+    assert re.search("BroadcastHashJoin.*LeftSemi", above_the_scan.rpartition("Exchange")[2])
 
 
 def test_repeat_anonymous_own_and_high_risk_reports_do_not_uphold_the_signal(spark):

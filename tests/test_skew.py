@@ -11,6 +11,7 @@ import pytest
 from botsieve.functions import ordered
 from botsieve.functions.clock import HOUR
 from botsieve.functions.expressions import small_table
+from botsieve.functions.sieve import probably_among
 from botsieve.functions.skew import Grouping
 from tests.support import at, by_key, tuples
 
@@ -103,3 +104,9 @@ def test_numbering_runs_across_all_tasks_without_gaps(rows, events):
     in_sequence = sorted(events, key=lambda event: (-event.amount, event.id))
     found = ordered.numbered(rows, ["-amount", "id"], "place")
     assert sorted(tuples(found, "place", "id")) == [(n, event.id) for n, event in enumerate(in_sequence, start=1)]
+
+
+def test_the_sieve_keeps_every_wanted_key_and_hardly_any_other(spark):
+    rows = spark.range(-300_000, 300_000)
+    kept = probably_among(rows, rows.where("id % 3 = 0"), "id")
+    assert kept.where("id % 3 = 0").count() == 200_000 and kept.count() < 200_100
