@@ -43,6 +43,12 @@ def group_sum(value: str) -> Calculation:
     return Calculation(value, window, "sum({value})", "{across}")
 
 
+def running_max(value: str) -> Calculation:
+    """The greatest value before each row."""
+    window = "max({value}) OVER ({over} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return Calculation(value, window, "max({value})", "greatest({within}, {across})")
+
+
 def previous(value: str) -> Calculation:
     """The nearest non-null value before each row."""
     return _neighbour(value, "lag", "max_by")

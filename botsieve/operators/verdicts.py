@@ -11,7 +11,8 @@ from botsieve.functions.skew import Grouping
 from botsieve.operators.scoring import IS_HIGH
 from botsieve.sources.scratch import materialize
 
-_FINDING = "lower(trim(verdict))"
+FINDING = "lower(trim(verdict))"
+IS_DECISIVE = "finding IN ('bot', 'human')"
 
 
 def latest_verdicts(verdicts: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def latest_verdicts(verdicts: DataFrame) -> DataFrame:
         *named(
             review_count="count(*)",
             last_reviewed_at="max(decided_at)",
-            finding=f"max_by({_FINDING}, struct(decided_at, verdict_id))",
+            finding=f"max_by({FINDING}, struct(decided_at, verdict_id))",
         )
     )
 
@@ -35,7 +36,7 @@ def review_backlog(scored: DataFrame, verdicts: DataFrame) -> DataFrame:
     queued = scored.where(IS_HIGH).groupBy("user_id").agg(*named(risk_score="max(risk_score)"))
     unsettled = (
         queued.join(latest_verdicts(verdicts), "user_id", "left")
-        .where("(finding IN ('bot', 'human')) IS NOT TRUE")
+        .where(f"({IS_DECISIVE}) IS NOT TRUE")
         .selectExpr("user_id", "risk_score", "coalesce(review_count, 0) AS review_count", "last_reviewed_at")
     )
     return numbered(unsettled, ["-risk_score", "user_id"], "queue_position").select(
@@ -51,7 +52,7 @@ def review_outcomes(observations: DataFrame, verdicts: DataFrame) -> DataFrame:
     """
     timeline = materialize(
         observations.selectExpr("user_id", "measured_at AS at", "state").unionByName(
-            verdicts.selectExpr("user_id", "decided_at AS at", "verdict_id", f"{_FINDING} AS finding"),
+            verdicts.selectExpr("user_id", "decided_at AS at", "verdict_id", f"{FINDING} AS finding"),
             allowMissingColumns=True,
         )
     )
@@ -65,7 +66,7 @@ def review_outcomes(observations: DataFrame, verdicts: DataFrame) -> DataFrame:
                 verdict_count="count(*)",
                 bot_count="count_if(finding = 'bot')",
                 human_count="count_if(finding = 'human')",
-                confirmation_rate="try_divide(count_if(finding = 'bot'), count_if(finding IN ('bot', 'human')))",
+                confirmation_rate=f"try_divide(count_if(finding = 'bot'), count_if({IS_DECISIVE}))",
             )
         )
     )

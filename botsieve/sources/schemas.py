@@ -88,6 +88,7 @@ REVIEW_VERDICTS: Schema = {
     "verdict_id": "bigint",
     "user_id": "string",
     "decided_at": "timestamp",
+    "reviewer": "string",
     "verdict": "string",
 }
 
