@@ -35,12 +35,12 @@ def opening_periods(snapshot: DataFrame) -> DataFrame:
     return _as_periods(snapshot.selectExpr("*", "1 AS period_no", "timestamp(NULL) AS valid_to"))
 
 
-def tier_periods(observations: DataFrame, accounts: Grouping | None = None) -> DataFrame:
+def tier_periods(observations: DataFrame) -> DataFrame:
     """Join consecutive observations with the same state into numbered periods without gaps or overlaps.
 
     Of several observations of an account at one time, the one with the greatest ``update_id`` counts.
     """
-    accounts = accounts or Grouping.of(observations, "user_id")
+    accounts = Grouping.of(observations, "user_id")
     timeline = latest_updates(observations, "measured_at")
     changes = in_order(timeline, accounts, ["measured_at"], before=previous("state")).where("NOT before <=> state")
     return _as_periods(

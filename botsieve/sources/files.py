@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +47,15 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def backdate(spark: SparkSession, folder: str, hours: int) -> int:
+    """Make the Parquet files in a folder look so many hours old, and return their number."""
+    names = [name for name in names_in(spark, folder) if name.endswith(".parquet")]
+    for name in names:
+        system, location = hadoop_location(spark, child(folder, name))
+        system.setTimes(location, int(1000 * (time.time() - 3600 * hours)), -1)
+    return len(names)
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A value that changes when a data file at or below the path is added, removed or rewritten."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))

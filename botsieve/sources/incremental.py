@@ -7,14 +7,21 @@ again does nothing, and a half-written one is invisible until it is written anew
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from botsieve.functions.expressions import named, small_table, with_columns
+from botsieve.functions.expressions import named, small_table, stacked, with_columns
 from botsieve.sources import files
 from botsieve.sources.schemas import Schema, ddl
+from botsieve.sources.scratch import ScratchTable
 from botsieve.sources.tables import write_table
 
+_KEY_PARTS = 1 << 16
+# A batch that touches more parts than this would skip next to nothing by naming them.
+_MAX_NAMED_PARTS = 1024
+_MERGED_LEVELS = 3
+
 
 class BatchLog:
     """An append-only table. Any Parquet reader sees it as partitioned by ``batch_no``."""
@@ -54,45 +61,95 @@ class BatchLog:
         return files.child(self.path, f"batch_no={batch_no}")
 
 
+class Touched:
+    """The values of one key that occur in a batch, for reading only their rows of a :class:`KeyedTable`."""
+
+    def __init__(self, batch: DataFrame, key: str):
+        parts = f"slice(collect_set({_part_of(key)}), 1, {_MAX_NAMED_PARTS + 1})"
+        self._key, self._values = key, ScratchTable(batch.select(key).distinct(), parts=parts)
+
+    def among(self, stored: DataFrame) -> DataFrame:
+        """The stored rows with these keys. Spark knows their size, and broadcasts them if they are few."""
+        if 0 < len(parts := self._values.figures["parts"]) <= _MAX_NAMED_PARTS:
+            stored = stored.where(f"key_part IN ({', '.join(map(str, parts))}) OR key_part IS NULL")
+        return stored.join(self._values.rows, self._key, "left_semi")
+
+
 class KeyedTable:
     """A table with upserts and deletions, kept as a full copy and the changes made since.
 
-    A batch writes only its changes. Every ``compact_after`` batches they are folded into a new full
-    copy, which keeps reading cheap. A starting copy may repeat a key; a change replaces all its rows.
+    A batch writes only its changes. Every ``compact_after`` batches are merged into one run, so many runs into
+    a larger one, and so on, which keeps the folders few. The full copy is written anew only when the changes
+    have reached ``rewrite_share`` of its rows. A starting copy may repeat a key; a change replaces all its rows.
+
+    Rows are clustered by a hash of the first key, and by the timestamp ``timed_by`` if there is one, so that
+    readers of a few keys or of recent times skip most data. A key's timestamp must never go back.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str], compact_after: int = 16):
-        self.keys, self.columns, self.compact_after = list(keys), list(schema), compact_after
-        self._copies = BatchLog(spark, files.child(path, "full"), schema)
-        self._changes = BatchLog(spark, files.child(path, "changes"), {**schema, "is_removal": "boolean"})
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        keys: Sequence[str],
+        timed_by: str | None = None,
+        compact_after: int = 16,
+        rewrite_share: float = 0.25,
+    ):
+        self.keys, self.columns = list(keys), list(schema)
+        self.compact_after, self.rewrite_share = compact_after, rewrite_share
+        # The time is also stored as a number, since Parquet keeps no statistics for Spark's default timestamps.
+        self._layout = {"micros": f"unix_micros({timed_by})"} if timed_by else {}
+        self._layout["key_part"] = _part_of(self.keys[0])
+        stored = {**schema, **dict.fromkeys(self._layout, "bigint")}
+        self._copies = BatchLog(spark, files.child(path, "full"), stored)
+        self._levels = [
+            BatchLog(spark, files.child(path, name), {**stored, "is_removal": "boolean"})
+            for name in ("changes", *(f"merged_{level + 1}" for level in range(_MERGED_LEVELS)))
+        ]
 
     def start_with(self, rows: DataFrame) -> None:
         """Store the starting rows as batch 0, unless that has been done."""
-        self._copies.append(rows, 0)
+        self._copies.append(self._clustered(rows), 0)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a batch."""
-        copy = self._copies.batches(before=before)[-1:]
-        batches = self._changes.batches(after=max(copy, default=-1), before=before)
-        if not batches:
-            return self._copies.read(copy)
-        changes = latest = self._changes.read_numbered(batches)
-        if len(batches) > 1:
-            latest = changes.groupBy(*self.keys).agg(*named(row="max_by(struct(*), batch_no)")).select("row.*")
+    def read(self, before: int | None = None, touched: Touched | None = None, since: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a batch.
+
+        ``touched`` keeps only some keys, and ``since`` only the times from so many microseconds after the epoch
+        on. Both apply to every stored part before the parts are merged.
+        """
+
+        def wanted(stored: DataFrame) -> DataFrame:
+            stored = stored if since is None else stored.where(f"micros >= {since} OR micros IS NULL")
+            return touched.among(stored) if touched else stored
+
+        copy, pending = self._parts(before)
+        unchanged = wanted(self._copies.read(copy)).select(self.columns)
+        if not pending:
+            return unchanged
+        changes = wanted(stacked(level.read_numbered(batches) for level, batches in pending.items()))
+        latest = self._latest(changes) if sum(map(len, pending.values())) > 1 else changes
         changed = latest.where("NOT is_removal").select(self.columns)
         if not copy:
             return changed
-        return changed.unionByName(self._copies.read(copy).join(changes.select(self.keys), self.keys, "left_anti"))
+        return changed.unionByName(unchanged.join(changes.select(self.keys), self.keys, "left_anti"))
 
     def changes(self, batch_no: int) -> DataFrame:
         """The rows of an applied batch, with ``is_removal``, for keeping a derived table in step."""
-        return self._changes.read([batch_no])
+        return self._levels[0].read([batch_no]).drop(*self._layout)
 
     def upsert(self, rows: DataFrame, batch_no: int, remove_if: str = "false") -> None:
         """Apply one row per key: it removes the key where ``remove_if`` holds, and else becomes its row."""
-        self._changes.append(with_columns(rows, is_removal=remove_if), batch_no)
-        if len(self._changes.batches(after=max(self._copies.batches(), default=-1))) >= self.compact_after:
-            self._copies.append(self.read(before=batch_no + 1), batch_no)
+        self._levels[0].append(self._clustered(with_columns(rows, is_removal=remove_if)), batch_no)
+        for level, above in pairwise(self._levels):
+            copy, pending = self._parts(batch_no + 1)
+            if len(pending.get(level, ())) < self.compact_after:
+                return
+            changed_rows = stacked(log.read(batches) for log, batches in pending.items()).count()
+            if changed_rows >= self.rewrite_share * self._copies.read(copy).count():
+                self._copies.append(self._clustered(self.read(before=batch_no + 1)), batch_no)
+            else:
+                above.append(self._clustered(self._latest(level.read_numbered(pending[level]))), batch_no)
 
     def replace(self, old: DataFrame, new: DataFrame, batch_no: int) -> None:
         """Put ``new`` in the place of the stored rows ``old``, writing only where they differ."""
@@ -105,10 +162,31 @@ class KeyedTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither a reader nor a replayed batch needs, for a retention policy to remove."""
-        kept = self._copies.batches()[-2:]
-        if len(kept) < 2:
-            return []
+        last = max(self._levels[0].batches(), default=0)
+        copy, pending = self._parts(before=last)
+        needed = {self._copies: copy, **pending}
         return [
-            *map(self._copies.folder, self._copies.batches(before=kept[0])),
-            *map(self._changes.folder, self._changes.batches(before=kept[0])),
+            log.folder(batch_no)
+            for log in (self._copies, *self._levels)
+            for batch_no in log.batches(before=last)
+            if batch_no not in needed.get(log, ())
         ]
+
+    def _parts(self, before: int | None) -> tuple[list[int], dict[BatchLog, list[int]]]:
+        """The latest full copy, if any, and on each level the runs that nothing above it has taken in yet."""
+        copy, pending = self._copies.batches(before=before)[-1:], {}
+        covered = max(copy, default=-1)
+        for level in reversed(self._levels):
+            if batches := level.batches(after=covered, before=before):
+                pending[level], covered = batches, batches[-1]
+        return copy, pending
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return changes.groupBy(*self.keys).agg(*named(row="max_by(struct(*), batch_no)")).select("row.*")
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return with_columns(rows, **self._layout).hint("rebalance", "key_part").sortWithinPartitions(*self._layout)
+
+
+def _part_of(key: str) -> str:
+    return f"pmod(xxhash64({key}), {_KEY_PARTS})"

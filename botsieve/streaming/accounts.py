@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from botsieve.functions.expressions import small_table, with_columns
-from botsieve.functions.skew import Grouping
 from botsieve.operators.changes import RECENCY, latest_updates
 from botsieve.operators.cleaning import (
     STANDARD_CAPS,
@@ -19,13 +18,15 @@ from botsieve.operators.cleaning import (
     Medians,
     caps_as_settings,
     distinct_accounts,
+    exact_medians,
     mark_missing,
-    snapshot_medians,
 )
 from botsieve.operators.history import opening_periods, snapshot_observations, tier_periods, update_observations
 from botsieve.operators.scoring import IS_HIGH, account_risk, score_with, with_label
 from botsieve.sources import files
+from botsieve.sources.incremental import KeyedTable, Touched
 from botsieve.sources.schemas import MEASURES, RAW_ACCOUNTS, ddl, scored_accounts
+from botsieve.sources.scratch import materialize, scratch_scope
 from botsieve.sources.tables import write_table
 from botsieve.streaming.job import StreamJob
 
@@ -50,6 +51,8 @@ class CurrentAccounts(StreamJob):
     arrives later cannot revive it.
     """
 
+    remembers_ids = False
+
     def __init__(self, spark: SparkSession, folder: str, **options):
         super().__init__(spark, folder, **options)
         self._accounts = self._table("accounts", {**RAW_ACCOUNTS, **_ORIGIN, "is_deleted": "boolean"}, "user_id")
@@ -61,7 +64,7 @@ class CurrentAccounts(StreamJob):
 
     def apply(self, updates: DataFrame, batch_no: int) -> None:
         """Merge one batch of updates. Batches are numbered upward from 1."""
-        self._accounts.upsert(mark_missing(_newer(updates, self._accounts.read(before=batch_no))), batch_no)
+        self._accounts.upsert(mark_missing(_newer(updates, self._accounts, batch_no)), batch_no)
 
     def writers(self, updates: DataFrame) -> Mapping[str, DataStreamWriter]:
         return {"accounts": self._each_batch(updates, self.apply)}
@@ -86,17 +89,20 @@ class FrozenMedianJob(StreamJob):
     def start_from(self, raw: DataFrame) -> Self:
         """Store the snapshot's medians and the job's starting tables, as far as they are not stored."""
         settings_path, settings = files.child(self.folder, "_settings"), self._settings()
-        if not files.is_complete(self.spark, self._medians_path):
-            self.medians = snapshot_medians(raw)
-            files.write_note(self.spark, settings_path, settings)
-            write_table(small_table(self.spark, [tuple(self.medians.values())], _MEDIANS), self._medians_path)
-        elif files.read_note(self.spark, settings_path) != settings:
-            raise ValueError(f"{self.folder} holds scores under other rules or caps; start in a new folder")
-        self._start_tables(raw)
+        distinct = distinct_accounts(raw)
+        with scratch_scope():
+            if not files.is_complete(self.spark, self._medians_path):
+                distinct = materialize(distinct)
+                self.medians = exact_medians(distinct)
+                files.write_note(self.spark, settings_path, settings)
+                write_table(small_table(self.spark, [tuple(self.medians.values())], _MEDIANS), self._medians_path)
+            elif files.read_note(self.spark, settings_path) != settings:
+                raise ValueError(f"{self.folder} holds scores under other rules or caps; start in a new folder")
+            self._start_tables(distinct)
         return self
 
-    def _start_tables(self, raw: DataFrame) -> None:
-        """Store whatever else the job derives from the snapshot."""
+    def _start_tables(self, distinct: DataFrame) -> None:
+        """Store whatever else the job derives from the snapshot's distinct rows."""
 
     def _settings(self) -> str:
         return json.dumps({"rules": self.rules.as_settings(), "caps": caps_as_settings(self.caps)}, indent=2)
@@ -108,6 +114,8 @@ class FrozenMedianJob(StreamJob):
 class CurrentScores(FrozenMedianJob):
     """The scored table and the review queue, kept current by rescoring only the accounts that change."""
 
+    remembers_ids = False
+
     def __init__(self, spark: SparkSession, folder: str, **options):
         super().__init__(spark, folder, **options)
         schema = {**scored_accounts(self.rules.signals), **_ORIGIN}
@@ -116,7 +124,7 @@ class CurrentScores(FrozenMedianJob):
 
     def apply(self, updates: DataFrame, batch_no: int) -> None:
         """Rescore the accounts of one batch. Batches are numbered upward from 1."""
-        self._scores.upsert(self._scored(_newer(updates, self._scores.read(before=batch_no))), batch_no)
+        self._scores.upsert(self._scored(_newer(updates, self._scores, batch_no)), batch_no)
         self._queue.upsert(self._scores.changes(batch_no), batch_no, remove_if=f"is_deleted OR NOT {IS_HIGH}")
 
     def writers(self, updates: DataFrame) -> Mapping[str, DataStreamWriter]:
@@ -129,8 +137,8 @@ class CurrentScores(FrozenMedianJob):
         """The stored review queue: the High rows of :meth:`result`."""
         return self._queue.read().drop("measured_at")
 
-    def _start_tables(self, raw: DataFrame) -> None:
-        self._scores.start_with(_as_oldest(self._scored(distinct_accounts(raw))))
+    def _start_tables(self, distinct: DataFrame) -> None:
+        self._scores.start_with(_as_oldest(self._scored(distinct)))
         self._queue.start_with(self._scores.read(before=1).where(IS_HIGH))
 
 
@@ -141,18 +149,19 @@ class TierHistory(FrozenMedianJob):
     the periods of its own accounts again and writes those that differ.
     """
 
+    remembers_ids = False
+
     def __init__(self, spark: SparkSession, folder: str, **options):
         super().__init__(spark, folder, **options)
-        self._observations = self._log("observations", _OBSERVATION)
+        self._observations = self._table("observations", _OBSERVATION, "user_id", "update_id")
         self._periods = self._table("periods", _PERIOD, "user_id", "period_no")
 
     def apply(self, updates: DataFrame, batch_no: int) -> None:
         """Merge one batch of updates into the history. Batches are numbered upward from 1."""
-        self._observations.append(update_observations(self._scored(updates)), batch_no)
-        observed, touched = self._observations.read(), updates.select("user_id").distinct()
-        accounts = Grouping.of(observed, "user_id")
-        old = accounts.join(self._periods.read(before=batch_no), touched, "left_semi")
-        self._periods.replace(old, tier_periods(accounts.join(observed, touched, "left_semi"), accounts), batch_no)
+        self._observations.upsert(update_observations(self._scored(updates)), batch_no)
+        touched = Touched(updates, "user_id")
+        observed = materialize(self._observations.read(touched=touched))
+        self._periods.replace(self._periods.read(before=batch_no, touched=touched), tier_periods(observed), batch_no)
 
     def writers(self, updates: DataFrame) -> Mapping[str, DataStreamWriter]:
         return {"history": self._each_batch(updates, self.apply)}
@@ -160,9 +169,9 @@ class TierHistory(FrozenMedianJob):
     def result(self) -> DataFrame:
         return self._periods.read()
 
-    def _start_tables(self, raw: DataFrame) -> None:
-        self._observations.append(snapshot_observations(self._scored(raw), self.rules), 0)
-        self._periods.start_with(opening_periods(self._observations.read([0])))
+    def _start_tables(self, distinct: DataFrame) -> None:
+        self._observations.start_with(snapshot_observations(self._scored(distinct), self.rules))
+        self._periods.start_with(opening_periods(self._observations.read(before=1)))
 
 
 class ScoredLog(FrozenMedianJob):
@@ -185,9 +194,11 @@ class ScoredLog(FrozenMedianJob):
 class LiveReviewQueue(FrozenMedianJob):
     """The accounts whose latest measurement is High. Spark's state holds each account's latest update."""
 
+    remembers_ids = False
+
     def __init__(self, spark: SparkSession, folder: str, **options):
         super().__init__(spark, folder, **options)
-        self._starters = self._log("starting_queue", {"user_id": "string", "risk_score": "double"})
+        self._starters = self._table("starting_queue", {"user_id": "string", "risk_score": "double"}, "user_id")
         self._queue = self._table("queue", _QUEUE_ENTRY, "user_id")
 
     def writers(self, updates: DataFrame) -> Mapping[str, DataStreamWriter]:
@@ -200,12 +211,12 @@ class LiveReviewQueue(FrozenMedianJob):
         return self._queue.read()
 
     def _apply(self, latest: DataFrame, batch_no: int) -> None:
-        starters = self._starters.read().selectExpr("user_id", "true AS in_starting_queue")
-        marked = latest.join(starters, "user_id", "left").fillna({"in_starting_queue": False})
-        self._queue.upsert(marked, batch_no, remove_if="NOT is_queued")
+        starters = self._starters.read(touched=Touched(latest, "user_id"))
+        marked = latest.join(starters.selectExpr("user_id", "true AS in_starting_queue"), "user_id", "left")
+        self._queue.upsert(marked.fillna({"in_starting_queue": False}), batch_no, remove_if="NOT is_queued")
 
-    def _start_tables(self, raw: DataFrame) -> None:
-        self._starters.append(account_risk(self._scored(raw).where(IS_HIGH), self.rules), 0)
+    def _start_tables(self, distinct: DataFrame) -> None:
+        self._starters.start_with(account_risk(self._scored(distinct).where(IS_HIGH), self.rules))
         self._queue.start_with(with_columns(_as_oldest(self._starters.read()), in_starting_queue="true"))
 
 
@@ -214,7 +225,8 @@ def _as_oldest(snapshot: DataFrame) -> DataFrame:
     return with_columns(with_label(snapshot), update_id="NULL", measured_at="NULL", is_deleted="false")
 
 
-def _newer(updates: DataFrame, stored: DataFrame) -> DataFrame:
+def _newer(updates: DataFrame, table: KeyedTable, batch_no: int) -> DataFrame:
     """Each account's latest update, if it is newer than the one that its stored row came from."""
+    stored = table.read(before=batch_no, touched=Touched(updates, "user_id"))
     applied = stored.where("update_id IS NOT NULL").selectExpr("user_id", f"{RECENCY} AS applied")
     return latest_updates(updates).join(applied, "user_id", "left").where(f"applied IS NULL OR {RECENCY} > applied")

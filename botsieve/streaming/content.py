@@ -13,6 +13,7 @@ from botsieve.operators.abuse import PROMPT_REPORT_SPAN, reported_posts
 from botsieve.operators.posts import SESSION_GAP, bursts, join_sessions, posting_spans
 from botsieve.operators.scoring import account_risk
 from botsieve.rules import OFTEN_REPORTED
+from botsieve.sources.incremental import Touched
 from botsieve.sources.scratch import materialize
 from botsieve.streaming.job import StreamJob, arrived_in_time
 
@@ -61,7 +62,7 @@ class PostBursts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, **options):
         super().__init__(spark, folder, **options)
-        self._sessions = self._table("sessions", _SESSION, "user_id", "burst_start")
+        self._sessions = self._table("sessions", _SESSION, "user_id", "burst_start", timed_by="burst_end")
         self._bursts = self._table("bursts", {**_SESSION, "is_extreme": "boolean"}, "user_id", "burst_start")
 
     def writers(self, posts: DataFrame) -> Mapping[str, DataStreamWriter]:
@@ -72,10 +73,10 @@ class PostBursts(StreamJob):
         return self._bursts.read()
 
     def _apply(self, posts: DataFrame, batch_no: int) -> None:
-        touched = posts.groupBy("user_id").agg(*named(reach=shifted("min(posted_at)", -SESSION_GAP)))
+        reaches = posts.groupBy("user_id").agg(*named(reach=shifted("min(posted_at)", -SESSION_GAP)))
         earliest = posts.selectExpr(f"unix_micros(min(posted_at)) - {SESSION_GAP}").first()[0]
-        recent = self._sessions.read(before=batch_no).where(f"burst_end >= timestamp_micros({earliest})")
-        old = recent.join(touched, "user_id").where("burst_end >= reach").drop("reach")
+        recent = self._sessions.read(batch_no, Touched(posts, "user_id"), since=earliest)
+        old = recent.join(reaches, "user_id").where("burst_end >= reach").drop("reach")
         self._sessions.replace(old, join_sessions(old.unionByName(posting_spans(posts))), batch_no)
         # Sessions only grow, so the changes to the bursts are the changes to sessions of burst size.
         self._bursts.upsert(bursts(self._sessions.changes(batch_no)), batch_no, remove_if="is_removal")
@@ -113,7 +114,7 @@ class ReportAlerts(StreamJob):
             reports.groupBy("user_id")
             .agg(*named(added="count(*)"))
             .join(firsts, "user_id")
-            .join(self._tallies.read(before=batch_no), "user_id", "left"),
+            .join(self._tallies.read(batch_no, Touched(reports, "user_id")), "user_id", "left"),
             report_count="coalesce(report_count, 0) + added",
             earliest=f"slice(sort_array(concat(firsts, coalesce(earliest, array()))), 1, {_ALERT_FROM})",
         )

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import math
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+from botsieve.functions.expressions import with_columns
 from botsieve.sources import files
 from botsieve.sources.schemas import Schema, ddl
 from botsieve.sources.scratch import scratch_path
@@ -26,10 +26,10 @@ def replay(feed: DataFrame, batches: int = 3) -> DataFrame:
     spark = feed.sparkSession
     shares = ", ".join(f"{n / batches}D" for n in range(1, batches + 1))
     ends = feed.selectExpr(f"percentile_approx(unix_micros(received_at), array({shares}), 100)").first()[0] or []
+    passed = (f"IF(received_at > timestamp_micros({end}), 1, 0)" for end in ends[:-1])
     landing = scratch_path(spark, "feed")
-    for start, end in pairwise([None, *sorted(set(ends[:-1])), None]):
-        after = "true" if start is None else f"received_at > timestamp_micros({start})"
-        until = "true" if end is None else f"received_at <= timestamp_micros({end}) OR received_at IS NULL"
-        feed.where(after).where(until).write.mode("append").parquet(landing)
-    landed = sum(name.endswith(".parquet") for name in files.names_in(spark, landing))
-    return follow_folder(spark, landing, dict(feed.dtypes), math.ceil(landed / batches))
+    with_columns(feed, batch_no=" + ".join(["0", *passed])).write.partitionBy("batch_no").parquet(landing)
+    # A stream takes files in the order of their modification times.
+    landed = sum(files.backdate(spark, files.child(landing, f"batch_no={n}"), batches - n) for n in range(batches))
+    pattern = files.child(landing, "batch_no=*", "*.parquet")
+    return follow_folder(spark, pattern, dict(feed.dtypes), math.ceil(landed / batches))

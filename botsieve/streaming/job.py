@@ -10,7 +10,8 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from botsieve.functions.clock import HOUR, micros_between
+from botsieve.functions.clock import micros_between
+from botsieve.operators.deliveries import LATENESS_LIMIT
 from botsieve.rules import STANDARD_RULES, RuleSet
 from botsieve.session import session_settings
 from botsieve.sources.files import child
@@ -18,9 +19,6 @@ from botsieve.sources.incremental import BatchLog, KeyedTable
 from botsieve.sources.schemas import Schema
 from botsieve.sources.scratch import ScratchTable, scratch_scope
 
-# Jobs that alert on recent behaviour ignore an event received later than this.
-LATENESS_LIMIT = 72 * HOUR
-
 # State that grows with a feed belongs on disk, and a batch should only upload what it changed.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -41,11 +39,13 @@ class StreamJob(ABC):
 
     By default the result is exact however late or often an event arrives, so Spark remembers every id.
     Where a feed guarantees delivery within some ``horizon``, such as ``"10 days"``, pass it: state is then
-    dropped that long after its event time, and so are events that come later still. ``state_partitions``
-    sets the parallelism of the state, which is fixed at the first start. ``rules`` apply wherever a job
-    scores accounts or looks up their tier.
+    dropped that long after its event time, and so are events that come later still. A job that remembers no
+    ids refuses a horizon. ``state_partitions`` sets the parallelism of the state, which is fixed at the first
+    start. ``rules`` apply wherever a job scores accounts or looks up their tier.
     """
 
+    remembers_ids = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -55,6 +55,8 @@ class StreamJob(ABC):
         horizon: str | None = None,
         state_partitions: int | None = None,
     ):
+        if horizon and not self.remembers_ids:
+            raise ValueError(f"{type(self).__name__} keeps no state that a horizon could bound")
         self.spark, self.folder, self.rules = spark, str(folder), rules
         self.horizon, self.state_partitions = horizon, state_partitions
         self._tables: list[KeyedTable] = []
@@ -96,8 +98,8 @@ class StreamJob(ABC):
         """Old versions of the job's tables that a retention policy may remove. The job itself removes nothing."""
         return [folder for table in self._tables for folder in table.superseded_folders()]
 
-    def _table(self, name: str, schema: Schema, *keys: str) -> KeyedTable:
-        self._tables.append(KeyedTable(self.spark, child(self.folder, name), schema, keys))
+    def _table(self, name: str, schema: Schema, *keys: str, timed_by: str | None = None) -> KeyedTable:
+        self._tables.append(KeyedTable(self.spark, child(self.folder, name), schema, keys, timed_by))
         return self._tables[-1]
 
     def _log(self, name: str, schema: Schema) -> BatchLog:

@@ -17,6 +17,7 @@ from botsieve.operators.logins import FAILURE_SPAN, LOCATED_COLUMNS, MOVE_SPAN,
 from botsieve.operators.scoring import account_risk
 from botsieve.rules import MANY_FAILURES
 from botsieve.sources.files import child
+from botsieve.sources.incremental import Touched
 from botsieve.sources.schemas import LOGIN_EVENTS, ddl
 from botsieve.sources.scratch import materialize
 from botsieve.streaming.job import StreamJob, arrived_in_time
@@ -32,6 +33,8 @@ _WINDOW = {
     "failed_logins": "bigint",
     "last_failed_at": "timestamp",
 }
+_LOCATED = {name: LOGIN_EVENTS[name] for name in LOCATED_COLUMNS}
+_PERIOD = f"unix_micros({period_start('attempted_at', MOVE_SPAN)})"
 _HOP = {
     "login_id": "bigint",
     "user_id": "string",
@@ -66,7 +69,7 @@ class FailedLoginWindows(StreamJob):
                 "user_id", "window.start AS window_start", "window.end AS window_end", "failed_logins", "last_failed_at"
             )
         )
-        late = logins.where(f"NOT {in_time}").dropDuplicates(["login_id"])
+        late = self._first_deliveries(logins.where(f"NOT {in_time}"), "received_at", "login_id")
         return {
             "windows": self._each_batch(flagged, self._windows.upsert),
             "too_late": late.writeStream.format("parquet").option("path", self._late_path),
@@ -120,11 +123,13 @@ class LocationHops(StreamJob):
     Older logins are never read again: a small table keeps each account's last one per 30-day period.
     """
 
+    remembers_ids = False
+
     def __init__(self, spark: SparkSession, folder: str, **options):
         super().__init__(spark, folder, **options)
-        self._trail = self._log("trail", {name: LOGIN_EVENTS[name] for name in LOCATED_COLUMNS})
-        self._period_ends = self._table("period_ends", {**self._trail.schema, "slot": "bigint"}, "user_id", "slot")
-        self._alerts = self._table("alerts", _HOP, "login_id")
+        self._trail = self._table("trail", _LOCATED, "user_id", "login_id", timed_by="attempted_at")
+        self._period_ends = self._table("period_ends", {**_LOCATED, "slot": "bigint"}, "user_id", "slot")
+        self._alerts = self._table("alerts", _HOP, "user_id", "login_id", timed_by="attempted_at")
 
     def writers(self, logins: DataFrame) -> Mapping[str, DataStreamWriter]:
         return {"alerts": self._each_batch(located_logins(logins.where(arrived_in_time("attempted_at"))), self._apply)}
@@ -133,33 +138,35 @@ class LocationHops(StreamJob):
         return self._alerts.read()
 
     def _apply(self, logins: DataFrame, batch_no: int) -> None:
-        touched = logins.groupBy("user_id").agg(*named(changed_from="min(attempted_at)"))
-        history = self._record(logins, batch_no)
+        touched, since = together(
+            self.spark,
+            lambda: Touched(logins, "user_id"),
+            lambda: logins.selectExpr(f"min({_PERIOD}) - {MOVE_SPAN}").first()[0],
+        )
+        history = materialize(self._record(logins, batch_no, touched, since))
         accounts = Grouping.of(history, "user_id")
+        changed = logins.groupBy("user_id").agg(*named(changed_from="min(attempted_at)"))
 
         # Of an account's logins before its context only the last one matters: it says where the account was.
         is_context = f"attempted_at > {shifted('changed_from', -MOVE_SPAN)}"
-        context = materialize(_last_login_per(accounts.join(history, touched), f"IF({is_context}, login_id, NULL)"))
+        context = materialize(_last_login_per(accounts.join(history, changed), f"IF({is_context}, login_id, NULL)"))
         old, new = (
-            accounts.join(alerts, touched).where("attempted_at >= changed_from")
-            for alerts in (self._alerts.read(before=batch_no), location_hops(context.drop("slot"), accounts))
+            accounts.join(alerts, changed).where("attempted_at >= changed_from")
+            for alerts in (self._alerts.read(batch_no, touched, since), location_hops(context.drop("slot"), accounts))
         )
         self._alerts.replace(old, new, batch_no)
 
-    def _record(self, logins: DataFrame, batch_no: int) -> DataFrame:
-        """Store a batch. Returns all logins of the periods it reaches into, and the last of each earlier period."""
-        period = f"unix_micros({period_start('attempted_at', MOVE_SPAN)})"
-        stored = self._period_ends.read(before=batch_no)
-        reached = stored.join(logins.selectExpr("user_id", f"{period} AS slot").distinct(), ["user_id", "slot"])
-        ends = _last_login_per(logins.unionByName(reached.drop("slot")), period)
-        *_, since = together(
+    def _record(self, logins: DataFrame, batch_no: int, touched: Touched, since: int) -> DataFrame:
+        """Store a batch. Returns its accounts' logins from ``since`` on, and their last of each earlier period."""
+        stored = self._period_ends.read(batch_no, touched)
+        reached = stored.join(logins.selectExpr("user_id", f"{_PERIOD} AS slot").distinct(), ["user_id", "slot"])
+        ends = _last_login_per(logins.unionByName(reached.drop("slot")), _PERIOD)
+        together(
             self.spark,
-            lambda: self._trail.append(logins.distinct(), batch_no),
+            lambda: self._trail.upsert(logins.distinct(), batch_no),
             lambda: self._period_ends.upsert(ends, batch_no),
-            lambda: logins.selectExpr(f"min({period}) - {MOVE_SPAN}").first()[0],
         )
-        recent = self._trail.read().where(f"attempted_at >= timestamp_micros({since})")
-        return recent.unionByName(stored.where(f"slot < {since}").drop("slot"))
+        return self._trail.read(touched=touched, since=since).unionByName(stored.where(f"slot < {since}").drop("slot"))
 
 
 class LoginsByTier(StreamJob):

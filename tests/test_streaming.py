@@ -183,6 +183,22 @@ def test_a_horizon_bounds_the_state_and_keeps_the_results(spark, tmp_path, kind)
     assert bounded == unbounded / 10 and result == exact != []
 
 
+def test_a_horizon_also_bounds_the_ids_of_attempts_that_came_too_late(spark, tmp_path):
+    late = [login(day, day, received_at=at(days=day + 4)) for day in range(0, 70, 2)]
+    job = FailedLoginWindows(spark, str(tmp_path / "job"), horizon="1 day", state_partitions=1)
+    queries = job.start(Landing(spark, tmp_path, "login_events").deliver(*late, *late))
+    for query in queries:
+        query.awaitTermination()
+    assert [state.numRowsTotal for state in queries[1].lastProgress.stateOperators] == [1]
+    assert job.too_late().count() == len(late)
+
+
+@pytest.mark.parametrize("kind", [CurrentAccounts, CurrentScores, TierHistory, LiveReviewQueue, LocationHops])
+def test_a_horizon_is_refused_where_it_would_bound_nothing(spark, tmp_path, kind):
+    with pytest.raises(ValueError, match="horizon"):
+        kind(spark, str(tmp_path), horizon="10 days")
+
+
 def test_a_job_can_keep_running_and_leaves_the_session_as_it_was(spark, tmp_path):
     settings, landing = spark.conf.getAll, Landing(spark, tmp_path, "login_events")
     job = SharedAddresses(spark, str(tmp_path / "job"), state_partitions=1)
