@@ -16,10 +16,12 @@ from botsieve.operators.cleaning import STANDARD_CAPS
 from botsieve.operators.distributions import tier_distribution
 from botsieve.operators.generator import DEFAULT_BOT_SHARE, DEFAULT_SEED
 from botsieve.plans.accounts import run_activity_scoring, run_cleaning, run_generation, run_scoring
+from botsieve.plans.cases import ActivityReview
 from botsieve.plans.ingest import DeliveryStore
 from botsieve.plans.reporting import run_analysis, run_charts, run_sql_reports
-from botsieve.plans.review import STAGES, ReviewError, RiskReview
+from botsieve.plans.review import STAGES, RiskReview
 from botsieve.plans.run_log import log
+from botsieve.plans.stages import ReviewError
 from botsieve.queries.catalog import all_queries
 from botsieve.rules import STANDARD_RULES, RuleSet
 from botsieve.session import build_session
@@ -91,19 +93,21 @@ def ingest(spark: SparkSession, given: Arguments) -> None:
 
 def clean(spark: SparkSession, given: Arguments) -> None:
     """Turn a raw account table into a clean one."""
-    _show(run_cleaning(spark, given.raw, given.output, _caps(given), given.format, given.approximate).audit)
+    run = run_cleaning(spark, given.raw, given.output, _caps(given), given.format, given.approximate, given.multiline)
+    _show(run.audit)
 
 
 def score(spark: SparkSession, given: Arguments) -> None:
     """Score a clean table and publish the review queue."""
-    run = run_scoring(spark, given.clean, given.output, given.queue, given.rules, given.format)
+    run = run_scoring(spark, given.clean, given.output, given.queue, given.rules, given.format, given.multiline)
     _show(run.signals)
     _show(run.tiers)
 
 
 def analyse(spark: SparkSession, given: Arguments) -> None:
     """Publish the KPI summary and the analyst reports of a scored table."""
-    for name, report in run_analysis(spark, given.scored, given.output, given.rules, given.format).items():
+    reports = run_analysis(spark, given.scored, given.output, given.rules, given.format, given.multiline)
+    for name, report in reports.items():
         print(name)
         _show(report)
 
@@ -111,7 +115,9 @@ def analyse(spark: SparkSession, given: Arguments) -> None:
 def sql(spark: SparkSession, given: Arguments) -> int:
     """Run the named SQL reports on a scored table."""
     further = {path.stem: path.read_text(encoding="utf-8") for path in given.statement}
-    outcomes = run_sql_reports(spark, given.scored, given.output, given.rules, given.format, given.only, further)
+    outcomes = run_sql_reports(
+        spark, given.scored, given.output, given.rules, given.format, given.only, further, given.multiline
+    )
     for delivered in outcomes.where("succeeded").collect():
         print(delivered.report)
         _show(read_table(spark, child(given.output, delivered.report), {}))
@@ -121,12 +127,18 @@ def sql(spark: SparkSession, given: Arguments) -> int:
 
 def charts(spark: SparkSession, given: Arguments) -> None:
     """Store the tables behind the six charts of a scored table."""
-    _show(run_charts(spark, given.scored, given.output, given.rules, given.format))
+    _show(run_charts(spark, given.scored, given.output, given.rules, given.format, given.multiline))
 
 
 def review(spark: SparkSession, given: Arguments) -> None:
     """Run or resume the whole review, from raw accounts to reports."""
-    _show(RiskReview(spark, given.raw, given.output, given.rules, _caps(given), given.format).run(given.stages))
+    job = RiskReview(spark, given.raw, given.output, given.rules, _caps(given), given.format, given.multiline)
+    _show(job.run(given.stages))
+
+
+def cases(spark: SparkSession, given: Arguments) -> None:
+    """Run or resume the checks on the activity logs, and queue the suspects that the rules miss."""
+    _show(ActivityReview(spark, given.tables, given.output, given.rules).run().groupBy("status").count())
 
 
 def activity(spark: SparkSession, given: Arguments) -> None:
@@ -144,12 +156,12 @@ def stream(spark: SparkSession, given: Arguments) -> None:
         raise ValueError(f"{given.job} needs --{needs}")
     options = {"rules": given.rules, "horizon": given.horizon}
     if needs == "scored":
-        options["scored"] = read_scored_accounts(spark, given.scored, given.rules)
+        options["scored"] = read_scored_accounts(spark, given.scored, given.rules, multiline=given.multiline)
     if issubclass(kind, accounts.FrozenMedianJob):
         options["caps"] = _caps(given)
     job = kind(spark, given.output, **options)
     if needs == "raw":
-        job.start_from(read_raw_accounts(spark, given.raw))
+        job.start_from(read_raw_accounts(spark, given.raw, given.multiline))
     streams = [
         follow_folder(spark, path, PLATFORM_TABLES[feed], given.files_per_batch)
         for path, feed in zip(given.landing, feeds, strict=True)
@@ -176,6 +188,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="botsieve", description=__doc__)
     parser.add_argument("--master", help="Spark master, such as local[*]; not needed under spark-submit")
     parser.add_argument("--verbose", action="store_true", help="log each stage and its figures")
+    parser.add_argument(
+        "--multiline",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="whether a quoted CSV field may hold line breaks; if not, large files are split over many tasks",
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")
 
@@ -214,6 +232,8 @@ def _parser() -> argparse.ArgumentParser:
     option = command(review, "raw", "output", file_format=PARQUET, rules=True, caps=True)
     option("--stages", nargs="+", choices=STAGES, default=STAGES)
 
+    command(cases, "tables", "output", rules=True)
+
     option = command(activity, "tables", "output", rules=True)
     option("--as-of", type=datetime.fromisoformat, required=True, help="ISO time; UTC unless it names a zone")
 
@@ -224,7 +244,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--raw", help="the snapshot from which a job on the change feed starts")
     option("--scored", help="the scored table in which a job looks up tiers and scores")
     option("--every", help="keep running at this interval, such as '1 minute'; default: catch up and stop")
-    option("--horizon", help="drop state and events older than this, such as '10 days'; default: keep all")
+    option("--horizon", help="forget event ids and drop events older than this, such as '10 days'; default: keep all")
     option("--export", help="after catching up, also write the job's table there as plain files")
     option("--files-per-batch", type=int)
 

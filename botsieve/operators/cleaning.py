@@ -7,7 +7,8 @@ capped, and the follower ratio uses the capped, whole counts.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import FractionalType
@@ -53,27 +54,31 @@ def distinct_accounts(raw: DataFrame) -> DataFrame:
     return mark_missing(raw).distinct()
 
 
-def exact_medians(distinct: DataFrame) -> Medians:
-    """The median of each measure; ``None`` for a measure without values."""
-    found = exact_quantiles(distinct.selectExpr(numbered_values(MEASURES)), [0.5])
-    medians = {MEASURES[series]: median for series, (median,) in found.items() if not math.isnan(median)}
+def exact_medians(distinct: DataFrame, measures: Sequence[str] = MEASURES) -> Medians:
+    """The median of each of the given measures; ``None`` for one without values, and for all others."""
+    found = exact_quantiles(distinct.selectExpr(numbered_values(measures)), [0.5]) if measures else {}
+    medians = {measures[series]: median for series, (median,) in found.items() if not math.isnan(median)}
     return {name: medians.get(name) for name in MEASURES}
 
 
+def medians_for_gaps(distinct: DataFrame) -> Medians:
+    """The medians of only those measures that lack a value in this table, which is all that cleaning it needs."""
+    gaps = distinct.selectExpr(*(f"any({name} IS NULL)" for name in MEASURES)).collect()[0]
+    return exact_medians(distinct, list(compress(MEASURES, gaps)))
+
+
 def approximate_medians(distinct: DataFrame) -> Medians:
     """For each measure a value within 0.1% of the median's rank, always from a single pass."""
     found = sketched_quantiles(sketch_columns(distinct, MEASURES), [0.5]).collect()
     return dict.fromkeys(MEASURES) | {row.column_name: row.quantiles[0] for row in found}
 
 
-def snapshot_medians(raw: DataFrame) -> Medians:
-    """The medians that cleaning takes from a snapshot, to be frozen for rows that come later."""
-    return exact_medians(distinct_accounts(raw))
+def fill_missing(accounts: DataFrame, medians: Medians, keep_types: bool = False) -> DataFrame:
+    """Fill each measure's nulls. The measures become doubles, since a median can lie between two counts.
 
-
-def fill_missing(accounts: DataFrame, medians: Medians) -> DataFrame:
-    """Fill each measure's nulls. A column keeps its type, so an integer column takes the whole part."""
-    types = dict(accounts.dtypes)
+    Where counts are made whole next, ``keep_types`` gives the same result and spares huge ones the rounding.
+    """
+    types = dict(accounts.dtypes) if keep_types else dict.fromkeys(medians, "double")
     fills = {name: f"coalesce({name}, try_cast({double(value)} AS {types[name]}))" for name, value in medians.items()}
     return with_columns(accounts, **fills)
 
@@ -110,11 +115,11 @@ def add_follower_ratio(accounts: DataFrame) -> DataFrame:
 
 def clean_with(accounts: DataFrame, medians: Medians, caps: Caps = STANDARD_CAPS) -> DataFrame:
     """Clean each row on its own with given medians. Needs no shuffle and also works on a stream."""
-    filled = fill_missing(mark_missing(accounts), medians)
+    filled = fill_missing(mark_missing(accounts), medians, keep_types=True)
     return add_follower_ratio(truncate_counts(clamp_completeness(cap_outliers(filled, caps))))
 
 
 def clean_accounts(raw: DataFrame, caps: Caps = STANDARD_CAPS) -> DataFrame:
     """Drop a snapshot's copies and clean the other rows with their own exact medians."""
     distinct = materialize(distinct_accounts(raw))
-    return clean_with(distinct, exact_medians(distinct), caps)
+    return clean_with(distinct, medians_for_gaps(distinct), caps)

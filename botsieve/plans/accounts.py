@@ -17,7 +17,7 @@ from botsieve.operators.cleaning import (
     approximate_medians,
     clean_with,
     distinct_accounts,
-    exact_medians,
+    medians_for_gaps,
 )
 from botsieve.operators.distributions import tier_distribution
 from botsieve.operators.generator import DEFAULT_BOT_SHARE, DEFAULT_SEED, generate_accounts
@@ -32,7 +32,7 @@ from botsieve.sources.tables import CSV, read_clean_accounts, read_raw_accounts,
 
 @dataclass(frozen=True)
 class CleaningRun:
-    """The stored clean table, the audit of what cleaning did, and the fill value of every measure."""
+    """The stored clean table, the audit of what cleaning did, and the values that fill gaps."""
 
     accounts: DataFrame
     audit: DataFrame
@@ -68,12 +68,13 @@ def run_cleaning(
     caps: Caps = STANDARD_CAPS,
     file_format: str = CSV,
     approximate: bool = False,
+    multiline: bool = True,
 ) -> CleaningRun:
     """Replace ``clean_path`` with the cleaned rows of a Parquet or CSV raw table."""
     require_apart(spark, raw_path, clean_path)
-    raw = read_raw_accounts(spark, raw_path)
+    raw = read_raw_accounts(spark, raw_path, multiline)
     distinct = materialize(distinct_accounts(raw))
-    medians = approximate_medians(distinct) if approximate else exact_medians(distinct)
+    medians = approximate_medians(distinct) if approximate else medians_for_gaps(distinct)
     stored, audit = together(
         spark,
         lambda: write_table(clean_with(distinct, medians, caps), clean_path, file_format),
@@ -89,10 +90,11 @@ def run_scoring(
     queue_path: str,
     rules: RuleSet = STANDARD_RULES,
     file_format: str = CSV,
+    multiline: bool = True,
 ) -> ScoringRun:
     """Replace the scored table and the review queue from a stored clean table. The queue is always CSV."""
     require_apart(spark, clean_path, scored_path, queue_path)
-    scored = score_accounts(read_clean_accounts(spark, clean_path, for_many_scans=True), rules)
+    scored = score_accounts(read_clean_accounts(spark, clean_path, for_many_scans=True, multiline=multiline), rules)
     return ScoringRun(
         *together(
             spark,
@@ -119,7 +121,7 @@ def run_activity_scoring(
     """
     run_folder = child(folder, f"{in_utc(as_of):%Y%m%dT%H%M%S.%fZ}")
     raw = write_table(measure_accounts(logs, as_of), child(run_folder, "raw_accounts"))
-    clean = clean_with(raw, exact_medians(raw))
+    clean = clean_with(raw, medians_for_gaps(raw))
     scored = write_table(score_accounts(clean, rules), child(run_folder, "scored_accounts"))
     publish_queue(scored, child(run_folder, "review_queue"))
     return scored

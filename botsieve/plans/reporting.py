@@ -49,17 +49,27 @@ def chart_outputs(rules: RuleSet = STANDARD_RULES) -> dict[str, Report]:
 
 
 def run_analysis(
-    spark: SparkSession, scored_path: str, folder: str, rules: RuleSet = STANDARD_RULES, file_format: str = PARQUET
+    spark: SparkSession,
+    scored_path: str,
+    folder: str,
+    rules: RuleSet = STANDARD_RULES,
+    file_format: str = PARQUET,
+    multiline: bool = True,
 ) -> dict[str, DataFrame]:
     """Store the KPI summary, always as one CSV file, and the analyst reports. Returns them as stored."""
-    return _store_all(spark, scored_path, folder, analysis_outputs(rules), rules, file_format)
+    return _store_all(spark, scored_path, folder, analysis_outputs(rules), rules, file_format, multiline)
 
 
 def run_charts(
-    spark: SparkSession, scored_path: str, folder: str, rules: RuleSet = STANDARD_RULES, file_format: str = PARQUET
+    spark: SparkSession,
+    scored_path: str,
+    folder: str,
+    rules: RuleSet = STANDARD_RULES,
+    file_format: str = PARQUET,
+    multiline: bool = True,
 ) -> DataFrame:
     """Store the chart tables. Returns one row per chart with its stored rows and the accounts they cover."""
-    stored = _store_all(spark, scored_path, folder, chart_outputs(rules), rules, file_format)
+    stored = _store_all(spark, scored_path, folder, chart_outputs(rules), rules, file_format, multiline)
 
     def measure(table: DataFrame) -> tuple:
         covered = "coalesce(sum(account_count), 0)" if "account_count" in table.columns else "NULL"
@@ -81,6 +91,7 @@ def run_sql_reports(
     file_format: str = PARQUET,
     only: Iterable[str] | None = None,
     further_statements: Mapping[str, str] | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Run and store all SQL reports, or ``only`` the named ones. Returns one row per report on how it went.
 
@@ -91,7 +102,8 @@ def run_sql_reports(
     if unusable := [name for name in sorted(wanted) if name not in statements or not name.isidentifier()]:
         raise ValueError(f"Unknown or unusable report names: {', '.join(map(repr, unusable))}")
     require_apart(spark, scored_path, *(child(folder, name) for name in wanted))
-    read_scored_accounts(spark, scored_path, rules, for_many_scans=True).createOrReplaceTempView(SCORED_VIEW)
+    scored = read_scored_accounts(spark, scored_path, rules, for_many_scans=True, multiline=multiline)
+    scored.createOrReplaceTempView(SCORED_VIEW)
 
     def deliver(report: tuple[int, str]) -> tuple:
         number, name = report
@@ -111,10 +123,16 @@ def run_sql_reports(
 
 
 def _store_all(
-    spark: SparkSession, scored_path: str, folder: str, outputs: Mapping[str, Report], rules: RuleSet, file_format: str
+    spark: SparkSession,
+    scored_path: str,
+    folder: str,
+    outputs: Mapping[str, Report],
+    rules: RuleSet,
+    file_format: str,
+    multiline: bool,
 ) -> dict[str, DataFrame]:
     require_apart(spark, scored_path, *(child(folder, name) for name in outputs))
-    scored = read_scored_accounts(spark, scored_path, rules, for_many_scans=True)
+    scored = read_scored_accounts(spark, scored_path, rules, for_many_scans=True, multiline=multiline)
 
     def store(name: str) -> DataFrame:
         if name == KPI_SUMMARY:

@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-import hashlib
-import json
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from botsieve.functions.concurrency import side_by_side
+from botsieve.functions.concurrency import side_by_side, together
 from botsieve.functions.expressions import small_table
 from botsieve.operators.cleaning import STANDARD_CAPS, Caps, caps_as_settings
 from botsieve.operators.sql_reports import standard_statements
 from botsieve.plans.accounts import run_cleaning, run_scoring
 from botsieve.plans.reporting import analysis_outputs, chart_outputs, run_analysis, run_charts, run_sql_reports
-from botsieve.plans.run_log import log
+from botsieve.plans.stages import ReviewError, Stage, digest
 from botsieve.rules import STANDARD_RULES, TIERS, RuleSet
 from botsieve.sources import files
-from botsieve.sources.scratch import scratch_scope
 from botsieve.sources.tables import PARQUET, check_raw_values, read_raw_accounts, read_table, require_apart
 
 STAGES = ("clean", "score", "analysis", "sql", "charts")
@@ -26,26 +23,11 @@ STAGES = ("clean", "score", "analysis", "sql", "charts")
 _CLEAN, _SCORED, _QUEUE = "clean_accounts", "score_accounts", "review_queue"
 
 
-class ReviewError(RuntimeError):
-    """A stage cannot run yet, or its outputs do not add up."""
-
-
-@dataclass(frozen=True)
-class _Stage:
-    name: str
-    outputs: tuple[str, ...]
-    run: Callable[[], object]
-    basis: str
-    needs: _Stage | None = None
-
-
 @dataclass(frozen=True)
 class RiskReview:
     """From raw accounts to queue, KPIs, reports and chart tables, all stored in ``folder``.
 
-    A stage's marker is emptied before the stage writes and filled afterwards with a digest of the input
-    files and settings. A stage is finished only while its marker holds the present digest. A stopped run
-    therefore resumes where it was, and new input or new settings redo every stage that they affect.
+    A stopped run resumes where it was, and new input or new settings redo every stage that they affect.
     """
 
     spark: SparkSession
@@ -54,88 +36,85 @@ class RiskReview:
     rules: RuleSet = STANDARD_RULES
     caps: Caps = field(default_factory=lambda: STANDARD_CAPS)
     file_format: str = PARQUET
+    multiline: bool = True
 
     def run(self, stages: Iterable[str] = STAGES) -> DataFrame:
         """Run those of the given stages that are unfinished. Returns their outputs with the rows stored."""
         wanted = set(stages)
         if unknown := wanted - set(STAGES):
             raise ValueError(f"Unknown stages: {', '.join(sorted(unknown))}")
-        read_raw_accounts(self.spark, self.raw_path)
+        read_raw_accounts(self.spark, self.raw_path, self.multiline)
         chosen = [stage for stage in self._stages() if stage.name in wanted]
         outputs = [(stage.name, name) for stage in chosen for name in stage.outputs]
         require_apart(self.spark, self.raw_path, *(self.path_of(name) for _, name in outputs))
 
+        counts = {}
         for stage in chosen:
-            if self._is_finished(stage):
-                log.info("Stage %s is already finished", stage.name)
-            else:
-                self._run_stage(stage)
+            if stage.needs is None and not stage.is_finished(self.spark, self.folder):
+                check_raw_values(self.spark, self.raw_path, self.multiline)
+            counts |= stage.finish(self.spark, self.folder)
 
-        def counted(output: tuple[str, str]) -> tuple:
-            return *output, read_table(self.spark, self.path_of(output[1]), {}).count()
-
-        return small_table(
-            self.spark, side_by_side(self.spark, counted, outputs), "stage string, output_name string, row_count bigint"
-        )
+        uncounted = [name for _, name in outputs if name not in counts]
+        counts |= zip(uncounted, side_by_side(self.spark, self._stored_rows, uncounted), strict=True)
+        rows = [(stage, name, counts[name]) for stage, name in outputs]
+        return small_table(self.spark, rows, "stage string, output_name string, row_count bigint")
 
     def finished_stages(self) -> list[str]:
         """The stages whose outputs are complete and belong to the present input and settings."""
-        return [stage.name for stage in self._stages() if self._is_finished(stage)]
+        return [stage.name for stage in self._stages() if stage.is_finished(self.spark, self.folder)]
 
     def path_of(self, output: str) -> str:
         """Where an output is stored."""
         return files.child(self.folder, output)
 
-    def _stages(self) -> list[_Stage]:
-        cleaned = _digest(files.fingerprint(self.spark, self.raw_path), caps_as_settings(self.caps), self.file_format)
-        scored = _digest(cleaned, self.rules.as_settings())
-        reporting = (self.spark, self.path_of(_SCORED), self.folder, self.rules, self.file_format)
-        clean = _Stage("clean", (_CLEAN,), self._clean, cleaned)
-        score = _Stage("score", (_SCORED, _QUEUE), self._score, scored, clean)
+    def _stages(self) -> list[Stage]:
+        raw = files.fingerprint(self.spark, self.raw_path)
+        cleaned = digest(raw, caps_as_settings(self.caps), self.file_format, self.multiline)
+        scored = digest(cleaned, self.rules.as_settings())
+        clean = Stage("clean", (_CLEAN,), self._clean, cleaned)
+        score = Stage("score", (_SCORED, _QUEUE), self._score, scored, clean)
         return [
             clean,
             score,
-            _Stage("analysis", (*analysis_outputs(),), lambda: run_analysis(*reporting), scored, score),
-            _Stage("sql", (*standard_statements(),), lambda: _require_all(run_sql_reports(*reporting)), scored, score),
-            _Stage("charts", (*chart_outputs(),), lambda: run_charts(*reporting), scored, score),
+            Stage("analysis", (*analysis_outputs(),), self._analyse, scored, score),
+            Stage("sql", (*standard_statements(),), self._report, scored, score),
+            Stage("charts", (*chart_outputs(),), self._chart, scored, score),
         ]
 
-    def _run_stage(self, stage: _Stage) -> None:
-        if stage.needs is None:
-            check_raw_values(self.spark, self.raw_path)
-        elif not self._is_finished(stage.needs):
-            raise ReviewError(f"Stage {stage.name} needs stage {stage.needs.name} to be finished first")
-        log.info("Running stage %s", stage.name)
-        files.write_note(self.spark, self._marker(stage), "")
-        with scratch_scope():
-            stage.run()
-        files.write_note(self.spark, self._marker(stage), stage.basis)
-
-    def _is_finished(self, stage: _Stage) -> bool:
-        is_current = files.read_note(self.spark, self._marker(stage)) == stage.basis
-        return is_current and all(files.is_complete(self.spark, self.path_of(name)) for name in stage.outputs)
-
-    def _marker(self, stage: _Stage) -> str:
-        return files.child(self.folder, "_stages", stage.name)
+    def _stored_rows(self, output: str) -> int:
+        return read_table(self.spark, self.path_of(output), {}).count()
 
     def _clean(self) -> None:
-        run_cleaning(self.spark, self.raw_path, self.path_of(_CLEAN), self.caps, self.file_format)
+        clean_path = self.path_of(_CLEAN)
+        run_cleaning(self.spark, self.raw_path, clean_path, self.caps, self.file_format, multiline=self.multiline)
 
-    def _score(self) -> None:
+    def _score(self) -> dict[str, int]:
         run = run_scoring(self.spark, *map(self.path_of, (_CLEAN, _SCORED, _QUEUE)), self.rules, self.file_format)
-        tables = [read_table(self.spark, self.path_of(_CLEAN), {}), run.queue]
-        tables += [run.accounts.where(f"risk_tier = '{tier}'") for tier in TIERS]
-        clean, queued, low, medium, high = side_by_side(self.spark, lambda table: table.count(), tables)
+        clean, queued, (scored, low, medium, high) = together(
+            self.spark,
+            lambda: self._stored_rows(_CLEAN),
+            run.queue.count,
+            run.accounts.selectExpr("count(*)", *(f"count_if(risk_tier = '{tier}')" for tier in TIERS)).first,
+        )
         if low + medium + high != clean:
             raise ReviewError(f"The tiers hold {low + medium + high} rows, but there are {clean} clean rows")
         if queued != high:
             raise ReviewError(f"The queue holds {queued} rows, but {high} rows are High")
+        return {_CLEAN: clean, _SCORED: scored, _QUEUE: queued}
 
+    def _analyse(self) -> None:
+        run_analysis(*self._reporting)
 
-def _require_all(outcomes: DataFrame) -> None:
-    if failure := outcomes.where("NOT succeeded").first():
-        raise ReviewError(f"Report {failure.report} failed: {failure.error_message}")
+    def _report(self) -> dict[str, int]:
+        outcomes = run_sql_reports(*self._reporting).collect()
+        for outcome in outcomes:
+            if not outcome.succeeded:
+                raise ReviewError(f"Report {outcome.report} failed: {outcome.error_message}")
+        return {outcome.report: outcome.row_count for outcome in outcomes}
 
+    def _chart(self) -> dict[str, int]:
+        return {chart.chart: chart.row_count for chart in run_charts(*self._reporting).collect()}
 
-def _digest(*parts: object) -> str:
-    return hashlib.sha256(json.dumps(parts).encode()).hexdigest()
+    @property
+    def _reporting(self) -> tuple:
+        return self.spark, self.path_of(_SCORED), self.folder, self.rules, self.file_format

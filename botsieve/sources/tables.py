@@ -1,4 +1,8 @@
-"""Reading and writing whole tables as Parquet or as CSV with a header."""
+"""Reading and writing whole tables as Parquet or as CSV with a header.
+
+By default a quoted field of a CSV file may hold line breaks, so each file is read by one task. Where the sender
+writes one record to a line, ``multiline=False`` lets Spark split large files. Size never changes the mode.
+"""
 
 from __future__ import annotations
 
@@ -23,7 +27,6 @@ _CSV_DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 _CSV_ROWS_PER_FILE = 2_000_000
-_LARGEST_UNSPLIT_CSV_BYTES = 256 << 20
 # Spark reads a quoted empty field as null unless null has another spelling. This one is no legal text.
 _NEVER_IN_TEXT = "\uffff"
 _PARQUET_MAGIC = b"PAR1"
@@ -39,9 +42,9 @@ def platform_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(files.child(folder, f"{name}.parquet"))
 
 
-def read_raw_accounts(spark: SparkSession, path: str) -> DataFrame:
+def read_raw_accounts(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Raw accounts. Counts that are not stored as integers keep their fractions until cleaning."""
-    stored, is_text = _open(spark, path)
+    stored, is_text = _open(spark, path, multiline)
     fractional = {
         field.name: "double"
         for field in stored.schema
@@ -50,32 +53,40 @@ def read_raw_accounts(spark: SparkSession, path: str) -> DataFrame:
     return _conform(stored, {**schemas.RAW_ACCOUNTS, **fractional}, is_text, path)
 
 
-def read_clean_accounts(spark: SparkSession, path: str, for_many_scans: bool = False) -> DataFrame:
+def read_clean_accounts(
+    spark: SparkSession, path: str, for_many_scans: bool = False, multiline: bool = True
+) -> DataFrame:
     """The output of the cleaning job."""
-    return read_table(spark, path, schemas.CLEAN_ACCOUNTS, for_many_scans)
+    return read_table(spark, path, schemas.CLEAN_ACCOUNTS, for_many_scans, multiline)
 
 
 def read_scored_accounts(
-    spark: SparkSession, path: str, rules: RuleSet = STANDARD_RULES, for_many_scans: bool = False
+    spark: SparkSession,
+    path: str,
+    rules: RuleSet = STANDARD_RULES,
+    for_many_scans: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
     """The scored table or the review queue."""
-    return read_table(spark, path, schemas.scored_accounts(rules.signals), for_many_scans)
+    return read_table(spark, path, schemas.scored_accounts(rules.signals), for_many_scans, multiline)
 
 
-def read_table(spark: SparkSession, path: str, schema: Schema, for_many_scans: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, schema: Schema, for_many_scans: bool = False, multiline: bool = True
+) -> DataFrame:
     """A Parquet or CSV table, checked against a schema and cast to it.
 
     Columns are matched by name. The label may be absent, and extra columns follow the declared ones.
     ``for_many_scans`` parses a CSV table once, now, rather than in every scan.
     """
-    stored, is_text = _open(spark, path)
+    stored, is_text = _open(spark, path, multiline)
     typed = _conform(stored, schema, is_text, path)
     return materialize(typed) if is_text and for_many_scans else typed
 
 
-def check_raw_values(spark: SparkSession, path: str) -> None:
+def check_raw_values(spark: SparkSession, path: str, multiline: bool = True) -> None:
     """Make sure that a raw CSV table has only numbers in its numeric columns, which its header cannot tell."""
-    stored, is_text = _open(spark, path)
+    stored, is_text = _open(spark, path, multiline)
     if is_text:
         numeric = [name for name in (*schemas.MEASURES, schemas.LABEL) if name in stored.columns]
         faults = stored.selectExpr(*(f"count_if({n} <> '' AND try_cast({n} AS DOUBLE) IS NULL)" for n in numeric))
@@ -117,25 +128,21 @@ def _require_replaceable(spark: SparkSession, path: str) -> None:
         raise ValueError(f"{path} holds something other than a table written by Spark, and will not be replaced")
 
 
-def _open(spark: SparkSession, path: str) -> tuple[DataFrame, bool]:
+def _open(spark: SparkSession, path: str, multiline: bool) -> tuple[DataFrame, bool]:
     """The table as stored, and whether its values are still text."""
     if files.exists(spark, files.child(path, "_temporary")) and not files.is_complete(spark, path):
         raise ValueError(f"{path} is still being written, or the job that wrote it stopped halfway")
     if table_format(spark, path) == PARQUET:
         return spark.read.parquet(path), False
-    return _csv_reader(spark, path).csv(path), True
+    return _csv_reader(spark, path, multiline).csv(path), True
 
 
-def _csv_reader(spark: SparkSession, path: str) -> DataFrameReader:
-    """A strict reader for CSV files with one common header.
-
-    Quoted line breaks can only be read a file at a time. That suits Spark's part files and small
-    inputs. A large file from elsewhere is split at line ends, and a record that spans lines is an error.
-    """
+def _csv_reader(spark: SparkSession, path: str, multiline: bool = True) -> DataFrameReader:
+    """A strict reader for CSV files with one common header. Spark's own part files never need splitting."""
     reader = spark.read.options(**_CSV_DIALECT, mode="FAILFAST", enforceSchema=False, nullValue=_NEVER_IN_TEXT)
     if files.is_complete(spark, path):
         return reader.options(multiLine=True, lineSep="\n")
-    return reader.options(multiLine=files.size_in_bytes(spark, path) <= _LARGEST_UNSPLIT_CSV_BYTES)
+    return reader.options(multiLine=multiline)
 
 
 def _conform(stored: DataFrame, schema: Schema, is_text: bool, path: str) -> DataFrame:

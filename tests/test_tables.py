@@ -6,14 +6,16 @@ import math
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
+from uuid import uuid4
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from botsieve.functions.expressions import small_table
+from botsieve.session import session_settings
 from botsieve.sources import scratch
-from botsieve.sources.incremental import KeyedTable
+from botsieve.sources.incremental import KeyedTable, Touched
 from botsieve.sources.schemas import RAW_ACCOUNTS
 from botsieve.sources.tables import CSV, PARQUET, SchemaError, read_raw_accounts, read_table, write_table
 from tests.support import by_key, human, table, tuples
@@ -72,6 +74,19 @@ def test_csv_from_other_tools_is_read_by_its_header(spark, tmp_path):
     ]
 
 
+def test_only_the_option_decides_whether_a_quoted_line_break_is_read(spark, tmp_path):
+    (tmp_path / "broken.csv").write_text(f'{HEADER},remark\n{RECORD},"two\nlines"\n')
+    (tmp_path / "plain.csv").write_text(HEADER + f"\n{RECORD}" * 100)
+    broken, plain = str(tmp_path / "broken.csv"), str(tmp_path / "plain.csv")
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        assert tuples(read_raw_accounts(spark, broken), "remark") == [("two\nlines",)]
+        with pytest.raises((PySparkException, Py4JJavaError)):
+            read_raw_accounts(spark, broken, multiline=False).collect()
+        whole, split = (read_raw_accounts(spark, plain, multiline) for multiline in (True, False))
+        assert tuples(whole) == tuples(split) and whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+
+
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     accounts = table(spark, "raw_users", [human("a")])
     write_table(accounts.drop("followers", "reports"), str(tmp_path / "short"), CSV)
@@ -115,6 +130,17 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(cluster)
 
 
+def rows_scanned(spark, rows) -> int:
+    """How many rows the tasks read from files in order to compute the given ones."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setJobGroup(group, "")
+    rows.collect()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 class TestKeyedTable:
     @pytest.fixture
     def stored(self, spark, tmp_path):
@@ -155,3 +181,29 @@ class TestKeyedTable:
         assert all("full/batch_no=9/" in file for file in stored.read().inputFiles())
         needed, superseded = " ".join(stored.read(before=9).inputFiles()), stored.superseded_folders()
         assert superseded and not any(folder in needed for folder in superseded)
+
+    def test_tiny_batches_are_merged_with_each_other_and_never_rewrite_a_large_table(self, spark, tmp_path):
+        stored = KeyedTable(spark, str(tmp_path), {"key": "string", "value": "int"}, ["key"], compact_after=3)
+        expected = {str(number): 0 for number in range(1_000)}
+        stored.start_with(self.rows(spark, *expected.items()))
+        for batch_no in range(1, 23):
+            changes = {str(batch_no % 7): batch_no, str((batch_no + 3) % 7): None, str(100 + batch_no): None}
+            stored.upsert(self.rows(spark, *changes.items()), batch_no, remove_if="value IS NULL")
+            expected |= changes
+
+        assert dict(tuples(stored.read())) == {key: value for key, value in expected.items() if value is not None}
+        assert [folder.name for folder in (tmp_path / "full").iterdir()] == ["batch_no=0"]
+        # Beside the copy: two runs of nine batches, one of three, and the last batch.
+        folders = {file.rpartition("/")[0] for file in stored.read().inputFiles()}
+        assert len(folders) == 5 and not any(f"file://{old}" in folders for old in stored.superseded_folders())
+
+    @pytest.mark.parametrize("timed_by", [None, "at"])
+    def test_a_few_keys_or_recent_times_are_read_without_a_full_scan(self, spark, tmp_path, timed_by):
+        rows = spark.range(400_000).selectExpr("string(id) AS key", "timestamp_seconds(id) AS at")
+        stored = KeyedTable(spark, str(tmp_path), dict(rows.dtypes), ["key"], timed_by)
+        with session_settings(spark, {"spark.sql.parquet.outputTimestampType": "INT96"}):
+            stored.start_with(rows)
+
+        last = rows.where("key = '399999'")
+        found = stored.read(since=399_999 * 10**6) if timed_by else stored.read(touched=Touched(last, "key"))
+        assert rows_scanned(spark, found) < 200_000 and tuples(found) == tuples(last)
