@@ -2,24 +2,37 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from botsieve.learning.behaviour import standardised_behaviour
 from botsieve.learning.classifier import compare_with_rules, cross_fitted_probabilities
 from botsieve.learning.clusters import cluster_accounts
+from botsieve.learning.consensus import weigh_verdicts
 from botsieve.learning.proposals import propose_rules
 from botsieve.learning.weights import fit_signal_weights
 from botsieve.operators.backtest import compare_rule_sets, invalid_rules, load_rule_sets
-from botsieve.plans.run_log import logged
+from botsieve.plans.run_log import log, logged
 from botsieve.sources.files import child
-from botsieve.sources.schemas import SIGNAL_RULES
+from botsieve.sources.schemas import LABEL, SIGNAL_RULES
 from botsieve.sources.tables import write_table
 
 
-def run_backtest(scored: DataFrame, rule_rows: DataFrame) -> DataFrame:
-    """Report the invalid rules of a rule table, and compare each set's tiers with the present ones."""
-    logged("invalid rule", invalid_rules(rule_rows))
-    return compare_rule_sets(scored, load_rule_sets(rule_rows))
+@dataclass(frozen=True)
+class BacktestRun:
+    """Each rule set's tiers against the present ones, and the stored list of all rules that were ignored."""
+
+    tiers: DataFrame
+    invalid_rules: DataFrame
+
+
+def run_backtest(scored: DataFrame, rule_rows: DataFrame, invalid_path: str) -> BacktestRun:
+    """Store every invalid rule of a rule table with its reason, warn of their number, and try the valid ones."""
+    invalid = write_table(invalid_rules(rule_rows), invalid_path)
+    if count := invalid.count():
+        log.warning("Ignoring %d invalid rules, which are listed in %s", count, invalid_path)
+    return BacktestRun(compare_rule_sets(scored, load_rule_sets(rule_rows)), invalid)
 
 
 def run_weight_fitting(scored: DataFrame, weights_path: str) -> DataFrame:
@@ -55,3 +68,11 @@ def run_rule_learning(scored: DataFrame, rules_path: str) -> DataFrame:
     proposals = propose_rules(scored)
     write_table(proposals.select(*SIGNAL_RULES).coalesce(1), rules_path)
     return proposals
+
+
+def run_labelling(verdicts: DataFrame, raw: DataFrame, folder: str) -> DataFrame:
+    """Return every judged account's bot probability; store the ``labels`` and the reliability of the ``sources``."""
+    judged, sources = weigh_verdicts(verdicts, raw)
+    write_table(judged.selectExpr("user_id", f"int(bot_probability > 0.5) AS {LABEL}"), child(folder, "labels"))
+    write_table(sources, child(folder, "sources"))
+    return judged

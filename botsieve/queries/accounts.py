@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from botsieve.operators import audits, scoring
+from botsieve.operators import audits, cleaning, scoring
 from botsieve.plans.accounts import publish_queue, run_cleaning, run_generation, run_scoring
 from botsieve.plans.ingest import DeliveryStore
 from botsieve.plans.review import RiskReview
@@ -55,7 +55,7 @@ def generate_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def null_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot's columns that have missing values, with their number."""
-    return audits.null_audit(Platform(spark, folder).distinct)
+    return audits.null_audit(cleaning.distinct_accounts(Platform(spark, folder)["raw_users"]))
 
 
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:

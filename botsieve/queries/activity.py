@@ -6,10 +6,11 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from botsieve.operators import abuse, addresses, logins, posts
+from botsieve.operators import abuse, addresses, deliveries, logins, posts, takeovers
 from botsieve.operators.activity import ActivityLogs
 from botsieve.plans.accounts import run_activity_scoring
 from botsieve.plans.addresses import run_address_sketching
+from botsieve.plans.cases import ActivityReview
 from botsieve.queries.inputs import Platform
 from botsieve.sources.scratch import scratch_path
 
@@ -73,7 +74,7 @@ def link_campaigns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bulk_signups(spark: SparkSession, folder: str) -> DataFrame:
-    """The addresses from which five or more accounts were registered within 24 hours."""
+    """The addresses from which five or more accounts were registered within 24 hours, and which are farms."""
     platform = Platform(spark, folder)
     return addresses.bulk_signups(platform["user_profiles"], platform.scored)
 
@@ -82,3 +83,20 @@ def report_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Who is behind the reports against each often-reported account."""
     platform = Platform(spark, folder)
     return abuse.report_sources(platform["abuse_reports"], platform.scored)
+
+
+def account_takeovers(spark: SparkSession, folder: str) -> DataFrame:
+    """The logins on a new device from an attacking address, and what was posted until the owner returned."""
+    platform = Platform(spark, folder)
+    return takeovers.account_takeovers(platform["login_events"], platform["post_events"])
+
+
+def feed_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated, late and out-of-order deliveries of each feed, day by day."""
+    platform = Platform(spark, folder)
+    return deliveries.delivery_audit({feed: platform[feed] for feed in deliveries.FEEDS})
+
+
+def activity_review_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
+    """The case file of every account that some check on the logs names, as the activity review stores it."""
+    return ActivityReview(spark, folder, scratch_path(spark, "cases")).run()

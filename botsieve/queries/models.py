@@ -46,3 +46,9 @@ def nearest_known_bot(spark: SparkSession, folder: str) -> DataFrame:
 def learned_rule_proposals(spark: SparkSession, folder: str) -> DataFrame:
     """A few threshold rules for the bots that the High tier misses, with their held-out quality."""
     return models.run_rule_learning(Platform(spark, folder).scored, scratch_path(spark, "rules"))
+
+
+def labels_from_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each judged account's bot probability, with every desk's verdict weighed by its reliability."""
+    platform = Platform(spark, folder)
+    return models.run_labelling(platform["review_verdicts"], platform["raw_users"], scratch_path(spark, "labels"))

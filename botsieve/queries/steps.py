@@ -1,4 +1,4 @@
-"""The table as it stands after each single step of generating, cleaning and scoring.
+"""The table as it stands after each single step of cleaning and scoring.
 
 These queries trace a surprising score back to the step that caused it, without storing any job output.
 """
@@ -19,16 +19,6 @@ def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(cleaning.mark_missing(Platform(spark, folder)["raw_users"]), scratch_path(spark, "export"), CSV)
 
 
-def generate_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """The ids and labels of a generated table of the snapshot's size."""
-    return generator.draw_labels(spark, Platform(spark, folder).account_count)
-
-
-def generate_shared_ips(spark: SparkSession, folder: str) -> DataFrame:
-    """The ids, labels and addresses of a generated table; half of the bots share a pool of addresses."""
-    return generator.draw_addresses(generate_labels(spark, folder))
-
-
 def inject_nulls(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot with a further 3% of its often-missing measures blanked, to try how rules take gaps."""
     return generator.blank_measures(cleaning.mark_missing(Platform(spark, folder)["raw_users"]))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from botsieve.operators import tuning
 from botsieve.plans.models import run_backtest
 from botsieve.queries.inputs import Platform
+from botsieve.sources.scratch import scratch_path
 
 
 def score_cut_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,4 +33,4 @@ def measure_threshold_tuning(spark: SparkSession, folder: str) -> DataFrame:
 def rule_set_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """The tiers under each candidate rule set, against the standard tiers."""
     platform = Platform(spark, folder)
-    return run_backtest(platform.scored, platform["signal_rules"])
+    return run_backtest(platform.scored, platform["signal_rules"], scratch_path(spark, "invalid_rules")).tiers

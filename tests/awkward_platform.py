@@ -118,6 +118,8 @@ def _logins(dice: _Dice) -> list[dict]:
         for _ in range(900)
     ]
     rows += [{"user_id": user, "attempted_at": at(), "succeeded": False, "ip_address": " "} for user in USERS[:20]]
+    intrusion = {"attempted_at": at(hours=1), "succeeded": True, "ip_address": " ", "device_id": 100}
+    rows += [{"user_id": user, **intrusion} for user in USERS[:14:4]]
     chain = [(user, number + step) for number, user in enumerate(USERS[20:45]) for step in (0, 1)]
     cloned = [(user, 100) for user in USERS[:15]] + [(user, 200) for user in USERS[50:52]]
     for succeeded, uses in ((True, chain + cloned), (False, [(USERS[20], 100)])):
@@ -171,6 +173,7 @@ def _verdicts(dice: _Dice) -> list[dict]:
             "verdict_id": number,
             "user_id": dice.user(),
             "decided_at": at(days=3.5 * dice.randrange(-2, 9)),
+            "reviewer": [None, "desk", "Desk", "snapshot"][number % 4],
             "verdict": dice.choice([None, "", "bot", " BOT ", "Human", "unsure", "bot\t"]),
         }
         for number in range(70)

@@ -7,16 +7,16 @@ import pandas as pd
 import pytest
 
 from botsieve import STANDARD_RULES
+from botsieve.learning import precedents, weights
 from botsieve.learning.behaviour import BehaviourSpace, account_behaviour, standardised_behaviour
 from botsieve.learning.classifier import classify, cross_fitted_probabilities
 from botsieve.learning.clusters import cluster_accounts
 from botsieve.learning.precedents import nearest_known_bots, nearest_points
 from botsieve.learning.weights import apply_signal_weights, fit_signal_weights
-from botsieve.operators.backtest import invalid_rules
 from botsieve.plans import models
 from botsieve.queries.inputs import Platform
 from botsieve.sources.schemas import MEASURES
-from tests.support import bot, human, records, scored, tuples
+from tests.support import bot, human, records, scored, table, tuples
 
 
 def frame(rows) -> pd.DataFrame:
@@ -50,14 +50,14 @@ def trained(sample, tmp_path_factory):
 
 
 def test_fitted_weights_leave_no_slope_in_the_penalised_loss(sample, tmp_path):
-    weights = models.run_weight_fitting(sample, str(tmp_path / "weights"))
-    rows = frame(apply_signal_weights(sample, weights)).dropna(subset="is_bot_label")
-    errors, fitted = rows.bot_probability - rows.is_bot_label, dict(tuples(weights, "term", "coefficient"))
+    stored = models.run_weight_fitting(sample, str(tmp_path / "weights"))
+    rows = frame(apply_signal_weights(sample, stored)).dropna(subset="is_bot_label")
+    errors, fitted = rows.bot_probability - rows.is_bot_label, dict(tuples(stored, "term", "coefficient"))
 
     assert errors.mean() == pytest.approx(0, abs=1e-9)
     for signal in STANDARD_RULES.signals:
         assert (errors * rows[signal]).mean() + 2 * 0.0005 * fitted[signal] == pytest.approx(0, abs=1e-9)
-    assert set(tuples(weights, "training_rows")) == {(len(rows),)}
+    assert set(tuples(stored, "training_rows")) == {(len(rows),)}
 
 
 def test_weights_stay_finite_on_separable_labels_and_are_null_with_one_label(spark):
@@ -67,6 +67,14 @@ def test_weights_stay_finite_on_separable_labels_and_are_null_with_one_label(spa
     assert set(tuples(fit_signal_weights(scored(spark, [bot("a")])), "coefficient", "training_rows")) == {(None, 1)}
 
 
+def test_too_many_terms_and_an_unsettled_fit_are_errors(spark, sample, monkeypatch):
+    with pytest.raises(ValueError, match="at most 20 signals"):
+        apply_signal_weights(sample, spark.range(22).selectExpr("'extreme_posts' AS term", "1D AS coefficient"))
+    monkeypatch.setattr(weights, "_MAX_NEWTON_STEPS", 2)
+    with pytest.raises(ValueError, match="not settled"):
+        fit_signal_weights(sample)
+
+
 def test_the_classifier_beats_the_rules_on_held_out_accounts(spark, sample, trained):
     folder, found = trained
     labelled = found.dropna(subset="is_bot_label")
@@ -159,6 +167,18 @@ def test_every_precedent_is_within_the_slack_of_the_nearest_bot(sample, vectors,
     assert (found.distance <= slack * nearest + 1e-6).all()
 
 
+def test_a_task_never_holds_much_more_than_a_lane_of_accounts(sample, monkeypatch):
+    def bounded_search(queries, *others):
+        if len(queries) > 150:
+            raise MemoryError(f"{len(queries)} accounts in one lane")
+        return nearest_points(queries, *others)
+
+    standardised, _ = standardised_behaviour(sample)
+    expected = frame(nearest_known_bots(standardised))
+    monkeypatch.setattr(precedents, "nearest_points", bounded_search)
+    assert frame(nearest_known_bots(standardised, accounts_per_lane=100)).equals(expected)
+
+
 def test_the_search_within_a_task_is_exact_on_a_lattice_full_of_ties():
     random = np.random.default_rng(0)
     points = random.choice([0.0, 0, 0, 0, 1, 2], (5_000, 6))
@@ -194,6 +214,26 @@ def test_proposals_catch_nearly_as_many_bots_as_the_forest_at_the_same_cost(spar
     assert proposals[-1]["cumulative_recall"] > target > 0.5
 
     stored = spark.read.parquet(str(tmp_path / "rules"))
-    missed = models.run_backtest(sample, stored).where("standard_tier <> 'High'").toArrow().to_pandas()
-    assert invalid_rules(stored).isEmpty()
+    backtest = models.run_backtest(sample, stored, str(tmp_path / "invalid"))
+    missed = backtest.tiers.where("standard_tier <> 'High'").toArrow().to_pandas()
+    assert backtest.invalid_rules.isEmpty()
     assert missed[missed.candidate_tier != "Low"].bot_count.sum() > target * missed.bot_count.sum()
+
+
+def test_a_backtest_reports_every_invalid_rule(spark, tmp_path, caplog):
+    faults = {
+        "weight is not positive": (0, [("reports", ">", 1.0)]),
+        "no conditions": (5, []),
+        "unknown measure": (5, [("likes", ">", 1.0)]),
+        "unknown comparator": (5, [("reports", "=", 1.0)]),
+        "threshold is not a number": (5, [("reports", ">", None)]),
+    }
+    rules = [
+        {"rule_id": number, "rule_set": "new", "weight": weight, "conditions": conditions}
+        for number, (weight, conditions) in enumerate([*faults.values()] * 30 + [(5, [("reports", ">", 1.0)])])
+    ]
+    backtest = models.run_backtest(scored(spark, [bot("a")]), table(spark, "signal_rules", rules), str(tmp_path))
+
+    assert sorted(tuples(spark.read.parquet(str(tmp_path)), "rule_id", "problem")) == list(enumerate([*faults] * 30))
+    assert backtest.invalid_rules.count() == 150 and "Ignoring 150 invalid rules" in caplog.text
+    assert tuples(backtest.tiers) == [("new", "High", "High", 1, 1, 0)]
