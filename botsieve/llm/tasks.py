@@ -23,6 +23,7 @@ from botsieve.sources.scratch import scratch_path
 
 BLOCK_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 _shipped_to: WeakSet = WeakSet()
 _shipping_lock = threading.Lock()
 
@@ -40,7 +41,7 @@ def with_computed(
     ``compute`` gets one Arrow array per input and returns the values of each field. The first input must be
     a text, and a call gets at most ``block_bytes`` of it, or one longer text. Other columns stay in the JVM.
     """
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     layout = to_arrow_schema(schema)
 
@@ -67,7 +68,7 @@ def map_batches(
     rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], fields: str
 ) -> DataFrame:
     """Turn each partition's batches into new rows. ``transform`` yields the values of each field."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     layout = to_arrow_schema(schema)
 
@@ -94,7 +95,18 @@ def query_blocks(queries: DataFrame, max_size: int) -> Iterator[list[Row]]:
     yield block
 
 
-def ship_library(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and keep Arrow batches small unless the session has chosen their size itself.
+
+    Every task sends its batches through a buffer outside the JVM's heap that only garbage collection frees. At
+    Spark's default size the buffers of finished tasks can add up to as much again as the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let the session's Python workers import this library. One loaded from an archive came with the job."""
     package = Path(__file__).resolve().parents[1]
     with _shipping_lock:
