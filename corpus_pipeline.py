@@ -6,6 +6,8 @@ but the last return the columns that they were given, extra ones included, and a
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from botsieve.functions.expressions import with_columns
@@ -15,6 +17,7 @@ from botsieve.llm.language import drop_unidentified, fit_language_model
 from botsieve.llm.queries import corpus_table, standard_tokenizer
 from botsieve.llm.repeated_text import remove_repeats
 from botsieve.llm.simhash import drop_near_duplicates
+from botsieve.session import build_session
 from botsieve.sources.scratch import ScratchTable, scratch_scope
 
 
@@ -69,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = stored.rows, stored
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and tokenize a corpus.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the tokenized documents")
+    given = parser.parse_args()
+    run(build_session(), given.tables).write.parquet(given.output)
