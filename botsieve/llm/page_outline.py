@@ -11,6 +11,8 @@ from typing import NamedTuple
 from botsieve.llm.markup import BLOCK_TAGS, VOID_TAGS, attributes, squeezed, tokens
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# The words in class names and ids that declare an advert.
+ADVERT_NAMES = frozenset("ad ads advert adverts advertisement advertising promo sponsor sponsored".split())
 
 # Inline elements whose text is a control, a fallback or a drawing and never part of the prose.
 _MUTE_TAGS = frozenset("audio button canvas iframe label noscript object select svg template video".split())
@@ -25,16 +27,23 @@ _IMPLIED_ENDS = {
 }
 # Elements below this depth still part the text into blocks, but get no place of their own in the outline.
 _MAX_DEPTH = 60
+# Classes such as "has-sidebar" or "tag-social" say what an element holds or is about, not what it is.
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
+_SHORT_NUMBER = re.compile(r"(?<!\d)\d{1,2}(?!\d)")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Opening(NamedTuple):
-    """A start tag, the words in its class, id, role and item property, and whether it hides its element."""
+    """A start tag, the words in its class, id, role and item property, and whether it hides its element.
+
+    ``numbers`` are the short ones in its class, which tell ``col-3`` from ``col-9``. Longer ones number pages.
+    """
 
     tag: str
     names: tuple[str, ...] = ()
     hidden: bool = False
+    numbers: str = ""
 
 
 @dataclass(slots=True, eq=False)
@@ -120,13 +129,17 @@ def _depth_after(open_tags: list[str], tag: str, is_end: bool) -> int:
 def _mutes(tag: str, detail: str) -> bool:
     if tag in _MUTE_TAGS:
         return not detail.endswith("/")
-    return tag == "span" and _opening(tag, detail).hidden
+    if tag not in ("span", "ins"):
+        return False
+    opening = _opening(tag, detail)
+    return opening.hidden or not ADVERT_NAMES.isdisjoint(opening.names)
 
 
 @lru_cache(maxsize=4096)
 def _opening(tag: str, detail: str) -> Opening:
     given = attributes(detail)
-    names = _NAME_WORD.findall(" ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop")))
+    named_by = " ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    names = dict.fromkeys(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", named_by))))
     is_invisible = _INVISIBLE_STYLE.search(given.get("style", "")) is not None
     is_hidden = is_invisible or "hidden" in given or given.get("aria-hidden") == "true"
-    return Opening(tag, tuple(dict.fromkeys(map(str.lower, names))), is_hidden)
+    return Opening(tag, tuple(names), is_hidden, "-".join(_SHORT_NUMBER.findall(given.get("class", ""))))

@@ -29,8 +29,12 @@ LAYOUTS = {
     "named": """<form id="all"><div class="page has-sidebar"><div id="siteHeader">{noise}</div><div class="cookie-bar">
         Cookies!</div><div class="post-{number}"><div class="title"><h1>{title}</h1></div><div class="body">{body}</div>
         </div><div class="sidebar">{talk}</div><div class="userComments">{talk}</div></div></form>""",
-    "nameless": """<div>{menu}</div><div><h4>Notice</h4><p>{legal}</p></div><div><div><h1>{title}</h1>{body}</div>
-        <div>{noise}</div></div><div><span>All of this is ours.</span></div>""",
+    "nameless": """<div>{menu}</div><div><h4>Notice</h4><p>{legal}</p></div><div><div><h1>{title}</h1>{body}
+        <div>{legal}</div></div><div>{noise}</div></div><div><span>All of this is ours.</span></div>""",
+    "coded": """<div class="c1">{menu}</div><div class="c2"><p>{noise}</p></div><div class="c3"><div class="c4">
+        <h1>{title}</h1>{body}</div><div class="c5">{talk}</div></div><div class="c6"><p>{legal}</p></div>""",
+    "captioned": """<p>{noise}</p><main><div class="tag-social"><h2>{title}</h2>{body}<span class="ad">{noise}</span>
+        <div><h3>Comments ({number})</h3>{talk}</div></div><div><h3>{noise}</h3></div></main>""",
     "tables": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{noise}<tr><td>{legal}</table>""",
 }
 
@@ -114,11 +118,12 @@ def test_a_host_with_only_copies_of_one_page_keeps_all_of_its_article(layout, un
         ("<p>a<script>'</p><p>no'</SCRIPT><!-- <p>no --><style>p{}</style>b<button>no</button>c <3", "abc <3"),
         ("<p>a<span hidden><span>no</span>no</span>b</p><p style='display: none'>no</p><p>c<a href='open", "ab\nc"),
         ("<nav>no</nav><div class=ad>no</div><article><h1></h1></article><footer>no", ""),
+        ("<main><section><h1>Title</h1><p>The first part.</section><section><p>More.", "Title\nThe first part.\nMore."),
         ("<div>" * 5000 + "deep" + "</b></p>" * 5000, "deep"),
         ("&#" + "1" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
         ("<article>" + "<p>word</p>" * 50_000, "\n".join(["word"] * 50_000)),
     ],
-    ids=["references", "raw text", "hidden", "no article", "deep", "huge number", "long"],
+    ids=["references", "raw text", "hidden", "no article", "sections", "deep", "huge number", "long"],
 )
 def test_awkward_markup(page, text):
     assert main_text(page) == text
