@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from botsieve.functions.concurrency import together
 from botsieve.functions.skew import shuffle_partitions
-from botsieve.operators.cleaning import Medians, clean_with, distinct_accounts, exact_medians
+from botsieve.operators.cleaning import Medians, clean_with, distinct_accounts, exact_medians, medians_for_gaps
 from botsieve.operators.scoring import score_accounts, score_with
 from botsieve.sources import files
 from botsieve.sources.scratch import ScratchTable, materialize
@@ -48,8 +48,8 @@ class Platform:
 
     @cached_property
     def medians(self) -> Medians:
-        """The snapshot's exact medians."""
-        return exact_medians(self.distinct)
+        """The exact medians of the measures that have gaps in the snapshot."""
+        return medians_for_gaps(self.distinct)
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -69,7 +69,9 @@ class Platform:
     @cached_property
     def scored_updates(self) -> DataFrame:
         """The change feed, scored with the snapshot's medians."""
-        return score_with(self["user_updates"], self.medians)
+        known = {name: median for name, median in self.medians.items() if median is not None}
+        others = exact_medians(self.distinct, [name for name in self.medians if name not in known])
+        return score_with(self["user_updates"], {**others, **known})
 
     def replayed(self, feed: str, without: tuple[str, ...] = ()) -> DataFrame:
         """A feed as a stream in order of arrival, leaving out columns that the job does not read."""

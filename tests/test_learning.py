@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from botsieve import STANDARD_RULES
@@ -16,6 +17,7 @@ from botsieve.learning.weights import apply_signal_weights, fit_signal_weights
 from botsieve.plans import models
 from botsieve.queries.inputs import Platform
 from botsieve.sources.schemas import MEASURES
+from botsieve.sources.scratch import materialize
 from tests.support import bot, human, records, scored, table, tuples
 
 
@@ -142,6 +144,19 @@ def test_clusters_are_stable_and_about_as_tight_as_the_best_of_ten_runs(spark, s
         assert cluster["high_risk_count"] == (members.risk_score >= 55).sum()
 
 
+def test_clusters_of_a_large_table_are_as_tight_as_its_planted_groups(spark):
+    random = np.random.default_rng(0)
+    planted = np.repeat(np.arange(8), [60_000, 40_000, 30_000, 10_000, 8_000, 1_500, 400, 100])
+    centres = random.normal(0, 6, (8, len(MEASURES)))
+    points = pd.DataFrame(random.normal(centres[planted]), columns=MEASURES)
+    accounts = points.assign(user_id=[f"{number:06}" for number in points.index], risk_score=0.0)
+    found = frame(cluster_accounts(materialize(spark.createDataFrame(pa.table(accounts))))[0])
+
+    means = points.groupby(found.cluster_no.to_numpy()).mean().to_numpy()
+    assert (squared_distances(points.to_numpy(), means).argmin(axis=1) == found.cluster_no).mean() >= 0.99
+    assert (found.distance**2).sum() <= 1.03 * ((points - centres[planted]) ** 2).to_numpy().sum()
+
+
 def test_fewer_kinds_of_behaviour_than_clusters(spark, tmp_path):
     accounts = scored(spark, [*map(bot, "abc"), *map(human, "de")])
     found = frame(models.run_clustering(accounts, str(tmp_path)))

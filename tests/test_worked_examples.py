@@ -115,6 +115,11 @@ def test_tier_migration_breaks_a_tie_in_time_by_the_update_id(ask):
     ]
 
 
+def test_a_gap_in_an_update_takes_the_median_of_a_measure_that_is_complete_in_the_snapshot(ask):
+    updates = [update(1, 1, human("new", reports=None, logins_per_day=None))]
+    assert ask("tier_migration", raw_users=[bot("a")], user_updates=updates)[1] == ("New", "Medium", 1, 1, None)
+
+
 def test_weekly_risk_trend_starts_a_week_at_monday_midnight(ask):
     snapshot = [human("a"), human("b"), human("b", **REPORTS, **LOGINS)]
     weeks = ask("weekly_risk_trend", raw_users=snapshot, user_updates=[update(1, 6.999, bot("a")), update(2, 7, "b")])
