@@ -47,12 +47,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def backdate(spark: SparkSession, folder: str, hours: int) -> int:
-    """Make the Parquet files in a folder look so many hours old, and return their number."""
+def backdate(spark: SparkSession, folder: str, seconds: int) -> int:
+    """Make the Parquet files in a folder look so many seconds old, and return their number."""
     names = [name for name in names_in(spark, folder) if name.endswith(".parquet")]
     for name in names:
         system, location = hadoop_location(spark, child(folder, name))
-        system.setTimes(location, int(1000 * (time.time() - 3600 * hours)), -1)
+        system.setTimes(location, int(1000 * (time.time() - seconds)), -1)
     return len(names)
 
 

@@ -30,6 +30,7 @@ def replay(feed: DataFrame, batches: int = 3) -> DataFrame:
     landing = scratch_path(spark, "feed")
     with_columns(feed, batch_no=" + ".join(["0", *passed])).write.partitionBy("batch_no").parquet(landing)
     # A stream takes files in the order of their modification times.
-    landed = sum(files.backdate(spark, files.child(landing, f"batch_no={n}"), batches - n) for n in range(batches))
+    ages = {files.child(landing, f"batch_no={n}"): 10 * (batches - n) for n in range(batches)}
+    landed = sum(files.backdate(spark, folder, seconds) for folder, seconds in ages.items())
     pattern = files.child(landing, "batch_no=*", "*.parquet")
     return follow_folder(spark, pattern, dict(feed.dtypes), math.ceil(landed / batches))
