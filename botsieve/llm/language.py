@@ -8,19 +8,19 @@ and needs no shuffle.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botsieve.functions.expressions import small_table, with_columns
+from botsieve.functions.expressions import small_table
 from botsieve.llm.arrays import LETTERS, Words, bounded_slices
 from botsieve.llm.tasks import BLOCK_BYTES, utf8, with_computed
+from botsieve.sources.scratch import materialize
 
 UNDETERMINED = "und"
 MIN_CONFIDENCE = 0.55
@@ -34,6 +34,7 @@ _STEPS_PER_LANGUAGE = 1500
 _LEARNING_RATE = 0.1
 _PASSAGE_BYTES = (12, 600)
 _HELD_BACK_ONE_IN = 5
+_SPARE_DRAWS = 30
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 
 
@@ -120,24 +121,8 @@ def _draw_sample(labelled: DataFrame, docs_per_language: int, max_bytes: int) ->
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER)).selectExpr(
         "string(lang) AS lang", "xxhash64(text, lang) AS draw", "binary(text) AS text"
     )
-    sizes = usable.selectExpr("lang", "draw", "octet_length(text) AS size").distinct()
-    ranked = with_columns(sizes, place="row_number() OVER (PARTITION BY lang ORDER BY draw)")
-    offers = (
-        ranked.where(f"place <= {docs_per_language}")
-        .groupBy("lang")
-        .agg(F.expr("sort_array(collect_list(struct(draw, size)))"))
-        .orderBy("lang")
-        .take(MAX_LANGUAGES + 1)
-    )
-    if len(offers) > MAX_LANGUAGES:
-        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
-    draws = []
-    for _, offered in offers:
-        share = max_bytes // len(offers)
-        fitting = [doc for doc in offered if doc["size"] <= share]
-        filled = accumulate(doc["size"] for doc in fitting)
-        draws += [(doc["draw"],) for doc, total in zip(fitting, filled, strict=True) if total <= share]
-
+    sizes = materialize(usable.selectExpr("lang", "draw", "octet_length(text) AS size").distinct())
+    draws = zip(_least_draws(sizes, docs_per_language, max_bytes))
     chosen = usable.join(F.broadcast(small_table(labelled.sparkSession, draws, "draw long")), "draw", "left_semi")
     sample = defaultdict(list)
     for row in sorted(chosen.distinct().collect(), key=lambda row: row["draw"]):
@@ -145,6 +130,26 @@ def _draw_sample(labelled: DataFrame, docs_per_language: int, max_bytes: int) ->
     return sample
 
 
+def _least_draws(sizes: DataFrame, docs_per_language: int, max_bytes: int) -> Iterator[int]:
+    """Each language's least draws, for as long as its bounds allow."""
+    counts = sizes.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    if len(counts) > MAX_LANGUAGES:
+        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
+    # Draws are uniform, so a language's count tells below which value its least ones lie. That spares ranking all
+    # its documents in one task.
+    shortlist = (
+        sizes.join(F.broadcast(small_table(sizes.sparkSession, counts, "lang string, count long")), "lang")
+        .where(f"(draw / pow(2, 64) + 0.5) * count <= {2 * docs_per_language + _SPARE_DRAWS}")
+        .collect()
+    )
+    taken, filled = Counter(), Counter()
+    for lang, draw, size, _ in sorted(shortlist):
+        if taken[lang] < docs_per_language and filled[lang] + size <= max_bytes // len(counts):
+            taken[lang] += 1
+            filled[lang] += size
+            yield draw
+
+
 def _subwords(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of the words' character n-grams, word edges included, and where each word's begin.
 
