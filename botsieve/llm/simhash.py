@@ -9,7 +9,7 @@ from a bounded sample, which decides only how even the shards are and never whic
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby, pairwise, repeat
 from operator import itemgetter
@@ -41,7 +41,7 @@ _MIN_SHARD_POINTS, _MAX_SHARD_POINTS = 500, 1_000_000
 _SAMPLED_PER_SHARD = 48
 _MAX_SAMPLED = 2_000_000
 _LEAF_POINTS = 128
-_QUERIES_AT_ONCE = 4096
+_QUERIES_AT_ONCE = 30_000
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -132,7 +132,7 @@ def _search(distinct: DataFrame, max_distance: int, thin_out: Callable[[np.ndarr
     shards = placed.repartition(shuffle_partitions(spark), "shard").sortWithinPartitions("shard", "visits")
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        return (thin_out(pairs).view(np.int64) for pairs in _pairs_in_shards(max_distance, batches) if pairs.size)
+        return (thin_out(pairs).view(np.int64) for pairs in _pairs_in_shards(max_distance, batches))
 
     return map_batches(shards, links, "src long, dst long")
 
@@ -170,12 +170,21 @@ def _pairs_in_shards(max_distance: int, batches: Iterator[pa.RecordBatch]) -> It
             tree, tree_shard = VantageTree(arrivals[0], _LEAF_POINTS), shard
         if shard != tree_shard:
             continue
-        for points in arrivals:
-            for start in range(0, len(points), _QUERIES_AT_ONCE):
-                pairs = tree.neighbours(points[start : start + _QUERIES_AT_ONCE], max_distance)
+        for queries in _evenly(arrivals, _QUERIES_AT_ONCE):
+            for pairs in tree.neighbours(queries, max_distance):
                 yield pairs if visits else pairs.compress(pairs[0] < pairs[1], axis=1)
 
 
+def _evenly(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """The same values in arrays of the given size, and one shorter one."""
+    waiting = np.empty(0, np.uint64)
+    for part in parts:
+        waiting = np.concatenate([waiting, part])
+        *full, waiting = np.split(waiting, range(size, len(waiting), size))
+        yield from full
+    yield waiting
+
+
 def _runs_of_points(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], np.ndarray]]:
     for batch in batches:
         shards, visits, points = (column.to_numpy(zero_copy_only=False) for column in batch.columns)

@@ -8,6 +8,7 @@ from typing import NamedTuple
 import numpy as np
 
 _VANTAGE_TRIALS = 5
+_PAIRS_AT_ONCE = 500_000
 
 
 class _Split(NamedTuple):
@@ -44,14 +45,19 @@ class VantageTree:
             pending.append((node.outside, members[distances > node.radius - max_distance]))
             pending.append((node.inside, members[distances <= node.radius + max_distance]))
 
-    def neighbours(self, queries: np.ndarray, max_distance: int) -> np.ndarray:
-        """Two rows: each query, and a point within ``max_distance`` of it, for all such pairs."""
-        pairs = [np.empty((2, 0), np.uint64)]
+    def neighbours(self, queries: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+        """Two rows: each query, and a point within ``max_distance`` of it, for all such pairs in bounded lots."""
+        pairs, count = [], 0
         for leaf, members in self.reach(queries, max_distance):
             asked, points = queries[members], self._leaves[leaf]
-            rows, columns = np.nonzero(np.bitwise_count(asked[:, None] ^ points) <= max_distance)
-            pairs.append(np.stack([asked[rows], points[columns]]))
-        return np.concatenate(pairs, axis=1)
+            near = np.flatnonzero(np.bitwise_count(asked[:, None] ^ points) <= max_distance)
+            if len(near):
+                pairs.append(np.stack([asked[near // len(points)], points[near % len(points)]]))
+            if (count := count + len(near)) >= _PAIRS_AT_ONCE:
+                yield np.concatenate(pairs, axis=1)
+                pairs, count = [], 0
+        if pairs:
+            yield np.concatenate(pairs, axis=1)
 
     def _grow(self, points: np.ndarray, leaf_size: int) -> _Split | int:
         if len(points) <= leaf_size:

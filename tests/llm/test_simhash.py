@@ -55,7 +55,7 @@ def test_the_tree_finds_all_neighbours_and_prunes_most_leaves():
     points = clustered_points(4000)
     tree = VantageTree(points, leaf_size=8)
     expected = points[np.argwhere(by_comparing_all(points, 2))]
-    assert sorted(tree.neighbours(points, 2).T.tolist()) == expected.tolist()
+    assert sorted(np.hstack(list(tree.neighbours(points, 2))).T.tolist()) == expected.tolist()
     visits = [len(queries) for _, queries in tree.reach(points, 2)]
     assert np.mean(visits) < 0.1 * len(points)
 
