@@ -1,10 +1,9 @@
 """Removing text that already occurs earlier in the corpus, exactly, with a suffix sort spread over the cluster.
 
-A *window* is any ``min_bytes`` consecutive bytes of a document. Its *anchor* is its substring of a shorter,
-fixed length with the least hash, so equal windows have the same anchor in the same place. Neighbouring windows
-mostly share theirs, and together form a *piece*.
+Documents are cut into overlapping pieces around anchors, as :mod:`botsieve.llm.pieces` describes.
 
-1. Anchors are counted. A piece whose anchor occurs once holds no repeat, and its bytes go nowhere.
+1. Anchors are counted. A piece whose anchor occurs once holds no repeat, and its bytes go nowhere. Nor do
+   those of a periodic run such as a line of dashes, where every period is a piece that echoes the one before.
 2. The other pieces are shuffled by anchor. In each bucket, the suffixes that start at the anchor are sorted,
    and so are the reversed prefixes that end there. Two windows are equal if they agree far enough in both.
 3. A frequent anchor is dealt out to lanes of about ``bucket_rows`` pieces. A window that repeats within its
@@ -17,18 +16,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain, repeat
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.functions.expressions import named, with_columns
 from botsieve.functions.skew import Grouping
-from botsieve.llm.arrays import binary_array, changes, flat_bytes, offsets_of, part_at, ranges, runs
-from botsieve.llm.hashed_suffixes import PrefixHashes, sort_suffixes
+from botsieve.llm.arrays import changes, part_at, ranges, runs
+from botsieve.llm.hashed_suffixes import HASH_BASE, sort_suffixes
+from botsieve.llm.pieces import Texts
 from botsieve.llm.tasks import map_batches, utf8, with_computed, with_fields
 from botsieve.session import session_settings
 from botsieve.sources.scratch import ScratchTable, materialize, read_together
@@ -38,11 +36,10 @@ BUCKET_ROWS = 2048
 
 # The hash of the text tells apart rows that share an id.
 _DOCUMENT = ["doc_id", "version"]
-# A row without anchor, lead and bytes is a range that has been found to repeat.
-_PIECES = "doc_id long, version int, start int, stop int, anchor long, lead int, bytes binary"
+# A row without an anchor is a range that has been found to repeat.
+_PLACES = "doc_id long, version int, start int, stop int, anchor long"
+_PIECES = f"{_PLACES}, lead int, bytes binary"
 _RESULT = "n_bytes long, removed array<struct<start: long, stop: long>>, kept binary"
-_STRETCH_BYTES = 60_000
-_POSITION_BITS = np.uint64((1 << 24) - 1)
 # Each step's result is a stored table, so its shuffle files can go as soon as it is written.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -87,30 +84,32 @@ def _with_repeats(docs: DataFrame, window: int, bucket_rows: int) -> DataFrame:
 def _repeated_ranges(texts: DataFrame, window: int, bucket_rows: int) -> DataFrame:
     """Byte ranges, possibly overlapping, that cover exactly the windows which also start earlier."""
     first_anchor = max(1, window // 3)
-    listed = map_batches(texts, partial(_list_anchors, window, first_anchor), "doc_id long, version int, anchor long")
-    anchors = ScratchTable(listed, size="count(*)")
-    shared = _with_lanes(anchors.rows, anchors.figures["size"], bucket_rows)
+    listed = ScratchTable(map_batches(texts, partial(_list_anchors, window, first_anchor), _PLACES), size="count(*)")
+    anchors = listed.rows.where("anchor IS NOT NULL").select(*_DOCUMENT, "anchor")
+    shared = _with_lanes(anchors, listed.figures["size"], bucket_rows)
     wanted = materialize(shared.groupBy(*_DOCUMENT).agg(*named(wanted="collect_set(struct(anchor, lanes))")))
-    anchors.discard()
+    levels = [ScratchTable(listed.rows.where("anchor IS NULL"))]
+    listed.discard()
     pieces = map_batches(
         texts.dropDuplicates(_DOCUMENT).join(wanted, _DOCUMENT),
         partial(_wanted_pieces, window, first_anchor),
         f"{_PIECES}, lanes long",
     )
 
-    levels = []
     for next_anchor in chain([window * 4 // 5], repeat(window)):
         buckets = (
             with_columns(pieces, lane=f"pmod(xxhash64({len(levels)}, doc_id, version, start), lanes)")
             .repartition("anchor", "lane")
             .sortWithinPartitions("anchor", "lane", *_DOCUMENT, "start")
         )
-        judged = ScratchTable(map_batches(buckets, partial(_judge, window, next_anchor), _PIECES), open="count(lead)")
+        # Each level hashes in another way, so that anchors which only collide do not stay together.
+        judge = partial(_judge, window, next_anchor, pow(HASH_BASE, len(levels), 1 << 64))
+        judged = ScratchTable(map_batches(buckets, judge, _PIECES), open="count(anchor)")
         levels.append(judged)
         if not judged.figures["open"]:
             break
-        pieces = _with_lanes(judged.rows.where("lead IS NOT NULL"), judged.figures["open"], bucket_rows)
-    return read_together(levels).where("lead IS NULL")
+        pieces = _with_lanes(judged.rows.where("anchor IS NOT NULL"), judged.figures["open"], bucket_rows)
+    return read_together(levels).where("anchor IS NULL")
 
 
 def _with_lanes(rows: DataFrame, size: int, bucket_rows: int) -> DataFrame:
@@ -120,100 +119,33 @@ def _with_lanes(rows: DataFrame, size: int, bucket_rows: int) -> DataFrame:
     return Grouping.of(rows, "anchor", at_most=size).join(rows, lanes)
 
 
-class _Cuts(NamedTuple):
-    """Pieces ``data[start:stop]`` with the hash of their anchor, which stands ``lead`` bytes into them."""
-
-    starts: np.ndarray
-    stops: np.ndarray
-    anchors: np.ndarray
-    leads: np.ndarray
-
-    def only(self, chosen: np.ndarray) -> _Cuts:
-        return _Cuts(*(values[chosen] for values in self))
-
-
-def _cut(data: np.ndarray, offsets: np.ndarray, window: int, anchor_bytes: int) -> Iterator[_Cuts]:
-    """Put every window of the texts into exactly one piece, working through them in short stretches."""
-    for begin in range(0, len(data) - window + 1, _STRETCH_BYTES):
-        hashes = PrefixHashes(data[begin : begin + _STRETCH_BYTES + window - 1]).of_all_substrings(anchor_bytes)
-        keys = hashes & ~_POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
-        least = _sliding_minimum(keys, window - anchor_bytes + 1)
-
-        opens_piece = changes(least)
-        borders = offsets[slice(*offsets.searchsorted([begin, begin + len(least) + window]))] - begin
-        borders = np.concatenate([borders, borders - window + 1])
-        opens_piece[borders[(borders >= 0) & (borders < len(least))]] = True
-        starts = np.flatnonzero(opens_piece)
-        stops = np.append(starts[1:], len(least)) + window - 1
-        places = (least[starts] & _POSITION_BITS).astype(np.int64)
-        cuts = _Cuts(begin + starts, begin + stops, hashes[places].view(np.int64), places - starts)
-        yield cuts.only(cuts.stops <= offsets[part_at(offsets, cuts.starts) + 1])
-
-
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
-
-
-class _Texts(NamedTuple):
-    """Parts of documents laid end to end. Part ``i`` begins at byte ``origins[i]`` of its document."""
-
-    data: np.ndarray
-    offsets: np.ndarray
-    doc_ids: np.ndarray
-    versions: np.ndarray
-    origins: np.ndarray
-
-    @classmethod
-    def of(cls, batch: pa.RecordBatch) -> _Texts:
-        origins = batch["start"].to_numpy() if "start" in batch.schema.names else np.zeros(len(batch), np.int64)
-        return cls(*flat_bytes(batch["bytes"]), batch["doc_id"].to_numpy(), batch["version"].to_numpy(), origins)
-
-    def locate(self, starts: np.ndarray, stops: np.ndarray) -> list[np.ndarray]:
-        """Id, version, start and stop of ranges of the data, in terms of their documents."""
-        parts = part_at(self.offsets, starts)
-        shift = self.origins[parts] - self.offsets[parts]
-        return [self.doc_ids[parts], self.versions[parts], starts + shift, stops + shift]
-
-    def excerpts(self, starts: np.ndarray, stops: np.ndarray) -> _Texts:
-        """Short ranges of the data, in ascending order, as parts of their own."""
-        lengths = stops - starts
-        width = int(lengths.max())
-        padded = np.concatenate([self.data[starts[0] : stops[-1]], np.zeros(width, np.uint8)])
-        data = sliding_window_view(padded, width)[starts - starts[0]][np.arange(width) < lengths[:, None]]
-        return _Texts(data, offsets_of(lengths), *self.locate(starts, stops)[:3])
-
-    def pieces(self, cuts: _Cuts) -> list:
-        """The cuts as rows."""
-        content = self.excerpts(cuts.starts, cuts.stops)
-        place = self.locate(cuts.starts, cuts.stops)
-        return [*place, cuts.anchors, cuts.leads, binary_array(content.data, content.offsets)]
-
-
 def _list_anchors(window: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    for texts in map(_Texts.of, batches):
-        for cuts in _cut(texts.data, texts.offsets, window, anchor_bytes):
-            yield [*texts.locate(cuts.starts, cuts.stops)[:2], cuts.anchors]
+    for texts in map(Texts.of, batches):
+        for cuts in texts.cut(window, anchor_bytes):
+            is_echo = texts.echoes(cuts)
+            echoes, others = cuts.only(is_echo), cuts.only(~is_echo)
+            yield [*texts.locate(others.starts, others.stops)[:2], *[pa.nulls(len(others.starts))] * 2, others.anchors]
+            if is_echo.any():
+                gaps = echoes.starts[1:] != echoes.stops[:-1] - window + 1
+                starts, stops = echoes.starts[np.append(True, gaps)], echoes.stops[np.append(gaps, True)]
+                yield [*texts.locate(starts, stops), pa.nulls(len(starts))]
 
 
 def _wanted_pieces(window: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for batch in batches:
-        texts, wanted = _Texts.of(batch), batch["wanted"].flatten()
+        texts, wanted = Texts.of(batch), batch["wanted"].flatten()
         anchors, first = np.unique(wanted.field("anchor").to_numpy(), return_index=True)
         lanes = wanted.field("lanes").to_numpy()[first]
-        for cuts in _cut(texts.data, texts.offsets, window, anchor_bytes):
+        for cuts in texts.cut(window, anchor_bytes):
             places = part_at(anchors, cuts.anchors)
-            if (is_wanted := anchors[places] == cuts.anchors).any():
+            if (is_wanted := (anchors[places] == cuts.anchors) & ~texts.echoes(cuts)).any():
                 yield [*texts.pieces(cuts.only(is_wanted)), lanes[places[is_wanted]]]
 
 
-def _judge(window: int, next_anchor: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _judge(window: int, next_anchor: int, base: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     """The repeated ranges in sorted buckets, and new pieces for the windows that other lanes may still hold."""
     for batch in _whole_buckets(batches):
-        texts = _Texts.of(batch)
+        texts = Texts.of(batch)
         repeated = _repeated_windows(texts, batch["lead"].to_numpy().astype(np.int64), _opens_bucket(batch), window)
         starts, stops = runs(repeated)
         yield [*texts.locate(starts, stops + window - 1), *[pa.nulls(len(starts))] * 3]
@@ -224,9 +156,7 @@ def _judge(window: int, next_anchor: int, batches: Iterator[pa.RecordBatch]) ->
         starts, stops = runs(undecided & ~repeated)
         if len(starts):
             rest = texts.excerpts(starts, stops + window - 1)
-            for cuts in _cut(rest.data, rest.offsets, window, next_anchor):
-                if len(cuts.starts):
-                    yield rest.pieces(cuts)
+            yield from map(rest.pieces, rest.cut(window, next_anchor, base))
 
 
 def _opens_bucket(batch: pa.RecordBatch) -> np.ndarray:
@@ -245,7 +175,7 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield from unfinished
 
 
-def _repeated_windows(pieces: _Texts, leads: np.ndarray, opens_bucket: np.ndarray, window: int) -> np.ndarray:
+def _repeated_windows(pieces: Texts, leads: np.ndarray, opens_bucket: np.ndarray, window: int) -> np.ndarray:
     """For each byte, whether a window starts there that an earlier piece of the bucket holds too."""
     data, anchors = pieces.data, pieces.offsets[:-1] + leads
     tails = pieces.offsets[1:] - anchors

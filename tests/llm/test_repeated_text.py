@@ -4,11 +4,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from botsieve.functions.expressions import small_table
+from botsieve.llm import pieces
 from botsieve.llm.hashed_suffixes import HASH_BASE, sort_suffixes
 from botsieve.llm.queries import repeated_bytes
 from botsieve.llm.repeated_text import mark_repeats, remove_repeats
@@ -77,6 +79,27 @@ def test_marks_match_brute_force_however_buckets_are_split(spark, hot_keys, wind
     assert found == by_remembering_every_window(texts, window)
 
 
+@pytest.mark.parametrize("window", [100, 9])
+def test_periodic_runs_match_brute_force(spark, window):
+    draw = random.Random(window)
+    units = ["-", "ab", "the ", "é=", "abcdefghijk", "x" * 40 + "y"]
+    texts = ["".join(draw.choice(units) * draw.randrange(window) for _ in range(4)) for _ in range(80)]
+    texts += ["=" * 130_000, "=" * window, "=" * (window - 1)]
+    assert marks(spark, texts, min_bytes=window) == by_remembering_every_window(texts, window)
+
+
+@given(st.lists(st.text("ab", max_size=90).map(str.encode), min_size=1, max_size=4))
+def test_a_document_has_the_same_pieces_and_echoes_wherever_it_stands_in_a_batch(contents):
+    def pieces_of(ids: list[int]) -> list[tuple]:
+        texts = pieces.Texts.of(pa.record_batch({"doc_id": ids, "version": ids, "bytes": [contents[n] for n in ids]}))
+        columns = ([*texts.locate(cuts.starts, cuts.stops), texts.echoes(cuts)] for cuts in texts.cut(6, 2))
+        return [row for own in columns for row in zip(*own, strict=True)]
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(pieces, "_STRETCH_BYTES", 25)
+        assert pieces_of(list(range(len(contents)))) == [row for n in range(len(contents)) for row in pieces_of([n])]
+
+
 def test_null_ids_and_repeated_ids(spark):
     draw = random.Random(3)
     first, second = prose(draw, 40), prose(draw, 40)
