@@ -89,9 +89,11 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each of the :func:`near_duplicate_groups`, one with the least id, with all its columns."""
-    leaders = _groups(docs, shingle_words, max_distance).where("member = leader").select("member").distinct()
-    rows = docs.select(*named(member=_MEMBER), F.struct("*").alias("row")).dropDuplicates(["member"])
-    return rows.join(leaders, "member", "left_semi").select("row.*")
+    # A plain key lets the join reuse the shuffle that drops repeated rows. A struct would first be cast.
+    key = named(key=f"string({_MEMBER})")
+    rows = docs.select(*key, F.struct("*").alias("row")).dropDuplicates(["key"])
+    leaders = _groups(docs, shingle_words, max_distance).where("member = leader")
+    return rows.join(leaders.select(*named(key="string(member)")).distinct(), "key").select("row.*")
 
 
 def _overlapping_words(text: bytes, shingle_words: int) -> Iterator[list[bytes]]:
