@@ -26,8 +26,7 @@ from botsieve.llm.tasks import utf8, with_computed
 
 MAX_FILE_BYTES = 64 << 20
 
-_BLOCK_BYTES = 4 << 20
-_REMEMBERED_BYTES = 32 << 20
+_REMEMBERED_BYTES = 24 << 20
 _MERGED_BYTES_AT_ONCE = 1 << 17
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -40,9 +39,7 @@ _BYTE_OF = {chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte):
 def encode(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
     """Append or replace ``token_ids``, the whole ``text`` without added special tokens. Null gives no tokens."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    return with_computed(
-        docs, lambda texts: [shared.value.encode(texts)], "token_ids array<int>", utf8("text"), block_bytes=_BLOCK_BYTES
-    )
+    return with_computed(docs, lambda texts: [shared.value.encode(texts)], "token_ids array<int>", utf8("text"))
 
 
 def decode(encoded: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
@@ -60,7 +57,7 @@ def round_trip(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
         ids = shared.value.encode(texts)
         return [ids, shared.value.decode(ids)]
 
-    return with_computed(docs, compute, "token_ids array<int>, decoded string", utf8("text"), block_bytes=_BLOCK_BYTES)
+    return with_computed(docs, compute, "token_ids array<int>, decoded string", utf8("text"))
 
 
 class BytePairTokenizer:

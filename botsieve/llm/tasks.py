@@ -49,6 +49,7 @@ def with_computed(
         for batch in batches:
             for block in bounded_slices(batch.field(0), block_bytes):
                 yield _record_batch(compute(*batch[block].flatten()), layout).to_struct_array()
+        pa.default_memory_pool().release_unused()
 
     arguments = F.struct(*(column.alias(f"input_{number}") for number, column in enumerate(inputs)))
     return with_fields(rows, F.arrow_udf(run, schema)(arguments))
@@ -75,6 +76,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in transform(batches):
             yield _record_batch(columns, layout)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -98,8 +100,7 @@ def query_blocks(queries: DataFrame, max_size: int) -> Iterator[list[Row]]:
 def _prepare(spark: SparkSession) -> None:
     """Ship the library, and keep Arrow batches small unless the session has chosen their size itself.
 
-    Every task sends its batches through a buffer outside the JVM's heap that only garbage collection frees. At
-    Spark's default size the buffers of finished tasks can add up to as much again as the heap.
+    A batch is held at once by the JVM, by its send buffer and by the worker, and none of that counts as heap.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
