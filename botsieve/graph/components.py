@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from botsieve.functions.expressions import named
 from botsieve.functions.skew import Grouping
 from botsieve.graph.edges import both_ways
-from botsieve.sources.scratch import ScratchTable, materialize
+from botsieve.sources.scratch import ScratchTable, in_few_files, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,18 +18,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     expectation, so even a long chain is gone in logarithmically many, ever smaller steps.
     """
     merges: list[tuple[DataFrame, Grouping]] = []
-    remaining = _distinct_links(links)
-    while remaining.figures["size"]:
+    remaining = ScratchTable(_distinct_links(links), size="count(*)")
+    while size := remaining.figures["size"]:
         edges = both_ways(remaining.rows)
-        hubs = Grouping.of(edges, "src", at_most=remaining.figures["size"])
+        hubs = Grouping.of(edges, "src", at_most=size)
         own, other = (f"struct(xxhash64({len(merges)}, {end}) AS draw, {end} AS vertex)" for end in ("src", "dst"))
-        merge = materialize(edges.groupBy("src").agg(*named(target=f"min(least({own}, {other})).vertex")))
+        targets = edges.groupBy("src").agg(*named(target=f"min(least({own}, {other})).vertex"))
+        merge = materialize(in_few_files(targets, 2 * size))
         merges.append((merge, hubs))
 
         contracted = remaining.rows
         for _ in ("src", "dst"):
             contracted = hubs.join(contracted, merge).selectExpr("dst AS src", "target AS dst")
-        finished, remaining = remaining, _distinct_links(contracted)
+        finished, remaining = remaining, ScratchTable(in_few_files(_distinct_links(contracted), size), size="count(*)")
         finished.discard()
 
     labels = remaining.rows.selectExpr("src", "dst AS component")
@@ -40,6 +41,5 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels.withColumnRenamed("src", "vertex")
 
 
-def _distinct_links(links: DataFrame) -> ScratchTable:
-    ordered = links.where("src <> dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-    return ScratchTable(ordered.distinct(), size="count(*)")
+def _distinct_links(links: DataFrame) -> DataFrame:
+    return links.where("src <> dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()

@@ -6,6 +6,7 @@ sizes. Each application makes one folder of its own there, which is removed when
 
 from __future__ import annotations
 
+import math
 import tempfile
 import threading
 import uuid
@@ -17,8 +18,12 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 from botsieve.functions.expressions import named
+from botsieve.functions.skew import shuffle_partitions
 from botsieve.sources.files import child, hadoop_location
 
+_ROWS_PER_FILE = 500_000
+_MOST_FILES_PER_NEEDED = 16
+
 _own_folders: WeakKeyDictionary = WeakKeyDictionary()
 _own_folders_lock = threading.Lock()
 _tables_in_scope: ContextVar[list[ScratchTable]] = ContextVar("tables_in_scope")
@@ -56,6 +61,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return ScratchTable(rows).rows
 
 
+def in_few_files(rows: DataFrame, expected: int) -> DataFrame:
+    """Gather about ``expected`` rows for storing, if the session's shuffles would leave them in many tiny files.
+
+    The rows are still computed by all tasks, and a table that fills its files is not shuffled again.
+    """
+    needed = max(2, math.ceil(expected / _ROWS_PER_FILE))
+    return rows.repartition(needed) if shuffle_partitions(rows.sparkSession) > _MOST_FILES_PER_NEEDED * needed else rows
+
+
 def read_together(tables: Sequence[ScratchTable]) -> DataFrame:
     """The rows of several tables with one schema, as a single scan."""
     first = tables[0].rows
