@@ -124,6 +124,13 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
     assert not Path(urlparse(passing.path).path).exists()
 
 
+def test_only_a_table_that_would_be_scattered_is_gathered_into_few_files(spark):
+    rows = spark.range(1_000, numPartitions=40)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        assert len(scratch.materialize(scratch.in_few_files(rows, 1_000)).inputFiles()) == 2
+        assert scratch.in_few_files(rows, 10**9) is rows
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
