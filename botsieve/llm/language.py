@@ -121,7 +121,7 @@ def _draw_sample(labelled: DataFrame, docs_per_language: int, max_bytes: int) ->
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER)).selectExpr(
         "string(lang) AS lang", "xxhash64(text, lang) AS draw", "binary(text) AS text"
     )
-    sizes = materialize(usable.selectExpr("lang", "draw", "octet_length(text) AS size").distinct())
+    sizes = materialize(usable.selectExpr("lang", "draw", "octet_length(text) AS size")).distinct()
     draws = zip(_least_draws(sizes, docs_per_language, max_bytes))
     chosen = usable.join(F.broadcast(small_table(labelled.sparkSession, draws, "draw long")), "draw", "left_semi")
     sample = defaultdict(list)

@@ -29,7 +29,7 @@ from botsieve.llm.hashed_suffixes import HASH_BASE, sort_suffixes
 from botsieve.llm.pieces import Texts
 from botsieve.llm.tasks import map_batches, utf8, with_computed, with_fields
 from botsieve.session import session_settings
-from botsieve.sources.scratch import ScratchTable, materialize, read_together
+from botsieve.sources.scratch import ScratchTable, in_few_files, materialize, read_together
 
 MIN_BYTES = 100
 BUCKET_ROWS = 2048
@@ -86,8 +86,9 @@ def _repeated_ranges(texts: DataFrame, window: int, bucket_rows: int) -> DataFra
     first_anchor = max(1, window // 3)
     listed = ScratchTable(map_batches(texts, partial(_list_anchors, window, first_anchor), _PLACES), size="count(*)")
     anchors = listed.rows.where("anchor IS NOT NULL").select(*_DOCUMENT, "anchor")
-    shared = _with_lanes(anchors, listed.figures["size"], bucket_rows)
-    wanted = materialize(shared.groupBy(*_DOCUMENT).agg(*named(wanted="collect_set(struct(anchor, lanes))")))
+    size = listed.figures["size"]
+    shared = _with_lanes(anchors, size, bucket_rows).groupBy(*_DOCUMENT)
+    wanted = materialize(in_few_files(shared.agg(*named(wanted="collect_set(struct(anchor, lanes))")), size))
     levels = [ScratchTable(listed.rows.where("anchor IS NULL"))]
     listed.discard()
     pieces = map_batches(
@@ -104,18 +105,18 @@ def _repeated_ranges(texts: DataFrame, window: int, bucket_rows: int) -> DataFra
         )
         # Each level hashes in another way, so that anchors which only collide do not stay together.
         judge = partial(_judge, window, next_anchor, pow(HASH_BASE, len(levels), 1 << 64))
-        judged = ScratchTable(map_batches(buckets, judge, _PIECES), open="count(anchor)")
+        judged = ScratchTable(in_few_files(map_batches(buckets, judge, _PIECES), size), open="count(anchor)")
         levels.append(judged)
-        if not judged.figures["open"]:
+        if not (size := judged.figures["open"]):
             break
-        pieces = _with_lanes(judged.rows.where("anchor IS NOT NULL"), judged.figures["open"], bucket_rows)
+        pieces = _with_lanes(judged.rows.where("anchor IS NOT NULL"), size, bucket_rows)
     return read_together(levels).where("anchor IS NULL")
 
 
 def _with_lanes(rows: DataFrame, size: int, bucket_rows: int) -> DataFrame:
     """The rows whose anchor occurs more than once, with the number of ``lanes`` that it needs."""
     counts = rows.groupBy("anchor").count().where("count > 1")
-    lanes = materialize(counts.selectExpr("anchor", f"ceil(count / {bucket_rows}) AS lanes"))
+    lanes = materialize(in_few_files(counts.selectExpr("anchor", f"ceil(count / {bucket_rows}) AS lanes"), size))
     return Grouping.of(rows, "anchor", at_most=size).join(rows, lanes)
 
 

@@ -21,13 +21,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botsieve.functions.expressions import named
+from botsieve.functions.expressions import named, with_columns
 from botsieve.functions.skew import Grouping, shuffle_partitions
 from botsieve.graph.components import connected_components
 from botsieve.llm.arrays import changes
 from botsieve.llm.tasks import map_batches, utf8, with_computed
 from botsieve.llm.vantage_tree import VantageTree
-from botsieve.sources.scratch import materialize
+from botsieve.sources.scratch import in_few_files, materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -114,16 +114,14 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
     """Every row's id, fingerprint and place as a ``member``, with the first member of its group as ``leader``."""
     identified = docs.select("doc_id", "text", *named(member=_MEMBER))
     members = materialize(with_fingerprints(identified, shingle_words).drop("text"))
-    firsts = materialize(members.groupBy("fingerprint").agg(*named(first="min(member)")))
+    count = members.count()
+    firsts = materialize(in_few_files(members.groupBy("fingerprint").agg(*named(first="min(member)")), count))
     components = connected_components(_search(firsts, max_distance, _spanning_links))
-    labelled = materialize(
-        firsts.join(components.withColumnRenamed("vertex", "fingerprint"), "fingerprint", "left").select(
-            "fingerprint", "first", *named(component="coalesce(component, fingerprint)")
-        )
-    )
+    placed = firsts.join(components.withColumnRenamed("vertex", "fingerprint"), "fingerprint", "left")
+    labelled = materialize(in_few_files(with_columns(placed, component="coalesce(component, fingerprint)"), count))
     leaders = labelled.groupBy("component").agg(*named(leader="min(first)"))
-    led = Grouping.of(labelled, "component").join(labelled.drop("first"), leaders).drop("component")
-    return Grouping.of(members, "fingerprint").join(members, led)
+    led = Grouping.of(labelled, "component", at_most=count).join(labelled.drop("first"), leaders).drop("component")
+    return Grouping.of(members, "fingerprint", at_most=count).join(members, led)
 
 
 def _search(distinct: DataFrame, max_distance: int, thin_out: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
