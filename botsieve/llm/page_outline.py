@@ -138,6 +138,9 @@ def _mutes(tag: str, detail: str) -> bool:
 @lru_cache(maxsize=4096)
 def _opening(tag: str, detail: str) -> Opening:
     given = attributes(detail)
+    if tag in HEADINGS:
+        # Its id is usually made from its wording, as in "side-effects".
+        given.pop("id", None)
     named_by = " ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop"))
     names = dict.fromkeys(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", named_by))))
     is_invisible = _INVISIBLE_STYLE.search(given.get("style", "")) is not None

@@ -119,11 +119,12 @@ def test_a_host_with_only_copies_of_one_page_keeps_all_of_its_article(layout, un
         ("<p>a<span hidden><span>no</span>no</span>b</p><p style='display: none'>no</p><p>c<a href='open", "ab\nc"),
         ("<nav>no</nav><div class=ad>no</div><article><h1></h1></article><footer>no", ""),
         ("<main><section><h1>Title</h1><p>The first part.</section><section><p>More.", "Title\nThe first part.\nMore."),
+        ("<div><h1>A</h1><h2 id=side-effects>B</h2><p>Some text</div><article>Nice!</article>", "A\nB\nSome text"),
         ("<div>" * 5000 + "deep" + "</b></p>" * 5000, "deep"),
         ("&#" + "1" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
         ("<article>" + "<p>word</p>" * 50_000, "\n".join(["word"] * 50_000)),
     ],
-    ids=["references", "raw text", "hidden", "no article", "sections", "deep", "huge number", "long"],
+    ids=["references", "raw text", "hidden", "no article", "sections", "comment", "deep", "huge number", "long"],
 )
 def test_awkward_markup(page, text):
     assert main_text(page) == text
