@@ -8,14 +8,16 @@ that it could fulfil. Everything is DataFrame code and runs in the JVM.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botsieve.functions.expressions import double, named, text, with_columns
+from botsieve.functions.expressions import double, named, stacked, text, with_columns
 from botsieve.llm.tasks import with_fields
 from botsieve.sources.scratch import ScratchTable, materialize
 
@@ -63,8 +65,8 @@ def mine_rules(
     null are left out, repeated rows count once, and no labels give no rules.
 
     FP-growth lists every subset of a frequent basket, which for one long and popular URL pattern would never
-    end. So a URL's basket holds its ``basket_tokens`` most telling tokens, and there can be at most
-    ``2 ** basket_tokens / min_support`` combinations. Support and confidence are counted on all tokens.
+    end. So it gets a URL's ``basket_tokens`` most telling tokens, and the combinations in longer baskets are
+    also grown token by token. The rules are the same for any ``basket_tokens``.
     """
     distinct = labelled.select("url", "blocked").dropna().distinct()
     examples = ScratchTable(with_columns(distinct, tokens=_TOKENS), blocked="count_if(blocked)")
@@ -78,23 +80,25 @@ def mine_rules(
         .agg(*named(tokens="sort_array(collect_list(struct(-support / seen, token))).token"))
         .drop("url"),
         blocked="count_if(blocked)",
+        allowed="count_if(NOT blocked)",
+        long=f"count_if(blocked AND size(tokens) > {basket_tokens})",
     )
+    kinds = materialize(baskets.rows.groupBy("tokens").agg(*named(seen="count(*)", hits="count_if(blocked)")))
+    measure = partial(_measured, kinds, frequent, needed)
 
     # Half a basket less, so that rounding the share up again cannot ask for one too many.
     miner = FPGrowth(minSupport=(needed - 0.5) / max(baskets.figures["blocked"], needed))
     model = miner.fit(baskets.rows.where("blocked").selectExpr(f"slice(tokens, 1, {basket_tokens}) AS items"))
-    candidates = materialize(
-        model.freqItemsets.where(f"size(items) <= {max_rule_tokens}")
-        .selectExpr("sort_array(items) AS rule_tokens", "explode(items) AS token")
-        .join(frequent, "token")
-        .groupBy("rule_tokens")
-        .agg(*named(token="min(struct(seen, token)).token"))
-    )
+    itemsets = model.freqItemsets.where(f"size(items) <= {max_rule_tokens}")
+    found = [measure(itemsets.selectExpr("sort_array(items) AS rule_tokens"))]
+    if baskets.figures["long"]:
+        long_baskets = kinds.where(f"hits > 0 AND size(tokens) > {basket_tokens}").select("tokens")
+        found += islice(_grown(long_baskets, baskets.figures["allowed"], measure), max_rule_tokens)
     rules = materialize(
-        _fulfilled(baskets.rows.groupBy("tokens").agg(*named(seen="count(*)", hits="count_if(blocked)")), candidates)
-        .groupBy("token", "rule_tokens")
-        .agg(*named(support="sum(hits)", confidence="sum(hits) / sum(seen)"))
+        stacked(found)
+        .select("token", "rule_tokens", "support", *named(confidence="support / (support + misses)"))
         .where(f"confidence >= {double(min_confidence)}")
+        .distinct()
     )
     redundant = (
         _fulfilled(rules.selectExpr("rule_tokens AS tokens", "confidence AS own_confidence"), rules)
@@ -123,6 +127,39 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined_rules: Da
     return with_fields(judged, findings, beside="row.*")
 
 
+def _measured(kinds: DataFrame, frequent: DataFrame, needed: int, combinations: DataFrame) -> DataFrame:
+    """The combinations with enough ``support``, under their rarest ``token``. ``misses`` counts their allowed URLs."""
+    index = materialize(
+        combinations.selectExpr("rule_tokens", "explode(rule_tokens) AS token")
+        .join(frequent, "token")
+        .groupBy("rule_tokens")
+        .agg(*named(token="min(struct(seen, token)).token"))
+    )
+    figures = named(support="sum(hits)", misses="sum(seen - hits)")
+    return _fulfilled(kinds, index).groupBy("token", "rule_tokens").agg(*figures).where(f"support >= {needed}")
+
+
+def _grown(baskets: DataFrame, allowed: int, measure: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
+    """The measured combinations of one token, of two, and so on, that stand in the baskets and could be rules.
+
+    A combination grows only if it still fits an allowed URL, and each of its tokens rules one out. Otherwise
+    whatever grew from it would be no surer than a rule with fewer tokens.
+    """
+    tokens = baskets.selectExpr("explode(tokens) AS token").distinct()
+    proposed = materialize(tokens.select(*named(rule_tokens="array(token)", former_misses=f"{allowed}L")))
+    while not proposed.isEmpty():
+        yield (measured := materialize(measure(proposed)))
+        growing = materialize(measured.join(proposed, "rule_tokens").where("misses > 0 AND misses < former_misses"))
+        proposed = materialize(
+            _fulfilled(baskets, growing)
+            .selectExpr("rule_tokens AS part", "misses", "explode(array_except(tokens, rule_tokens)) AS extra")
+            .distinct()
+            .groupBy(*named(rule_tokens="sort_array(array_append(part, extra))"))
+            .agg(*named(former_misses="min(misses)", growing_parts="count(*)"))
+            .where("growing_parts = size(rule_tokens)")
+        )
+
+
 def _fulfilled(rows: DataFrame, index: DataFrame) -> DataFrame:
     """Each row with each rule of the inverted index whose tokens are all among the row's ``tokens``."""
     probes = rows.withColumn("token", F.explode("tokens"))

@@ -41,9 +41,7 @@ def test_only_minimal_confident_rules_are_kept_and_they_judge_unseen_urls(spark,
     assert set(verdicts) == {(True, "block"), (False, "allow")}
 
 
-def test_rules_match_counting_every_combination_under_noise(spark):
-    draw = random.Random(2)
-    rows = [(url, blocked != (draw.random() < 0.15)) for url, blocked in labelled_urls(2, 400)]
+def rules_by_counting(rows: list[tuple[str, bool]]) -> list[tuple]:
     seen, hits = Counter(), Counter()
     for url, blocked in rows:
         host, path = url.removeprefix("https://").split("/", 1)
@@ -52,18 +50,33 @@ def test_rules_match_counting_every_combination_under_noise(spark):
         seen.update(subsets)
         hits.update(subsets * blocked)
     sure = {rule: hits[rule] / seen[rule] for rule in hits if hits[rule] >= 5 and hits[rule] / seen[rule] >= 0.8}
-    expected = [
+    return [
         (list(rule), hits[rule], confidence)
         for rule, confidence in sorted(sure.items())
         if not any(set(other) < set(rule) and sure[other] >= confidence for other in sure)
     ]
-    assert sorted(tuples(mine_rules(small_table(spark, rows * 2, LABELLED)).drop("token"))) == expected
 
 
-def test_a_long_and_popular_pattern_does_not_explode(spark):
+def test_rules_match_counting_every_combination_under_noise(spark):
+    draw = random.Random(2)
+    rows = [(url, blocked != (draw.random() < 0.15)) for url, blocked in labelled_urls(2, 400)]
+    assert sorted(tuples(mine_rules(small_table(spark, rows * 2, LABELLED)).drop("token"))) == rules_by_counting(rows)
+
+
+def test_no_rule_is_lost_among_the_tokens_of_long_addresses(spark):
+    draw, rows = random.Random(3), []
+    for number in range(300):
+        words = draw.sample([f"w{word}" for word in range(24)], draw.randint(2, 18))
+        is_bad = {"w1", "w2"} <= set(words) or draw.random() < 0.4
+        rows.append((f"https://site.io/{'/'.join(words)}/{number}", is_bad))
+    assert sorted(tuples(mine_rules(small_table(spark, rows, LABELLED)).drop("token"))) == rules_by_counting(rows)
+
+
+@pytest.mark.parametrize("others", [[], [("http://other.io/", False)]])
+def test_a_long_and_popular_pattern_does_not_explode(spark, others):
     path = "/".join(f"part{number}" for number in range(300))
     rows = [(f"http://{host}.io/{path}/{number}", host == "bad") for host in ("bad", "fine") for number in range(20)]
-    assert tuples(mine_rules(small_table(spark, rows, LABELLED)), "rule_tokens") == [(["host:bad"],)]
+    assert tuples(mine_rules(small_table(spark, rows + others, LABELLED)), "rule_tokens") == [(["host:bad"],)]
 
 
 def test_the_longest_site_rule_wins_and_outranks_mined_rules(spark, rules):
