@@ -12,7 +12,9 @@ from botsieve.llm.markup import BLOCK_TAGS, VOID_TAGS, attributes, squeezed, tok
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The words in class names and ids that declare an advert.
-ADVERT_NAMES = frozenset("ad ads advert adverts advertisement advertising promo sponsor sponsored".split())
+ADVERT_NAMES = frozenset(
+    "ad adbox ads adsbygoogle adsense adslot advert adverts advertisement advertising promo sponsor sponsored".split()
+)
 
 # Inline elements whose text is a control, a fallback or a drawing and never part of the prose.
 _MUTE_TAGS = frozenset("audio button canvas iframe label noscript object select svg template video".split())
@@ -28,7 +30,7 @@ _IMPLIED_ENDS = {
 # Elements below this depth still part the text into blocks, but get no place of their own in the outline.
 _MAX_DEPTH = 60
 # Classes such as "has-sidebar" or "tag-social" say what an element holds or is about, not what it is.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:(?:has|with|without|no|tag|category)[-_]\S*|comments[-_](?:open|closed))")
 _SHORT_NUMBER = re.compile(r"(?<!\d)\d{1,2}(?!\d)")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)

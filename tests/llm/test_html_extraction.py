@@ -36,6 +36,21 @@ LAYOUTS = {
     "captioned": """<p>{noise}</p><main><div class="tag-social"><h2>{title}</h2>{body}<span class="ad">{noise}</span>
         <div><h3>Comments ({number})</h3>{talk}</div></div><div><h3>{noise}</h3></div></main>""",
     "tables": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{noise}<tr><td>{legal}</table>""",
+    "roles": """<main><div role="alert">{noise}</div><h1>{title}</h1><ins class="adsbygoogle">{noise}</ins>{body}
+        <div role="dialog">{noise}</div><div id="disqus_thread">{talk}</div></main>""",
+    "entries": """<div id="page"><div class="blog-header"><h1>Site</h1></div><div class="entry">
+        <div class="entry-header"><h1>{title}</h1>{noise}</div><div class="entry-content">{body}</div></div>
+        <div id="respond">{talk}</div></div>""",
+    "headers": """<header><h1>Site</h1>{menu}</header><div><header><h1>{title}</h1><p>{noise}</header>{body}</div>""",
+    "discussed": """<article><h1>{title}</h1>{body}<section class="discussion">{talk}</section>
+        <div><h3>Related articles</h3><p>{noise}</p></div><section><h2>Reader comments</h2>{talk}</section>""",
+    "nested": """<article><h1>{title}</h1>{body}<section><article><p>{noise}</article><article>{talk}</article>""",
+    "doubled": """<article><h1>{title}</h1><article>{body}</article></article>""",
+    "scholarly": """<article class="comments-open"><h2>{title}</h2><section id="discussion">{body}</section>""",
+    "framed": """<div class="content-sidebar-wrap"><div><h2>{title}</h2>{body}</div><div class="sidebar">{talk}""",
+    "posted-back": """<form><div>{menu}</div><div id="story"><h2>{title}</h2>{body}</div><div>{legal}</div></form>""",
+    "widgets": """<div class="widget Blog"><div><h3>{title}</h3><div>{body}</div></div></div>
+        <div class="widget Archive">{menu}</div>""",
 }
 
 
@@ -130,6 +145,19 @@ def test_awkward_markup(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<div class=sidebar><h3>About</h3><p>Nothing but a sidebar", ""),
+        ("<div><h1>A</h1><p>Brief.</div><div class=post-comments><h3>Ann</h3><p>" + "word " * 99, "A\nBrief."),
+        ("<div><h2>A</h2><p>Brief.</div><div class=post-comments><h2>Ann</h2><p>" + "word " * 99, "A\nBrief."),
+    ],
+    ids=["no article", "first rank", "second rank"],
+)
+def test_furniture_that_fills_the_page_is_not_taken_for_its_frame(page, text):
+    assert main_text(page) == text
+
+
 def test_null_pages_and_addresses(spark):
     rows = [(1, "http://a.example/", None), (2, None, "<p>kept</p>"), (None, "http://a.example/", "")]
     extracted = extract_main_text(small_table(spark, rows, PAGES))
