@@ -21,9 +21,13 @@ from pyspark.sql import functions as F
 from botsieve.llm.http_messages import Message, page_text
 from botsieve.llm.markup import BLOCK_TAGS, attributes, decoded, squeezed, tokens
 from botsieve.llm.tasks import BLOCK_BYTES, map_batches, with_computed, with_fields
+from botsieve.session import session_settings
+from botsieve.sources.scratch import materialize
 
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION_PREFIX = b"WARC/1."
+# A record can only be framed from the start of its file, so no file may be split between tasks.
+_ONE_TASK_A_FILE = {f"spark.sql.files.{name}": str(1 << 40) for name in ("maxPartitionBytes", "openCostInBytes")}
 # The headers of a response that its derivatives repeat.
 _INHERITED = ("WARC-Target-URI", "WARC-Date", "WARC-Truncated")
 # The elements that link to other resources, and the attribute that does.
@@ -38,16 +42,13 @@ _DERIVED = """derived array<struct<
 def read_warc(spark: SparkSession, path: str, compressed: bool = True) -> DataFrame:
     """The ``file`` and ``record`` of every record in the files at a path.
 
-    Compressed files, named ``*.gz``, are streamed, so a task holds one record at a time. Plain ones are read
-    whole. Records are framed by their ``Content-Length``, so an archived WARC file stays inside its response.
+    Files are streamed, so a task holds few records at a time. Compressed ones are named ``*.gz``. Plain ones,
+    which a later query might split, are read at once and their records stored in the checkpoint folder.
+    Records are framed by their ``Content-Length``, so an archived WARC file stays inside its response.
     Bytes that are no record, or a record cut short, become a row too, which :func:`derive_records` reports.
     """
     separator = _BLANK_LINE + _VERSION_PREFIX
-    if compressed:
-        parts = spark.read.text(path, lineSep=separator.decode(), pathGlobFilter="*.gz")
-        parts = parts.selectExpr("_metadata.file_path", "binary(value)")
-    else:
-        parts = spark.read.format("binaryFile").load(path).select("path", "content")
+    parts = spark.read.text(path, lineSep=separator.decode(), pathGlobFilter="*.gz" if compressed else "*")
 
     def frame(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         rows = ((file.as_py(), part.as_py()) for batch in batches for file, part in zip(*batch.columns, strict=True))
@@ -56,13 +57,21 @@ def read_warc(spark: SparkSession, path: str, compressed: bool = True) -> DataFr
             for records in _in_blocks(_framed(pieces)):
                 yield [[file] * len(records), records]
 
-    return map_batches(parts, frame, "file string, record binary")
+    records = map_batches(parts.selectExpr("_metadata.file_path", "binary(value)"), frame, "file string, record binary")
+    if compressed:
+        return records
+    with session_settings(spark, _ONE_TASK_A_FILE):
+        return materialize(records)
 
 
 def write_warc(records: DataFrame, path: str, compressed: bool = True) -> None:
-    """Write each partition's records as one WARC file in a new folder. Null records are left out."""
+    """Write each partition's records as one WARC file in a new folder.
+
+    Null records are left out, and one that lacks the closing blank line gets it.
+    """
     # Spark's text writer passes bytes through unchanged, and its line separator puts the record's end back.
-    bodies = records.where("record IS NOT NULL").selectExpr("string(substring(record, 1, length(record) - 4))")
+    length = f"length(record) - IF(endswith(record, X'{_BLANK_LINE.hex()}'), {len(_BLANK_LINE)}, 0)"
+    bodies = records.where("record IS NOT NULL").selectExpr(f"string(substring(record, 1, {length}))")
     bodies.write.text(path, compression="gzip" if compressed else "none", lineSep=_BLANK_LINE.decode())
 
 

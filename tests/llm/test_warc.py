@@ -119,6 +119,19 @@ def test_files_round_trip_byte_for_byte(spark, tmp_path, compressed):
         assert sorted(tuples(read_warc(spark, str(tmp_path / "out"), compressed), "record")) == sorted(zip(sources))
 
 
+def test_a_record_without_its_closing_blank_line_loses_no_bytes(spark, tmp_path):
+    sources = [response(b"<p>one"), response(b"<p>two")]
+    write_warc(table(spark, sources[0][:-4], sources[1]).coalesce(1), str(tmp_path / "out"))
+    assert tuples(read_warc(spark, str(tmp_path / "out")), "record") == list(zip(sources))
+
+
+def test_a_plain_file_is_never_loaded_as_one_value(spark, tmp_path):
+    sources = [response(b"<p>page %d" % number) for number in range(50)]
+    (tmp_path / "crawl.warc").write_bytes(b"".join(sources))
+    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        assert tuples(read_warc(spark, str(tmp_path), compressed=False), "record") == list(zip(sources))
+
+
 def test_a_file_with_one_gzip_member_for_each_record_is_read(spark, tmp_path):
     sources = [response(b"<p>one"), response(b"<p>two"), response(b"<p>three")[:-7]]
     (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, sources)))
