@@ -112,7 +112,7 @@ def impossible_travel(
     )
     located = located_logins(logins)
     legs = in_order(
-        located.distinct().join(mapped, "place_id"),
+        Grouping.of(located, "place_id").join(located.distinct(), mapped),
         Grouping.of(located, "user_id"),
         _LOGIN_ORDER,
         origin=previous("struct(login_id, attempted_at, lat, lon)"),
