@@ -33,6 +33,7 @@ _MAX_DEPTH = 60
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:(?:has|with|without|no|tag|category)[-_]\S*|comments[-_](?:open|closed))")
 _SHORT_NUMBER = re.compile(r"(?<!\d)\d{1,2}(?!\d)")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_TELLING_ATTRIBUTE = re.compile(r"\b(?:class|hidden|id|style)\b", re.IGNORECASE)
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -131,10 +132,10 @@ def _depth_after(open_tags: list[str], tag: str, is_end: bool) -> int:
 def _mutes(tag: str, detail: str) -> bool:
     if tag in _MUTE_TAGS:
         return not detail.endswith("/")
-    if tag not in ("span", "ins"):
+    if tag in VOID_TAGS or not ("-" in tag or _TELLING_ATTRIBUTE.search(detail)):
         return False
     opening = _opening(tag, detail)
-    return opening.hidden or not ADVERT_NAMES.isdisjoint(opening.names)
+    return opening.hidden or not ADVERT_NAMES.isdisjoint((*opening.names, *tag.split("-")))
 
 
 @lru_cache(maxsize=4096)

@@ -51,6 +51,13 @@ LAYOUTS = {
     "posted-back": """<form><div>{menu}</div><div id="story"><h2>{title}</h2>{body}</div><div>{legal}</div></form>""",
     "widgets": """<div class="widget Blog"><div><h3>{title}</h3><div>{body}</div></div></div>
         <div class="widget Archive">{menu}</div>""",
+    "inline": """<article><h1>{title}</h1><a class="sponsored" href=/>{noise}</a><amp-ad>{noise}</amp-ad>
+        <img class="ad"><small hidden>{noise}</small>{body}<b style="display: none">{noise}</b></article>""",
+    "flat": """<a href="#top">Skip to content</a><p>{legal}</p><h1>{title}</h1>{body}<a href=/>Home</a>
+        <h3>{number} comments</h3><h4>{noise}</h4>{talk}""",
+    "compounds": """<main><div class="topnav">{noise}</div><h1>{title}</h1><div role="search">{noise}</div>{body}
+        <div class="cookiebanner">{noise}</div><div class="usercomments">{talk}</div></main>""",
+    "teasers-first": """<h2>Recent posts</h2><p>{noise}</p><div><h1>{title}</h1>{body}</div>""",
 }
 
 
