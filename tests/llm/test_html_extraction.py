@@ -57,6 +57,7 @@ LAYOUTS = {
         <h3>{number} comments</h3><h4>{noise}</h4>{talk}""",
     "compounds": """<main><div class="topnav">{noise}</div><h1>{title}</h1><div role="search">{noise}</div>{body}
         <div class="cookiebanner">{noise}</div><div class="usercomments">{talk}</div></main>""",
+    "outtalked": """<div class="a">{menu}</div><div class="b"><h2>{title}</h2>{body}</div><div class="c">{talk}""",
     "teasers-first": """<h2>Recent posts</h2><p>{noise}</p><div><h1>{title}</h1>{body}</div>""",
 }
 
