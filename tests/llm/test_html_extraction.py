@@ -6,6 +6,7 @@ import html
 import random
 import re
 from functools import reduce
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -122,6 +123,26 @@ def test_articles_are_found_in_every_layout(spark):
     assert sorted(tuples(infer_wrappers(table.coalesce(1)))) == sorted(tuples(infer_wrappers(table.repartition(7))))
 
 
+def test_the_template_is_seen_on_a_host_whose_wrapper_grows_with_every_page(spark):
+    pages = site("nameless", 400)
+    boxes = (f'<div id="post-{"".join(slug)}"><h1>' for slug in product("bcdfghjk", repeat=3))
+    rows = [(at, "https://a.example/", page.replace("<div><h1>", next(boxes))) for at, (page, _) in enumerate(pages)]
+    extracted = tuples(extract_main_text(small_table(spark, [*rows, rows[0]], PAGES)), "page_id", "text")
+
+    assert len(extracted) == 401
+    assert sum(text != pages[at][1] for at, text in extracted) == 0
+
+
+def test_wrappers_kept_as_rows_find_the_articles_of_every_layout_and_of_later_pages(spark):
+    pages = [(name, *page) for name in LAYOUTS for page in site(name, 25)]
+    rows = [(number, f"https://{name}.example/{number}", page) for number, (name, page, _) in enumerate(pages)]
+    table = small_table(spark, rows, PAGES)
+    wrappers = infer_wrappers(table.where("page_id % 25 > 0"), max_terms=1)
+
+    extracted = sorted(tuples(extract_main_text(table, wrappers), "page_id", "text"))
+    assert extracted == list(enumerate(text for *_, text in pages))
+
+
 def test_it_takes_the_wrapper_to_see_a_nameless_template():
     (first, article), (second, _) = site("nameless", 2)
     assert "no blame" in main_text(first)
