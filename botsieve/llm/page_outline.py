@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from typing import NamedTuple
@@ -27,8 +28,6 @@ _IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Elements below this depth still part the text into blocks, but get no place of their own in the outline.
-_MAX_DEPTH = 60
 # Classes such as "has-sidebar" or "tag-social" say what an element holds or is about, not what it is.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:(?:has|with|without|no|tag|category)[-_]\S*|comments[-_](?:open|closed))")
 _SHORT_NUMBER = re.compile(r"(?<!\d)\d{1,2}(?!\d)")
@@ -76,7 +75,7 @@ class Element:
 def outline(html: str) -> Element:
     """The page's body. Missing end tags are supplied, stray ones ignored, and inline markup dissolves into text."""
     body = Element(Opening("body"))
-    stack, open_tags = [body], ["body"]
+    stack, levels = [body], defaultdict(list)
     pending, link_chars, in_link = [], 0, False
     muted_tag, muted_nesting, muted_depth = None, 0, 0
 
@@ -102,29 +101,39 @@ def outline(html: str) -> Element:
             pending, link_chars = [], 0
         if tag in VOID_TAGS or tag == "body":
             continue
-        depth = _depth_after(open_tags, tag, is_end)
-        del stack[depth:], open_tags[depth:]
+        if is_end:
+            depth = levels[tag][-1] if levels[tag] else len(stack)
+        else:
+            depth = _depth_of_start(stack, tag)
+        while len(stack) > depth:
+            levels[stack.pop().opening.tag].pop()
         muted_tag = muted_tag if depth >= muted_depth else None
         in_link = in_link and not is_end
         if not is_end:
-            element = stack[-1]
-            if depth < _MAX_DEPTH:
-                element = Element(_opening(tag, detail))
-                stack[-1].children.append(element)
+            element = Element(_opening(tag, detail))
+            stack[-1].children.append(element)
             stack.append(element)
-            open_tags.append(tag)
+            levels[tag].append(depth)
     return body
 
 
-def _depth_after(open_tags: list[str], tag: str, is_end: bool) -> int:
-    """How many of the open elements outlast a start or end tag."""
-    depth = len(open_tags)
-    if is_end:
-        for level in range(depth - 1, max(depth - _MAX_DEPTH, 0), -1):
-            if open_tags[level] == tag:
-                return level
-        return depth
-    while (last := open_tags[depth - 1]) == "p" or last in HEADINGS or last in _IMPLIED_ENDS.get(tag, ()):
+def unwound[Result](call: Generator[Generator, object, Result]) -> Result:
+    """The result of a recursion that yields its inner calls, since pages can nest deeper than Python's stack."""
+    calls, result = [call], None
+    while calls:
+        try:
+            calls.append(calls[-1].send(result))
+            result = None
+        except StopIteration as done:
+            calls.pop()
+            result = done.value
+    return result
+
+
+def _depth_of_start(stack: list[Element], tag: str) -> int:
+    """How many of the open elements outlast a start tag."""
+    depth = len(stack)
+    while (last := stack[depth - 1].opening.tag) == "p" or last in HEADINGS or last in _IMPLIED_ENDS.get(tag, ()):
         depth -= 1
     return depth
 

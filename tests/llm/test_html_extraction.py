@@ -187,6 +187,20 @@ def test_furniture_that_fills_the_page_is_not_taken_for_its_frame(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("depth", [70, 3000])
+def test_furniture_and_end_tags_count_at_any_depth(depth):
+    boxes, article = "<div>" * depth, "<article><h1>Title</h1><p>Text.<div hidden>no</div><div class=ad>no</div>"
+    assert main_text(f"{boxes}<nav>no</nav>{article}</article><footer>no") == "Title\nText."
+    assert main_text(f"<nav>{boxes}no</nav>{article}") == "Title\nText."
+
+
+def test_deep_pages_teach_and_match_a_wrapper():
+    (first, article), (second, _) = site("nameless", 2)
+    boxes, thread = "<div>" * 1200, "<div>a<div>a</div>" * 1200
+    assert main_text(boxes + first, from_json(to_json(wrapper_of(boxes + first, boxes + second), 1500))) == article
+    assert sum(len(own.blocks) for _, own in match(wrapper_of("<div>b"), page_term(outline(thread)))) == 2400
+
+
 def test_null_pages_and_addresses(spark):
     rows = [(1, "http://a.example/", None), (2, None, "<p>kept</p>"), (None, "http://a.example/", "")]
     extracted = extract_main_text(small_table(spark, rows, PAGES))
