@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import islice
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -47,6 +46,7 @@ def _words(place: str, number: int) -> str:
 
 _HOST, _PATH = _ascii_lower(_url_part(1)), _url_part(2)
 _TOKENS = f"array_distinct({_words('host', 1)} || {_words('path', 2)} || {_words('query', 3)})"
+_CONFIDENCE = "support / (support + misses)"
 
 
 def mine_rules(
@@ -54,7 +54,6 @@ def mine_rules(
     min_support: float = 0.005,
     min_count: int = 5,
     min_confidence: float = 0.8,
-    max_rule_tokens: int = 3,
     basket_tokens: int = 10,
 ) -> DataFrame:
     """Learn from ``url`` and the boolean ``blocked`` which token combinations call for a block.
@@ -62,7 +61,7 @@ def mine_rules(
     A rule must hold for a share ``min_support`` of the blocked URLs, and for at least ``min_count``. Of all
     labelled URLs that it fits, ``min_confidence`` must be blocked, and more than for any rule with fewer of its
     tokens. The result is the stored inverted index: ``token, rule_tokens, support, confidence``. Rows with a
-    null are left out, repeated rows count once, and no labels give no rules.
+    null are left out, repeated rows count once, and no labels give no rules. A rule may have any number of tokens.
 
     FP-growth lists every subset of a frequent basket, which for one long and popular URL pattern would never
     end. So it gets a URL's ``basket_tokens`` most telling tokens, and the combinations in longer baskets are
@@ -89,14 +88,13 @@ def mine_rules(
     # Half a basket less, so that rounding the share up again cannot ask for one too many.
     miner = FPGrowth(minSupport=(needed - 0.5) / max(baskets.figures["blocked"], needed))
     model = miner.fit(baskets.rows.where("blocked").selectExpr(f"slice(tokens, 1, {basket_tokens}) AS items"))
-    itemsets = model.freqItemsets.where(f"size(items) <= {max_rule_tokens}")
-    found = [measure(itemsets.selectExpr("sort_array(items) AS rule_tokens"))]
+    found = [measure(model.freqItemsets.selectExpr("sort_array(items) AS rule_tokens"))]
     if baskets.figures["long"]:
         long_baskets = kinds.where(f"hits > 0 AND size(tokens) > {basket_tokens}").select("tokens")
-        found += islice(_grown(long_baskets, baskets.figures["allowed"], measure), max_rule_tokens)
+        found += _grown(long_baskets, baskets.figures["allowed"], measure)
     rules = materialize(
         stacked(found)
-        .select("token", "rule_tokens", "support", *named(confidence="support / (support + misses)"))
+        .select("token", "rule_tokens", "support", *named(confidence=_CONFIDENCE))
         .where(f"confidence >= {double(min_confidence)}")
         .distinct()
     )
@@ -143,19 +141,24 @@ def _grown(baskets: DataFrame, allowed: int, measure: Callable[[DataFrame], Data
     """The measured combinations of one token, of two, and so on, that stand in the baskets and could be rules.
 
     A combination grows only if it still fits an allowed URL, and each of its tokens rules one out. Otherwise
-    whatever grew from it would be no surer than a rule with fewer tokens.
+    whatever grew from it would be no surer than a rule with fewer tokens. One that is no surer than a part of it
+    may still grow, but is no rule itself.
     """
     tokens = baskets.selectExpr("explode(tokens) AS token").distinct()
-    proposed = materialize(tokens.select(*named(rule_tokens="array(token)", former_misses=f"{allowed}L")))
+    singles = named(rule_tokens="array(token)", former_misses=f"{allowed}L", former_confidence="0D")
+    proposed = materialize(tokens.select(*singles))
     while not proposed.isEmpty():
-        yield (measured := materialize(measure(proposed)))
-        growing = materialize(measured.join(proposed, "rule_tokens").where("misses > 0 AND misses < former_misses"))
+        measured = measure(proposed)
+        compared = materialize(measured.join(proposed, "rule_tokens"))
+        yield compared.where(f"{_CONFIDENCE} > former_confidence").select(*measured.columns)
+        growing = compared.where("misses > 0 AND misses < former_misses")
+        growing = with_columns(growing, surest=f"greatest({_CONFIDENCE}, former_confidence)")
         proposed = materialize(
             _fulfilled(baskets, growing)
-            .selectExpr("rule_tokens AS part", "misses", "explode(array_except(tokens, rule_tokens)) AS extra")
+            .select("misses", "surest", *named(part="rule_tokens", extra="explode(array_except(tokens, rule_tokens))"))
             .distinct()
             .groupBy(*named(rule_tokens="sort_array(array_append(part, extra))"))
-            .agg(*named(former_misses="min(misses)", growing_parts="count(*)"))
+            .agg(*named(former_misses="min(misses)", former_confidence="max(surest)", growing_parts="count(*)"))
             .where("growing_parts = size(rule_tokens)")
         )
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import random
 import re
-from collections import Counter
-from itertools import combinations
+from collections import defaultdict
+from itertools import product
 
 import pytest
 
@@ -42,19 +42,37 @@ def test_only_minimal_confident_rules_are_kept_and_they_judge_unseen_urls(spark,
 
 
 def rules_by_counting(rows: list[tuple[str, bool]]) -> list[tuple]:
-    seen, hits = Counter(), Counter()
-    for url, blocked in rows:
+    """Count every combination, of any length, that five blocked URLs share. Sets of rows are bit masks."""
+    holders = defaultdict(int)
+    for number, (url, _) in enumerate(rows):
         host, path = url.removeprefix("https://").split("/", 1)
-        tokens = sorted([*(f"host:{word}" for word in host.split(".")), *(f"path:{word}" for word in path.split("/"))])
-        subsets = [subset for size in (1, 2, 3) for subset in combinations(tokens, size)]
-        seen.update(subsets)
-        hits.update(subsets * blocked)
-    sure = {rule: hits[rule] / seen[rule] for rule in hits if hits[rule] >= 5 and hits[rule] / seen[rule] >= 0.8}
-    return [
-        (list(rule), hits[rule], confidence)
-        for rule, confidence in sorted(sure.items())
-        if not any(set(other) < set(rule) and sure[other] >= confidence for other in sure)
-    ]
+        for token in [*(f"host:{word}" for word in host.split(".")), *(f"path:{word}" for word in path.split("/"))]:
+            holders[token] |= 1 << number
+    blocked = sum(is_blocked << number for number, (_, is_blocked) in enumerate(rows))
+    frequent = [token for token in holders if (holders[token] & blocked).bit_count() >= 5]
+    rules, level = [], {(): ((1 << len(rows)) - 1, 0)}
+    while level:
+        shorter, level = level, {}
+        for part, token in product(shorter, frequent):
+            seen = shorter[part][0] & holders[token]
+            if (token,) > part[-1:] and (hits := (seen & blocked).bit_count()) >= 5:
+                rule, confidence = (*part, token), hits / seen.bit_count()
+                surest_part = max(shorter[rule[:at] + rule[at + 1 :]][1] for at in range(len(rule)))
+                level[rule] = seen, max(confidence, surest_part)
+                if confidence >= 0.8 and confidence > surest_part:
+                    rules.append((list(rule), hits, confidence))
+    return sorted(rules)
+
+
+@pytest.mark.parametrize("basket_tokens", [2, 10])
+def test_a_pattern_that_takes_four_tokens_gets_its_rule(spark, basket_tokens):
+    parts = product(["cdn", "www"], ["files", "news"], ["io", "org"], ["get", "read"], range(6))
+    urls = ["https://{}.{}.{}/{}/".format(*words) + f"n{number}" for number, words in enumerate(parts)]
+    labelled = small_table(spark, [(url, "cdn.files.io/get" in url) for url in urls], LABELLED)
+    mined = mine_rules(labelled, basket_tokens=basket_tokens)
+
+    assert tuples(mined.drop("token")) == [(["host:cdn", "host:files", "host:io", "path:get"], 6, 1)]
+    assert set(tuples(judge_urls(labelled, [], mined), "blocked", "verdict")) == {(True, "block"), (False, "allow")}
 
 
 def test_rules_match_counting_every_combination_under_noise(spark):
