@@ -30,7 +30,7 @@ _HAS_LETTER = r"\p{L}"
 _BUCKET_BITS = 17
 _LONGEST_SUBWORD = 4
 _DIMENSIONS = 16
-_STEPS_PER_LANGUAGE = 1500
+_LEAST_STEPS_PER_LANGUAGE = 1500
 _LEARNING_RATE = 0.1
 _PASSAGE_BYTES = (12, 600)
 _HELD_BACK_ONE_IN = 5
@@ -73,18 +73,24 @@ class LanguageModel:
 
 
 def fit_language_model(
-    labelled: DataFrame, docs_per_language: int = 1000, max_sample_bytes: int = 32 << 20, seed: int = 0
+    labelled: DataFrame, docs_per_language: int = 1000, max_sample_bytes: int = 32 << 20, seed: int = 0, epochs: int = 1
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` alone. Rows without a label or a letter are left out, and copies count once.
 
     The sample holds whole texts, drawn by their hash: at most ``docs_per_language`` and an equal share of
     ``max_sample_bytes`` for each language. The model does not depend on the order or partitioning of the rows.
+
+    A fifth of the texts are held back for calibration. Training reads all the others in full, in passages of 12 to
+    600 bytes, at least ``epochs`` times. Languages with less text are reread, so that each gets as many steps as
+    the one with the most, and at least 1,500.
     """
+    if epochs < 1:
+        raise ValueError(f"Training takes at least one epoch, not {epochs}")
     sample = _draw_sample(labelled, docs_per_language, max_sample_bytes)
     languages, random = tuple(sorted(sample)), np.random.default_rng(seed)
     held_back = [sample[name][: len(sample[name]) // _HELD_BACK_ONE_IN] for name in languages]
     training = [sample[name][len(sample[name]) // _HELD_BACK_ONE_IN :] for name in languages]
-    model = LanguageModel(languages, _descend(training, random))
+    model = LanguageModel(languages, _descend(training, epochs, random))
     return _calibrated(model, held_back, random) if any(held_back) else model
 
 
@@ -169,24 +175,47 @@ def _subwords(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return buckets.ravel(), np.flatnonzero(~is_letter[:count]) * _LONGEST_SUBWORD
 
 
+def _passage_length(random: np.random.Generator) -> int:
+    return int(np.exp(random.uniform(*np.log(_PASSAGE_BYTES))))
+
+
 def _passage(text: bytes, random: np.random.Generator) -> bytes:
     """A stretch from anywhere in the text, so that the model learns to judge short texts as well as long ones."""
-    length = int(np.exp(random.uniform(*np.log(_PASSAGE_BYTES))))
+    length = _passage_length(random)
     start = random.integers(max(len(text) - length, 0) + 1)
     return text[start : start + length].decode(errors="ignore").encode()
 
 
-def _descend(texts: Sequence[Sequence[bytes]], random: np.random.Generator) -> np.ndarray:
+def _passages(text: bytes, random: np.random.Generator) -> Iterator[bytes]:
+    """The whole text in short and long stretches. Each runs on to the end of its last character."""
+    start = 0
+    while start < len(text):
+        end = start + _passage_length(random)
+        while end < len(text) and text[end] & 0xC0 == 0x80:
+            end += 1
+        yield text[start:end]
+        start = end
+
+
+def _reshuffled(passages: Sequence[bytes], random: np.random.Generator) -> Iterator[bytes]:
+    """All the passages over and over, each time in a new order."""
+    while True:
+        yield from (passages[place] for place in random.permutation(len(passages)))
+
+
+def _descend(texts: Sequence[Sequence[bytes]], epochs: int, random: np.random.Generator) -> np.ndarray:
     """Train on one passage at a time, taking the languages in turn, and return the product of both layers.
 
     Embeddings start at zero, so a subword that training never saw is no evidence for anything.
     """
     embeddings = np.zeros((1 << _BUCKET_BITS, _DIMENSIONS), np.float32)
     output = random.normal(0, _DIMENSIONS**-0.5, (len(texts), _DIMENSIONS)).astype(np.float32)
-    steps = _STEPS_PER_LANGUAGE * len(texts)
+    passages = [[passage for text in own for passage in _passages(text, random)] for own in texts]
+    readers = [_reshuffled(own, random) for own in passages]
+    steps = max(_LEAST_STEPS_PER_LANGUAGE, epochs * max(map(len, passages), default=0)) * len(texts)
     for step in range(steps):
         label = step % len(texts)
-        passage = _passage(texts[label][random.integers(len(texts[label]))], random)
+        passage = next(readers[label]).decode(errors="ignore").encode()
         buckets, _ = _subwords(passage.translate(LETTERS).split())
         rows, counts = np.unique(buckets[buckets > 0], return_counts=True)
         if not len(rows):

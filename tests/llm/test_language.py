@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from botsieve.functions.expressions import small_table
@@ -63,6 +64,16 @@ def test_the_model_ignores_partitioning_and_copies(labelled, model):
     assert np.array_equal(again.evidence, model.evidence) and again.sharpness == model.sharpness
 
 
+def test_training_reads_every_part_of_the_sample(spark):
+    # Made-up texts, in which each of 200 rare letters stands once.
+    rare = [chr(0x4E00 + number) for number in range(200)]
+    rows = [("".join(f"{'kalo ' * 500}{letter} " for letter in rare), "aa"), ("mine " * 100, "bb")]
+    fitted = fit_language_model(small_table(spark, rows, "text string, lang string"))
+
+    evidence, _ = fitted.mean_evidence(pa.array([letter.encode() for letter in rare]))
+    assert int(evidence.any(axis=1).sum()) == len(rare)
+
+
 def test_texts_beyond_the_sample_bound_are_not_fetched(spark):
     rows = small_table(spark, [("kalo", "aa"), ("mine " * 100, "bb")], "text string, lang string")
     assert fit_language_model(rows, max_sample_bytes=100).languages == ("aa",)
