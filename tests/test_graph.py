@@ -11,7 +11,7 @@ import pytest
 from botsieve.functions.concurrency import side_by_side
 from botsieve.functions.expressions import small_table
 from botsieve.functions.skew import Grouping
-from botsieve.graph import lockstep
+from botsieve.graph import communities, lockstep, moves
 from botsieve.graph.communities import find_communities, ranked_communities
 from botsieve.graph.components import connected_components
 from botsieve.graph.cores import core_numbers
@@ -160,6 +160,40 @@ def test_communities_find_planted_groups_despite_a_star_and_rank_the_farm_first(
     assert found_again == found
 
 
+def test_moves_are_the_best_ones_in_a_graph_of_many_parts_with_a_hub(spark, monkeypatch):
+    random, price, weights = Random(6), 3, defaultdict(Counter)
+    links = [(*random.sample(range(-40, 40), 2), random.randrange(1, 30)) for _ in range(200)]
+    links += [(account, 99, random.randrange(1, 30)) for account in range(-40, 40)]
+    sizes = {account: 1 + account % 2 for account in [*range(-40, 40), 99]}
+    labels = {account: account if account < 0 else account % 15 for account in sizes}
+    crowds = Counter(labels[account] for account, size in sizes.items() for _ in range(size))
+    for a, b, weight in [*links, *((account, account, 0) for account in sizes)]:
+        weights[a][labels[b]] += weight
+        weights[b][labels[a]] += weight
+
+    def choice(account: int) -> tuple:
+        home, size = labels[account], sizes[account]
+        values = {to: w - price * size * (crowds[to] - size * (to == home)) for to, w in weights[account].items()}
+        best, target = max((value, to) for to, value in values.items() if not home < to < 0)
+        return account, max(best, 0) - values[home], target if best > 0 else None
+
+    monkeypatch.setattr(moves, "_MAX_EDGES_PER_PART", 70)
+    with moves.PartedGraph(small_table(spark, links, "src long, dst long, weight long"), price) as graph:
+        alone = graph.alone(small_table(spark, sizes.items(), "user_id long, size long"))
+        found = graph.appraise(alone.drop("label").selectExpr("*", "IF(user_id < 0, user_id, user_id % 15) AS label"))
+    assert sorted(tuples(found.rows, "user_id", "gain", "target")) == list(map(choice, sizes))
+
+
+def test_groups_that_can_merge_no_further_are_not_swept_again(spark, monkeypatch):
+    groups, swept, settle = [range(start, start + 8) for start in range(0, 48, 8)], [], communities._settle
+    pairs = [*(pair for group in groups for pair in permutations(group, 2)), *pairwise(group[0] for group in groups)]
+    monkeypatch.setattr(communities, "_settle", lambda edges, *rest: swept.append(edges) or settle(edges, *rest))
+    labels = dict(tuples(find_communities(follows(spark, pairs))))
+
+    assert all(len({labels[str(account)] for account in group}) == 1 for group in groups)
+    assert len(set(labels.values())) == len(groups) and len(swept) == 1
+
+
 def test_communities_of_the_sample_are_cohesive_and_small_enough_to_review(spark, data_dir):
     graph = platform_table(spark, str(data_dir / "sf0.01"), "follow_edges")
     pairs, labels = tuples(follow_pairs(graph)), dict(tuples(find_communities(graph)))
