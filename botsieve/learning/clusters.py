@@ -9,20 +9,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botsieve.functions.concurrency import side_by_side
 from botsieve.functions.expressions import double, named, small_table, with_columns
 from botsieve.learning.behaviour import weighted_sum
+from botsieve.learning.lloyd import best_centres
 from botsieve.rules import STANDARD_RULES, TIERS, RuleSet
 from botsieve.sources.schemas import MEASURES
 
-# Lloyd's iterations always converge, so only the tolerance ends a run.
-_NO_ITERATION_LIMIT = 2**31 - 1
-
 
 def cluster_accounts(
     standardised: DataFrame, clusters: int = 8, runs: int = 8, tolerance: float = 1e-3, rules: RuleSet = STANDARD_RULES
@@ -47,15 +42,7 @@ def cluster_accounts(
 def _best_centres(standardised: DataFrame, clusters: int, runs: int, tolerance: float) -> list[np.ndarray]:
     if clusters < 2 or standardised.isEmpty():
         return []
-    points = standardised.select(array_to_vector(F.array(*MEASURES)).alias("features"))
-
-    def run(seed: int) -> tuple[float, list[np.ndarray]]:
-        # The block solver fails where there are fewer different points than clusters.
-        settings = {"solver": "row", "initSteps": 4, "tol": tolerance, "maxIter": _NO_ITERATION_LIMIT}
-        model = KMeans(k=clusters, seed=seed, **settings).fit(points)
-        return model.summary.trainingCost, model.clusterCenters()
-
-    return min(side_by_side(standardised.sparkSession, run, range(runs)), key=lambda outcome: outcome[0])[1]
+    return list(best_centres(standardised.select(*MEASURES), clusters, runs, tolerance))
 
 
 def _nearest(centres: Sequence[np.ndarray]) -> str:

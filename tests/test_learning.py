@@ -157,6 +157,18 @@ def test_clusters_of_a_large_table_are_as_tight_as_its_planted_groups(spark):
     assert (found.distance**2).sum() <= 1.03 * ((points - centres[planted]) ** 2).to_numpy().sum()
 
 
+def test_all_runs_of_the_clustering_share_their_passes_over_the_accounts(spark, request):
+    entries = (f"id % 8 * 10 + rand({seed}) AS {name}" for seed, name in enumerate(MEASURES))
+    standardised = materialize(spark.range(4_000).selectExpr("string(id) AS user_id", "0D AS risk_score", *entries))
+
+    def jobs(runs: int) -> int:
+        spark.sparkContext.setJobGroup(group := f"{request.node.name} {runs}", "")
+        assert tuples(cluster_accounts(standardised, runs=runs)[1], "cluster_size") == [(500,)] * 8
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(8) < 1.5 * jobs(1)
+
+
 def test_fewer_kinds_of_behaviour_than_clusters(spark, tmp_path):
     accounts = scored(spark, [*map(bot, "abc"), *map(human, "de")])
     found = frame(models.run_clustering(accounts, str(tmp_path)))
