@@ -4,19 +4,20 @@ A wrapper (:mod:`botsieve.llm.wrappers`) shows which texts belong to a site's te
 links, and how much prose each other slot usually holds. The article is the part of the layout where that prose
 gathers, less whatever the markup itself declares to be furniture.
 
-Inference shuffles wrappers, never pages. Each task merges its pages of the same host and shape, a host's shapes
+Inference never gathers a host's pages. Each task merges its pages of the same host and shape, a host's shapes
 are folded in several lanes, and then the lanes. So a host with a third of the pages overloads no task.
 
-Some wrappers grow with every page, as when each article's box has an id of its own. One that outgrows a row is
-kept as a row for each text instead. Spark tallies these over all of the host's pages, and hands each page its own.
+Names that few of a host's pages share, such as an id of its own on each article's box, are slots like the texts that
+vary. Such boxes align, so the wrapper does not grow with them. Every page is matched with its host's whole wrapper,
+whose size decides only in how many rows it is stored and how it reaches the page.
 """
 
 from __future__ import annotations
 
-import json
 import re
 import zlib
-from collections.abc import Generator, Iterable, Iterator, Mapping
+from collections import Counter
+from collections.abc import Container, Generator, Iterable, Iterator
 from functools import lru_cache, partial, reduce
 from itertools import batched, groupby
 from operator import itemgetter
@@ -26,23 +27,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.functions.expressions import named, with_columns
+from botsieve.functions.skew import shuffle_partitions
 from botsieve.llm.page_outline import ADVERT_NAMES, HEADINGS, Block, Element, outline, unwound
 from botsieve.llm.tasks import map_batches, utf8, with_computed, with_fields
-from botsieve.llm.wrappers import Term, addressed_texts, from_json, generalise, match, page_term, to_json
+from botsieve.llm.wrappers import Term, from_json, generalise, label_of, match, page_term, to_json
 from botsieve.sources.scratch import ScratchTable, materialize
 
 MAX_WRAPPER_TERMS = 1500
 
 _HOST = "lower(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1))"
-_TEXT_FIELDS = (
-    "host string, slot string, path string, saying string, wording long, chars long, link_chars long, "
-    "first_at_path boolean, first_saying boolean"
-)
-# The address that every page has once, so that its tally counts the host's pages.
-_WHOLE_PAGE = "page"
+_PART_FIELDS = "host string, part long, pieces array<string>"
+# The label that every page has, so that its tally counts the host's pages.
+_WHOLE_PAGE = "body"
 _LANES = 64
 _WRAPPERS_AT_ONCE = 512
-_TEXTS_AT_ONCE = 10_000
+_LABELS_AT_ONCE = 50_000
+_ARTICLES_AT_ONCE = 64
 
 # Elements, and words in class names, ids and roles, by which pages declare what is not their article.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
@@ -69,6 +69,8 @@ _PROSE_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure hgroup
 _TABLE_TAGS = frozenset("caption table tbody td tfoot th thead tr".split())
 
 _MENU_LINK_SHARE = 0.7
+# Names on fewer of a host's pages than this, or on just one of several, are those pages' own and not the site's.
+_SITE_NAME_SHARE = 0.01
 # A constant text on fewer of a host's pages than this may just be an article that was crawled twice.
 _TEMPLATE_SHARE = 0.25
 # The search for the article enters a child that holds this share of the prose around it. Less will do for the
@@ -81,25 +83,22 @@ _FRAME_SHARE = 0.9
 
 
 def infer_wrappers(pages: DataFrame, max_terms: int = MAX_WRAPPER_TERMS) -> DataFrame:
-    """What the ``url`` and ``html`` of all its pages show of each host: ``host, wrapper, address, evidence``.
+    """What the ``url`` and ``html`` of all its pages show of each host: ``host, piece, wrapper``.
 
-    A ``wrapper`` of up to ``max_terms`` terms is one row of JSON. A larger one is null there, and has further rows
-    with the ``evidence`` on the text at each ``address``. Pages without a host teach nothing.
+    A wrapper is stored whole, as JSON in pieces of up to ``max_terms`` terms that are numbered from 0.
+    Pages without a host teach nothing.
     """
     hosted = pages.select(*named(host=_HOST), utf8("html").alias("html")).where("host <> ''")
-    wrappers = map_batches(hosted, partial(_merge_shapes, max_terms), "host string, part long, wrapper string")
+    labelled = hosted.join(materialize(_site_labels(hosted)), "host")
+    wrappers = map_batches(labelled, partial(_merge_shapes, max_terms), _PART_FIELDS)
     for lanes in (_LANES, 1):
         in_order = (
             with_columns(wrappers, lane=f"part % {lanes}")
             .repartition("host", "lane")
             .sortWithinPartitions("host", "lane", "part")
         )
-        wrappers = map_batches(in_order, partial(_fold_lanes, max_terms), "host string, part long, wrapper string")
-    stored = ScratchTable(wrappers.drop("part"), large="count_if(wrapper IS NULL)")
-    large = hosted.join(stored.rows.where("wrapper IS NULL"), "host", "left_semi")
-    texts = map_batches(large, _text_rows, _TEXT_FIELDS)
-    tallies = _tallied(materialize(texts) if stored.figures["large"] else texts.limit(0))
-    return stored.rows.unionByName(tallies, allowMissingColumns=True)
+        wrappers = map_batches(in_order, partial(_fold_lanes, max_terms), _PART_FIELDS)
+    return materialize(wrappers.selectExpr("host", "posexplode(pieces) AS (piece, wrapper)"))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -111,39 +110,35 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     they are inferred from these pages.
     """
     known = infer_wrappers(pages) if wrappers is None else wrappers
+    in_one_row = known.groupBy("host").agg(*named(pieces="count(*)", wrapper="IF(count(*) = 1, min(wrapper), NULL)"))
     # A stored table has a known size, so Spark broadcasts it only if it is small, and else splits a hot host.
-    hosts = ScratchTable(known.where("address IS NULL").select("host", "wrapper"), large="count_if(wrapper IS NULL)")
+    hosts = ScratchTable(in_one_row, large="count_if(pieces > 1)")
     hosted = pages.select(*named(host=_HOST), F.struct("*").alias("row"))
     paired, html = hosted.join(hosts.rows, "host", "left"), utf8("row.html")
     if hosts.figures["large"]:
-        large = hosted.join(hosts.rows.where("wrapper IS NULL"), "host", "left_semi")
-        digest = F.sha2(html, 256).alias("digest")
-        tallies = materialize(_tallies_by_page(large.select("host", digest, html.alias("html")), known))
-        paired = paired.select("*", digest).join(tallies, ["host", "digest"], "left")
+        paired = paired.select("*", F.sha2(html, 256).alias("digest"))
+        large = paired.where("pieces > 1").select("host", "digest", html.alias("html"))
+        paired = paired.join(materialize(_articles_by_lane(large, known)), ["host", "digest"], "left")
     else:
-        paired = with_columns(paired, tallies="string(NULL)")
+        paired = with_columns(paired, article="string(NULL)")
 
     def compute(*columns: pa.Array) -> list:
         rows = zip(*(column.to_pylist() for column in columns), strict=True)
         texts = (
-            main_text(page.decode(errors="replace"), _parsed(wrapper), own and json.loads(own))
-            for page, wrapper, own in rows
+            main_text(page.decode(errors="replace"), *_parsed(wrapper)) if article is None else article
+            for page, wrapper, article in rows
         )
         return [list(texts)]
 
-    extracted = with_computed(paired, compute, "text string", html, F.col("wrapper"), F.col("tallies"))
+    extracted = with_computed(paired, compute, "text string", html, F.col("wrapper"), F.col("article"))
     return with_fields(extracted, F.struct("text"), beside="row.*")
 
 
-def main_text(html: str, wrapper: Term | None = None, tallies: Mapping[str, dict] | None = None) -> str:
-    """The article of one page, given its host's wrapper, or else the evidence on its texts by their address."""
+def main_text(html: str, wrapper: Term | None = None, labels: Container[str] | None = None) -> str:
+    """The article of one page, given its host's wrapper. Passing the wrapper's ``labels`` spares listing them anew."""
     body = outline(html)
-    page = page_term(body)
-    if tallies:
-        host_pages, slots = tallies[_WHOLE_PAGE]["pages"], _tallied_slots(page, tallies)
-    else:
-        host_pages, slots = wrapper.pages if wrapper else 0, match(wrapper, page)
-    return "\n".join(block.text for block in _Page(body, slots, host_pages).article())
+    slots = match(wrapper, page_term(body, wrapper and (labels or wrapper.labels())))
+    return "\n".join(block.text for block in _Page(body, slots, wrapper.pages if wrapper else 0).article())
 
 
 class _Page:
@@ -373,8 +368,47 @@ def _outermost(element: Element, tag: str) -> list[Element]:
 
 
 @lru_cache(maxsize=64)
-def _parsed(wrapper: str | None) -> Term | None:
-    return from_json(wrapper)
+def _parsed(stored: str | None) -> tuple[Term | None, frozenset[str] | None]:
+    wrapper = from_json([stored]) if stored else None
+    return wrapper, wrapper and wrapper.labels()
+
+
+def _site_labels(hosted: DataFrame) -> DataFrame:
+    """Each host's ``labels`` that enough of its pages share. Their number is bounded by that on its mean page."""
+    tallies = materialize(map_batches(hosted, _count_labels, "host string, label string, pages long"))
+    sizes = tallies.where(f"label = '{_WHOLE_PAGE}'").groupBy("host").agg(*named(host_pages="sum(pages)"))
+    return (
+        materialize(tallies.groupBy("host", "label").agg(*named(pages="sum(pages)")))
+        .join(materialize(sizes), "host")
+        .where(f"pages >= greatest(least(2, host_pages), {_SITE_NAME_SHARE} * host_pages)")
+        .groupBy("host")
+        .agg(*named(labels="concat_ws(' ', collect_list(label))"))
+    )
+
+
+def _count_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """On how many of a task's pages of a host each label with names stands."""
+    counts = Counter()
+
+    def flush() -> list:
+        rows = [(*key, pages) for key, pages in counts.items()]
+        counts.clear()
+        return list(zip(*rows, strict=True))
+
+    for batch in batches:
+        for host, html in zip(batch["host"].to_pylist(), batch["html"], strict=True):
+            elements = _elements(outline(html.as_py().decode(errors="replace")))
+            labels = {_WHOLE_PAGE, *(label_of(element) for element in elements if element.opening.names)}
+            counts.update((host, label) for label in labels)
+            if len(counts) >= _LABELS_AT_ONCE:
+                yield flush()
+    if counts:
+        yield flush()
+
+
+@lru_cache(maxsize=64)
+def _label_set(labels: str) -> frozenset[str]:
+    return frozenset(labels.split())
 
 
 def _merge_shapes(max_terms: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -386,13 +420,12 @@ def _merge_shapes(max_terms: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         merged.clear()
         return list(zip(*rows, strict=True))
 
-    for batch in batches:
-        for host, html in zip(batch["host"].to_pylist(), batch["html"], strict=True):
-            page = page_term(outline(html.as_py().decode(errors="replace")))
-            key = host, zlib.crc32(page.shape().encode())
-            merged[key] = generalise(merged[key], page) if key in merged else page
-            if len(merged) >= _WRAPPERS_AT_ONCE:
-                yield flush()
+    for row in _rows(batches):
+        page = page_term(outline(row["html"].decode(errors="replace")), _label_set(row["labels"]))
+        key = row["host"], zlib.crc32(page.shape().encode())
+        merged[key] = generalise(merged[key], page) if key in merged else page
+        if len(merged) >= _WRAPPERS_AT_ONCE:
+            yield flush()
     if merged:
         yield flush()
 
@@ -401,80 +434,48 @@ def _fold_lanes(max_terms: int, batches: Iterator[pa.RecordBatch]) -> Iterator[l
     """Generalise the wrappers of each lane one after the other, as they stream by.
 
     Those of one shape are merged first, so the result does not depend on which tasks had the pages.
-    It is null as soon as a part or their sum outgrows ``max_terms``.
     """
 
-    def folded(rows: Iterator[dict]) -> str | None:
-        stored = None
-        for _, alike in groupby(rows, itemgetter("part")):
-            terms = (from_json(row["wrapper"]) for row in alike)
-            shape = reduce(lambda known, fresh: known and fresh and generalise(known, fresh), terms)
-            stored = shape and to_json(generalise(from_json(stored), shape) if stored else shape, max_terms)
-            if not stored:
-                break
-        return stored
+    def folded(rows: Iterator[dict]) -> list[str]:
+        parts = groupby(rows, itemgetter("part"))
+        shapes = (reduce(generalise, (from_json(row["pieces"]) for row in alike)) for _, alike in parts)
+        return to_json(reduce(generalise, shapes), max_terms)
 
-    lanes = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("host", "lane"))
+    lanes = groupby(_rows(batches), itemgetter("host", "lane"))
     for done in batched(((*key, folded(rows)) for key, rows in lanes), _WRAPPERS_AT_ONCE):
         yield list(zip(*done, strict=True))
 
 
-def _texts_of(html: pa.Scalar) -> Iterator[tuple[str, str, Term]]:
-    return addressed_texts(page_term(outline(html.as_py().decode(errors="replace"))))
-
-
-def _saying(path: str, text: Term) -> str:
-    """The address of one wording at a path."""
-    return f"{path} {text.wording:x}"
-
-
-def _text_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """A row for each page and each of its texts. Paths and sayings can recur in a page, so their first is marked."""
+def _articles_by_lane(pages: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``article`` for each ``host`` and ``digest``, where the wrapper is too large to go along with every page.
 
-    def rows(host: str, html: pa.Scalar) -> Iterator[tuple]:
-        yield host, _WHOLE_PAGE, None, None, None, 0, 0, False, False
-        seen = set()
-        for slot, path, text in _texts_of(html):
-            addresses = path, _saying(path, text)
-            yield host, slot, *addresses, text.wording, text.chars, text.link_chars, *(x not in seen for x in addresses)
-            seen.update(addresses)
-
-    pages = (page for batch in batches for page in zip(batch["host"].to_pylist(), batch["html"], strict=True))
-    for done in batched((row for page in pages for row in rows(*page)), _TEXTS_AT_ONCE):
-        yield list(zip(*done, strict=True))
-
-
-def _tallied(texts: DataFrame) -> DataFrame:
-    """The ``evidence`` on every slot, and on each saying that is shared by all the pages with its path."""
-    evidence = named(
-        evidence="""struct(IF(min(wording) = max(wording), min(wording), NULL) AS wording, sum(1) AS pages,
-            sum(chars) AS chars, sum(link_chars) AS link_chars)"""
+    A host's pages are dealt to lanes, and the pieces of its wrapper are sorted ahead of each lane.
+    """
+    lanes = shuffle_partitions(pages.sparkSession)
+    dealt = with_columns(pages, lane=f"pmod(xxhash64(digest), {lanes})")
+    in_order = (
+        known.join(dealt.select("host", "lane").distinct(), "host")
+        .unionByName(dealt.dropDuplicates(["host", "digest"]), allowMissingColumns=True)
+        .repartition(lanes, "host", "lane")
+        .sortWithinPartitions("host", "lane", F.asc_nulls_last("piece"))
     )
-    slots = texts.groupBy("host", *named(address="slot")).agg(*evidence)
-    paths = texts.where("first_at_path").groupBy("host", "path").agg(*named(pages="count(*)"))
-    sayings = texts.where("first_saying").groupBy("host", "path", *named(address="saying")).agg(*evidence)
-    constant = sayings.where("evidence.pages > 1").join(paths, ["host", "path"]).where("evidence.pages = pages")
-    return slots.union(constant.select(*slots.columns))
+    return map_batches(in_order, _match_lanes, "host string, digest string, article string")
 
 
-def _tallies_by_page(pages: DataFrame, known: DataFrame) -> DataFrame:
-    """For each ``host`` and ``digest`` of a page, the evidence at the page's own addresses, as JSON in ``tallies``."""
+def _match_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    def articles() -> Iterator[tuple]:
+        runs = groupby(_rows(batches), lambda row: (row["host"], row["lane"], row["piece"] is None))
+        for (host, _, are_pages), rows in runs:
+            if not are_pages:
+                wrapper = from_json(row["wrapper"] for row in rows)
+                labels = wrapper.labels()
+                continue
+            for row in rows:
+                yield host, row["digest"], main_text(row["html"].decode(errors="replace"), wrapper, labels)
 
-    def addresses(html: pa.Scalar) -> list[str]:
-        return [_WHOLE_PAGE, *(x for slot, path, text in _texts_of(html) for x in (slot, _saying(path, text)))]
-
-    return (
-        with_computed(pages, lambda htmls: [list(map(addresses, htmls))], "addresses array<string>", F.col("html"))
-        .selectExpr("host", "digest", "explode(addresses) AS address")
-        .distinct()
-        .join(known, ["host", "address"])
-        .groupBy("host", "digest")
-        .agg(*named(tallies="to_json(map_from_entries(collect_list(struct(address, evidence))))"))
-    )
+    for done in batched(articles(), _ARTICLES_AT_ONCE):
+        yield list(zip(*done, strict=True))
 
 
-def _tallied_slots(page: Term, tallies: Mapping[str, dict]) -> Iterator[tuple[Term, Term]]:
-    """Each text of a page with what its host's pages show of it, or with itself if none of them has its like."""
-    for slot, path, text in addressed_texts(page):
-        evidence = tallies.get(_saying(path, text)) or tallies.get(slot)
-        yield Term(text.label, text.opening, **evidence) if evidence else text, text
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())

@@ -10,11 +10,10 @@ from __future__ import annotations
 import json
 import operator
 import zlib
-from collections import Counter, deque
-from collections.abc import Generator, Iterator, Sequence
+from collections import deque
+from collections.abc import Container, Generator, Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
-from hashlib import blake2b
-from itertools import groupby
+from itertools import batched, groupby
 from typing import NamedTuple
 
 from botsieve.llm.page_outline import Block, Element, unwound
@@ -51,6 +50,17 @@ class Term(NamedTuple):
         """Whether the body may stand any number of times."""
         return self.label.startswith("(")
 
+    def terms(self) -> list[Term]:
+        """This term and all within it, outer terms first."""
+        terms = [self]
+        for term in terms:
+            terms += term.body
+        return terms
+
+    def labels(self) -> frozenset[str]:
+        """The labels of all its terms."""
+        return frozenset(term.label for term in self.terms())
+
     def shape(self) -> str:
         """A text that is the same for terms which differ in nothing but their texts."""
         parts, pending = [], [self]
@@ -72,9 +82,14 @@ class Term(NamedTuple):
         return f"({written})?" if self.optional else written
 
 
-def page_term(element: Element) -> Term:
-    """The wrapper that accepts just this outline."""
-    return unwound(_page_term(element))
+def label_of(element: Element) -> str:
+    """An element's tag and names, such as ``div.post.body``."""
+    return ".".join((element.opening.tag, *element.opening.names))
+
+
+def page_term(element: Element, labels: Container[str] | None = None) -> Term:
+    """The wrapper that accepts just this outline. Given the site's ``labels``, any other names are a slot, ``*``."""
+    return unwound(_page_term(element, labels))
 
 
 def generalise(known: Term, fresh: Term, same_page: bool = False) -> Term:
@@ -93,58 +108,34 @@ def match(wrapper: Term | None, page: Term) -> Iterator[tuple[Term, Term]]:
             pending += (pair for pair in unwound(_reconcile((known or fresh).body, fresh.body)) if pair[1])
 
 
-def addressed_texts(page: Term) -> Iterator[tuple[str, str, Term]]:
-    """Each text of a page, after its slot and its path: two addresses that other pages share without alignment.
-
-    A slot tells every enclosing term by its label, its first tag and its rank among siblings of that kind.
-    A path has only their tags, so it outlasts boxes that come and go, and names that change from page to page.
-    """
-    pending = [("", "", page)]
-    while pending:
-        slot, path, term = pending.pop()
-        if term.label == TEXT:
-            yield slot, path, term
-        ranks = Counter()
-        for inner in term.body:
-            kind = f"{inner.label} {_tag(inner.body[0]) if inner.body else ''}"
-            ranks[kind] += 1
-            pending.append((_digest(f"{slot} {kind} {ranks[kind]}"), _digest(f"{path} {_tag(inner)}"), inner))
-
-
-def to_json(wrapper: Term, max_terms: int) -> str | None:
-    """The whole wrapper as a JSON list, outer terms first, or ``None`` if it has more than ``max_terms`` terms."""
-    terms = [wrapper]
-    for term in terms:
-        terms += term.body
-        if len(terms) > max_terms:
-            return None
-    return json.dumps([[*term[:2], len(term.body), *term[3:-1]] for term in terms], separators=(",", ":"))
+def to_json(wrapper: Term, max_terms: int) -> list[str]:
+    """The whole wrapper, outer terms first, in as many JSON lists of up to ``max_terms`` terms as it takes."""
+    terms = ([*term[:2], len(term.body), *term[3:-1]] for term in wrapper.terms())
+    return [json.dumps(piece, separators=(",", ":")) for piece in batched(terms, max_terms)]
 
 
-def from_json(stored: str | None) -> Term | None:
+def from_json(pieces: Iterable[str]) -> Term:
     """The inverse of :func:`to_json`."""
-    if not stored:
-        return None
     built = deque()
-    for label, opening, size, *rest in reversed(json.loads(stored)):
+    for label, opening, size, *rest in reversed([term for piece in pieces for term in json.loads(piece)]):
         body = [built.popleft() for _ in range(size)]
         built.append(Term(label, opening, tuple(body[::-1]), *rest))
     return built[0]
 
 
-def _page_term(element: Element) -> Generator[Generator, Term, Term]:
+def _page_term(element: Element, labels: Container[str] | None) -> Generator[Generator, Term, Term]:
     body = []
     for item_opening, run in groupby(element.children, _item_opening):
         if item_opening == TEXT:
             body.append(_text_term(list(run)))
         elif item_opening:
             items = list(run)
-            item = _element_term(items[0], (_text_term([block for item in items for block in item.children]),))
+            item = _element_term(items[0], (_text_term([block for item in items for block in item.children]),), labels)
             body.append(_group([item]))
         else:
             for child in run:
-                body.append((yield _page_term(child)))
-    return _element_term(element, tuple(body))
+                body.append((yield _page_term(child, labels)))
+    return _element_term(element, tuple(body), labels)
 
 
 def _generalise(known: Term, fresh: Term, same_page: bool) -> Generator[Generator, Term, Term]:
@@ -167,14 +158,6 @@ def _generalise(known: Term, fresh: Term, same_page: bool) -> Generator[Generato
     )
 
 
-def _tag(term: Term) -> str:
-    return "()" if term.is_group else term.label.partition(".")[0]
-
-
-def _digest(address: str) -> str:
-    return blake2b(address.encode(), digest_size=12).hexdigest()
-
-
 def _item_opening(node: Element | Block) -> object:
     if isinstance(node, Block):
         return TEXT
@@ -188,9 +171,11 @@ def _text_term(blocks: Sequence[Block]) -> Term:
     return Term(TEXT, TEXT, wording=wording, chars=len(text), link_chars=link_chars, blocks=tuple(blocks))
 
 
-def _element_term(element: Element, body: tuple[Term, ...]) -> Term:
-    label = ".".join((element.opening.tag, *element.opening.names))
-    return Term(label, _abbreviated(f"{label}{element.opening.numbers} {body[0].opening if body else ''}"), body)
+def _element_term(element: Element, body: tuple[Term, ...], labels: Container[str] | None) -> Term:
+    label, numbers = label_of(element), element.opening.numbers
+    if element.opening.names and labels is not None and label not in labels:
+        label, numbers = f"{element.opening.tag}.*", ""
+    return Term(label, _abbreviated(f"{label}{numbers} {body[0].opening if body else ''}"), body)
 
 
 def _group(body: Sequence[Term]) -> Term:

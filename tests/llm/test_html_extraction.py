@@ -143,6 +143,27 @@ def test_wrappers_kept_as_rows_find_the_articles_of_every_layout_and_of_later_pa
     assert extracted == list(enumerate(text for *_, text in pages))
 
 
+def test_a_wrapper_of_any_size_is_stored_whole():
+    wrapper = wrapper_of(*(page for page, _ in site("nameless", 5)))
+    assert from_json(to_json(wrapper, 3)) == from_json(to_json(wrapper, 1500))
+    assert from_json(to_json(wrapper, 3)).expression() == wrapper.expression()
+
+
+def test_the_articles_do_not_depend_on_how_many_rows_their_wrapper_takes(spark):
+    draw, legal, rows, articles = random.Random(0), "We accept no blame whatever. " * 5, [], []
+    for number in range(12):
+        title, story, note = prose(draw, 5), prose(draw, 60), prose(draw, 12)
+        ending = f"<div><div><h4>{note}</h4></div></div>" if number % 2 else f"<div><div><p>{legal}</p></div></div>"
+        other = f"<div><div class=quote><p>{note}</p></div></div>"
+        rows.append((number, "https://a.example/", f"<article><h1>{title}</h1><p>{story}</p>{ending}{other}</article>"))
+        articles.append("\n".join([title, story, *[note] * (1 + number % 2)]))
+    table = small_table(spark, [*rows, rows[0]], PAGES)
+
+    for max_terms in (1500, 4):
+        extracted = tuples(extract_main_text(table, infer_wrappers(table, max_terms)), "page_id", "text")
+        assert sorted(extracted) == [(0, articles[0]), *enumerate(articles)]
+
+
 def test_it_takes_the_wrapper_to_see_a_nameless_template():
     (first, article), (second, _) = site("nameless", 2)
     assert "no blame" in main_text(first)
