@@ -16,6 +16,7 @@ from botsieve.functions.expressions import double, name_at, named, numbered_valu
 from botsieve.functions.ordered import in_order, running_sum
 from botsieve.functions.skew import Grouping
 from botsieve.learning.behaviour import account_behaviour
+from botsieve.learning.forests import fit_together
 from botsieve.operators.scoring import IS_BOT, IS_HUMAN
 from botsieve.rules import STANDARD_RULES, RuleSet
 from botsieve.sources.schemas import CLEAN_MEASURES, LABEL
@@ -23,6 +24,8 @@ from botsieve.sources.scratch import ScratchTable, materialize
 
 _RESULT = ("user_id", LABEL, "risk_score", "bot_probability")
 _FOREST = {"numTrees": 16, "maxDepth": 8, "minInstancesPerNode": 5, "seed": 0}
+# MLlib caches about 300 MB of objects for so many labelled accounts. Beyond that the forests share packed rows.
+_MOST_ACCOUNTS_UNPACKED = 500_000
 
 
 def cross_fitted_probabilities(scored: DataFrame, model_path: str, folds: int = 3) -> DataFrame:
@@ -36,17 +39,20 @@ def cross_fitted_probabilities(scored: DataFrame, model_path: str, folds: int =
     training = {fold: f"{LABEL} IS NOT NULL AND fold <> {fold}" for fold in range(folds + 1)}
     accounts = ScratchTable(
         with_columns(account_behaviour(scored, CLEAN_MEASURES), fold=fold_of),
+        labelled=f"count({LABEL})",
         bot_share=f"avg({LABEL})",
         **{f"bot_share_{fold}": f"avg(IF({rows}, {LABEL}, NULL))" for fold, rows in training.items()},
     )
     if accounts.figures["bot_share"] in (None, 0, 1):
         return _constant(accounts.rows, accounts.figures["bot_share"])
 
+    mixed = {fold: rows for fold, rows in training.items() if accounts.figures[f"bot_share_{fold}"] not in (None, 0, 1)}
+    forests = dict(zip(mixed, _fit(accounts.rows, list(mixed.values()), accounts.figures["labelled"]), strict=True))
+
     def score_fold(fold: int) -> DataFrame:
         held_out = accounts.rows.where(f"fold = {fold}")
-        if (bot_share := accounts.figures[f"bot_share_{fold}"]) in (None, 0, 1):
-            return _constant(held_out, bot_share)
-        forest = RandomForestClassifier(labelCol=LABEL, **_FOREST).fit(_features(accounts.rows.where(training[fold])))
+        if (forest := forests.get(fold)) is None:
+            return _constant(held_out, accounts.figures[f"bot_share_{fold}"])
         if fold == folds:
             forest.write().overwrite().save(model_path)
             forest = RandomForestClassificationModel.load(model_path)
@@ -85,6 +91,15 @@ def compare_with_rules(probabilities: DataFrame, rules: RuleSet = STANDARD_RULES
     )
 
 
+def _fit(accounts: DataFrame, training: list[str], labelled: int) -> list[RandomForestClassificationModel]:
+    def fit_alone(rows: str) -> RandomForestClassificationModel:
+        return RandomForestClassifier(labelCol=LABEL, **_FOREST).fit(_features(accounts.where(rows)))
+
+    if labelled <= _MOST_ACCOUNTS_UNPACKED:
+        return side_by_side(accounts.sparkSession, fit_alone, training)
+    return fit_together(RandomForestClassifier(labelCol=LABEL, **_FOREST), accounts, CLEAN_MEASURES, training)
+
+
 def _features(accounts: DataFrame) -> DataFrame:
     return accounts.withColumn("features", array_to_vector(F.array(*CLEAN_MEASURES)))
 

@@ -6,12 +6,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 
 from botsieve import STANDARD_RULES
-from botsieve.learning import precedents, weights
+from botsieve.learning import classifier, precedents, weights
 from botsieve.learning.behaviour import BehaviourSpace, account_behaviour, standardised_behaviour
 from botsieve.learning.classifier import classify, cross_fitted_probabilities
 from botsieve.learning.clusters import cluster_accounts
+from botsieve.learning.forests import fit_together
 from botsieve.learning.precedents import nearest_known_bots, nearest_points
 from botsieve.learning.weights import apply_signal_weights, fit_signal_weights
 from botsieve.plans import models
@@ -51,6 +54,20 @@ def trained(sample, tmp_path_factory):
     return folder, frame(models.run_classifier_training(sample, str(folder)))
 
 
+@pytest.fixture(scope="module")
+def chance_difference(sample, trained, tmp_path_factory) -> float:
+    """How far MLlib's probabilities move, on average, when the same rows merely come in another order."""
+    reordered = frame(cross_fitted_probabilities(sample.repartition(5), str(tmp_path_factory.mktemp("other") / "m")))
+    return (reordered.bot_probability - trained[1].bot_probability).abs().mean()
+
+
+@pytest.fixture
+def packed_forests(monkeypatch):
+    """Treats every table as a large one, whose rows must not reach MLlib's trainer."""
+    monkeypatch.setattr(classifier, "_MOST_ACCOUNTS_UNPACKED", 0)
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda *_: pytest.fail("A forest was fitted on its own"))
+
+
 def test_fitted_weights_leave_no_slope_in_the_penalised_loss(sample, tmp_path):
     stored = models.run_weight_fitting(sample, str(tmp_path / "weights"))
     rows = frame(apply_signal_weights(sample, stored)).dropna(subset="is_bot_label")
@@ -107,6 +124,50 @@ def test_the_classifier_without_both_labels(spark, tmp_path, label, probability)
     assert tuples(cross_fitted_probabilities(accounts, str(tmp_path / "m")), "bot_probability") == [(probability,)] * 2
 
 
+def test_without_random_draws_forests_fitted_together_equal_those_of_mllib(spark):
+    features, training = ["even", "skewed", "few", "constant"], ["id % 3 > 0", "id < 2500"]
+    columns = ("rand(1) AS even", "floor(exp(2 * randn(2))) AS skewed", "id % 5 AS few", "1D AS constant")
+    label = "int(even + few / 8 + log1p(skewed) / 4 + randn(3) / 4 > 1) AS label"
+    rows = materialize(spark.range(3000, numPartitions=3).selectExpr("id", *columns).selectExpr("*", label))
+    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(rows)
+    settings = RandomForestClassifier(
+        numTrees=2, maxDepth=8, minInstancesPerNode=5, bootstrap=False, featureSubsetStrategy="all", seed=0
+    )
+
+    for condition, found in zip(training, fit_together(settings, rows, features, training), strict=True):
+        expected = settings.fit(vectors.where(condition))
+        assert found.totalNumNodes == expected.totalNumNodes > 100
+        assert found.toDebugString.splitlines()[1:] == expected.toDebugString.splitlines()[1:]
+        assert found.transform(vectors).orderBy("id").collect() == expected.transform(vectors).orderBy("id").collect()
+
+
+def test_packed_forests_learn_from_all_accounts_and_as_well(
+    sample, trained, chance_difference, packed_forests, tmp_path
+):
+    found, expected = frame(models.run_classifier_training(sample, str(tmp_path))), trained[1]
+    labels = found.is_bot_label.dropna()
+    quality = [auc(own.bot_probability[labels.index], labels) for own in (found, expected)]
+
+    assert found.drop(columns="bot_probability").equals(expected.drop(columns="bot_probability"))
+    assert (found.bot_probability - expected.bot_probability).abs().mean() < 1.25 * chance_difference
+    assert quality[0] == pytest.approx(quality[1], abs=0.003)
+
+    forest = RandomForestClassificationModel.load(str(tmp_path / "model"))
+    assert [tree.depth for tree in forest.trees] == [8] * 16
+    roots = sample.sparkSession.read.parquet(str(tmp_path / "model" / "data")).where("nodeData.id = 0")
+    drawn = [root.nodeData.rawCount for root in roots.collect()]
+    assert len(set(drawn)) > 8 and drawn == pytest.approx([len(labels)] * 16, rel=0.04)
+    unlabelled = found.is_bot_label.isna()
+    reloaded = frame(classify(sample, str(tmp_path / "model")))
+    assert reloaded.bot_probability[unlabelled].equals(found.bot_probability[unlabelled])
+
+
+def test_packed_forests_do_not_see_the_accounts_they_score(sample, packed_forests, tmp_path):
+    coin_flips = sample.limit(600).drop("is_bot_label").selectExpr("*", "int(crc32(user_id) % 2) AS is_bot_label")
+    found = frame(cross_fitted_probabilities(coin_flips, str(tmp_path / "model")))
+    assert auc(found.bot_probability, found.is_bot_label) < 0.57
+
+
 def test_anomaly_scores_are_mahalanobis_distances(spark, sample, vectors, tmp_path):
     found = frame(models.run_anomaly_scoring(sample, str(tmp_path / "space")))
     expected = ((vectors @ np.linalg.pinv(vectors.cov(ddof=0))).to_numpy() * vectors).sum(axis=1)
