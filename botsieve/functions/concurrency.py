activity_review_end_to_end: work out shared results once

Symptom: Five checks each scanned the whole scored snapshot for its High accounts, the logs were probed again and again for the same hot accounts, and the case files hashed and parsed every post body a second time.
Evidence: On 0.12 GB the job read 38,748,322 rows, with 6 scans of the scored snapshot, 9 of the posts and 6 of the logins. Writing the case files alone took 31.6 JVM CPU seconds.
Fix: The High rows and the authors per text and per host are stored once as resumable outputs, and each log's probe for hot accounts is shared. The checks take these as optional arguments; coordinated_authors and linking_authors now take the author tables instead of the posts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2036 -> 1962 s, shuffle 6.43 -> 6.43 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 3.92 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 411 -> 411 MB; at 6 GB of input CPU 7557 -> 5116 s, shuffle 41.01 -> 41.09 GB, spill 0.00 -> 0.00 GB, read 26.66 -> 23.70 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 755 -> 755 MB; with hot keys, at 1 GB of input CPU 2200 -> 1858 s, shuffle 6.77 -> 6.79 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 3.98 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 411 -> 411 MB.

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,3 +31,14 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iter
 def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run different jobs :func:`side_by_side`."""
     return side_by_side(spark, lambda job: job(), jobs)
+
+
+def once(job: Callable[[], Result]) -> Callable[[], Result]:
+    """A job that runs when its result is first asked for. Other threads that ask wait for that same result."""
+    lock, remembered = Lock(), cache(job)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result

@@ -1,4 +1,7 @@
-"""Measures and abuse patterns from the login log. A redelivered attempt counts once everywhere."""
+"""Measures and abuse patterns from the login log. A redelivered attempt counts once everywhere.
+
+A job that runs several checks on one log can hand them ``hot_accounts``, the log's :class:`Grouping` by ``user_id``.
+"""
 
 from __future__ import annotations
 
@@ -51,14 +54,14 @@ def login_measures(logins: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def failed_login_peaks(logins: DataFrame) -> DataFrame:
+def failed_login_peaks(logins: DataFrame, *, hot_accounts: Grouping | None = None) -> DataFrame:
     """Accounts that broke the failed-login rule at any moment, and when someone next got in."""
     attempts = logins.where("user_id IS NOT NULL AND succeeded IS NOT NULL").select(
         "login_id", "user_id", "attempted_at", "succeeded"
     )
     timeline = with_trailing_count(
         attempts.distinct(),
-        Grouping.of(attempts, "user_id"),
+        hot_accounts or Grouping.of(attempts, "user_id"),
         _LOGIN_ORDER,
         FAILURE_SPAN,
         "failed_logins",
@@ -104,7 +107,12 @@ def credential_stuffing(logins: DataFrame, more_accounts_than: int = 5) -> DataF
 
 
 def impossible_travel(
-    logins: DataFrame, places: DataFrame, further_than_km: float = 500, faster_than_kmh: float = 1000
+    logins: DataFrame,
+    places: DataFrame,
+    further_than_km: float = 500,
+    faster_than_kmh: float = 1000,
+    *,
+    hot_accounts: Grouping | None = None,
 ) -> DataFrame:
     """Successful logins too far from the account's previous one for the time between them."""
     mapped = places.where("abs(latitude) < double('inf') AND abs(longitude) < double('inf')").selectExpr(
@@ -113,7 +121,7 @@ def impossible_travel(
     located = located_logins(logins)
     legs = in_order(
         Grouping.of(located, "place_id").join(located.distinct(), mapped),
-        Grouping.of(located, "user_id"),
+        hot_accounts or Grouping.of(located, "user_id"),
         _LOGIN_ORDER,
         origin=previous("struct(login_id, attempted_at, lat, lon)"),
     )

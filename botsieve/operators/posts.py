@@ -1,4 +1,8 @@
-"""Abuse patterns in the post log. A redelivered post counts once everywhere."""
+"""Abuse patterns in the post log. A redelivered post counts once everywhere.
+
+A job that runs several checks on one log can hand them what it has already: ``hot_posters``, the log's
+:class:`Grouping` by ``user_id``, and the stored outputs of :func:`authors_by_text` and :func:`authors_by_host`.
+"""
 
 from __future__ import annotations
 
@@ -21,10 +25,11 @@ _NORMALIZED_TEXT = r"trim(regexp_replace(lower(body), '[ \\t\\r\\n]+', ' '))"
 _LINKED_HOST = r"https?://(?:[^ \t\r\n/?#]*@)?([\p{L}\p{N}.-]*[\p{L}\p{N}])"
 
 
-def first_month_bursts(posts: DataFrame, profiles: DataFrame) -> DataFrame:
+def first_month_bursts(posts: DataFrame, profiles: DataFrame, *, hot_posters: Grouping | None = None) -> DataFrame:
     """Accounts that posted heavily on some day of their first month, days counted from sign-up."""
     authored = posts.select("post_id", "user_id", "posted_at")
-    dated = Grouping.of(authored, "user_id").join(authored.distinct(), profiles.select("user_id", "created_at"))
+    accounts = hot_posters or Grouping.of(authored, "user_id")
+    dated = accounts.join(authored.distinct(), profiles.select("user_id", "created_at"))
     days = (
         with_columns(dated, account_age_days=f"{micros_between('created_at', 'posted_at')} DIV {DAY}")
         .where(f"posted_at >= created_at AND {FIRST_MONTH.sql}")
@@ -45,21 +50,23 @@ def first_month_bursts(posts: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def coordinated_posts(posts: DataFrame, scored: DataFrame, min_accounts: int = 3) -> DataFrame:
+def coordinated_posts(
+    posts: DataFrame,
+    scored: DataFrame,
+    min_accounts: int = 3,
+    *,
+    text_authors: DataFrame | None = None,
+    hot_posters: Grouping | None = None,
+) -> DataFrame:
     """Texts that several accounts posted within one clock hour, whatever their case and spacing.
 
     The counting shuffles carry a SHA-256 digest of the whole text. Only the groups that qualify fetch
     the text again, from one of their posts.
     """
-    authors = (
-        _digests(posts)
-        .distinct()
-        .groupBy("digest", "hour_start", "user_id")
-        .agg(*named(posts="count(*)", post_id="min(post_id)"))
-    )
+    authors = authors_by_text(posts) if text_authors is None else text_authors
+    accounts = hot_posters or Grouping.of(posts, "user_id")
     campaigns = materialize(
-        Grouping.of(posts, "user_id")
-        .join(authors, high_risk_ids(scored), "left")
+        accounts.join(authors, high_risk_ids(scored), "left")
         .groupBy("digest", "hour_start")
         .agg(
             *named(
@@ -77,10 +84,20 @@ def coordinated_posts(posts: DataFrame, scored: DataFrame, min_accounts: int = 3
     )
 
 
-def coordinated_authors(posts: DataFrame, coordinated: DataFrame) -> DataFrame:
-    """The author of every post that is counted in the stored output of :func:`coordinated_posts`."""
+def authors_by_text(posts: DataFrame) -> DataFrame:
+    """One row per text, clock hour and account, with the number of its posts and the id of one of them."""
+    return (
+        _digests(posts)
+        .distinct()
+        .groupBy("digest", "hour_start", "user_id")
+        .agg(*named(posts="count(*)", post_id="min(post_id)"))
+    )
+
+
+def coordinated_authors(text_authors: DataFrame, coordinated: DataFrame) -> DataFrame:
+    """Those of the :func:`authors_by_text` who are counted in the stored output of :func:`coordinated_posts`."""
     listed = coordinated.selectExpr("hour_start", f"{_digest('normalized_text')} AS digest")
-    return _digests(posts).join(listed, ["digest", "hour_start"], "left_semi").select("user_id")
+    return text_authors.join(listed, ["digest", "hour_start"], "left_semi").select("user_id")
 
 
 def _digests(posts: DataFrame) -> DataFrame:
@@ -93,20 +110,22 @@ def _digest(text: str) -> str:
     return f"unhex(sha2({text}, 256))"
 
 
-def link_campaigns(posts: DataFrame, scored: DataFrame, min_accounts: int = 3) -> DataFrame:
+def link_campaigns(
+    posts: DataFrame,
+    scored: DataFrame,
+    min_accounts: int = 3,
+    *,
+    link_authors: DataFrame | None = None,
+    hot_posters: Grouping | None = None,
+) -> DataFrame:
     """Web hosts that several accounts link to, and how many of those accounts are High-risk.
 
     A farm can vary its texts and spread them over days, but it keeps sending readers to the same site.
     """
-    authors = (
-        _links(posts)
-        .distinct()
-        .groupBy("host", "user_id")
-        .agg(*named(posts="count(*)", first="min(posted_at)", last="max(posted_at)"))
-    )
+    authors = authors_by_host(posts) if link_authors is None else link_authors
+    accounts = hot_posters or Grouping.of(posts, "user_id")
     return (
-        Grouping.of(posts, "user_id")
-        .join(authors, high_risk_ids(scored), "left")
+        accounts.join(authors, high_risk_ids(scored), "left")
         .groupBy("host")
         .agg(
             *named(
@@ -121,9 +140,19 @@ def link_campaigns(posts: DataFrame, scored: DataFrame, min_accounts: int = 3) -
     )
 
 
-def linking_authors(posts: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """The author of every link to a host in the stored output of :func:`link_campaigns`."""
-    return _links(posts).join(campaigns, "host", "left_semi").select("user_id")
+def authors_by_host(posts: DataFrame) -> DataFrame:
+    """One row per web host and account that links to it, with the number and the time span of those posts."""
+    return (
+        _links(posts)
+        .distinct()
+        .groupBy("host", "user_id")
+        .agg(*named(posts="count(*)", first="min(posted_at)", last="max(posted_at)"))
+    )
+
+
+def linking_authors(link_authors: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Those of the :func:`authors_by_host` who link to a host in the stored output of :func:`link_campaigns`."""
+    return link_authors.join(campaigns, "host", "left_semi").select("user_id")
 
 
 def _links(posts: DataFrame) -> DataFrame:

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsieve.functions.concurrency import side_by_side
+from botsieve.functions.concurrency import once, side_by_side
 from botsieve.functions.expressions import named, stacked, text
+from botsieve.functions.skew import Grouping
 from botsieve.graph.rings import device_rings
 from botsieve.operators import abuse, addresses, logins, posts
 from botsieve.operators.changes import risk_before_and_after
 from botsieve.operators.cleaning import distinct_accounts, exact_medians
-from botsieve.operators.scoring import score_with
+from botsieve.operators.scoring import IS_HIGH, score_with
 from botsieve.operators.verdicts import IS_DECISIVE, latest_verdicts
 from botsieve.plans.stages import Stage, digest
 from botsieve.rules import STANDARD_RULES, RuleSet
@@ -24,6 +25,8 @@ from botsieve.sources.scratch import materialize
 from botsieve.sources.tables import CSV, platform_table, require_apart, write_table
 
 _SCORED, _RISK, _CASES, _QUEUE = "scored_snapshot", "current_risk", "case_files", "escalation_queue"
+_HIGH, _TEXT_AUTHORS, _LINK_AUTHORS = "high_risk_rows", "text_authors", "link_authors"
+_HOT_ACCOUNTS, _HOT_POSTERS = "hot_accounts", "hot_posters"
 _INPUTS = (
     "raw_users",
     "user_updates",
@@ -35,17 +38,18 @@ _INPUTS = (
     "places",
 )
 
-# Each check with the tables that it reads.
+# Each check with the tables that it reads, followed by the shared results that it takes by name.
 CHECKS: dict[str, tuple[Callable[..., DataFrame], *tuple[str, ...]]] = {
-    "bulk_signups": (addresses.bulk_signups, "user_profiles", _SCORED),
-    "coordinated_posts": (posts.coordinated_posts, "post_events", _SCORED),
-    "device_rings": (device_rings, "login_events", _SCORED),
-    "failed_login_peaks": (logins.failed_login_peaks, "login_events"),
-    "first_month_post_bursts": (posts.first_month_bursts, "post_events", "user_profiles"),
-    "impossible_travel": (logins.impossible_travel, "login_events", "places"),
-    "link_campaigns": (posts.link_campaigns, "post_events", _SCORED),
-    "report_sources": (abuse.report_sources, "abuse_reports", _SCORED),
+    "bulk_signups": (addresses.bulk_signups, "user_profiles", _HIGH),
+    "coordinated_posts": (posts.coordinated_posts, "post_events", _HIGH, _TEXT_AUTHORS, _HOT_POSTERS),
+    "device_rings": (device_rings, "login_events", _HIGH),
+    "failed_login_peaks": (logins.failed_login_peaks, "login_events", _HOT_ACCOUNTS),
+    "first_month_post_bursts": (posts.first_month_bursts, "post_events", "user_profiles", _HOT_POSTERS),
+    "impossible_travel": (logins.impossible_travel, "login_events", "places", _HOT_ACCOUNTS),
+    "link_campaigns": (posts.link_campaigns, "post_events", _HIGH, _LINK_AUTHORS, _HOT_POSTERS),
+    "report_sources": (abuse.report_sources, "abuse_reports", _HIGH),
 }
+_OUTPUTS = (_SCORED, _HIGH, _RISK, _TEXT_AUTHORS, _LINK_AUTHORS, *CHECKS, _CASES, _QUEUE)
 
 
 @dataclass(frozen=True)
@@ -65,13 +69,20 @@ class ActivityReview:
 
     def run(self) -> DataFrame:
         """Run what is unfinished, and return the case files as stored."""
-        require_apart(self.spark, self.tables, *map(self.path_of, (_SCORED, _RISK, *CHECKS, _CASES, _QUEUE)))
+        require_apart(self.spark, self.tables, *map(self.path_of, _OUTPUTS))
         inputs = [files.child(self.tables, f"{name}.parquet") for name in _INPUTS]
         fingerprints = side_by_side(self.spark, lambda path: files.fingerprint(self.spark, path), inputs)
         basis = digest(fingerprints, self.rules.as_settings())
 
-        Stage("score", (_SCORED, _RISK), self._score, basis).finish(self.spark, self.folder)
-        checks = [Stage(name, (name,), partial(self._check, name), basis) for name in CHECKS]
+        Stage("score", (_SCORED, _HIGH, _RISK), self._score, basis).finish(self.spark, self.folder)
+        Stage("authors", (_TEXT_AUTHORS, _LINK_AUTHORS), self._list_authors, basis).finish(self.spark, self.folder)
+        shared = {
+            _TEXT_AUTHORS: partial(self._read, _TEXT_AUTHORS),
+            _LINK_AUTHORS: partial(self._read, _LINK_AUTHORS),
+            _HOT_ACCOUNTS: once(lambda: Grouping.of(self._read("login_events").dropna(subset="user_id"), "user_id")),
+            _HOT_POSTERS: once(lambda: Grouping.of(self._read("post_events"), "user_id")),
+        }
+        checks = [Stage(name, (name,), partial(self._check, name, shared), basis) for name in CHECKS]
         side_by_side(self.spark, lambda check: check.finish(self.spark, self.folder), checks)
         Stage("cases", (_CASES, _QUEUE), self._file, digest(basis, self.escalate_from)).finish(self.spark, self.folder)
         return self._read(_CASES)
@@ -89,20 +100,30 @@ class ActivityReview:
         distinct = materialize(distinct_accounts(self._read("raw_users")))
         medians = exact_medians(distinct)
         scored = write_table(score_with(distinct, medians, self.rules), self.path_of(_SCORED))
+        # All that the checks ask of the scored snapshot is who is High.
+        write_table(scored.where(IS_HIGH).select("user_id", "risk_tier"), self.path_of(_HIGH))
         updates = score_with(self._read("user_updates"), medians, self.rules)
         write_table(risk_before_and_after(scored, updates, self.rules), self.path_of(_RISK))
 
-    def _check(self, name: str) -> None:
-        check, *tables = CHECKS[name]
-        write_table(check(*map(self._read, tables)), self.path_of(name))
+    def _list_authors(self) -> None:
+        """Store who posted each text and linked to each host, for the checks and again for the case files."""
+        written = self._read("post_events")
+        write_table(posts.authors_by_text(written), self.path_of(_TEXT_AUTHORS))
+        write_table(posts.authors_by_host(written), self.path_of(_LINK_AUTHORS))
+
+    def _check(self, name: str, shared: Mapping[str, Callable[[], DataFrame | Grouping]]) -> None:
+        check, *needs = CHECKS[name]
+        tables = [need for need in needs if need not in shared]
+        known = {need: shared[need]() for need in needs if need in shared}
+        write_table(check(*map(self._read, tables), **known), self.path_of(name))
 
     def _suspects(self) -> dict[str, DataFrame]:
         """For each check, rows with the ``user_id`` of the accounts that its stored evidence points at."""
-        evidence, written = {name: self._read(name) for name in CHECKS}, self._read("post_events")
+        evidence = {name: self._read(name) for name in CHECKS}
         return evidence | {
             "bulk_signups": self._read("user_profiles").join(evidence["bulk_signups"].where("is_farm"), "signup_ip"),
-            "coordinated_posts": posts.coordinated_authors(written, evidence["coordinated_posts"]),
-            "link_campaigns": posts.linking_authors(written, evidence["link_campaigns"]),
+            "coordinated_posts": posts.coordinated_authors(self._read(_TEXT_AUTHORS), evidence["coordinated_posts"]),
+            "link_campaigns": posts.linking_authors(self._read(_LINK_AUTHORS), evidence["link_campaigns"]),
             "report_sources": evidence["report_sources"].where("signal_holds"),
         }
 

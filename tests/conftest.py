@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import os
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from botsieve.session import build_session, session_settings
-from tests.support import TINY_KEYS_ARE_HOT
+from tests.support import TINY_KEYS_ARE_HOT, physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +44,24 @@ def either_layout(spark, request):
 def hot_keys(spark):
     with session_settings(spark, TINY_KEYS_ARE_HOT):
         yield
+
+
+@pytest.fixture
+def scans(spark, monkeypatch) -> list[str]:
+    """Gathers a line of the plan for every Parquet scan behind the rows that a test stores or collects."""
+    found = []
+
+    def watch(owner: type, action: str) -> None:
+        run = getattr(owner, action)
+
+        def note_and_run(self, *arguments, **options):
+            rows = self._df if owner is DataFrameWriter else self
+            found.extend(re.findall("FileScan parquet .*", physical_plan(rows)))
+            return run(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, note_and_run)
+
+    watch(DataFrameWriter, "parquet")
+    for action in ("collect", "toArrow"):
+        watch(type(spark.range(0)), action)
+    return found

@@ -10,7 +10,9 @@ import pytest
 from botsieve.operators.takeovers import account_takeovers
 from botsieve.plans import cases
 from botsieve.plans.models import run_labelling
-from tests.support import at, bot, by_key, human, table, tuples, write_platform
+from botsieve.queries.catalog import expected_sql
+from tests.awkward_platform import awkward_tables
+from tests.support import assert_same_rows, at, bot, by_key, expected_table, human, table, tuples, write_platform
 
 
 def takeover(login: dict, logins: list[dict], posts: list[dict]) -> tuple | None:
@@ -136,3 +138,39 @@ def test_the_activity_review_resumes_after_a_stop_and_starts_afresh_on_new_input
 
     farm(tmp_path, "mild", "quiet")
     assert job.run().isEmpty() and spark.read.parquet(job.path_of("device_rings")).isEmpty()
+
+
+def test_the_activity_review_works_out_once_what_several_steps_need(spark, tmp_path, scans):
+    cases.ActivityReview(spark, farm(tmp_path, "mild", "risky", "quiet"), str(tmp_path / "out")).run()
+
+    def scans_of(name: str) -> int:
+        return sum(f"/{name}]" in scan for scan in scans)
+
+    assert [scans_of(name) for name in ("scored_snapshot", "post_events.parquet", "login_events.parquet")] == [2, 5, 5]
+
+
+def test_the_stored_evidence_is_what_each_check_finds_on_its_own(spark, tmp_path, hot_keys):
+    job = cases.ActivityReview(spark, write_platform(tmp_path / "tables", **awkward_tables()), str(tmp_path / "out"))
+    job.run()
+    for name in cases.CHECKS:
+        evidence = spark.read.parquet(job.path_of(name))
+        assert_same_rows(evidence.toArrow(), expected_table(job.tables, expected_sql(name)))
+
+
+def test_case_files_from_repeated_posts_and_posts_without_author_time_or_text(spark, tmp_path):
+    written = [
+        *({"user_id": name, "posted_at": at(), "body": "See http://shop.example/"} for name in ("a", "b", None)),
+        *({"user_id": name, "body": "undated"} for name in "cde"),
+        *({"user_id": name, "posted_at": at(), "body": body} for name in "fgh" for body in (None, "", " ")),
+        *({"user_id": name, "posted_at": at(), "body": "http://pair.example/"} for name in "iij"),
+    ]
+    log = [{"post_id": number, **post} for number, post in enumerate(written)]
+    tables = write_platform(tmp_path / "tables", post_events=log * 2, raw_users=[bot("a"), bot("a", reports=9)])
+    job = cases.ActivityReview(spark, tables, str(tmp_path / "out"))
+
+    findings = {user_id: case["findings"] for user_id, case in by_key(job.run()).items()}
+    assert findings == dict.fromkeys(("a", "b", None), "coordinated_posts,link_campaigns")
+    assert sorted(tuples(spark.read.parquet(job.path_of("coordinated_posts")))) == [
+        ("see http://shop.example/", at(), 3, 3, 1),
+        ("undated", None, 3, 3, 0),
+    ]
