stream_location_hops: summarize each batch once

Symptom: Each batch of logins was scanned again for its accounts, its earliest time, its period ends and each account's first change. The accounts' history was also joined, sorted and stored a second time before the hops were counted.
Evidence: For 1.4 million logins, two runs read 21,502,636 and 21,237,760 rows in 59 scans and 108 stages, shuffled 251 and 243 MB, and took 57 and 59 CPU seconds, scaled for machine speed.
Fix: One summary row per account and period answers those questions, and the hops are counted straight from the stored history. Rows that repeat a login id are settled when the trail is written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1348 -> 1170 s, shuffle 3.67 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 3.28 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4290 -> 3246 s, shuffle 22.84 -> 15.70 GB, spill 0.00 -> 0.00 GB, read 24.10 -> 18.65 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 780 -> 810 MB; with hot keys, at 1 GB of input CPU 1367 -> 1477 s, shuffle 4.02 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 3.35 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -138,32 +138,32 @@ class LocationHops(StreamJob):
         return self._alerts.read()
 
     def _apply(self, logins: DataFrame, batch_no: int) -> None:
+        # Only the trail needs every login. For all else, one row per account and period stands for the batch.
+        periods = materialize(_last_login_per(logins, _PERIOD, changed_from="min(attempted_at)"))
         touched, since = together(
             self.spark,
-            lambda: Touched(logins, "user_id"),
-            lambda: logins.selectExpr(f"min({_PERIOD}) - {MOVE_SPAN}").first()[0],
+            lambda: Touched(periods, "user_id"),
+            lambda: periods.selectExpr(f"min(slot) - {MOVE_SPAN}").first()[0],
         )
-        history = materialize(self._record(logins, batch_no, touched, since))
+        history = materialize(self._record(logins, periods, batch_no, touched, since))
         accounts = Grouping.of(history, "user_id")
-        changed = logins.groupBy("user_id").agg(*named(changed_from="min(attempted_at)"))
+        changed = periods.groupBy("user_id").agg(*named(changed_from="min(changed_from)"))
 
-        # Of an account's logins before its context only the last one matters: it says where the account was.
-        is_context = f"attempted_at > {shifted('changed_from', -MOVE_SPAN)}"
-        context = materialize(_last_login_per(accounts.join(history, changed), f"IF({is_context}, login_id, NULL)"))
+        # The history has no gap in the 30 days before an account's change, so its hops are right from there on.
         old, new = (
             accounts.join(alerts, changed).where("attempted_at >= changed_from")
-            for alerts in (self._alerts.read(batch_no, touched, since), location_hops(context.drop("slot"), accounts))
+            for alerts in (self._alerts.read(batch_no, touched, since), location_hops(history, accounts))
         )
         self._alerts.replace(old, new, batch_no)
 
-    def _record(self, logins: DataFrame, batch_no: int, touched: Touched, since: int) -> DataFrame:
+    def _record(self, logins: DataFrame, periods: DataFrame, batch_no: int, touched: Touched, since: int) -> DataFrame:
         """Store a batch. Returns its accounts' logins from ``since`` on, and their last of each earlier period."""
         stored = self._period_ends.read(batch_no, touched)
-        reached = stored.join(logins.selectExpr("user_id", f"{_PERIOD} AS slot").distinct(), ["user_id", "slot"])
-        ends = _last_login_per(logins.unionByName(reached.drop("slot")), _PERIOD)
+        candidates = periods.unionByName(stored.where(f"slot > {since}"), allowMissingColumns=True)
+        ends = _last_login_per(candidates, "slot", is_reached="any(changed_from IS NOT NULL)").where("is_reached")
         together(
             self.spark,
-            lambda: self._trail.upsert(logins.distinct(), batch_no),
+            lambda: self._trail.upsert(_last_login_per(logins, "login_id").drop("slot"), batch_no),
             lambda: self._period_ends.upsert(ends, batch_no),
         )
         return self._trail.read(touched=touched, since=since).unionByName(stored.where(f"slot < {since}").drop("slot"))
@@ -201,10 +201,10 @@ class LoginsByTier(StreamJob):
         self._hours.upsert(totals.where("is_new"), batch_no)
 
 
-def _last_login_per(logins: DataFrame, slot: str) -> DataFrame:
-    """Each account's last login for each value of the expression ``slot``."""
+def _last_login_per(logins: DataFrame, slot: str, **aggregates: str) -> DataFrame:
+    """Each account's last login for each value of the expression ``slot``, with further aggregates over them."""
     return (
         logins.groupBy("user_id", *named(slot=slot))
-        .agg(*named(login="max(struct(attempted_at, login_id, place_id))"))
-        .select("user_id", "slot", "login.*")
+        .agg(*named(login="max(struct(attempted_at, login_id, place_id))", **aggregates))
+        .select("user_id", "slot", "login.*", *aggregates)
     )

@@ -10,9 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from botsieve import STANDARD_RULES
+from botsieve.operators.logins import located_logins
 from botsieve.queries.catalog import expected_sql
 from botsieve.queries.inputs import Platform
 from botsieve.sources.schemas import PLATFORM_TABLES
+from botsieve.sources.tables import write_table
 from botsieve.streaming.accounts import CurrentAccounts, CurrentScores, LiveReviewQueue, ScoredLog, TierHistory
 from botsieve.streaming.content import PostBursts, ReportAlerts, ReportedPosts
 from botsieve.streaming.feeds import follow_folder, replay
@@ -166,6 +168,43 @@ def test_a_late_login_takes_over_the_alert_of_the_move_that_it_undoes(spark, tmp
     assert tuples(job.result(), "login_id", "from_place_id", "location_changes") == [(7, 5, 6)]
 
 
+def test_a_batch_of_logins_is_read_only_for_its_summary_and_the_trail(spark, tmp_path, scans):
+    log = table(spark, "login_events", [login(day, day, place_id=day) for day in range(8)])
+    batch, job = write_table(located_logins(log), str(tmp_path / "batch")), LocationHops(spark, str(tmp_path / "job"))
+    job._apply(batch, 1)
+    scans.clear()
+    job._apply(batch, 2)
+
+    assert sum("/batch]" in scan for scan in scans) == 2
+    assert sorted(tuples(job.result(), "login_id", "location_changes")) == [(6, 6), (7, 7)]
+
+
+def test_hops_over_many_months_with_late_repeated_and_incomplete_logins(spark, tmp_path, either_layout):
+    random = Random(5)
+    days = sorted(random.choice([0, 130, 160, 300]) + random.randrange(40) for _ in range(400))
+    # Made-up logins, in spells with months of silence between them.
+    log = [
+        login(number, day, user_id=random.choice([None, *"aaabc"]), place_id=random.choice([None, 1, 2, 3]))
+        for number, day in enumerate(days)
+    ]
+    log += [login(400, 0, place_id=1, attempted_at=None), login(401, 0, place_id=1, succeeded=None)]
+    landing, job = Landing(spark, tmp_path, "login_events"), LocationHops(spark, str(tmp_path / "job"))
+    resumed = sum(day < 300 for day in days)
+    for batch in (log[:200] * 2 + log[220:resumed], log[400:], log[resumed:], log[190:220]):
+        job.catch_up(landing.deliver(*batch))
+
+    platform = write_platform(tmp_path / "platform", login_events=log)
+    expected = expected_table(platform, expected_sql("stream_location_hops"))
+    assert expected.num_rows > 20
+    assert_same_rows(job.result().toArrow(), expected)
+
+
+def test_of_differing_rows_with_one_login_id_the_last_counts(spark, tmp_path):
+    hops = [login(6, 9, place_id=9), *(login(day, day, place_id=day) for day in range(7))]
+    job = LocationHops(spark, str(tmp_path / "job")).catch_up(Landing(spark, tmp_path, "login_events").deliver(*hops))
+    assert tuples(job.result(), "login_id", "from_place_id", "to_place_id", "location_changes") == [(6, 5, 9, 6)]
+
+
 @pytest.mark.parametrize("kind", [SharedAddresses, FailedLoginWindows])
 def test_a_horizon_bounds_the_state_and_keeps_the_results(spark, tmp_path, kind):
     def attempts(day: int) -> list[dict]:
