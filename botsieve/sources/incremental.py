@@ -18,7 +18,7 @@ from botsieve.sources.scratch import ScratchTable
 from botsieve.sources.tables import write_table
 
 _KEY_PARTS = 1 << 16
-# A batch that touches more parts than this would skip next to nothing by naming them.
+# A batch with more keys than this would skip next to nothing by naming their parts.
 _MAX_NAMED_PARTS = 1024
 _MERGED_LEVELS = 3
 
@@ -65,13 +65,13 @@ class Touched:
     """The values of one key that occur in a batch, for reading only their rows of a :class:`KeyedTable`."""
 
     def __init__(self, batch: DataFrame, key: str):
-        parts = f"slice(collect_set({_part_of(key)}), 1, {_MAX_NAMED_PARTS + 1})"
-        self._key, self._values = key, ScratchTable(batch.select(key).distinct(), parts=parts)
+        self._key, self._values = key, ScratchTable(batch.select(key).distinct())
+        self._parts = [part for (part,) in self._values.rows.selectExpr(_part_of(key)).take(_MAX_NAMED_PARTS + 1)]
 
     def among(self, stored: DataFrame) -> DataFrame:
         """The stored rows with these keys. Spark knows their size, and broadcasts them if they are few."""
-        if 0 < len(parts := self._values.figures["parts"]) <= _MAX_NAMED_PARTS:
-            stored = stored.where(f"key_part IN ({', '.join(map(str, parts))}) OR key_part IS NULL")
+        if 0 < len(self._parts) <= _MAX_NAMED_PARTS:
+            stored = stored.where(f"key_part IN ({', '.join(map(str, self._parts))}) OR key_part IS NULL")
         return stored.join(self._values.rows, self._key, "left_semi")
 
 
@@ -108,28 +108,44 @@ class KeyedTable:
             for name in ("changes", *(f"merged_{level + 1}" for level in range(_MERGED_LEVELS)))
         ]
 
-    def start_with(self, rows: DataFrame) -> None:
-        """Store the starting rows as batch 0, unless that has been done."""
-        self._copies.append(self._clustered(rows), 0)
+    def start_with(self, rows: DataFrame, cluster: bool = True) -> None:
+        """Store the starting rows as batch 0, unless that has been done.
 
-    def read(self, before: int | None = None, touched: Touched | None = None, since: int | None = None) -> DataFrame:
+        To ``cluster`` them takes a shuffle and a sort, which only pay where they are looked up by key or time.
+        """
+        self._copies.append(self._clustered(rows) if cluster else self._with_layout(rows), 0)
+
+    def read(
+        self,
+        before: int | None = None,
+        touched: Touched | None = None,
+        since: int | None = None,
+        *,
+        values: Sequence[str] | None = None,
+        with_start: bool = True,
+    ) -> DataFrame:
         """The current rows, or the rows as they were before a batch.
 
-        ``touched`` keeps only some keys, and ``since`` only the times from so many microseconds after the epoch
-        on. Both apply to every stored part before the parts are merged.
+        ``touched`` keeps only some keys, ``since`` only the times from so many microseconds after the epoch
+        on, and ``values`` only some columns beside the keys. All apply to every stored part before the parts are
+        merged. Without ``with_start`` batch 0 is not read; a later full copy is, with any starting rows in it.
         """
 
         def wanted(stored: DataFrame) -> DataFrame:
             stored = stored if since is None else stored.where(f"micros >= {since} OR micros IS NULL")
             return touched.among(stored) if touched else stored
 
+        columns = self.columns if values is None else [*self.keys, *values]
         copy, pending = self._parts(before)
-        unchanged = wanted(self._copies.read(copy)).select(self.columns)
+        if copy == [0] and not with_start:
+            copy = []
+        unchanged = wanted(self._copies.read(copy)).select(columns)
         if not pending:
             return unchanged
         changes = wanted(stacked(level.read_numbered(batches) for level, batches in pending.items()))
+        changes = changes.select(*columns, "is_removal", "batch_no")
         latest = self._latest(changes) if sum(map(len, pending.values())) > 1 else changes
-        changed = latest.where("NOT is_removal").select(self.columns)
+        changed = latest.where("NOT is_removal").select(columns)
         if not copy:
             return changed
         return changed.unionByName(unchanged.join(changes.select(self.keys), self.keys, "left_anti"))
@@ -138,9 +154,13 @@ class KeyedTable:
         """The rows of an applied batch, with ``is_removal``, for keeping a derived table in step."""
         return self._levels[0].read([batch_no]).drop(*self._layout)
 
-    def upsert(self, rows: DataFrame, batch_no: int, remove_if: str = "false") -> None:
-        """Apply one row per key: it removes the key where ``remove_if`` holds, and else becomes its row."""
-        self._levels[0].append(self._clustered(with_columns(rows, is_removal=remove_if)), batch_no)
+    def upsert(self, rows: DataFrame, batch_no: int, remove_if: str = "false", cluster: bool = True) -> None:
+        """Apply one row per key: it removes the key where ``remove_if`` holds, and else becomes its row.
+
+        There is no need to ``cluster`` the :meth:`changes` of a table that is clustered in the same way.
+        """
+        marked = with_columns(rows, is_removal=remove_if)
+        self._levels[0].append(self._clustered(marked) if cluster else self._with_layout(marked), batch_no)
         for level, above in pairwise(self._levels):
             copy, pending = self._parts(batch_no + 1)
             if len(pending.get(level, ())) < self.compact_after:
@@ -184,8 +204,11 @@ class KeyedTable:
     def _latest(self, changes: DataFrame) -> DataFrame:
         return changes.groupBy(*self.keys).agg(*named(row="max_by(struct(*), batch_no)")).select("row.*")
 
+    def _with_layout(self, rows: DataFrame) -> DataFrame:
+        return with_columns(rows, **self._layout)
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        return with_columns(rows, **self._layout).hint("rebalance", "key_part").sortWithinPartitions(*self._layout)
+        return self._with_layout(rows).hint("rebalance", "key_part").sortWithinPartitions(*self._layout)
 
 
 def _part_of(key: str) -> str:

@@ -125,7 +125,8 @@ class CurrentScores(FrozenMedianJob):
     def apply(self, updates: DataFrame, batch_no: int) -> None:
         """Rescore the accounts of one batch. Batches are numbered upward from 1."""
         self._scores.upsert(self._scored(_newer(updates, self._scores, batch_no)), batch_no)
-        self._queue.upsert(self._scores.changes(batch_no), batch_no, remove_if=f"is_deleted OR NOT {IS_HIGH}")
+        rescored = self._scores.changes(batch_no)
+        self._queue.upsert(rescored, batch_no, remove_if=f"is_deleted OR NOT {IS_HIGH}", cluster=False)
 
     def writers(self, updates: DataFrame) -> Mapping[str, DataStreamWriter]:
         return {"scores": self._each_batch(updates, self.apply)}
@@ -138,8 +139,9 @@ class CurrentScores(FrozenMedianJob):
         return self._queue.read().drop("measured_at")
 
     def _start_tables(self, distinct: DataFrame) -> None:
-        self._scores.start_with(_as_oldest(self._scored(distinct)))
-        self._queue.start_with(self._scores.read(before=1).where(IS_HIGH))
+        # Batches look up earlier updates only, so the starting rows are never read by key.
+        self._scores.start_with(_as_oldest(self._scored(distinct)), cluster=False)
+        self._queue.start_with(self._scores.read(before=1).where(IS_HIGH), cluster=False)
 
 
 class TierHistory(FrozenMedianJob):
@@ -227,6 +229,6 @@ def _as_oldest(snapshot: DataFrame) -> DataFrame:
 
 def _newer(updates: DataFrame, table: KeyedTable, batch_no: int) -> DataFrame:
     """Each account's latest update, if it is newer than the one that its stored row came from."""
-    stored = table.read(before=batch_no, touched=Touched(updates, "user_id"))
+    stored = table.read(before=batch_no, touched=Touched(updates, "user_id"), values=list(_ORIGIN), with_start=False)
     applied = stored.where("update_id IS NOT NULL").selectExpr("user_id", f"{RECENCY} AS applied")
     return latest_updates(updates).join(applied, "user_id", "left").where(f"applied IS NULL OR {RECENCY} > applied")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
@@ -20,7 +21,18 @@ from botsieve.streaming.content import PostBursts, ReportAlerts, ReportedPosts
 from botsieve.streaming.feeds import follow_folder, replay
 from botsieve.streaming.logins import FailedLoginWindows, LocationHops, LoginsByTier, SharedAddresses
 from tests.awkward_platform import awkward_tables
-from tests.support import arrow_table, assert_same_rows, at, bot, expected_table, human, table, tuples, write_platform
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    bot,
+    expected_table,
+    human,
+    physical_plan,
+    table,
+    tuples,
+    write_platform,
+)
 
 JOBS = {
     "merge_account_updates": (CurrentAccounts, ["user_updates"]),
@@ -119,6 +131,45 @@ def test_a_late_update_does_not_revive_a_deleted_account(spark, tmp_path):
     assert tuples(job.result(), "update_id", "reports") == [(3, 6)]
 
 
+def test_rescoring_reads_earlier_updates_once_and_the_snapshot_not_at_all(spark, tmp_path, scans):
+    job = CurrentScores(spark, str(tmp_path)).start_from(table(spark, "raw_users", [human("a")]))
+    for batch_no in (1, 2, 3):
+        scans.clear()
+        job.apply(table(spark, "user_updates", [update(batch_no, batch_no, bot("a"))]), batch_no)
+
+    assert not any("/scored/full/" in scan for scan in scans)
+    (lookup,) = (scan for scan in scans if "/scored/changes/batch_no=1" in scan)
+    assert "risk_score" not in lookup and tuples(job.queue(), "update_id") == [(3,)]
+
+
+def test_rescoring_clusters_only_the_rows_that_it_looks_up(spark, tmp_path, monkeypatch):
+    shuffled = []
+
+    def note_and_write(rows, path):
+        if "REBALANCE" in physical_plan(rows):
+            shuffled.append(path)
+        return write_table(rows, path)
+
+    monkeypatch.setattr("botsieve.sources.incremental.write_table", note_and_write)
+    job = CurrentScores(spark, str(tmp_path)).start_from(table(spark, "raw_users", [bot("a")]))
+    job.apply(table(spark, "user_updates", [update(1, 1, human("a"))]), 1)
+    assert shuffled == [str(tmp_path / "scored" / "changes" / "batch_no=1")]
+
+
+def test_rescoring_with_missing_and_repeated_ids_and_an_empty_batch(spark, tmp_path):
+    snapshot = [bot(None), bot("a"), bot("a", reports=9), bot("b"), bot("b"), human("b"), bot("c")]
+    job = CurrentScores(spark, str(tmp_path / "job")).start_from(table(spark, "raw_users", snapshot))
+    landing = Landing(spark, tmp_path, "user_updates")
+    first = [update(1, 5, human("a")), update(2, 5, human(None)), {**update(3, 5), "user_id": "c"}]
+    for batch in (first * 2, [], [first[0], update(4, 4, bot("a")), update(5, 4, bot("c")), update(6, 4, bot(""))]):
+        job.catch_up(landing.deliver(*batch))
+
+    high = [(None, None, "High"), ("b", None, "High"), ("", 6, "High")]
+    low = [("a", 1, "Low"), (None, 2, "Low"), ("b", None, "Low")]
+    assert Counter(tuples(job.result(), "user_id", "update_id", "risk_tier")) == Counter(high + low)
+    assert Counter(tuples(job.queue(), "user_id", "update_id", "risk_tier")) == Counter(high)
+
+
 def test_a_job_keeps_its_medians_and_refuses_to_resume_under_other_rules(spark, tmp_path):
     ScoredLog(spark, str(tmp_path)).start_from(table(spark, "raw_users", [human("a", reports=2)]))
     other_snapshot = table(spark, "raw_users", [bot("a")])

@@ -180,6 +180,20 @@ class TestKeyedTable:
         stored.replace(self.rows(spark, ("b", 3), ("a", 1)), self.rows(spark, ("b", 3), ("e", None)), 1)
         assert sorted(tuples(stored.changes(1))) == [("a", 1, True), ("e", None, False)]
 
+    def test_leaving_out_the_start_loses_no_change_when_the_table_is_rewritten(self, spark, stored):
+        for batch_no, key in enumerate("ade", 1):
+            stored.upsert(self.rows(spark, (key, 9)), batch_no)
+
+        assert sorted(tuples(stored.read(before=3, values=[], with_start=False))) == [("a",), ("d",)]
+        assert sorted(tuples(stored.read(with_start=False))) == sorted(tuples(stored.read()))
+
+    @pytest.mark.parametrize("count", [0, 1_024, 1_025, 3_000])
+    def test_every_touched_key_is_read_however_many_there_are(self, spark, tmp_path, count):
+        rows = spark.range(4_000).selectExpr("string(id) AS key", "int(id) AS value")
+        stored = KeyedTable(spark, str(tmp_path), dict(rows.dtypes), ["key"])
+        stored.start_with(rows)
+        assert stored.read(touched=Touched(rows.where(f"value < {count}"), "key")).count() == count
+
     def test_compaction_keeps_the_rows_and_frees_old_folders(self, spark, stored):
         for batch_no in (1, 2, 4, 5, 6, 9):
             stored.upsert(self.rows(spark, ("a", batch_no), ("c", None)), batch_no, remove_if="value IS NULL")
